@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from beatline.functions.months import month_truncate
 from beatline.plans.ledger import ledger_current_state
 from beatline.schema import OFFENSE_COLUMNS
-from beatline.sources.feed import decode_records, latest_versions, type_records, typed_good
+from beatline.operators.sql_common import REGULAR_ROWS_SQL
+from beatline.sources.feed import GOOD_RECORDS_SQL, decode_records, latest_versions, type_records, typed_good
 
 
 def _typed_feed(pages: DataFrame) -> DataFrame:
@@ -65,3 +66,16 @@ def offense_latest_version(pages: DataFrame, regular: DataFrame) -> DataFrame:
         .select(*OFFENSE_COLUMNS, "report_month", F.lit("lake").alias("source"), "conflict")
     )
     return feed.unionByName(lake)
+
+
+LATE_RECORD_DETECTION_SQL = (
+    "WITH cur AS (SELECT report_month, max(loaded_at) AS loaded_at FROM load_ledger GROUP BY 1), "
+    f"lake AS (SELECT DISTINCT {', '.join(OFFENSE_COLUMNS)} FROM ({REGULAR_ROWS_SQL}) WHERE offense_id IS NOT NULL), "
+    f"late AS (SELECT g.* FROM ({GOOD_RECORDS_SQL}) g JOIN cur ON g.report_month = cur.report_month "
+    "WHERE g.fetched_at > cur.loaded_at) "
+    "SELECT page_id, record_index, offense_id, report_month, CASE "
+    "WHEN offense_id IS NULL OR NOT EXISTS (SELECT 1 FROM lake WHERE lake.offense_id = late.offense_id) THEN 'new' "
+    "WHEN EXISTS (SELECT 1 FROM lake WHERE "
+    + " AND ".join(f"lake.{c} IS NOT DISTINCT FROM late.{c}" for c in OFFENSE_COLUMNS)
+    + ") THEN 'same' ELSE 'changed' END AS kind FROM late"
+)

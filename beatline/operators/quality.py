@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.functions.classify import classify_normalized
+from beatline.functions.classify import OFFENSE_RULES, classify_normalized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.schema import LABEL, OFFENSE_COLUMNS, STRING_COLUMNS
 from beatline.settings import DEFAULT_BBOX
@@ -202,6 +202,23 @@ def label_normalization_audit(labeled: DataFrame) -> DataFrame:
     ).agg(_count("row_count"))
 
 
+def _normalized_case_sql() -> str:
+    parts = []
+    for col, val, label in OFFENSE_RULES:
+        parts.append(
+            f"WHEN {col} IS NOT NULL AND {col} <> 'nan' AND "
+            f"upper(regexp_replace({col}, '^\\s+|\\s+$', '', 'g')) = '{val.upper()}' THEN '{label}'"
+        )
+    return "CASE " + " ".join(parts) + " ELSE 'other' END"
+
+
+LABEL_NORMALIZATION_AUDIT_SQL = (
+    "SELECT offense_parent_group, offense, label, normalized_label, count(*) AS row_count FROM ("
+    f"SELECT offense_parent_group, offense, {LABEL_CASE_SQL} AS label, {_normalized_case_sql()} AS normalized_label "
+    f"FROM ({REGULAR_ROWS_SQL})) WHERE label <> normalized_label GROUP BY 1, 2, 3, 4"
+)
+
+
 def offense_code_consistency(staged: DataFrame) -> DataFrame:
     """Per offense code: rows, distinct offenses, the dominant offense (most
     rows, ties by name) and rows naming another offense.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from beatline.functions.classify import classify
 from beatline.functions.months import add_months, between_months, first_of_month, reporting_period
-from beatline.schema import FACT_COLUMNS, LABEL
+from beatline.operators.sql_common import ALL_FACT_ROWS_SQL, FACT_ROWS_SQL, LABEL_CASE_SQL, REGULAR_ROWS_SQL
+from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS
 from beatline.settings import ensure_checkpoint_dir, to_date
 
 
@@ -83,31 +84,38 @@ def positions(
 ) -> DataFrame:
     """1-based place of each row within its ``group`` by ``order`` ascending.
 
-    Distributed: rows are range-partitioned on ``(group, *order, tie)`` and
-    sorted within partitions, so a large or skewed group spreads over many
-    tasks (``tie`` is a row hash that splits rows equal in every key). Each
-    row's index inside its partition comes from ``monotonically_increasing_id``;
-    a small table of per-(partition, group) counts, at most one row per
-    partition boundary, gives the offset of each partition within each group.
-    The numbered rows are checkpointed so both passes see the same layout.
+    Rows equal in every ``order`` key are ordered by their remaining columns,
+    so the numbering is fully determined up to identical rows.
+
+    Distributed: rows are range-partitioned on ``(group, *order, rest, tie)``
+    and sorted within partitions, so a large or skewed group spreads over
+    many tasks; ``tie`` is the row's id before the shuffle, which splits even
+    identical rows. Each row's index inside its partition comes from
+    ``monotonically_increasing_id``; a small table of per-(partition, group)
+    spans - a range partition holds a contiguous slice of the order, so at
+    most partitions + groups rows - gives each partition's offset within each
+    group and is broadcast back. The numbered rows are checkpointed so both
+    passes see the same layout.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
-    keys = [_order_expr(group, nulls_first)] + [_order_expr(c, nulls_first) for c in order] + [F.col("_tie").asc()]
+    rest = [c for c in df.columns if c != group and c not in order]
+    keys = (
+        [_order_expr(group, nulls_first)]
+        + [_order_expr(c, nulls_first) for c in order + rest]
+        + [F.col("_tie").asc()]
+    )
     numbered = (
-        df.withColumn("_tie", tie)
+        df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_mid"), 33))
         .withColumn("_idx", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-        .drop("_mid")
+        .drop("_mid", "_tie")
         .checkpoint(eager=True)
     )
-    # One row per (partition, group): a range partition holds a contiguous
-    # slice of the order, so this is bounded by partitions + groups.
     spans = numbered.groupBy("_part", F.col(group).alias("_g")).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
@@ -171,3 +179,53 @@ __all__ = [
     "cluster_sort",
     "in_months",
 ]
+
+
+# Reference SQL (DuckDB) for the row transforms. ------------------------------------
+
+_COLS = ", ".join(OFFENSE_COLUMNS)
+_FACT_COLS = ", ".join(FACT_COLUMNS)
+
+CLASSIFY_OFFENSE_SQL = f"SELECT {_COLS}, {LABEL_CASE_SQL} AS violent_or_property_category FROM ({REGULAR_ROWS_SQL})"
+FACT_PROJECTION_SQL = f"SELECT {_FACT_COLS} FROM ({ALL_FACT_ROWS_SQL})"
+REPORTING_PERIOD_FILTER_SQL = f"SELECT {_FACT_COLS}, report_month FROM ({FACT_ROWS_SQL})"
+MONTH_RANGE_FILTER_SQL = (
+    f"SELECT {_COLS}, lake_file FROM ({REGULAR_ROWS_SQL}) "
+    "WHERE report_datetime >= TIMESTAMP '2026-05-01' AND report_datetime < TIMESTAMP '2026-06-01'"
+)
+MONTHLY_UNION_SQL = f"SELECT {_COLS}, lake_file FROM ({REGULAR_ROWS_SQL})"
+MONTH_TRUNCATE_SQL = (
+    f"SELECT offense_id, report_datetime, CAST(date_trunc('month', report_datetime) AS DATE) AS report_month "
+    f"FROM ({REGULAR_ROWS_SQL})"
+)
+CATEGORY_SELF_JOIN_SQL = (
+    "WITH labeled AS (SELECT *, " + LABEL_CASE_SQL + f" AS lab FROM ({REGULAR_ROWS_SQL})) "
+    "SELECT a.report_number, a.offense_id, a.report_datetime, a.crime_against_category, a.offense_parent_group, "
+    "a.offense, b.lab AS violent_or_property_category, a.mcpp AS area, a.longitude, a.latitude "
+    "FROM labeled a JOIN labeled b ON a.offense_id = b.offense_id"
+)
+_REST_LAST = ", ".join(f"{c} NULLS LAST" for c in OFFENSE_COLUMNS if c not in ("report_datetime", "offense_id"))
+_STAGED_COLS = OFFENSE_COLUMNS + ["report_month"]
+
+REPORT_TIME_SORT_SQL = (
+    "SELECT offense_id, report_number, report_datetime, report_month, row_number() OVER (PARTITION BY report_month "
+    f"ORDER BY report_datetime, offense_id NULLS LAST, {_REST_LAST}) AS position FROM (SELECT *, "
+    f"CAST(date_trunc('month', report_datetime) AS DATE) AS report_month FROM ({REGULAR_ROWS_SQL}) "
+    "WHERE report_datetime IS NOT NULL)"
+)
+MONTHLY_ROW_CAP_SQL = (
+    f"SELECT * FROM (SELECT {_COLS}, report_month, row_number() OVER (PARTITION BY report_month "
+    f"ORDER BY report_datetime, offense_id NULLS LAST, {_REST_LAST}) AS position FROM (SELECT *, "
+    f"CAST(date_trunc('month', report_datetime) AS DATE) AS report_month FROM ({REGULAR_ROWS_SQL}) "
+    "WHERE report_datetime IS NOT NULL)) WHERE position <= 50000"
+)
+STAGED_ROWS_SQL = (
+    f"SELECT {_COLS}, CAST(date_trunc('month', report_datetime) AS DATE) AS report_month FROM ({REGULAR_ROWS_SQL})"
+)
+FACT_TABLE_SQL = f"SELECT {_FACT_COLS}, report_month FROM ({ALL_FACT_ROWS_SQL})"
+CLUSTER_SORT_SQL = (
+    f"SELECT {_COLS}, report_month, row_number() OVER (PARTITION BY report_month ORDER BY mcpp NULLS FIRST, "
+    "offense_parent_group NULLS FIRST, "
+    + ", ".join(f"{c} NULLS FIRST" for c in OFFENSE_COLUMNS if c not in ("mcpp", "offense_parent_group"))
+    + f") AS position FROM ({STAGED_ROWS_SQL})"
+)

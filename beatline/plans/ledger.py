@@ -98,3 +98,54 @@ def append_ledger(rows: DataFrame, path: str) -> None:
 
 def copy_ledger(ledger: DataFrame, path: str) -> None:
     ledger.select("report_month", "row_count", "loaded_at").write.mode("overwrite").parquet(path)
+
+
+# Reference SQL (DuckDB), default run date 2026-10-15 and start month 2022-01. ------
+
+# Closed months from the start month on.
+CLOSED_MONTHS_SQL = (
+    "SELECT CAST(m AS DATE) AS report_month FROM (SELECT unnest(generate_series("
+    "TIMESTAMP '2022-01-01', TIMESTAMP '2026-09-01', INTERVAL 1 MONTH)) AS m)"
+)
+
+MISSING_MONTHS_SQL = (
+    f"SELECT report_month FROM ({CLOSED_MONTHS_SQL}) c "
+    "WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.report_month = c.report_month)"
+)
+
+WATERMARK_READ_SQL = (
+    "SELECT count(*) > 0 AS initial_data_loaded, max(report_month) AS last_updated_month, "
+    "strftime(max(report_month), '%Y-%m') AS last_updated_label FROM load_ledger"
+)
+
+FRESHNESS_CHECK_SQL = (
+    f"SELECT DATE '2026-10-15' AS as_of, (SELECT count(*) FROM ({MISSING_MONTHS_SQL})) AS missing_count, "
+    f"(SELECT count(*) FROM ({MISSING_MONTHS_SQL})) = 0 AS up_to_date, "
+    "(SELECT max(report_month) FROM load_ledger) AS last_updated_month"
+)
+
+LEDGER_CURRENT_STATE_SQL = (
+    "SELECT report_month, arg_max(row_count, loaded_at) AS row_count, max(loaded_at) AS loaded_at, "
+    "count(*) AS loads FROM load_ledger GROUP BY 1"
+)
+
+LEDGER_RECONCILIATION_SQL = (
+    "WITH r AS (SELECT report_month, arg_max(row_count, loaded_at) AS recorded_count FROM load_ledger GROUP BY 1), "
+    "l AS (SELECT CAST(date_trunc('month', report_datetime) AS DATE) AS report_month, count(*) AS lake_count "
+    "FROM offense_lake WHERE starts_with(lake_file, 'offense_data/offenses_') AND suffix(lake_file, '.parquet') "
+    "AND report_datetime IS NOT NULL GROUP BY 1) "
+    "SELECT coalesce(r.report_month, l.report_month) AS report_month, r.recorded_count, "
+    "coalesce(l.lake_count, 0) AS lake_count, coalesce(l.lake_count, 0) - r.recorded_count AS difference "
+    "FROM r FULL OUTER JOIN l ON r.report_month = l.report_month"
+)
+
+MONTH_SHIFT_SQL = (
+    "SELECT DISTINCT report_month, CAST(report_month - INTERVAL 1 MONTH AS DATE) AS previous_month, "
+    "CAST(report_month + INTERVAL 1 MONTH AS DATE) AS next_month FROM load_ledger"
+)
+
+MONTH_LABELS_SQL = (
+    "SELECT DISTINCT report_month, strftime(report_month, '%Y-%m') AS year_month, strftime(report_month, '%Y') AS year, "
+    "strftime(report_month, '%m') AS month, CAST(month(report_month) AS VARCHAR) AS month_unpadded, "
+    "'offense_data/offenses_' || strftime(report_month, '%Y-%m') || '.parquet' AS file_name FROM load_ledger"
+)

@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.months import add_months, first_of_month, month_truncate
+from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.operators.transforms import in_months
+from beatline.plans.ledger import MISSING_MONTHS_SQL
+from beatline.sources.feed import GOOD_RECORDS_SQL, WINNING_RECORDS_SQL
 from beatline.plans import ledger as L
 from beatline.plans import tables as TB
 from beatline.schema import OFFENSE_COLUMNS
@@ -160,3 +163,46 @@ def late_corrections_merge(
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     return staged.select(*OFFENSE_COLUMNS, "report_month", "source")
 
+
+
+# Reference SQL (DuckDB), defaults: run date 2026-10-15, start month 2022-01,
+# load time 2026-10-15 10:00. -------------------------------------------------------
+
+_COLS = ", ".join(OFFENSE_COLUMNS)
+_MONTH = "CAST(date_trunc('month', report_datetime) AS DATE)"
+
+HISTORICAL_BACKFILL_SQL = (
+    f"SELECT {_COLS}, report_month FROM ({WINNING_RECORDS_SQL}) "
+    "WHERE report_month >= DATE '2022-01-01' AND report_month < DATE '2026-10-01'"
+)
+
+CATCH_UP_LOAD_SQL = (
+    f"SELECT {_COLS}, report_month FROM ({WINNING_RECORDS_SQL}) "
+    f"WHERE report_month IN (SELECT report_month FROM ({MISSING_MONTHS_SQL}))"
+)
+
+WATERMARK_COMMIT_SQL = (
+    "SELECT report_month, row_count, loaded_at FROM load_ledger UNION ALL "
+    "SELECT m.report_month, count(c.report_month) AS row_count, TIMESTAMP '2026-10-15 10:00:00' AS loaded_at "
+    f"FROM ({MISSING_MONTHS_SQL}) m LEFT JOIN ({CATCH_UP_LOAD_SQL}) c ON c.report_month = m.report_month "
+    "GROUP BY m.report_month"
+)
+
+MONTHLY_REFRESH_SQL = (
+    "SELECT report_number, offense_id, report_datetime, crime_against_category, offense_parent_group, offense, "
+    f"{LABEL_CASE_SQL} AS violent_or_property_category, mcpp AS area, longitude, latitude, report_month FROM ("
+    f"SELECT {_COLS}, {_MONTH} AS report_month FROM ({REGULAR_ROWS_SQL}) "
+    f"WHERE {_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT report_month FROM ({MISSING_MONTHS_SQL})) "
+    f"UNION ALL SELECT {_COLS}, report_month FROM ({CATCH_UP_LOAD_SQL}))"
+)
+
+LATE_CORRECTIONS_MERGE_SQL = (
+    f"WITH w AS ({WINNING_RECORDS_SQL}), "
+    "a AS (SELECT DISTINCT report_month FROM w WHERE report_month IN (SELECT report_month FROM load_ledger)) "
+    f"SELECT {_COLS}, report_month, 'feed' AS source FROM w WHERE report_month IN (SELECT report_month FROM a) "
+    f"UNION ALL SELECT {_COLS}, {_MONTH} AS report_month, 'lake' AS source FROM ({REGULAR_ROWS_SQL}) l "
+    f"WHERE {_MONTH} IN (SELECT report_month FROM a) "
+    "AND (l.offense_id IS NULL OR l.offense_id NOT IN (SELECT offense_id FROM w))"
+)
+
+MONTHLY_PARQUET_SINK_SQL = f"SELECT {_COLS}, report_month FROM ({GOOD_RECORDS_SQL}) WHERE report_datetime IS NOT NULL"

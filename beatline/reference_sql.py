@@ -2,13 +2,19 @@
 
 Each value is DuckDB SQL over the tables ``offense_lake``, ``feed_pages`` and
 ``load_ledger`` with the default parameters; the tests run it and compare
-its rows with the Spark job of the same name.
+its rows with the Spark job of the same name. Queries whose result is an
+estimate, or where the order of tied rows is free, have no entry.
 """
 
 from __future__ import annotations
 
 from beatline.operators import analytics as A
+from beatline.operators import incremental_audits as IA
 from beatline.operators import quality as Q
+from beatline.operators import transforms as X
+from beatline.plans import ledger as L
+from beatline.plans import refresh as R
+from beatline.sources import feed as FD
 
 REFERENCE_SQL = {
     "monthly_row_count": A.MONTHLY_ROW_COUNT_SQL,
@@ -33,8 +39,43 @@ REFERENCE_SQL = {
     "lake_month_mismatch": Q.LAKE_MONTH_MISMATCH_SQL,
     "column_null_profile": Q.COLUMN_NULL_PROFILE_SQL,
     "coordinate_quality": Q.COORDINATE_QUALITY_SQL,
+    "label_normalization_audit": Q.LABEL_NORMALIZATION_AUDIT_SQL,
     "offense_code_consistency": Q.OFFENSE_CODE_CONSISTENCY_SQL,
     "report_consistency": Q.REPORT_CONSISTENCY_SQL,
     "truncated_page_check": Q.TRUNCATED_PAGE_CHECK_SQL,
     "payload_validation": Q.PAYLOAD_VALIDATION_SQL,
+    "classify_offense": X.CLASSIFY_OFFENSE_SQL,
+    "fact_projection": X.FACT_PROJECTION_SQL,
+    "reporting_period_filter": X.REPORTING_PERIOD_FILTER_SQL,
+    "month_range_filter": X.MONTH_RANGE_FILTER_SQL,
+    "monthly_union": X.MONTHLY_UNION_SQL,
+    "month_truncate": X.MONTH_TRUNCATE_SQL,
+    "category_self_join": X.CATEGORY_SELF_JOIN_SQL,
+    "report_time_sort": X.REPORT_TIME_SORT_SQL,
+    "monthly_row_cap": X.MONTHLY_ROW_CAP_SQL,
+    "cluster_sort": X.CLUSTER_SORT_SQL,
+    "external_table_scan": X.STAGED_ROWS_SQL,
+    "lake_staging": X.STAGED_ROWS_SQL,
+    "staged_table_sink": X.STAGED_ROWS_SQL,
+    "staging_view": X.FACT_PROJECTION_SQL,
+    "fact_table_sink": X.FACT_TABLE_SQL,
+    "fact_publish": X.FACT_TABLE_SQL,
+    "catalog_table_scan": X.FACT_TABLE_SQL,
+    "missing_months": L.MISSING_MONTHS_SQL,
+    "watermark_read": L.WATERMARK_READ_SQL,
+    "freshness_check": L.FRESHNESS_CHECK_SQL,
+    "ledger_current_state": L.LEDGER_CURRENT_STATE_SQL,
+    "ledger_reconciliation": L.LEDGER_RECONCILIATION_SQL,
+    "month_shift": L.MONTH_SHIFT_SQL,
+    "month_labels": L.MONTH_LABELS_SQL,
+    "json_records_scan": FD.JSON_RECORDS_SCAN_SQL,
+    "typed_cast": FD.TYPED_CAST_SQL,
+    "record_quarantine": FD.RECORD_QUARANTINE_SQL,
+    "historical_backfill": R.HISTORICAL_BACKFILL_SQL,
+    "catch_up_load": R.CATCH_UP_LOAD_SQL,
+    "watermark_commit": R.WATERMARK_COMMIT_SQL,
+    "monthly_refresh": R.MONTHLY_REFRESH_SQL,
+    "late_corrections_merge": R.LATE_CORRECTIONS_MERGE_SQL,
+    "monthly_parquet_sink": R.MONTHLY_PARQUET_SINK_SQL,
+    "late_record_detection": IA.LATE_RECORD_DETECTION_SQL,
 }

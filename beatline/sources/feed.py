@@ -145,3 +145,67 @@ def latest_versions(records: DataFrame) -> DataFrame:
         .agg(best)
         .select("offense_id", *[F.col(f"best.{c}").alias(c) for c in order + rest])
     )
+
+
+# Reference SQL (DuckDB) for the feed decoding steps. ---------------------------------
+
+_JSON_RECORD_TYPE = "[{" + ", ".join(f'"{c}": "VARCHAR"' for c in OFFENSE_COLUMNS) + "}]"
+
+# Good pages, decoded: one row per array element with page metadata.
+RAW_RECORDS_SQL = (
+    "SELECT page_id, fetched_at, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS record_index, "
+    "unnest(arr) AS r FROM (SELECT page_id, fetched_at, "
+    f"json_transform(body, '{_JSON_RECORD_TYPE}') AS arr FROM feed_pages "
+    "WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY')"
+)
+
+JSON_RECORDS_SCAN_SQL = (
+    "SELECT page_id, record_index, " + ", ".join(f"r.{c} AS {c}" for c in OFFENSE_COLUMNS) + f" FROM ({RAW_RECORDS_SQL})"
+)
+
+
+def _typed_sql() -> str:
+    cols, bad = [], []
+    for c in OFFENSE_COLUMNS:
+        raw = f"r.{c}"
+        if c in TIMESTAMP_COLUMNS:
+            val = f"CASE WHEN regexp_full_match({raw}, '{TIMESTAMP_RE[1:-1]}') THEN try_cast(replace({raw}, 'T', ' ') AS TIMESTAMP) END"
+        elif c in DOUBLE_COLUMNS:
+            val = f"CASE WHEN regexp_full_match({raw}, '{DECIMAL_RE[1:-1]}') THEN try_cast({raw} AS DOUBLE) END"
+        else:
+            cols.append(f"{raw} AS {c}")
+            continue
+        cols.append(f"{val} AS {c}")
+        bad.append(f"CASE WHEN {raw} IS NOT NULL AND ({val}) IS NULL THEN '{c}' END")
+    failed = "[x for x in [" + ", ".join(bad) + "] if x IS NOT NULL]"
+    return (
+        f"SELECT page_id, fetched_at, record_index, r.offense_id AS raw_offense_id, {', '.join(cols)}, "
+        f"{failed} AS failed_columns FROM ({RAW_RECORDS_SQL})"
+    )
+
+
+# Every decoded record with typed values and its failing columns.
+TYPED_RECORDS_SQL = _typed_sql()
+
+TYPED_CAST_SQL = (
+    "SELECT page_id, record_index, " + ", ".join(OFFENSE_COLUMNS) + f" FROM ({TYPED_RECORDS_SQL}) "
+    "WHERE len(failed_columns) = 0"
+)
+
+RECORD_QUARANTINE_SQL = (
+    f"SELECT page_id, record_index, raw_offense_id AS offense_id, failed_columns FROM ({TYPED_RECORDS_SQL}) "
+    "WHERE len(failed_columns) > 0"
+)
+
+# Good typed records with their report month.
+GOOD_RECORDS_SQL = (
+    f"SELECT *, CAST(date_trunc('month', report_datetime) AS DATE) AS report_month FROM ({TYPED_RECORDS_SQL}) "
+    "WHERE len(failed_columns) = 0"
+)
+
+# The winning (latest) record of each offense id.
+WINNING_RECORDS_SQL = (
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY offense_id "
+    f"ORDER BY fetched_at DESC, page_id DESC, record_index DESC) AS rn FROM ({GOOD_RECORDS_SQL}) "
+    "WHERE offense_id IS NOT NULL) WHERE rn = 1"
+)
