@@ -40,21 +40,41 @@ FACT_SCHEMA = T.StructType(
 )
 
 
-def write_month_partitions(df: DataFrame, root: str, months: list[dt.date] | None = None) -> None:
+def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread rows so each task writes a contiguous run of months: range
+    partitioning on ``report_month`` plus a row id, so one huge month still
+    splits over many tasks and no task writes a file for every month."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, F.col("report_month").asc_nulls_first(), F.col("_tie"))
+        .drop("_tie")
+    )
+
+
+def write_month_partitions(
+    df: DataFrame, root: str, months: list[dt.date] | None = None, partitions: int | None = None
+) -> None:
     """Write rows partitioned by ``report_month``, replacing only the months
-    written. Every month in ``months`` is first reset to an empty partition,
-    so a month that has become empty loses its stale rows; the rows are then
-    written with dynamic partition overwrite."""
+    present in the rows (dynamic partition overwrite). Every month listed in
+    ``months`` that received no rows is then reset to an empty partition,
+    which also clears stale rows of a month that has become empty."""
     spark = df.sparkSession
-    for m in months or []:
-        spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(f"{root}/report_month={m.isoformat()}")
     (
-        df.select(*OFFENSE_COLUMNS, "report_month")
+        _month_layout(df.select(*OFFENSE_COLUMNS, "report_month"), partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_month")
         .parquet(root)
     )
+    if months:
+        written = read_month_partitions(spark, root).where(F.col("report_month").isin(months))
+        present = {r[0] for r in written.select("report_month").distinct().collect()}
+        for m in months:
+            if m not in present:
+                spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(
+                    f"{root}/report_month={m.isoformat()}"
+                )
 
 
 def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
@@ -64,7 +84,12 @@ def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType =
 def adopt_lake(lake_rows: DataFrame, root: str) -> None:
     """Store lake rows (17 columns and ``report_month``) as the
     month-partitioned lake, replacing whatever the folder held."""
-    lake_rows.select(*OFFENSE_COLUMNS, "report_month").write.mode("overwrite").partitionBy("report_month").parquet(root)
+    (
+        _month_layout(lake_rows.select(*OFFENSE_COLUMNS, "report_month"))
+        .write.mode("overwrite")
+        .partitionBy("report_month")
+        .parquet(root)
+    )
 
 
 def ensure_database(spark: SparkSession, name: str, location: str | None = None) -> None:
