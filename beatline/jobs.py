@@ -456,3 +456,43 @@ def late_corrections_merge(spark, data_dir):
     lake_root = _lake_copy(spark, data_dir, run)
     ledger_root = _ledger_copy(spark, data_dir, run)
     return R.late_corrections_merge(_pages(spark, data_dir), lake_root, ledger_root, run, S.loaded_at(spark))
+
+
+# Streaming -----------------------------------------------------------------------
+
+
+def _stream_run(spark, data_dir, job):
+    """The landing folder is ``data_dir``: page files there match the page glob."""
+    run = S.new_run_dir(spark, job)
+    return data_dir, run
+
+
+def stream_pickup(spark, data_dir):
+    from beatline.streaming.pickup import stream_pickup as pickup
+
+    landing, run = _stream_run(spark, data_dir, "stream_pickup")
+    args = (spark, landing, f"{run}/out", f"{run}/checkpoint", f"{run}/quarantine", S.as_of(spark))
+    pickup(*args)
+    # a restart over the same checkpoint finds no new pages and adds nothing
+    return pickup(*args)
+
+
+def _latest_table(spark, data_dir, job):
+    from beatline.streaming.pickup import stream_latest
+
+    landing, run = _stream_run(spark, data_dir, job)
+    for _ in range(2):
+        stream_latest(spark, landing, f"{run}/latest", f"{run}/checkpoint")
+    return f"{run}/latest"
+
+
+def stream_latest_version(spark, data_dir):
+    from beatline.streaming.pickup import read_latest
+
+    return read_latest(spark, _latest_table(spark, data_dir, "stream_latest_version"))
+
+
+def stream_monthly_counts(spark, data_dir):
+    from beatline.streaming.pickup import read_counts
+
+    return read_counts(spark, _latest_table(spark, data_dir, "stream_monthly_counts"))

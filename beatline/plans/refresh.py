@@ -206,3 +206,15 @@ LATE_CORRECTIONS_MERGE_SQL = (
 )
 
 MONTHLY_PARQUET_SINK_SQL = f"SELECT {_COLS}, report_month FROM ({GOOD_RECORDS_SQL}) WHERE report_datetime IS NOT NULL"
+
+STREAM_PICKUP_SQL = (
+    f"SELECT {_COLS}, report_month, page_id, record_index FROM ({GOOD_RECORDS_SQL}) "
+    "WHERE report_datetime IS NOT NULL AND report_datetime < TIMESTAMP '2026-10-01 00:00:00'"
+)
+
+STREAM_LATEST_VERSION_SQL = f"SELECT {_COLS}, report_month, page_id, fetched_at FROM ({WINNING_RECORDS_SQL})"
+
+STREAM_MONTHLY_COUNTS_SQL = (
+    f"SELECT report_month, {LABEL_CASE_SQL} AS violent_or_property_category, count(*) AS offense_count "
+    f"FROM ({WINNING_RECORDS_SQL}) GROUP BY 1, 2"
+)

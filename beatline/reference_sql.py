@@ -78,4 +78,7 @@ REFERENCE_SQL = {
     "late_corrections_merge": R.LATE_CORRECTIONS_MERGE_SQL,
     "monthly_parquet_sink": R.MONTHLY_PARQUET_SINK_SQL,
     "late_record_detection": IA.LATE_RECORD_DETECTION_SQL,
+    "stream_pickup": R.STREAM_PICKUP_SQL,
+    "stream_latest_version": R.STREAM_LATEST_VERSION_SQL,
+    "stream_monthly_counts": R.STREAM_MONTHLY_COUNTS_SQL,
 }
