@@ -254,7 +254,7 @@ def payload_validation(spark, data_dir):
     quarantine = S.new_run_dir(spark, "payload_validation")
     verdicts.where(~F.col("verdict").isin(FD.VERDICT_OK, FD.VERDICT_EMPTY)).select(
         "page_id", "verdict", "http_status", "body"
-    ).write.mode("overwrite").parquet(f"{quarantine}/pages")
+    ).write.mode("errorifexists").parquet(f"{quarantine}/pages")
     return Q.payload_validation(verdicts)
 
 
@@ -269,7 +269,7 @@ def json_records_scan(spark, data_dir):
 def typed_cast(spark, data_dir):
     typed = FD.type_records(FD.decode_records(_pages(spark, data_dir)))
     quarantine = S.new_run_dir(spark, "typed_cast")
-    FD.quarantined(typed).write.mode("overwrite").parquet(f"{quarantine}/records")
+    FD.quarantined(typed).write.mode("errorifexists").parquet(f"{quarantine}/records")
     return FD.typed_good(typed)
 
 

@@ -97,7 +97,8 @@ def append_ledger(rows: DataFrame, path: str) -> None:
 
 
 def copy_ledger(ledger: DataFrame, path: str) -> None:
-    ledger.select("report_month", "row_count", "loaded_at").write.mode("overwrite").parquet(path)
+    """Start a ledger at a new ``path`` from existing ledger rows."""
+    ledger.select("report_month", "row_count", "loaded_at").write.mode("errorifexists").parquet(path)
 
 
 # Reference SQL (DuckDB), default run date 2026-10-15 and start month 2022-01. ------

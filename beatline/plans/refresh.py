@@ -10,6 +10,7 @@ by running it again.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +39,14 @@ def month_range(start_month, as_of) -> list[dt.date]:
 
 def write_quarantine(pages: DataFrame, root: str) -> None:
     """Set aside rejected pages (with their verdict) and malformed records
-    (with the failing columns). Each run replaces its own quarantine."""
+    (with the failing columns), appended with the time of the run."""
+    stamp = F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("quarantined_at")
     verdicts = with_verdict(pages)
     verdicts.where(~F.col("verdict").isin("ok", "empty")).select(
-        "page_id", "requested_from", "requested_to", "fetched_at", "http_status", "verdict", "body"
-    ).write.mode("overwrite").parquet(f"{root}/pages")
+        "page_id", "requested_from", "requested_to", "fetched_at", "http_status", "verdict", "body", stamp
+    ).write.mode("append").parquet(f"{root}/pages")
     typed = type_records(decode_records(pages), keep=("page_id", "record_index"))
-    quarantined(typed).write.mode("overwrite").parquet(f"{root}/records")
+    quarantined(typed).select("*", stamp).write.mode("append").parquet(f"{root}/records")
 
 
 def winning_records(pages: DataFrame) -> DataFrame:
@@ -155,8 +157,8 @@ def late_corrections_merge(
     merged = winners.where(in_months("report_month", months)).withColumn("source", F.lit("feed")).unionByName(
         kept.withColumn("source", F.lit("lake"))
     )
-    stage = f"{work_root}/merge_stage"
-    merged.write.mode("overwrite").partitionBy("report_month").parquet(stage)
+    stage = f"{work_root}/merge_stage-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("errorifexists").partitionBy("report_month").parquet(stage)
     staged = spark.read.schema(T.StructType(TB.LAKE_SCHEMA.fields + [T.StructField("source", T.StringType())])).parquet(stage)
     TB.write_month_partitions(staged.drop("source"), lake_root, months)
     counts = staged.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))

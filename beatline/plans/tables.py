@@ -82,11 +82,11 @@ def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType =
 
 
 def adopt_lake(lake_rows: DataFrame, root: str) -> None:
-    """Store lake rows (17 columns and ``report_month``) as the
-    month-partitioned lake, replacing whatever the folder held."""
+    """Store lake rows (17 columns and ``report_month``) as a new
+    month-partitioned lake; the folder must not exist yet."""
     (
         _month_layout(lake_rows.select(*OFFENSE_COLUMNS, "report_month"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("report_month")
         .parquet(root)
     )
