@@ -110,3 +110,18 @@ def month_calendar(spark: SparkSession, start: dt.date, end_exclusive: dt.date)
         months.append((m,))
         m = add_months(m, 1)
     return spark.createDataFrame(months, "report_month date")
+
+
+def _bound_sql(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({col}, '{_MONTH_RE[1:-1]}') THEN try_strptime({col} || '-01', '%Y-%m-%d') "
+        f"WHEN regexp_full_match({col}, '{_DAY_RE[1:-1]}') THEN try_strptime({col}, '%Y-%m-%d') "
+        f"WHEN regexp_full_match({col}, '{_INSTANT_RE[1:-1]}') THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') END"
+    )
+
+
+# Reference SQL (DuckDB): request bounds of each landed page as instants.
+MONTH_PARSE_SQL = (
+    f"SELECT page_id, {_bound_sql('requested_from')} AS from_ts, {_bound_sql('requested_to')} AS to_ts, "
+    f"CAST(date_trunc('month', {_bound_sql('requested_from')}) AS DATE) AS from_month FROM feed_pages"
+)

@@ -8,6 +8,7 @@ estimate, or where the order of tied rows is free, have no entry.
 
 from __future__ import annotations
 
+from beatline.functions.months import MONTH_PARSE_SQL
 from beatline.operators import analytics as A
 from beatline.operators import incremental_audits as IA
 from beatline.operators import quality as Q
@@ -68,6 +69,7 @@ REFERENCE_SQL = {
     "ledger_reconciliation": L.LEDGER_RECONCILIATION_SQL,
     "month_shift": L.MONTH_SHIFT_SQL,
     "month_labels": L.MONTH_LABELS_SQL,
+    "month_parse": MONTH_PARSE_SQL,
     "json_records_scan": FD.JSON_RECORDS_SCAN_SQL,
     "typed_cast": FD.TYPED_CAST_SQL,
     "record_quarantine": FD.RECORD_QUARANTINE_SQL,
