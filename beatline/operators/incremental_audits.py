@@ -23,22 +23,23 @@ def late_records(pages: DataFrame, ledger: DataFrame, regular: DataFrame) -> Dat
     current load, each marked ``new``, ``same`` or ``changed`` against the lake.
 
     The ledger is reduced to one row per month before the join. The lake is
-    compared through two semi joins - on the id, and on all 17 columns with
-    NULL equal to NULL - so an id stored many times never multiplies records.
+    reduced to its distinct ids and its distinct rows (all 17 columns, NULL
+    equal to NULL) and left-joined once each, so an id stored many times
+    never multiplies records and the feed is decoded once.
     """
     current = ledger_current_state(ledger).select("report_month", F.col("loaded_at").alias("_loaded_at"))
     late = _typed_feed(pages).join(current, "report_month").where(F.col("fetched_at") > F.col("_loaded_at"))
-    lake = regular.select(*OFFENSE_COLUMNS)
-    ids = lake.where(F.col("offense_id").isNotNull()).select("offense_id").distinct()
-    versions = lake.where(F.col("offense_id").isNotNull()).distinct()
+    lake = regular.where(F.col("offense_id").isNotNull()).select(*OFFENSE_COLUMNS)
+    ids = lake.select(F.col("offense_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
+    versions = lake.distinct().select(*[F.col(c).alias(f"_v_{c}") for c in OFFENSE_COLUMNS]).withColumn(
+        "_same", F.lit(True)
+    )
     same_cond = None
     for c in OFFENSE_COLUMNS:
-        part = late[c].eqNullSafe(versions[c])
+        part = F.col(c).eqNullSafe(F.col(f"_v_{c}"))
         same_cond = part if same_cond is None else same_cond & part
-    keys = late.select("page_id", "record_index", *OFFENSE_COLUMNS)
-    same = keys.join(versions, same_cond, "left_semi").select("page_id", "record_index").withColumn("_same", F.lit(True))
-    known = keys.join(ids, "offense_id", "left_semi").select("page_id", "record_index").withColumn("_known", F.lit(True))
-    out = late.join(same, ["page_id", "record_index"], "left").join(known, ["page_id", "record_index"], "left")
+    # both lake sides are distinct on the join keys, so each record matches at most once
+    out = late.join(ids, F.col("offense_id") == F.col("_id"), "left").join(versions, same_cond, "left")
     kind = (
         F.when(F.col("offense_id").isNull() | F.col("_known").isNull(), F.lit("new"))
         .when(F.col("_same"), F.lit("same"))
