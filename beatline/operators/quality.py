@@ -247,7 +247,7 @@ OFFENSE_CODE_CONSISTENCY_SQL = (
     f"WITH p AS (SELECT offense_code, offense, count(*) AS n FROM ({REGULAR_ROWS_SQL}) GROUP BY 1, 2), "
     "d AS (SELECT offense_code, offense AS dominant_offense, n AS dn FROM (SELECT *, row_number() OVER "
     "(PARTITION BY offense_code ORDER BY n DESC, offense ASC) AS r FROM p WHERE offense IS NOT NULL) WHERE r = 1) "
-    "SELECT p.offense_code, sum(p.n) AS row_count, count(p.offense) AS offense_variants, "
+    "SELECT p.offense_code, CAST(sum(p.n) AS BIGINT) AS row_count, count(p.offense) AS offense_variants, "
     "any_value(d.dominant_offense) AS dominant_offense, "
     "CAST(coalesce(sum(p.n) FILTER (WHERE p.offense IS NOT NULL), 0) - coalesce(any_value(d.dn), 0) AS BIGINT) "
     "AS disagreeing_rows FROM p LEFT JOIN d ON p.offense_code IS NOT DISTINCT FROM d.offense_code GROUP BY p.offense_code"
