@@ -190,13 +190,12 @@ def rolling_trend(all_fact: DataFrame, as_of) -> DataFrame:
     """
     _, end = reporting_period(as_of)
     last = add_months(end, -1)
-    spark = all_fact.sparkSession
     scoped = all_fact.where(F.col("report_month") < F.lit(end))
     first = scoped.agg(F.min("report_month").alias("first"))
     calendar = first.where(F.col("first").isNotNull()).select(
         F.explode(F.sequence(F.col("first"), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("report_month")
     )
-    grid = calendar.crossJoin(F.broadcast(_label_frame(spark)))
+    grid = calendar.select("report_month", F.explode(F.array(*[F.lit(x) for x in TREND_LABELS])).alias(LABEL))
     counts = _label_month_counts(scoped)
     out = grid.join(counts, ["report_month", LABEL], "left").fillna(0, ["offense_count"])
     w = Window.partitionBy(LABEL).orderBy("report_month").rowsBetween(-2, 0)

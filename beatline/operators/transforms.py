@@ -147,14 +147,14 @@ def cluster_positions(staged: DataFrame, keys=("mcpp", "offense_parent_group"),
 
 def cluster_sort(df: DataFrame, keys, partitions: int | None = None) -> DataFrame:
     """Lay out rows for a month-partitioned write: range-partition on
-    ``(report_month, *keys)`` plus a row hash so hot keys split across tasks,
-    then sort each task's rows by the same keys (NULLs first). Each written
-    file then holds one sorted slice of a month."""
+    ``(report_month, *keys)`` plus the row's id before the shuffle, so even a
+    hot key of identical rows splits across tasks, then sort each task's rows
+    by the same keys (NULLs first). Each written file then holds one sorted
+    slice of a month."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("report_month").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
-    tie = F.xxhash64(*[F.col(c) for c in df.columns])
     return (
-        df.withColumn("_tie", tie)
+        df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *order, F.col("_tie"))
         .sortWithinPartitions(*order, F.col("_tie"))
         .drop("_tie")

@@ -47,10 +47,17 @@ def watermark_read(ledger: DataFrame) -> DataFrame:
 
 
 def freshness_check(spark: SparkSession, ledger: DataFrame, as_of, start_month) -> DataFrame:
-    """One status row: how many closed months are missing and the last loaded month."""
-    missing = missing_months(spark, ledger, as_of, start_month).agg(F.count(F.lit(1)).alias("missing_count"))
-    last = ledger.agg(F.max("report_month").alias("last_updated_month"))
-    return missing.crossJoin(last).select(
+    """One status row: how many closed months are missing and the last loaded month.
+
+    Missing months and ledger months are tagged and stacked, so one aggregate
+    yields both figures."""
+    missing = missing_months(spark, ledger, as_of, start_month).select("report_month", F.lit(True).alias("_missing"))
+    loaded = ledger.select("report_month", F.lit(False).alias("_missing"))
+    status = missing.unionByName(loaded).agg(
+        F.count(F.when(F.col("_missing"), 1)).alias("missing_count"),
+        F.max(F.when(~F.col("_missing"), F.col("report_month"))).alias("last_updated_month"),
+    )
+    return status.select(
         F.lit(to_date(as_of)).alias("as_of"),
         "missing_count",
         (F.col("missing_count") == 0).alias("up_to_date"),
