@@ -11,6 +11,7 @@ so each file holds one ordered slice of a month.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +71,14 @@ def write_month_partitions(
     if months:
         written = read_month_partitions(spark, root).where(F.col("report_month").isin(months))
         present = {r[0] for r in written.select("report_month").distinct().collect()}
-        for m in months:
-            if m not in present:
-                spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(
-                    f"{root}/report_month={m.isoformat()}"
-                )
+        empty = [m for m in months if m not in present]
+
+        def reset(m: dt.date) -> None:
+            spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(f"{root}/report_month={m.isoformat()}")
+
+        # each reset is a tiny job; submit them concurrently
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            list(pool.map(reset, empty))
 
 
 def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
