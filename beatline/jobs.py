@@ -258,6 +258,13 @@ def payload_validation(spark, data_dir):
     return Q.payload_validation(verdicts)
 
 
+def feed_month_coverage(spark, data_dir):
+    from beatline.functions.months import month_calendar
+
+    months = month_calendar(spark, S.DEFAULT_START_MONTH, S.as_of(spark))
+    return Q.feed_month_coverage(FD.with_verdict(_pages(spark, data_dir)), months)
+
+
 def truncated_page_check(spark, data_dir):
     return Q.truncated_pages(FD.with_verdict(_pages(spark, data_dir)))
 

@@ -9,7 +9,7 @@ group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.classify import OFFENSE_RULES, classify_normalized
@@ -316,4 +316,46 @@ __all__ = [
     "report_consistency",
     "truncated_pages",
     "payload_validation",
+    "feed_month_coverage",
 ]
+
+
+def feed_month_coverage(pages_with_verdict: DataFrame, months: DataFrame) -> DataFrame:
+    """Whether the good pages' request ranges cover each month without gaps.
+
+    Each good page's ``[from, to)`` range is split over the months it touches
+    and clipped to them; within a month the clipped ranges, ordered by start,
+    leave a gap where a start lies past the furthest end before it. ``months``
+    (one ``report_month`` per row) lists the months to judge; a month no
+    page touches is uncovered from its first instant.
+    """
+    from beatline.functions.months import parse_bound
+
+    good = pages_with_verdict.where(F.col("verdict").isin("ok", "empty")).select(
+        "page_id", parse_bound("requested_from").alias("lo"), parse_bound("requested_to").alias("hi")
+    ).where(F.col("lo").isNotNull() & F.col("hi").isNotNull() & (F.col("lo") < F.col("hi")))
+    first = F.trunc(F.to_date("lo"), "month")
+    last = F.trunc(F.to_date(F.col("hi") - F.expr("INTERVAL 1 MICROSECOND")), "month")
+    spans = good.select("page_id", "lo", "hi", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("report_month"))
+    m_lo = F.col("report_month").cast("timestamp_ntz")
+    m_hi = F.add_months("report_month", 1).cast("timestamp_ntz")
+    clipped = spans.select(
+        "report_month", "page_id", F.greatest("lo", m_lo).alias("a"), F.least("hi", m_hi).alias("b")
+    )
+    w = Window.partitionBy("report_month").orderBy("a", "b", "page_id").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max("b").over(w), m_lo)
+    marked = clipped.withColumn("_gap", F.when(F.col("a") > reach, reach))
+    per_month = marked.groupBy("report_month").agg(
+        F.count_distinct("page_id").alias("good_pages"),
+        F.min("_gap").alias("_first_gap"),
+        F.max("b").alias("_reach"),
+    )
+    out = months.select("report_month").join(per_month, "report_month", "left")
+    tail_gap = F.when(F.col("_reach").isNull() | (F.col("_reach") < m_hi), F.coalesce(F.col("_reach"), m_lo))
+    uncovered = F.coalesce(F.col("_first_gap"), tail_gap)
+    return out.select(
+        "report_month",
+        F.coalesce(F.col("good_pages"), F.lit(0)).cast("bigint").alias("good_pages"),
+        uncovered.isNull().alias("covered"),
+        uncovered.alias("uncovered_from"),
+    )

@@ -86,3 +86,30 @@ def test_latest_version_wins_by_fetch_then_page(spark):
     )
     winners = latest_versions(feed_records(pages)).collect()
     assert [(r.offense_id, r.mcpp, r.page_id) for r in winners] == [("9", "newest", 12)]
+
+
+def test_feed_month_coverage_matches_brute_force(spark):
+    from beatline.functions.months import month_calendar
+    from beatline.operators.quality import feed_month_coverage
+
+    # invented request ranges: full month, two halves with a gap, an overlap, a bad page
+    rows = [
+        (1, "2026-01", "2026-02", 200, "[]"),
+        (2, "2026-02-01T00:00:00", "2026-02-10T00:00:00", 200, "[]"),
+        (3, "2026-02-12T00:00:00", "2026-03-01T00:00:00", 200, "[]"),
+        (4, "2026-03-01T00:00:00", "2026-03-20T00:00:00", 200, "[]"),
+        (5, "2026-03-10T00:00:00", "2026-04-02T00:00:00", 200, "[]"),
+        (6, "2026-05", "2026-06", 500, ""),
+    ]
+    pages = spark.createDataFrame(
+        [(p, f, t, 10, dt.datetime(2026, 7, 1), s, b) for p, f, t, s, b in rows], PAGE_SCHEMA
+    )
+    months = month_calendar(spark, dt.date(2026, 1, 1), dt.date(2026, 6, 1))
+    got = {r.report_month: (r.good_pages, r.covered, r.uncovered_from) for r in feed_month_coverage(with_verdict(pages), months).collect()}
+    assert got == {
+        dt.date(2026, 1, 1): (1, True, None),
+        dt.date(2026, 2, 1): (2, False, dt.datetime(2026, 2, 10)),
+        dt.date(2026, 3, 1): (2, True, None),
+        dt.date(2026, 4, 1): (1, False, dt.datetime(2026, 4, 2)),
+        dt.date(2026, 5, 1): (0, False, dt.datetime(2026, 5, 1)),
+    }
