@@ -33,7 +33,7 @@ def missing_months(spark: SparkSession, ledger: DataFrame, as_of, start_month) -
 
 
 def missing_month_list(spark: SparkSession, ledger: DataFrame, as_of, start_month) -> list[dt.date]:
-    """The missing months on the driver: at most one entry per calendar month."""
+    """The missing months as a Python list: at most one entry per calendar month."""
     return sorted(r[0] for r in missing_months(spark, ledger, as_of, start_month).collect())
 
 
