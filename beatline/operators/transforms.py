@@ -12,7 +12,7 @@ from beatline.functions.classify import classify
 from beatline.functions.months import add_months, between_months, first_of_month, reporting_period
 from beatline.operators.sql_common import ALL_FACT_ROWS_SQL, FACT_ROWS_SQL, LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS
-from beatline.settings import ensure_checkpoint_dir, to_date
+from beatline.settings import ensure_checkpoint_dir, partitions_for, to_date
 
 
 def label_rows(df: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def positions(
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     rest = [c for c in df.columns if c != group and c not in order]
     keys = (
         [_order_expr(group, nulls_first)]
@@ -151,7 +151,7 @@ def cluster_sort(df: DataFrame, keys, partitions: int | None = None) -> DataFram
     hot key of identical rows splits across tasks, then sort each task's rows
     by the same keys (NULLs first). Each written file then holds one sorted
     slice of a month."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     order = [F.col("report_month").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
     return (
         df.withColumn("_tie", F.monotonically_increasing_id())

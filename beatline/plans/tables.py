@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from beatline.functions.classify import OFFENSE_RULES
 from beatline.operators.transforms import cluster_sort
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
+from beatline.settings import partitions_for
 
 STAGING_DB = "offense_staging"
 TARGET_DATABASES = {"dev": "offense_dev", "prod": "offense_prod"}
@@ -45,7 +46,7 @@ def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows so each task writes a contiguous run of months: range
     partitioning on ``report_month`` plus a row id, so one huge month still
     splits over many tasks and no task writes a file for every month."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or partitions_for(df)
     return (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, F.col("report_month").asc_nulls_first(), F.col("_tie"))

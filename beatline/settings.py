@@ -80,3 +80,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 def new_table_suffix() -> str:
     return uuid.uuid4().hex[:10]
+
+
+# Input bytes per task when a plan sets its own partition count.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
+
+def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Partition count for a shuffle the plan sizes itself (range
+    partitioning cannot be coalesced or split by adaptive execution).
+
+    Catalyst's size estimate of the input - file sizes for scans - divided by
+    ``target_bytes``, never below ``spark.sql.shuffle.partitions``.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = int(size if isinstance(size, int) else size.toString())
+    except (AttributeError, ValueError, TypeError):
+        return floor
+    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
