@@ -96,18 +96,38 @@ def catch_up_load(
     return months, TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
-def publish(spark: SparkSession, warehouse: TB.Warehouse, lake_root: str, target: str = "prod", partitions=None) -> DataFrame:
+def publish(
+    spark: SparkSession,
+    warehouse: TB.Warehouse,
+    lake_root: str,
+    target: str = "prod",
+    partitions=None,
+    months: list[dt.date] | None = None,
+) -> DataFrame:
     """Register the lake table, rebuild the staged table, publish the view and
-    rebuild the fact table of ``target``. Returns the fact table's rows."""
+    rebuild the fact table of ``target``. Returns the fact table's rows.
+
+    With ``months``, and both tables already built, only those months of the
+    staged and fact tables are rewritten; the other months cannot have
+    changed, so the result equals a full rebuild at a fraction of the writes.
+    """
     warehouse.create(spark)
     lake_name = warehouse.source(TB.LAKE_TABLE)
     staged_name = warehouse.source(TB.STAGED_TABLE)
-    TB.register_external_table(spark, lake_name, lake_root)
-    TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions)
+    fact_name = warehouse.model(TB.FACT_TABLE, target)
     view = warehouse.model(TB.STAGING_VIEW, target)
-    TB.publish_staging_view(spark, staged_name, view)
     fact_path = warehouse.path(f"fact_{target}")
-    TB.fact_table(spark, view, warehouse.model(TB.FACT_TABLE, target), fact_path, partitions)
+    TB.register_external_table(spark, lake_name, lake_root)
+    built = spark.catalog.tableExists(staged_name) and spark.catalog.tableExists(fact_name)
+    if months and built:
+        staged_path = warehouse.path("staged")
+        TB.replace_months(spark.table(lake_name), staged_name, staged_path, TB.STAGED_CLUSTER_KEYS, months, partitions)
+        TB.publish_staging_view(spark, staged_name, view)
+        TB.replace_months(spark.table(view), fact_name, fact_path, TB.FACT_CLUSTER_KEYS, months, partitions)
+    else:
+        TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions)
+        TB.publish_staging_view(spark, staged_name, view)
+        TB.fact_table(spark, view, fact_name, fact_path, partitions)
     return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
 
 
@@ -120,9 +140,14 @@ def monthly_refresh(
     start_month,
     loaded_at,
     partitions=None,
+    incremental: bool = False,
 ) -> DataFrame:
     """Bring lake, staged table and fact table up to date, then commit the
-    ledger. Exits early, writing nothing, when no month is missing."""
+    ledger. Exits early, writing nothing, when no month is missing.
+
+    ``incremental`` rewrites only the loaded months of the staged and fact
+    tables once they exist; by default both are rebuilt in full.
+    """
     spark = pages.sparkSession
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
     fact_path = warehouse.path("fact_prod")
@@ -130,7 +155,7 @@ def monthly_refresh(
         return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
     counts = load_months(pages, months, lake_root, warehouse.path("quarantine"))
     counts = counts.checkpoint(eager=True)
-    fact = publish(spark, warehouse, lake_root, "prod", partitions)
+    fact = publish(spark, warehouse, lake_root, "prod", partitions, months if incremental else None)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     return fact
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from beatline.functions.classify import OFFENSE_RULES
 from beatline.operators.transforms import cluster_sort
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
-from beatline.settings import partitions_for
+from beatline.settings import analyze_size, partitions_for
 
 STAGING_DB = "offense_staging"
 TARGET_DATABASES = {"dev": "offense_dev", "prod": "offense_prod"}
@@ -114,6 +114,7 @@ def register_external_table(spark: SparkSession, name: str, location: str, schem
         f"CREATE TABLE {name} ({_ddl_columns(schema)}) USING parquet PARTITIONED BY (report_month) LOCATION '{location}'"
     )
     spark.catalog.recoverPartitions(name)
+    analyze_size(spark, name)
     return spark.table(name)
 
 
@@ -127,6 +128,28 @@ def rebuild_sorted_table(df: DataFrame, name: str, location: str, keys, partitio
         .option("path", location)
         .saveAsTable(name)
     )
+    analyze_size(df.sparkSession, name)
+
+
+def replace_months(
+    df: DataFrame, name: str, location: str, keys, months: list[dt.date], partitions: int | None = None
+) -> None:
+    """Rewrite only ``months`` of an existing sorted, month-partitioned table
+    at ``location`` (dynamic partition overwrite), then register any new
+    partitions and refresh the table; other months are untouched."""
+    spark = df.sparkSession
+    columns = spark.table(name).columns
+    rows = df.where(F.col("report_month").isin(months)).select(*columns)
+    (
+        cluster_sort(rows, keys, partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_month")
+        .parquet(location)
+    )
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+    analyze_size(spark, name)
 
 
 def staged_table(spark: SparkSession, source: str, name: str, location: str, partitions: int | None = None) -> None:

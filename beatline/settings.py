@@ -85,19 +85,36 @@ def new_table_suffix() -> str:
 # Input bytes per task when a plan sets its own partition count.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 MAX_PARTITIONS = 200_000
+UNKNOWN_SIZE = 1 << 60
+
+
+def _stat(plan) -> int:
+    size = plan.stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
 
 
 def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
     """Partition count for a shuffle the plan sizes itself (range
     partitioning cannot be coalesced or split by adaptive execution).
 
-    Catalyst's size estimate of the input - file sizes for scans - divided by
-    ``target_bytes``, never below ``spark.sql.shuffle.partitions``.
+    The bytes the plan reads - the summed size estimates of its leaf
+    relations, file sizes for scans - divided by ``target_bytes``, never
+    below ``spark.sql.shuffle.partitions``. Root estimates are not used:
+    operators such as ``explode`` make them unbounded. Catalog tables need
+    size statistics (``analyze_size``) to count.
     """
     floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = int(size if isinstance(size, int) else size.toString())
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        sizes = [_stat(leaves.apply(i)) for i in range(leaves.size())]
     except (AttributeError, ValueError, TypeError):
         return floor
+    # a leaf without statistics reports an effectively infinite size; skip it
+    size = sum(x for x in sizes if x < UNKNOWN_SIZE)
     return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+
+
+def analyze_size(spark, name: str) -> None:
+    """Record a table's size from its file listing (no data is scanned), so
+    the optimizer and ``partitions_for`` know how big it is."""
+    spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS NOSCAN")

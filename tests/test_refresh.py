@@ -81,3 +81,21 @@ def test_fact_files_sorted_by_area_and_plan_has_no_join(spark, small_dir, scratc
     assert "Join" not in plan
     pruned = fact.where(F.col("report_month") == F.lit(dt.date(2025, 3, 1)))
     assert "PartitionFilters: [isnotnull(report_month" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, small_dir, scratch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_t5")
+    # build the tables once, as of an earlier run date
+    R.monthly_refresh(pages, wh, lake_root, ledger_root, "2026-08-10", "2022-01", LOADED_AT)
+    later = dt.datetime(2026, 10, 15, 11, 0)
+    incremental = R.monthly_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", later, incremental=True)
+    inc_rows = rows_of(incremental.collect())
+
+    f_lake, f_ledger = f"{scratch}/f/lake", f"{scratch}/f/ledger"
+    TB.adopt_lake(staged_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet")), f_lake)
+    L.copy_ledger(L.read_ledger(spark, f"{small_dir}/load_ledger.parquet"), f_ledger)
+    full = R.monthly_refresh(pages, TB.Warehouse(f"{scratch}/wh6", suffix="_t6"), f_lake, f_ledger, "2026-10-15", "2022-01", later)
+    assert inc_rows == rows_of(full.collect())
+    staged = spark.table(wh.source(TB.STAGED_TABLE))
+    assert staged.count() == TB.read_month_partitions(spark, f_lake).count()
