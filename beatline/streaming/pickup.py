@@ -117,43 +117,117 @@ def _bucket(col: str = "offense_id"):
 VERSION_COLUMNS = OFFENSE_COLUMNS + ["report_month", "page_id", "fetched_at", "record_index"]
 
 
+def _committed(spark: SparkSession, root: str, key: str) -> list[int]:
+    """Values of ``key=N`` sub-folders of ``root`` whose write completed
+    (a ``_SUCCESS`` marker), from a listing of the folder only."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(conf)
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(f"{key}=") and fs.exists(
+            jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+        ):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _base(spark: SparkSession, table: str, kind: str, before: int | None):
+    """Newest complete snapshot of ``kind`` covering batches below ``before``."""
+    done = [u for u in _committed(spark, f"{table}/snapshots/{kind}", "upto") if before is None or u < before]
+    return done[-1] if done else None
+
+
+def _versions(spark: SparkSession, table: str, before: int | None = None, buckets: list[int] | None = None):
+    """Every stored version needed to know the latest one per id: the newest
+    snapshot plus the change batches after it (and before ``before``)."""
+    upto = _base(spark, table, "latest", before)
+    batches = [b for b in _committed(spark, f"{table}/changes", "batch_id") if (upto is None or b > upto) and (before is None or b < before)]
+    parts = []
+    if upto is not None:
+        snap = spark.read.parquet(f"{table}/snapshots/latest/upto={upto}")
+        parts.append(snap if buckets is None else snap.where(F.col("bucket").isin(buckets)))
+    if batches:
+        changes = spark.read.parquet(f"{table}/changes").where(F.col("batch_id").isin(batches))
+        parts.append(changes if buckets is None else changes.where(F.col("bucket").isin(buckets)))
+    if not parts:
+        return None
+    out = parts[0].select(*VERSION_COLUMNS)
+    for p in parts[1:]:
+        out = out.unionByName(p.select(*VERSION_COLUMNS))
+    return out
+
+
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    """Current version of every offense: the latest over the change log."""
-    changes = spark.read.parquet(f"{table}/changes")
-    return latest_versions(changes.select(*VERSION_COLUMNS)).select(
+    """Current version of every offense: the newest snapshot plus later batches."""
+    versions = _versions(spark, table)
+    return latest_versions(versions).select(
         *OFFENSE_COLUMNS, F.col("report_month").cast("date"), "page_id", "fetched_at"
     )
 
 
+def _count_rows(spark: SparkSession, table: str) -> DataFrame:
+    upto = _base(spark, table, "counts", None)
+    batches = [b for b in _committed(spark, f"{table}/deltas", "batch_id") if upto is None or b > upto]
+    cols = [F.col("report_month").cast("date").alias("report_month"), F.col(LABEL), F.col("delta").cast("bigint")]
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{table}/snapshots/counts/upto={upto}").select(*cols))
+    if batches:
+        parts.append(spark.read.parquet(f"{table}/deltas").where(F.col("batch_id").isin(batches)).select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Offenses per (month, label) from the summed deltas."""
-    deltas = spark.read.parquet(f"{table}/deltas")
-    out = deltas.groupBy(F.col("report_month").cast("date").alias("report_month"), LABEL).agg(
-        F.sum("delta").cast("bigint").alias("offense_count")
-    )
+    """Offenses per (month, label): the counts snapshot plus later deltas."""
+    out = _count_rows(spark, table).groupBy("report_month", LABEL).agg(F.sum("delta").cast("bigint").alias("offense_count"))
     return out.where(F.col("offense_count") > 0)
 
 
-def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str) -> None:
+def compact(spark: SparkSession, table: str, upto: int) -> None:
+    """Write snapshots of the latest versions and of the counts covering
+    batches up to ``upto``. Earlier files stay; reads start from the newest
+    complete snapshot."""
+    versions = _versions(spark, table, before=upto + 1)
+    if versions is None:
+        return
+    latest = latest_versions(versions).select(*VERSION_COLUMNS).withColumn("bucket", _bucket())
+    latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/snapshots/latest/upto={upto}")
+    done = [b for b in _committed(spark, f"{table}/deltas", "batch_id") if b <= upto]
+    base = _base(spark, table, "counts", upto + 1)
+    parts = [spark.read.parquet(f"{table}/deltas").where(F.col("batch_id").isin([b for b in done if base is None or b > base]))]
+    if base is not None:
+        parts.append(spark.read.parquet(f"{table}/snapshots/counts/upto={base}"))
+    counts = parts[0].select("report_month", LABEL, "delta")
+    for p in parts[1:]:
+        counts = counts.unionByName(p.select("report_month", LABEL, "delta"))
+    summed = counts.groupBy("report_month", LABEL).agg(F.sum("delta").alias("delta"))
+    summed.write.mode("overwrite").parquet(f"{table}/snapshots/counts/upto={upto}")
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: str, compact_every: int = 0) -> None:
     """Fold one micro-batch of pages into the change log and the count deltas.
 
     Idempotent: a retried batch reads only earlier batches and overwrites its
-    own folders.
+    own folders. Every ``compact_every`` batches the snapshots are renewed.
     """
     typed = typed_good(_records(batch)).withColumn("report_month", month_truncate("report_datetime"))
     new = latest_versions(typed.where(F.col("offense_id").isNotNull())).select(*VERSION_COLUMNS)
     new = new.withColumn("bucket", _bucket()).checkpoint(eager=True)
-    changes_root = f"{table}/changes"
     order = ["fetched_at", "page_id", "record_index"]
-    try:
-        earlier = spark.read.parquet(changes_root).where(F.col("batch_id") < batch_id)
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        earlier = earlier.where(F.col("bucket").isin(touched)).join(new.select("offense_id"), "offense_id", "left_semi")
-        prev = latest_versions(earlier.select(*VERSION_COLUMNS))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
+    touched = [r[0] for r in new.select("bucket").distinct().collect()]
+    earlier = _versions(spark, table, before=batch_id, buckets=touched)
+    if earlier is None:
         prev = spark.createDataFrame([], new.drop("bucket").schema)
+    else:
+        prev = latest_versions(earlier.join(new.select("offense_id"), "offense_id", "left_semi"))
     p = prev.select("offense_id", F.struct(*order).alias("_pk"), "report_month", classify().alias(LABEL))
     n = new.select("offense_id", F.struct(*order).alias("_nk"), "report_month", classify().alias(LABEL))
     joined = n.alias("n").join(p.alias("p"), "offense_id", "left")
@@ -164,11 +238,18 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table: st
     )
     deltas = plus.unionByName(minus).groupBy("report_month", LABEL).agg(F.sum("delta").alias("delta"))
     deltas.write.mode("overwrite").parquet(f"{table}/deltas/batch_id={batch_id}")
-    new.write.mode("overwrite").partitionBy("bucket").parquet(f"{changes_root}/batch_id={batch_id}")
+    new.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/changes/batch_id={batch_id}")
+    if compact_every and batch_id % compact_every == compact_every - 1:
+        compact(spark, table, batch_id)
 
 
 def stream_latest(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> None:
     """Fold the pages landed since the last run into the latest-version table and counts."""
     from beatline.settings import ensure_checkpoint_dir
@@ -176,7 +257,7 @@ def stream_latest(
     ensure_checkpoint_dir(spark)
     q = (
         landed_pages(spark, landing, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table))
+        .writeStream.foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, table, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

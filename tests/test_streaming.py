@@ -33,8 +33,9 @@ def test_latest_and_counts_independent_of_batching(spark, small_dir, scratch):
     os.makedirs(landing)
     _land(f"{small_dir}/feed_pages.parquet", landing, 4)
     table, ckpt = f"{scratch}/latest", f"{scratch}/ckpt"
-    stream_latest(spark, landing, table, ckpt, max_files_per_trigger=1)
-    stream_latest(spark, landing, table, ckpt, max_files_per_trigger=1)
+    stream_latest(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=2)
+    stream_latest(spark, landing, table, ckpt, max_files_per_trigger=1, compact_every=2)
+    assert os.path.isdir(f"{table}/snapshots/latest/upto=1")
     latest = read_latest(spark, table)
     expected = winning_records(pages).select(*latest.columns)
     assert rows_of(latest.collect()) == rows_of(expected.collect())
