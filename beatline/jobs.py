@@ -135,6 +135,16 @@ def monthly_count_forecast(spark, data_dir):
     return A.monthly_count_forecast(_all_fact(spark, data_dir), S.as_of(spark))
 
 
+def area_label_drift(spark, data_dir):
+    return A.area_label_drift(_period_fact(spark, data_dir))
+
+
+def block_hotspots(spark, data_dir):
+    staged = X.reporting_period_filter(_staged(spark, data_dir), S.as_of(spark))
+    labelled = X.label_rows(staged).withColumnRenamed("mcpp", "area")
+    return A.block_hotspots(labelled, n=20)
+
+
 # Row transforms ------------------------------------------------------------------
 
 

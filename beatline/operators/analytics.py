@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.classify import PROPERTY, VIOLENT
 from beatline.functions.months import add_months, reporting_period
-from beatline.operators.sql_common import ALL_FACT_ROWS_SQL, FACT_ROWS_SQL, REGULAR_ROWS_SQL
+from beatline.operators.sql_common import ALL_FACT_ROWS_SQL, FACT_ROWS_SQL, LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.schema import LABEL
 
 TREND_LABELS = [VIOLENT, PROPERTY]
@@ -506,3 +506,80 @@ def approx_delay_quantiles(delays: DataFrame, accuracy: int = 1000) -> DataFrame
     )
 
 
+
+
+def area_label_drift(fact: DataFrame, min_rows: int = 20, min_shift: float = 0.10) -> DataFrame:
+    """Areas whose violent or property share moves by at least ``min_shift``
+    from one calendar quarter to the next, both quarters holding at least
+    ``min_rows`` rows. Areas compare as exact text; NULL is one area."""
+    lab = F.col(LABEL)
+    quarters = fact.groupBy("area", F.trunc("report_month", "quarter").alias("quarter")).agg(
+        _count("total_count"),
+        F.count(F.when(lab == VIOLENT, 1)).alias("_v"),
+        F.count(F.when(lab == PROPERTY, 1)).alias("_p"),
+    )
+    quarters = quarters.select(
+        "area",
+        "quarter",
+        "total_count",
+        (F.col("_v") / F.col("total_count")).alias("violent_share"),
+        (F.col("_p") / F.col("total_count")).alias("property_share"),
+    )
+    prev = quarters.select(
+        F.add_months("quarter", 3).alias("_q"),
+        F.col("area").alias("_a"),
+        F.col("total_count").alias("_n"),
+        F.col("violent_share").alias("previous_violent_share"),
+        F.col("property_share").alias("previous_property_share"),
+    )
+    cond = (quarters["quarter"] == prev["_q"]) & quarters["area"].eqNullSafe(prev["_a"])
+    out = quarters.join(prev, cond, "inner").withColumn(
+        "violent_shift", F.col("violent_share") - F.col("previous_violent_share")
+    ).withColumn("property_shift", F.col("property_share") - F.col("previous_property_share"))
+    return out.where(
+        (F.col("total_count") >= min_rows)
+        & (F.col("_n") >= min_rows)
+        & ((F.abs("violent_shift") >= min_shift) | (F.abs("property_shift") >= min_shift))
+    ).select(
+        "area", "quarter", "total_count", "violent_share", "property_share",
+        "previous_violent_share", "previous_property_share", "violent_shift", "property_shift",
+    )
+
+
+AREA_LABEL_DRIFT_SQL = (
+    "WITH q AS (SELECT area, CAST(date_trunc('quarter', report_month) AS DATE) AS quarter, count(*) AS total_count, "
+    "count(*) FILTER (WHERE violent_or_property_category = 'violent') / count(*) AS violent_share, "
+    "count(*) FILTER (WHERE violent_or_property_category = 'property') / count(*) AS property_share "
+    f"FROM ({FACT_ROWS_SQL}) GROUP BY 1, 2) "
+    "SELECT c.area, c.quarter, c.total_count, c.violent_share, c.property_share, "
+    "p.violent_share AS previous_violent_share, p.property_share AS previous_property_share, "
+    "c.violent_share - p.violent_share AS violent_shift, c.property_share - p.property_share AS property_shift "
+    "FROM q c JOIN q p ON p.quarter = CAST(c.quarter - INTERVAL 3 MONTH AS DATE) AND p.area IS NOT DISTINCT FROM c.area "
+    "WHERE c.total_count >= 20 AND p.total_count >= 20 "
+    "AND (abs(c.violent_share - p.violent_share) >= 0.1 OR abs(c.property_share - p.property_share) >= 0.1)"
+)
+
+
+def block_hotspots(fact_with_address: DataFrame, n: int = 20) -> DataFrame:
+    """Top ``n`` block addresses per label (violent, property) by rows, ties
+    by address; missing addresses (NULL or ``nan``) are left out.
+    ``area_count`` is how many distinct areas the address was filed under."""
+    addr = F.col("_100_block_address")
+    usable = fact_with_address.where(F.col(LABEL).isin(TREND_LABELS) & addr.isNotNull() & (addr != "nan"))
+    counts = usable.groupBy(LABEL, addr.alias("block_address")).agg(
+        _count(), F.count_distinct("area").alias("area_count")
+    )
+    w = Window.partitionBy(LABEL).orderBy(F.col("offense_count").desc(), F.col("block_address"))
+    return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+BLOCK_HOTSPOTS_SQL = (
+    "SELECT * FROM (SELECT violent_or_property_category, block_address, offense_count, area_count, "
+    "CAST(row_number() OVER (PARTITION BY violent_or_property_category ORDER BY offense_count DESC, block_address) "
+    "AS INTEGER) AS rank FROM (SELECT violent_or_property_category, _100_block_address AS block_address, "
+    "count(*) AS offense_count, count(DISTINCT mcpp) AS area_count FROM ("
+    f"SELECT *, {LABEL_CASE_SQL} AS violent_or_property_category FROM ({REGULAR_ROWS_SQL}) "
+    "WHERE report_datetime >= TIMESTAMP '2025-01-01 00:00:00' AND report_datetime < TIMESTAMP '2026-10-01 00:00:00') "
+    "WHERE violent_or_property_category IN ('violent', 'property') AND _100_block_address IS NOT NULL "
+    "AND _100_block_address <> 'nan' GROUP BY 1, 2)) WHERE rank <= 20"
+)

@@ -34,6 +34,8 @@ REFERENCE_SQL = {
     "grid_hotspots": A.GRID_HOTSPOTS_SQL,
     "area_anomaly_months": A.AREA_ANOMALY_MONTHS_SQL,
     "category_trend_slope": A.CATEGORY_TREND_SLOPE_SQL,
+    "area_label_drift": A.AREA_LABEL_DRIFT_SQL,
+    "block_hotspots": A.BLOCK_HOTSPOTS_SQL,
     "duplicate_offense_audit": Q.DUPLICATE_OFFENSE_AUDIT_SQL,
     "self_join_fanout_audit": Q.SELF_JOIN_FANOUT_AUDIT_SQL,
     "lake_file_audit": Q.LAKE_FILE_AUDIT_SQL,
