@@ -183,3 +183,39 @@ def read_feed(spark, ranges: str, row_limit: int = 50_000, **transport_options):
     for k, v in transport_options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def _fetch_batches(options: dict):
+    """``mapInPandas`` body: fetch each range of each batch, splitting full responses."""
+
+    def run(batches):
+        import pandas as pd
+
+        transport = make_transport(options)
+        columns = ["range_tag", "fetch_from", "fetch_to", "depth", "record_index", *FEED_KEYS]
+        for pdf in batches:
+            rows = []
+            for tag, lo, hi, limit in zip(pdf["range_tag"], pdf["lo"], pdf["hi"], pdf["row_limit"]):
+                lo, hi = pd.Timestamp(lo).to_pydatetime(), pd.Timestamp(hi).to_pydatetime()
+                for a, b, depth, records in fetch_range(transport, lo, hi, int(limit)):
+                    for i, rec in enumerate(records):
+                        values = [None if rec.get(k) is None else str(rec.get(k)) for k in FEED_KEYS]
+                        rows.append((str(tag), _fmt(a), _fmt(b), depth, i, *values))
+            yield pd.DataFrame(rows, columns=columns)
+
+    return run
+
+
+def refetch_ranges(ranges, **transport_options):
+    """Fetch many ranges in parallel from a DataFrame of ``range_tag``,
+    ``lo``, ``hi`` (zone-less timestamps) and ``row_limit``: each task fetches
+    the ranges of its partition, so the list never passes through the driver."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    options = {k: str(v) for k, v in transport_options.items()}
+    rows = ranges.select(
+        ranges["range_tag"].cast("string"), ranges["lo"].cast("timestamp_ntz"), ranges["hi"].cast("timestamp_ntz"),
+        ranges["row_limit"].cast("int"),
+    )
+    return rows.mapInPandas(_fetch_batches(options), OUTPUT_SCHEMA)
