@@ -29,13 +29,23 @@ def _row_struct():
 
 def duplicate_offense_audit(regular: DataFrame) -> DataFrame:
     """Ids on two or more regular rows: rows, distinct versions over the 17
-    columns (NULL equals NULL) and distinct lake objects."""
-    out = regular.where(F.col("offense_id").isNotNull()).groupBy("offense_id").agg(
+    columns (NULL equals NULL) and distinct lake objects.
+
+    Repeated ids are rare, so a light count per id (id and count only)
+    finds them first; the distinct counts, which move whole rows, then run
+    on the rows of those ids alone. The repeated-id set is joined back with
+    adaptive execution, which broadcasts it only when its measured size is
+    below the broadcast threshold.
+    """
+    with_id = regular.where(F.col("offense_id").isNotNull())
+    repeated = with_id.groupBy("offense_id").agg(_count("row_count")).where(F.col("row_count") >= 2)
+    rows = with_id.join(repeated.select("offense_id"), "offense_id", "left_semi")
+    out = rows.groupBy("offense_id").agg(
         _count("row_count"),
         F.count_distinct(_row_struct()).alias("distinct_versions"),
         F.count_distinct("lake_file").alias("file_count"),
     )
-    return out.where(F.col("row_count") >= 2)
+    return out
 
 
 _ROW_TUPLE_SQL = "(" + ", ".join(OFFENSE_COLUMNS) + ")"
