@@ -9,7 +9,6 @@ group keys; windows only run over the small aggregated tables.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
