@@ -50,6 +50,13 @@ def parse_bound(text) -> Column:
     )
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal. Built from text, because a Python
+    ``datetime`` literal is read in the process's zone and then shifted by
+    the session's zone on the way to ``TIMESTAMP_NTZ``."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_shift(month, n: int) -> Column:
     """The month ``n`` calendar months away, across year ends."""
     return F.add_months(_col(month), n)
@@ -91,7 +98,7 @@ def between_months(ts, month_col, start: dt.date, end: dt.date) -> Column:
     t = _col(ts)
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time())
-    cond = (t >= F.lit(lo).cast("timestamp_ntz")) & (t < F.lit(hi).cast("timestamp_ntz"))
+    cond = (t >= ntz(lo)) & (t < ntz(hi))
     if month_col is not None:
         m = _col(month_col)
         cond = cond & (m >= F.lit(start)) & (m < F.lit(end))

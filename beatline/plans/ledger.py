@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.functions.months import first_of_month, month_calendar, month_labels
+from beatline.functions.months import first_of_month, month_calendar, month_labels, ntz
 from beatline.schema import LEDGER_SCHEMA
 from beatline.settings import to_date
 
@@ -94,7 +94,7 @@ def commit_rows(counts: DataFrame, months: list[dt.date], loaded_at: dt.datetime
     return (
         month_df.join(counts, "report_month", "left")
         .fillna(0, ["row_count"])
-        .select("report_month", F.col("row_count").cast("bigint"), F.lit(loaded_at).cast("timestamp_ntz").alias("loaded_at"))
+        .select("report_month", F.col("row_count").cast("bigint"), ntz(loaded_at).alias("loaded_at"))
     )
 
 

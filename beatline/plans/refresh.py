@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatline.functions.months import add_months, first_of_month, month_truncate
+from beatline.functions.months import add_months, first_of_month, month_truncate, ntz
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.operators.transforms import in_months
 from beatline.plans.ledger import MISSING_MONTHS_SQL
@@ -40,7 +40,7 @@ def month_range(start_month, as_of) -> list[dt.date]:
 def write_quarantine(pages: DataFrame, root: str) -> None:
     """Set aside rejected pages (with their verdict) and malformed records
     (with the failing columns), appended with the time of the run."""
-    stamp = F.lit(dt.datetime.now()).cast("timestamp_ntz").alias("quarantined_at")
+    stamp = ntz(dt.datetime.now()).alias("quarantined_at")
     verdicts = with_verdict(pages)
     verdicts.where(~F.col("verdict").isin("ok", "empty")).select(
         "page_id", "requested_from", "requested_to", "fetched_at", "http_status", "verdict", "body", stamp

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.classify import classify
-from beatline.functions.months import first_of_month, month_truncate
+from beatline.functions.months import first_of_month, month_truncate, ntz
 from beatline.schema import FEED_PAGE_SCHEMA, LABEL, OFFENSE_COLUMNS
 from beatline.settings import to_date
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
@@ -75,7 +75,7 @@ def stream_pickup(
     pages = landed_pages(spark, landing, max_files_per_trigger)
     typed = _records(pages)
     good = typed_good(typed).withColumn("report_month", month_truncate("report_datetime"))
-    ready = good.where(F.col("report_datetime").isNotNull() & (F.col("report_datetime") < F.lit(hi).cast("timestamp_ntz")))
+    ready = good.where(F.col("report_datetime").isNotNull() & (F.col("report_datetime") < ntz(hi)))
     out = ready.select(*OFFENSE_COLUMNS, "report_month", "page_id", "record_index")
     records_q = (
         out.writeStream.format("parquet")

@@ -109,3 +109,30 @@ def test_lit_dates_push_down(spark, small_dir):
     plan = jobs.reporting_period_filter(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "report_datetime" in plan
     assert F is not None
+
+
+def test_month_filter_and_ledger_times_ignore_session_zone(spark):
+    from beatline.plans.ledger import commit_rows
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        ts = [dt.datetime(2023, 3, 31, 23, 0), dt.datetime(2023, 4, 1, 0, 0), dt.datetime(2023, 4, 30, 23, 0), dt.datetime(2023, 5, 1, 0, 0)]
+        df = spark.createDataFrame([(t,) for t in ts], "report_datetime timestamp_ntz")
+        assert sorted(r[0] for r in month_range_filter(df, "2023-04").collect()) == ts[1:3]
+        counts = spark.createDataFrame([(dt.date(2023, 4, 1), 5)], "report_month date, row_count bigint")
+        row = commit_rows(counts, [dt.date(2023, 4, 1)], dt.datetime(2026, 10, 15, 10, 0)).first()
+        assert row.loaded_at == dt.datetime(2026, 10, 15, 10, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reporting_delay_has_no_daylight_saving_gap(spark):
+    from beatline.operators.analytics import reporting_delay
+
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = [(dt.datetime(2026, 3, 8, 1, 0), dt.datetime(2026, 3, 8, 4, 0)), (dt.datetime(2026, 11, 1, 0, 30), dt.datetime(2026, 11, 1, 2, 30))]
+        df = spark.createDataFrame(rows, "offense_start_datetime timestamp_ntz, report_datetime timestamp_ntz")
+        assert [r.delay_hours for r in reporting_delay(df).collect()] == [3.0, 2.0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
