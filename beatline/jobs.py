@@ -181,7 +181,12 @@ def monthly_row_cap(spark, data_dir):
 
 
 def cluster_sort(spark, data_dir):
-    return X.cluster_positions(_staged(spark, data_dir), TB.STAGED_CLUSTER_KEYS)
+    """Write each month's rows in cluster-key order, then number the rows
+    read back from those files within their month."""
+    run = S.new_run_dir(spark, "cluster_sort")
+    X.cluster_sort(_staged(spark, data_dir), TB.STAGED_CLUSTER_KEYS).write.partitionBy("report_month").parquet(f"{run}/clustered")
+    written = TB.read_month_partitions(spark, f"{run}/clustered")
+    return X.cluster_positions(written, TB.STAGED_CLUSTER_KEYS)
 
 
 def monthly_union(spark, data_dir):
@@ -421,7 +426,7 @@ def catalog_table_scan(spark, data_dir, target=None):
     for tgt in ("prod", "dev"):
         view = wh.model(TB.STAGING_VIEW, tgt)
         TB.publish_staging_view(spark, staged_name, view)
-        src = spark.table(view)
+        src = TB.view_rows(spark, view)
         if tgt == "dev":
             src = src.where(F.year("report_month") == dev_year)
         TB.rebuild_sorted_table(src, wh.model(TB.FACT_TABLE, tgt), wh.path(f"fact_{tgt}"), TB.FACT_CLUSTER_KEYS)

@@ -123,7 +123,8 @@ def publish(
         staged_path = warehouse.path("staged")
         TB.replace_months(spark.table(lake_name), staged_name, staged_path, TB.STAGED_CLUSTER_KEYS, months, partitions)
         TB.publish_staging_view(spark, staged_name, view)
-        TB.replace_months(spark.table(view), fact_name, fact_path, TB.FACT_CLUSTER_KEYS, months, partitions)
+        fact_rows = TB.staged_fact_rows(spark, staged_name, months)
+        TB.replace_months(fact_rows, fact_name, fact_path, TB.FACT_CLUSTER_KEYS, months, partitions)
     else:
         TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions)
         TB.publish_staging_view(spark, staged_name, view)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.classify import OFFENSE_RULES
+from beatline.functions.months import month_truncate
 from beatline.operators.transforms import cluster_sort
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
 from beatline.settings import analyze_size, partitions_for
@@ -165,12 +166,17 @@ _LABEL_CASE = (
 )
 
 
-def staging_view_sql(staged: str) -> str:
-    """The staging view: the ten fact columns, labelled from each row's own values."""
-    cols = ", ".join(
+def view_columns_sql() -> str:
+    """The staging view's select list: the ten fact columns, labelled from
+    each row's own values."""
+    return ", ".join(
         _LABEL_CASE + f" AS {LABEL}" if c == LABEL else ("mcpp AS area" if c == "area" else c) for c in FACT_COLUMNS
     )
-    return f"SELECT {cols}, report_month FROM {staged}"
+
+
+def staging_view_sql(staged: str) -> str:
+    """The ten-column staging view over the staged table."""
+    return f"SELECT {view_columns_sql()} FROM {staged}"
 
 
 def publish_staging_view(spark: SparkSession, staged: str, view: str) -> DataFrame:
@@ -179,9 +185,22 @@ def publish_staging_view(spark: SparkSession, staged: str, view: str) -> DataFra
     return spark.table(view)
 
 
+def view_rows(spark: SparkSession, view: str) -> DataFrame:
+    """The view's rows with their report month, the fact table's partition key."""
+    return spark.table(view).withColumn("report_month", month_truncate("report_datetime"))
+
+
+def staged_fact_rows(spark: SparkSession, staged: str, months: list[dt.date]) -> DataFrame:
+    """The view's columns for some months, read from the staged table with its
+    month partitions pruned (a filter through the view could not prune them)."""
+    listed = ", ".join(f"DATE'{m.isoformat()}'" for m in months)
+    return spark.sql(f"SELECT {view_columns_sql()}, report_month FROM {staged} WHERE report_month IN ({listed})")
+
+
 def fact_table(spark: SparkSession, view: str, name: str, location: str, partitions: int | None = None) -> None:
-    """Rebuild the fact table from the staging view, clustered on ``area``."""
-    rebuild_sorted_table(spark.table(view), name, location, FACT_CLUSTER_KEYS, partitions)
+    """Rebuild the fact table from the staging view, partitioned by report
+    month and clustered on ``area``."""
+    rebuild_sorted_table(view_rows(spark, view), name, location, FACT_CLUSTER_KEYS, partitions)
 
 
 class Warehouse:

@@ -77,6 +77,9 @@ def test_fact_files_sorted_by_area_and_plan_has_no_join(spark, small_dir, scratc
     for areas in by_file.values():
         keyed = [(a is not None, a or "") for a in areas]
         assert keyed == sorted(keyed)
+    from beatline.schema import FACT_COLUMNS
+
+    assert spark.table(wh.model(TB.STAGING_VIEW)).columns == FACT_COLUMNS
     plan = spark.table(wh.model(TB.STAGING_VIEW))._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan
     pruned = fact.where(F.col("report_month") == F.lit(dt.date(2025, 3, 1)))
