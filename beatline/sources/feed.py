@@ -72,8 +72,11 @@ def decode_records(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     17 declared keys as text. Absent keys and JSON nulls give NULL; unknown
     keys are dropped."""
     arr = F.from_json(F.col("body"), T.ArrayType(RAW_RECORD_SCHEMA))
+    # ``from_json`` returns NULL for a body that is not valid JSON, so a cheap
+    # bracket test is enough here and each body is parsed once
+    bracketed = F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*$")
     return (
-        good_pages(pages)
+        pages.where((F.col("http_status") == 200) & bracketed)
         .select(*keep, F.posexplode(arr).alias("record_index", "rec"))
         .select(*keep, F.col("record_index").cast("int").alias("record_index"), *[F.col(f"rec.{c}").alias(c) for c in OFFENSE_COLUMNS])
     )
