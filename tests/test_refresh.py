@@ -54,7 +54,10 @@ def test_stopped_refresh_is_repaired_by_rerun(spark, small_dir, scratch):
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), "2026-10-15", "2022-01")
     # a run that stopped after writing two months, before the ledger append
     R.load_months(pages, months[:2], lake_root)
+    # its rerun stopped too, after rewriting two other months and staging
+    R.load_months(pages, months[1:3], lake_root)
     wh = TB.Warehouse(f"{scratch}/wh", suffix="_t3")
+    R.publish(spark, wh, lake_root)
     repaired = R.monthly_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT)
 
     c_lake, c_ledger = f"{scratch}/c/lake", f"{scratch}/c/ledger"
