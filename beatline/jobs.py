@@ -49,9 +49,12 @@ def _period_fact(spark, data_dir) -> DataFrame:
     return X.reporting_period_filter(_all_fact(spark, data_dir), S.as_of(spark))
 
 
-def _period_delays(spark, data_dir) -> DataFrame:
+def _period_delays(spark, data_dir, by_area: bool = False) -> DataFrame:
     staged = _staged(spark, data_dir)
-    labelled = X.label_rows(staged).select(LABEL, "offense_start_datetime", "report_datetime", "report_month")
+    cols = [LABEL, "offense_start_datetime", "report_datetime", "report_month"]
+    if by_area:
+        cols.insert(0, F.col("mcpp").alias("area"))
+    labelled = X.label_rows(staged).select(*cols)
     return A.reporting_delay(X.reporting_period_filter(labelled, S.as_of(spark)))
 
 
@@ -107,6 +110,10 @@ def reporting_delay_stats(spark, data_dir):
     return A.reporting_delay_stats(_period_delays(spark, data_dir))
 
 
+def report_delay_by_area(spark, data_dir):
+    return A.report_delay_by_area(_period_delays(spark, data_dir, by_area=True))
+
+
 def offenses_per_report(spark, data_dir):
     return A.offenses_per_report(_period_fact(spark, data_dir))
 

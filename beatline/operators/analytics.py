@@ -444,40 +444,56 @@ def reporting_delay(fact_with_start: DataFrame) -> DataFrame:
     ).withColumn("delay_hours", delay.cast("double"))
 
 
-def reporting_delay_stats(delays: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Exact nearest-rank median and 90th percentile of the delay per label,
-    with the count, rows over 30 days and the maximum.
+def _exact_delay_stats(delays: DataFrame, keys: list, partitions: int | None) -> DataFrame:
+    """Count, rows over 30 days, maximum and exact nearest-rank median and
+    90th percentile of ``delay_hours`` per ``keys``.
 
     Exact percentiles come from a distributed sort: every delay gets its
-    1-based rank within its label (``positions``), and the rows at ranks
-    ceil(0.5 n) and ceil(0.9 n) are kept. No label is ever collected into
-    one task, however large it is.
+    1-based rank within its group (``positions``), and the rows at ranks
+    ceil(0.5 n) and ceil(0.9 n) are kept. No group is ever collected into
+    one task, however large it is. Several keys are ranked as one struct
+    key, which compares field by field with NULL as a value.
     """
     from beatline.operators.transforms import positions
 
-    stats = delays.groupBy(LABEL).agg(
+    grp = F.struct(*keys) if len(keys) > 1 else F.col(keys[0])
+    stats = delays.groupBy(*keys).agg(
         _count("row_count"),
         F.count(F.when(F.col("delay_hours") > 720.0, 1)).alias("over_30_days"),
         F.max("delay_hours").alias("max_delay_hours"),
-    )
-    ranked = positions(delays.select(LABEL, "delay_hours"), LABEL, ["delay_hours"], partitions=partitions, name="_pos")
+    ).withColumn("_grp", grp)
+    ranked = positions(delays.select(grp.alias("_grp"), "delay_hours"), "_grp", ["delay_hours"], partitions=partitions, name="_pos")
     targets = stats.select(
-        LABEL,
+        F.col("_grp").alias("_tg"),
         F.ceil(F.col("row_count") * F.lit(0.5)).alias("_r50"),
         F.ceil(F.col("row_count") * F.lit(0.9)).alias("_r90"),
     )
-    picked = ranked.join(F.broadcast(targets), LABEL).where(
+    # one target row per group; the join stays a shuffle join when the
+    # groups are many (AQE turns it into a broadcast when they are few)
+    picked = ranked.join(targets, F.col("_grp").eqNullSafe(F.col("_tg"))).where(
         (F.col("_pos") == F.col("_r50")) | (F.col("_pos") == F.col("_r90"))
     )
-    pct = picked.groupBy(LABEL).agg(
+    pct = picked.groupBy(F.col("_grp").alias("_pg")).agg(
         F.max(F.when(F.col("_pos") == F.col("_r50"), F.col("delay_hours"))).alias("median_delay_hours"),
         F.max(F.when(F.col("_pos") == F.col("_r90"), F.col("delay_hours"))).alias("p90_delay_hours"),
     )
-    return stats.join(pct, LABEL, "left").select(
-        LABEL, "row_count", "median_delay_hours", "p90_delay_hours", "over_30_days", "max_delay_hours"
+    return stats.join(pct, F.col("_grp").eqNullSafe(F.col("_pg")), "left").select(
+        *keys, "row_count", "median_delay_hours", "p90_delay_hours", "over_30_days", "max_delay_hours"
     )
 
 
+def reporting_delay_stats(delays: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Exact nearest-rank median and 90th percentile of the delay per label,
+    with the count, rows over 30 days and the maximum."""
+    return _exact_delay_stats(delays, [LABEL], partitions)
+
+
+def report_delay_by_area(delays: DataFrame, partitions: int | None = None) -> DataFrame:
+    """The same delay figures per (area, label), to show where offenses
+    surface late. Areas compare as exact text; NULL is one area."""
+    return _exact_delay_stats(delays, ["area", LABEL], partitions)
+
+
 REPORTING_DELAY_STATS_SQL = (
     "WITH d AS (SELECT violent_or_property_category, "
     "date_diff('microsecond', offense_start_datetime, report_datetime) / 3.6e9 AS h "
@@ -492,6 +508,20 @@ REPORTING_DELAY_STATS_SQL = (
 )
 
 
+REPORT_DELAY_BY_AREA_SQL = (
+    "WITH d AS (SELECT area, violent_or_property_category, "
+    "date_diff('microsecond', offense_start_datetime, report_datetime) / 3.6e9 AS h "
+    f"FROM ({FACT_ROWS_SQL}) WHERE offense_start_datetime IS NOT NULL "
+    "AND offense_start_datetime <= report_datetime), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY area, violent_or_property_category ORDER BY h) AS pos, "
+    "count(*) OVER (PARTITION BY area, violent_or_property_category) AS n FROM d) "
+    "SELECT area, violent_or_property_category, max(n) AS row_count, "
+    "max(h) FILTER (WHERE pos = ceil(0.5 * n)) AS median_delay_hours, "
+    "max(h) FILTER (WHERE pos = ceil(0.9 * n)) AS p90_delay_hours, "
+    "count(*) FILTER (WHERE h > 720) AS over_30_days, max(h) AS max_delay_hours FROM r GROUP BY 1, 2"
+)
+
+
 def approx_delay_quantiles(delays: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile delays per label from
     mergeable quantile sketches (rank error about 1 / ``accuracy``)."""

@@ -30,6 +30,7 @@ REFERENCE_SQL = {
     "area_rank_movement": A.AREA_RANK_MOVEMENT_SQL,
     "hour_weekday_profile": A.HOUR_WEEKDAY_PROFILE_SQL,
     "reporting_delay_stats": A.REPORTING_DELAY_STATS_SQL,
+    "report_delay_by_area": A.REPORT_DELAY_BY_AREA_SQL,
     "offenses_per_report": A.OFFENSES_PER_REPORT_SQL,
     "grid_hotspots": A.GRID_HOTSPOTS_SQL,
     "area_anomaly_months": A.AREA_ANOMALY_MONTHS_SQL,

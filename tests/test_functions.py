@@ -136,3 +136,35 @@ def test_reporting_delay_has_no_daylight_saving_gap(spark):
         assert [r.delay_hours for r in reporting_delay(df).collect()] == [3.0, 2.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_report_delay_by_area_is_exact_nearest_rank(spark):
+    import math
+
+    from beatline.operators.analytics import report_delay_by_area
+
+    rows = (
+        # a NULL area is one area of its own
+        [(None, "violent", 5.0), (None, "violent", 1.0), (None, "violent", 1.0)]
+        # a single row and a tie at the median
+        + [("A", "violent", 7.5), ("A", "property", 2.0), ("A", "property", 2.0)]
+        # a larger group that spreads over several range partitions
+        + [("B", "property", float((i * 37) % 101)) for i in range(400)]
+        + [("B", "property", 900.0), ("B", "property", 900.0)]
+    )
+    df = spark.createDataFrame(rows, "area string, violent_or_property_category string, delay_hours double")
+    got = {(r.area, r.violent_or_property_category): r for r in report_delay_by_area(df, partitions=5).collect()}
+
+    groups = {}
+    for area, label, d in rows:
+        groups.setdefault((area, label), []).append(d)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        r = got[key]
+        assert r.row_count == n
+        assert r.median_delay_hours == values[math.ceil(0.5 * n) - 1]
+        assert r.p90_delay_hours == values[math.ceil(0.9 * n) - 1]
+        assert r.over_30_days == sum(v > 720.0 for v in values)
+        assert r.max_delay_hours == values[-1]

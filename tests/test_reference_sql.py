@@ -19,7 +19,8 @@ def test_job_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize(
     "name",
     ["category_trend", "top_areas", "duplicate_offense_audit", "typed_cast", "record_quarantine",
-     "late_record_detection", "column_null_profile", "offense_code_consistency", "report_time_sort"],
+     "late_record_detection", "column_null_profile", "offense_code_consistency", "report_time_sort",
+     "reporting_delay_stats", "report_delay_by_area"],
 )
 def test_job_matches_reference_sql_on_dirty_tables(spark, data_root, name):
     data_dir = f"{data_root}/odd"
