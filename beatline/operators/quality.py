@@ -9,11 +9,12 @@ group into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.classify import OFFENSE_RULES, classify_normalized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
+from beatline.operators.transforms import max_before
 from beatline.schema import LABEL, OFFENSE_COLUMNS, STRING_COLUMNS
 from beatline.settings import DEFAULT_BBOX
 from beatline.sources.lake import file_month, is_regular_file
@@ -330,7 +331,7 @@ __all__ = [
 ]
 
 
-def feed_month_coverage(pages_with_verdict: DataFrame, months: DataFrame) -> DataFrame:
+def feed_month_coverage(pages_with_verdict: DataFrame, months: DataFrame, partitions: int | None = None) -> DataFrame:
     """Whether the good pages' request ranges cover each month without gaps.
 
     Each good page's ``[from, to)`` range is split over the months it touches
@@ -352,9 +353,11 @@ def feed_month_coverage(pages_with_verdict: DataFrame, months: DataFrame) -> Dat
     clipped = spans.select(
         "report_month", "page_id", F.greatest("lo", m_lo).alias("a"), F.least("hi", m_hi).alias("b")
     )
-    w = Window.partitionBy("report_month").orderBy("a", "b", "page_id").rowsBetween(Window.unboundedPreceding, -1)
-    reach = F.coalesce(F.max("b").over(w), m_lo)
-    marked = clipped.withColumn("_gap", F.when(F.col("a") > reach, reach))
+    # the furthest end among the ranges starting earlier in the month, from a
+    # distributed running maximum, so a month with many pages spans many tasks
+    reached = max_before(clipped, "report_month", ["a", "b", "page_id"], "b", partitions=partitions, name="_before")
+    reach = F.coalesce(F.col("_before"), m_lo)
+    marked = reached.withColumn("_gap", F.when(F.col("a") > reach, reach))
     per_month = marked.groupBy("report_month").agg(
         F.count_distinct("page_id").alias("good_pages"),
         F.min("_gap").alias("_first_gap"),

@@ -129,6 +129,46 @@ def positions(
     )
 
 
+def max_before(
+    df: DataFrame,
+    group: str,
+    order: list,
+    value: str,
+    partitions: int | None = None,
+    name: str = "max_before",
+) -> DataFrame:
+    """For each row, the largest ``value`` among the rows before it in its
+    ``group`` by ``order`` ascending (NULL for the first row of a group).
+    Rows equal in every ``order`` key come in an arbitrary but fixed order.
+
+    Distributed like ``positions``: rows are range-partitioned on
+    ``(group, *order, tie)``, so a large group spreads over many tasks. A
+    window over each (partition, group) slice - never larger than one range
+    partition - gives the running maximum inside the slice; the maximum of
+    every earlier slice of the group comes from a small table of
+    per-(partition, group) maxima (at most partitions + groups rows), which
+    is broadcast back. The partitioned rows are checkpointed so both passes
+    see the same layout.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = partitions or partitions_for(df)
+    keys = [_order_expr(group, False)] + [_order_expr(c, False) for c in order] + [F.col("_tie").asc()]
+    parted = (
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n, *keys)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local = Window.partitionBy("_part", group).orderBy(*keys[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    spans = parted.groupBy("_part", F.col(group).alias("_g")).agg(F.max(value).alias("_slice_max"))
+    earlier = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.select(F.col("_part").alias("_p"), "_g", F.max("_slice_max").over(earlier).alias("_carry"))
+    cond = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
+    joined = parted.withColumn("_local", F.max(value).over(local)).join(F.broadcast(spans), cond, "inner")
+    return joined.select(*df.columns, F.greatest("_local", "_carry").alias(name))
+
+
 def report_time_positions(staged: DataFrame, partitions: int | None = None) -> DataFrame:
     """Rows with a report time, numbered within their month by report time then offense id."""
     rows = staged.where(F.col("report_datetime").isNotNull())

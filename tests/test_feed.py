@@ -105,11 +105,59 @@ def test_feed_month_coverage_matches_brute_force(spark):
         [(p, f, t, 10, dt.datetime(2026, 7, 1), s, b) for p, f, t, s, b in rows], PAGE_SCHEMA
     )
     months = month_calendar(spark, dt.date(2026, 1, 1), dt.date(2026, 6, 1))
-    got = {r.report_month: (r.good_pages, r.covered, r.uncovered_from) for r in feed_month_coverage(with_verdict(pages), months).collect()}
-    assert got == {
+    want = {
         dt.date(2026, 1, 1): (1, True, None),
         dt.date(2026, 2, 1): (2, False, dt.datetime(2026, 2, 10)),
         dt.date(2026, 3, 1): (2, True, None),
         dt.date(2026, 4, 1): (1, False, dt.datetime(2026, 4, 2)),
         dt.date(2026, 5, 1): (0, False, dt.datetime(2026, 5, 1)),
     }
+    # one range partition and several: the carry between partitions is exact
+    for partitions in (1, 4):
+        out = feed_month_coverage(with_verdict(pages), months, partitions=partitions)
+        assert {r.report_month: (r.good_pages, r.covered, r.uncovered_from) for r in out.collect()} == want
+
+
+def test_feed_month_coverage_many_pages_matches_sweep(spark):
+    import random
+
+    from beatline.functions.months import month_calendar
+    from beatline.operators.quality import feed_month_coverage
+
+    rnd = random.Random(5)
+    base = dt.datetime(2026, 1, 1)
+    rows = []
+    # invented request ranges, most of them in one month: short hour ranges,
+    # a few that cross a month boundary, repeated pages and bad pages
+    for p in range(600):
+        lo = base + dt.timedelta(hours=rnd.randrange(24 * 31) if p % 9 else rnd.randrange(24 * 90))
+        hi = lo + dt.timedelta(hours=rnd.randrange(1, 30))
+        status, body = (500, "") if p % 41 == 0 else (200, "[]")
+        rows.append((p, lo.isoformat(), hi.isoformat(), status, body))
+    rows.append((1000, "2026-01-01T00:00:00", "2026-01-01T05:00:00", 200, "[]"))
+    rows += rows[:10]
+    pages = spark.createDataFrame(
+        [(p, f, t, 10, dt.datetime(2026, 7, 1), s, b) for p, f, t, s, b in rows], PAGE_SCHEMA
+    )
+    months = month_calendar(spark, dt.date(2026, 1, 1), dt.date(2026, 5, 1))
+
+    want = {}
+    for m in [dt.datetime(2026, k, 1) for k in range(1, 5)]:
+        m_hi = dt.datetime(m.year, m.month + 1, 1)
+        spans = sorted(
+            (max(dt.datetime.fromisoformat(f), m), min(dt.datetime.fromisoformat(t), m_hi), p)
+            for p, f, t, s, _ in rows
+            if s == 200 and dt.datetime.fromisoformat(f) < m_hi and dt.datetime.fromisoformat(t) > m
+        )
+        reach, gap = m, None
+        for a, b, _ in spans:
+            if a > reach:
+                gap = reach
+                break
+            reach = max(reach, b)
+        if gap is None and reach < m_hi:
+            gap = reach
+        want[m.date()] = (len({p for _, _, p in spans}), gap is None, gap)
+
+    got = feed_month_coverage(with_verdict(pages), months, partitions=7).collect()
+    assert {r.report_month: (r.good_pages, r.covered, r.uncovered_from) for r in got} == want

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from beatline.operators.transforms import category_self_join, fact_projection, label_rows, positions
+from beatline.operators.transforms import category_self_join, fact_projection, label_rows, max_before, positions
 
 
 def test_self_join_fanout_matches_original_join(spark):
@@ -52,3 +52,34 @@ def test_positions_match_brute_force_with_hot_group(spark):
     for r in got:
         actual.setdefault((r.report_month, r.report_datetime, r.offense_id, r.report_number), []).append(r.position)
     assert {k: sorted(v) for k, v in actual.items()} == {k: sorted(v) for k, v in expected.items()}
+
+
+def test_max_before_matches_brute_force_with_hot_group(spark):
+    rnd = random.Random(11)
+    rows = []
+    for i in range(2500):
+        # most rows in one group; a NULL group; repeated starts and NULL values
+        g = "hot" if i % 8 else (None if i % 16 == 0 else f"g{i % 3}")
+        start = rnd.randrange(200)
+        value = None if i % 53 == 0 else start + rnd.randrange(40)
+        rows.append((g, start, value))
+    rows += rows[:25]
+    df = spark.createDataFrame(rows, "g string, start int, value int")
+    got = max_before(df, "g", ["start", "value"], "value", partitions=6).collect()
+
+    def key(r):
+        return (r[1], r[2] is None, r[2] or 0)
+
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=key)
+        best = None
+        for r in ordered:
+            expected.setdefault(r, []).append(best)
+            if r[2] is not None:
+                best = r[2] if best is None else max(best, r[2])
+    actual = {}
+    for r in got:
+        actual.setdefault((r.g, r.start, r.value), []).append(r.max_before)
+    norm = {k: sorted(v, key=lambda x: (x is not None, x or 0)) for k, v in expected.items()}
+    assert {k: sorted(v, key=lambda x: (x is not None, x or 0)) for k, v in actual.items()} == norm
