@@ -449,10 +449,11 @@ def _exact_delay_stats(delays: DataFrame, keys: list, partitions: int | None) ->
     90th percentile of ``delay_hours`` per ``keys``.
 
     Exact percentiles come from a distributed sort: every delay gets its
-    1-based rank within its group (``positions``), and the rows at ranks
+    1-based rank and its group's size (``positions``), and the rows at ranks
     ceil(0.5 n) and ceil(0.9 n) are kept. No group is ever collected into
-    one task, however large it is. Several keys are ranked as one struct
-    key, which compares field by field with NULL as a value.
+    one task and no row is joined to anything but the small per-partition
+    span table, however large a group is. Several keys are ranked as one
+    struct key, which compares field by field with NULL as a value.
     """
     from beatline.operators.transforms import positions
 
@@ -462,20 +463,16 @@ def _exact_delay_stats(delays: DataFrame, keys: list, partitions: int | None) ->
         F.count(F.when(F.col("delay_hours") > 720.0, 1)).alias("over_30_days"),
         F.max("delay_hours").alias("max_delay_hours"),
     ).withColumn("_grp", grp)
-    ranked = positions(delays.select(grp.alias("_grp"), "delay_hours"), "_grp", ["delay_hours"], partitions=partitions, name="_pos")
-    targets = stats.select(
-        F.col("_grp").alias("_tg"),
-        F.ceil(F.col("row_count") * F.lit(0.5)).alias("_r50"),
-        F.ceil(F.col("row_count") * F.lit(0.9)).alias("_r90"),
-    )
-    # one target row per group; the join stays a shuffle join when the
-    # groups are many (AQE turns it into a broadcast when they are few)
-    picked = ranked.join(targets, F.col("_grp").eqNullSafe(F.col("_tg"))).where(
-        (F.col("_pos") == F.col("_r50")) | (F.col("_pos") == F.col("_r90"))
+    ranked = positions(
+        delays.select(grp.alias("_grp"), "delay_hours"), "_grp", ["delay_hours"],
+        partitions=partitions, name="_pos", total="_n",
     )
+    r50 = F.ceil(F.col("_n") * F.lit(0.5))
+    r90 = F.ceil(F.col("_n") * F.lit(0.9))
+    picked = ranked.where((F.col("_pos") == r50) | (F.col("_pos") == r90))
     pct = picked.groupBy(F.col("_grp").alias("_pg")).agg(
-        F.max(F.when(F.col("_pos") == F.col("_r50"), F.col("delay_hours"))).alias("median_delay_hours"),
-        F.max(F.when(F.col("_pos") == F.col("_r90"), F.col("delay_hours"))).alias("p90_delay_hours"),
+        F.max(F.when(F.col("_pos") == r50, F.col("delay_hours"))).alias("median_delay_hours"),
+        F.max(F.when(F.col("_pos") == r90, F.col("delay_hours"))).alias("p90_delay_hours"),
     )
     return stats.join(pct, F.col("_grp").eqNullSafe(F.col("_pg")), "left").select(
         *keys, "row_count", "median_delay_hours", "p90_delay_hours", "over_30_days", "max_delay_hours"

@@ -81,8 +81,10 @@ def positions(
     nulls_first: bool = False,
     partitions: int | None = None,
     name: str = "position",
+    total: str | None = None,
 ) -> DataFrame:
-    """1-based place of each row within its ``group`` by ``order`` ascending.
+    """1-based place of each row within its ``group`` by ``order`` ascending;
+    with ``total``, also the group's row count in a column of that name.
 
     Rows equal in every ``order`` key are ordered by their remaining columns,
     so the numbering is fully determined up to identical rows.
@@ -121,11 +123,16 @@ def positions(
     )
     w = Window.partitionBy("_g").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).withColumnRenamed("_part", "_p")
+    extra = []
+    if total:
+        spans = spans.withColumn("_total", F.sum("_cnt").over(Window.partitionBy("_g")))
+        extra.append(F.col("_total").cast("bigint").alias(total))
     cond = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
     joined = numbered.join(F.broadcast(spans), cond, "inner")
     return joined.select(
         *df.columns,
         (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias(name),
+        *extra,
     )
 
 

@@ -38,7 +38,11 @@ def test_positions_match_brute_force_with_hot_group(spark):
         rows.append((month, ts, oid, f"r{rnd.randrange(4)}"))
     rows += rows[:40]
     df = spark.createDataFrame(rows, "report_month date, report_datetime timestamp_ntz, offense_id string, report_number string")
-    got = positions(df, "report_month", ["report_datetime", "offense_id"], partitions=7).collect()
+    got = positions(df, "report_month", ["report_datetime", "offense_id"], partitions=7, total="group_rows").collect()
+    sizes = {}
+    for r in rows:
+        sizes[r[0]] = sizes.get(r[0], 0) + 1
+    assert all(r.group_rows == sizes[r.report_month] for r in got)
 
     def key(r):
         return (r[1], r[2] is None, r[2] or "", r[3])
