@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,24 +55,46 @@ def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
+def _observed_months(seen: Observation, rows: DataFrame) -> set:
+    """Months the write job saw. When the plan of an empty input is pruned,
+    the observed step never runs and no metrics arrive; that case is
+    confirmed by checking the input is empty, so a write that did produce
+    rows is never mistaken for an empty one."""
+    try:
+        return set(seen.get["months"] or [])
+    except Exception:
+        if rows.isEmpty():
+            return set()
+        raise
+
+
 def write_month_partitions(
     df: DataFrame, root: str, months: list[dt.date] | None = None, partitions: int | None = None
 ) -> None:
     """Write rows partitioned by ``report_month``, replacing only the months
     present in the rows (dynamic partition overwrite). Every month listed in
     ``months`` that received no rows is then reset to an empty partition,
-    which also clears stale rows of a month that has become empty."""
+    which also clears stale rows of a month that has become empty.
+
+    The months that received rows are observed by the write job itself (a
+    set of at most one entry per month), so the rows are computed once and
+    the folder is not read back; a month's old files never count as rows of
+    this write.
+    """
     spark = df.sparkSession
+    rows = df.select(*OFFENSE_COLUMNS, "report_month")
+    seen = Observation("months_written")
+    if months:
+        rows = rows.observe(seen, F.collect_set("report_month").alias("months"))
     (
-        _month_layout(df.select(*OFFENSE_COLUMNS, "report_month"), partitions)
+        _month_layout(rows, partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_month")
         .parquet(root)
     )
     if months:
-        written = read_month_partitions(spark, root).where(F.col("report_month").isin(months))
-        present = {r[0] for r in written.select("report_month").distinct().collect()}
+        present = _observed_months(seen, rows)
         empty = [m for m in months if m not in present]
 
         def reset(m: dt.date) -> None:

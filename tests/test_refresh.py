@@ -105,3 +105,33 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir, scratch):
     assert inc_rows == rows_of(full.collect())
     staged = spark.table(wh.source(TB.STAGED_TABLE))
     assert staged.count() == TB.read_month_partitions(spark, f_lake).count()
+
+
+def test_month_rewrite_clears_a_month_that_became_empty(spark, scratch):
+    from beatline.schema import OFFENSE_COLUMNS, OFFENSE_SCHEMA
+
+    jan, feb, mar = dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)
+
+    def month_rows(month, n):
+        base = {c: None for c in OFFENSE_COLUMNS}
+        return [
+            {**base, "offense_id": f"{month}-{i}", "report_datetime": dt.datetime(month.year, month.month, 2)}
+            for i in range(n)
+        ]
+
+    def frame(rows):
+        df = spark.createDataFrame(rows, OFFENSE_SCHEMA)
+        return df.withColumn("report_month", F.trunc(F.to_date("report_datetime"), "month"))
+
+    def counts():
+        return {r.report_month: r["count"] for r in TB.read_month_partitions(spark, root).groupBy("report_month").count().collect()}
+
+    root = f"{scratch}/lake"
+    TB.write_month_partitions(frame(month_rows(jan, 3) + month_rows(feb, 2) + month_rows(mar, 4)), root, [jan, feb, mar])
+    assert counts() == {jan: 3, feb: 2, mar: 4}
+    # February is rewritten with no rows: its old rows must go; March is not listed and stays
+    TB.write_month_partitions(frame(month_rows(jan, 1)), root, [jan, feb])
+    assert counts() == {jan: 1, mar: 4}
+    # an input with no rows at all clears every listed month
+    TB.write_month_partitions(frame(month_rows(jan, 1)).where(F.lit(False)), root, [jan])
+    assert counts() == {mar: 4}
