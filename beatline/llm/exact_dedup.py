@@ -76,6 +76,8 @@ def _same_bytes(docs: DataFrame, pairs: DataFrame, text: str) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), utf8(text).alias("bytes"), F.sha2(utf8(text), 256).alias("sum"))
     # repeated ids may carry several texts: the digest picks the right one
     side = pairs.select("digest", F.explode(F.array("old_id", "new_id")).alias("id")).distinct()
+    # never broadcast: the plan, and so the disk it needs, stay the same at every size
+    side = side.hint("merge")
     found = texts.join(side, texts["id"].eqNullSafe(side["id"]) & (texts["sum"] == side["digest"]), "left_semi")
     both = found.groupBy("sum").agg(F.min("bytes").alias("low"), F.max("bytes").alias("high"))
     return both.where(F.col("low") == F.col("high")).select(F.col("sum").alias("digest"))
