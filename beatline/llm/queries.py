@@ -9,6 +9,7 @@ from beatline.llm.common import read_table
 from beatline.llm.exact_dedup import find_copies
 from beatline.llm.mixing import mix
 from beatline.llm.packing import pack
+from beatline.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from beatline.llm.simhash import near_duplicates
 
 
@@ -33,3 +34,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by basic kind, all spans, and a digest of the basic ones."""
+    found = find_secrets(read_table(spark, data_dir, "documents"))
+    counts = [
+        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        for kind in BASE_KINDS
+    ]
+    basic = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select(
+        "doc_id", *counts, F.sha2(span_list(basic), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+    )

@@ -63,7 +63,7 @@ def required_trigrams(pattern: str) -> list[frozenset[frozenset[str]]]:
         """All strings the items match, or None if they are too many to list."""
         found = {""}
         for kind, value in items:
-            name, more = str(kind), None
+            name, more = str(kind), None  # None: classes and long repeats
             if name == "LITERAL":
                 more = {chr(value).lower()}
             elif name == "SUBPATTERN":
@@ -72,16 +72,13 @@ def required_trigrams(pattern: str) -> list[frozenset[frozenset[str]]]:
                 parts = [read(part) for part in value[1]]
                 more = None if None in parts else set().union(*parts)
             elif name == "MAX_REPEAT" and value[:2] == (0, 1):
-                part = listed(value[2])
+                part = read(value[2])
                 more = None if part is None else part | {""}
             if more is None or len(found) * len(more) > MOST_STRINGS:
                 return None
             found = {a + b for a, b in product(found, more)}
         return found
 
-    def listed(items) -> set[str] | None:
-        return read(items)
-
     strings = {""}
     for item in re._parser.parse(pattern):
         more = read([item])
@@ -159,9 +156,8 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 
     ``spans`` is an array of (start, rank, end, kind) by start, then by the
     order of the rules; positions are code points, the end is exclusive. A null
-    or blank text has no spans. Rows with a null id are only searched by the rules
-    that scan every text in full. Rows that repeat an id get the same result as
-    they would alone. Other columns are ignored.
+    or blank text has no spans. Rows with a null or repeated id are searched like
+    any other. An empty table gives no rows; other columns are ignored.
     """
     ranks = {rule.kind: i for i, rule in enumerate(rules)}
     indexed = [rule for rule in rules if required_trigrams(rule.pattern)]
@@ -169,7 +165,7 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     asked = sorted({t for r in indexed for clause in required_trigrams(r.pattern) for option in clause for t in option})
     found = staged(candidates(trigram_index(docs, asked, text), indexed), "secret-candidates").alias("found")
     here = docs.select("doc_id", whole_text(text).alias("text")).alias("here")
-    rows = here.join(found, F.col("here.doc_id") == F.col("found.doc_id"), "left").select("here.doc_id", "text", "kinds")
+    rows = here.join(found, F.col("here.doc_id").eqNullSafe(F.col("found.doc_id")), "left").select("here.doc_id", "text", "kinds")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     parts = [matches(F.col("text"), rule, ranks[rule.kind]) for rule in scanned]
     parts += [
