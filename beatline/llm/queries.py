@@ -11,6 +11,7 @@ from beatline.llm.mixing import mix
 from beatline.llm.packing import pack
 from beatline.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from beatline.llm.simhash import near_duplicates
+from beatline.llm.topk import top_k
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +40,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by basic kind, all spans, and a digest of the basic ones."""
     found = find_secrets(read_table(spark, data_dir, "documents"))
-    counts = [
-        F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-        for kind in BASE_KINDS
-    ]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     basic = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select(
         "doc_id", *counts, F.sha2(span_list(basic), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)

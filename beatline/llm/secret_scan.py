@@ -163,7 +163,9 @@ def find_secrets(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     indexed = [rule for rule in rules if required_trigrams(rule.pattern)]
     scanned = [rule for rule in rules if not required_trigrams(rule.pattern)]
     asked = sorted({t for r in indexed for clause in required_trigrams(r.pattern) for option in clause for t in option})
-    found = staged(candidates(trigram_index(docs, asked, text), indexed), "secret-candidates").alias("found")
+    found = staged(candidates(trigram_index(docs, asked, text), indexed), "secret-candidates")
+    # never broadcast: the plan, and so the disk it needs, stay the same at every size
+    found = found.hint("merge").alias("found")
     here = docs.select("doc_id", whole_text(text).alias("text")).alias("here")
     rows = here.join(found, F.col("here.doc_id").eqNullSafe(F.col("found.doc_id")), "left").select("here.doc_id", "text", "kinds")
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
