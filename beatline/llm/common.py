@@ -43,3 +43,15 @@ def power_of_two(n: float, least: int) -> int:
     while size < n:
         size *= 2
     return size
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, text: str = "text") -> DataFrame:
+    """``text`` and ``label`` of at most ``size`` labelled documents, spread evenly by a hash of their id.
+
+    The sample's ids are few by construction, so they are broadcast and the
+    documents are read once without a shuffle.
+    """
+    rows = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
+    rows = rows.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    picked = F.broadcast(rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
+    return docs.select("doc_id", whole_text(text).alias("text")).join(picked, "doc_id").select("doc_id", "text", "label")

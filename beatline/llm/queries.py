@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatline.llm import toxicity
 from beatline.llm.common import read_table
 from beatline.llm.exact_dedup import find_copies
 from beatline.llm.mixing import mix
 from beatline.llm.packing import pack
+from beatline.llm.quality import SURE_SCORE, fit, quality_score
 from beatline.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from beatline.llm.simhash import near_duplicates
 from beatline.llm.topk import top_k
+from beatline.llm.warc import archive
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a document lies in the given one of ``folds`` parts, dealt by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text; a quarter of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(4, 2)
+    model = fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SURE_SCORE).cast("int"))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +68,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the archive of all pages says about each page's record."""
+    return archive(read_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, with the offending spans; a third of the labels is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(3, 1)
+    model = toxicity.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_texts(docs, model)
+    return scored.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.SURE_SCORE).cast("int").alias("predicted"),
+        "span_starts",
+        "span_ends",
+    )

@@ -181,8 +181,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, text: st
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
-    """``docs`` with the document that names its component left of each, columns unchanged."""
+    """``docs`` with the document that names its component left of each, columns unchanged.
+
+    Rows that repeat an id stay if one of them names a component.
+    """
     found = near_duplicates(docs, words, max_bits, text)
-    out = staged(found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct(), "near-copies")
-    here, gone = docs.alias("here"), out.alias("gone")
+    names = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    out = staged(found.groupBy("doc_id").agg(names.alias("stays")).where(~F.col("stays")).select("doc_id"), "near-copies")
+    here, gone = docs.alias("here"), out.hint("merge").alias("gone")  # one plan at every size
     return here.join(gone, F.col("here.doc_id").eqNullSafe(F.col("gone.doc_id")), "left_anti")
