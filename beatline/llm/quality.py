@@ -158,7 +158,8 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> bytes:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        texts = [t.split() for t in rows["text"]]
+        same: dict[str, str] = {}  # one object per distinct word
+        texts = [[same.setdefault(w, w) for w in t.split()] for t in rows["text"]]
         vocabulary, vectors = word_vectors(texts)
         index = Words(vocabulary)
         x = np.stack([pooled(t, index, vectors) for t in texts])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatline.llm import toxicity
+from beatline.llm import pitman_yor, toxicity
 from beatline.llm.common import read_table
 from beatline.llm.exact_dedup import find_copies
 from beatline.llm.mixing import mix
@@ -91,3 +91,10 @@ def toxic_texts(spark: SparkSession, data_dir: str) -> DataFrame:
         "span_starts",
         "span_ends",
     )
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a language model trained on four fifths of the documents predicts each text."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 1)
+    scored = pitman_yor.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

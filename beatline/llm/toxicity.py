@@ -187,7 +187,9 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> bytes:
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        return pd.DataFrame({"model": [pickle.dumps(train([_ASCII_SPACE.split(t) for t in rows["text"]], rows["label"].to_numpy()))]})
+        same: dict[str, str] = {}  # one object per distinct word
+        texts = [[same.setdefault(w, w) for w in _ASCII_SPACE.split(t)] for t in rows["text"]]
+        return pd.DataFrame({"model": [pickle.dumps(train(texts, rows["label"].to_numpy()))]})
 
     found = labelled_sample(docs, labels, "toxic", SAMPLE_DOCS, text).groupBy().applyInPandas(run, "model binary").first()
     return bytes(found["model"]) if found else b""
