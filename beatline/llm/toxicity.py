@@ -9,6 +9,7 @@ offending words of a text and add up to its score.
 
 from __future__ import annotations
 
+import heapq
 import pickle
 import re
 from collections import Counter
@@ -51,11 +52,13 @@ def features(word: str) -> list[str]:
     return [core, *(core[:n] + "*" for n in PREFIXES if len(core) >= n)] if core else []
 
 
-def one_of_each(found: list[set[str]]) -> list[int]:
-    """Positions of texts without those that share their rarest-looking words with an earlier one."""
+def one_of_each(texts: list[list[str]]) -> list[int]:
+    """Positions of the texts without near copies: those whose four longest
+    runs of three words an earlier text has as its longest, too."""
     seen: dict[tuple, int] = {}
-    for i, words in enumerate(found):
-        seen.setdefault(tuple(sorted(words, key=lambda w: (-len(w), w))[:4]), i)
+    for i, words in enumerate(texts):
+        runs = {" ".join(run) for run in zip(words, words[1:], words[2:])} or {" ".join(words)}
+        seen.setdefault(tuple(heapq.nlargest(4, runs, key=lambda run: (len(run), run))), i)
     return sorted(seen.values())
 
 
@@ -128,7 +131,7 @@ def train(texts: list[list[str]], toxic: np.ndarray) -> dict:
     """Feature weights, bias and transition weights of the field."""
     known_features: dict[str, list[str]] = {}
     sets = [{f for w in set(t) for f in known_features.setdefault(w, features(w))} for t in texts]
-    kept = one_of_each(sets)
+    kept = one_of_each(texts)
     bad = suspicious([sets[i] for i in kept], toxic[kept])
     # all toxic texts and a few times as many clean ones teach the field
     kept = [i for i in kept if toxic[i]] + [i for i in kept if not toxic[i]][: CLEAN_SHARE * max(1, int(toxic[kept].sum()))]

@@ -25,6 +25,8 @@ from beatline.settings import new_run_dir
 # Bytes of records in one frame, and frames' compressed bytes in one bundle.
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+# Compressed bytes that a task reads.
+TASK_BYTES = 64 << 20
 # Shorter payloads are always stored in full.
 LEAST_SHARED = 1_000
 # The seekable format's skippable frame and footer marks.
@@ -181,7 +183,11 @@ def read_bundles(index: DataFrame) -> DataFrame:
 
     Frames are read one by one, found through the seek table of their bundle.
     """
-    frames = index.groupBy("bundle", "frame").agg(F.count("*").alias("records"))
+    frames = index.groupBy("bundle", "frame").agg(F.count("*").alias("records"), F.max("frame_bytes").alias("size"))
+    # a frame's row is tiny, its content is not: tasks are dealt by what they will read
+    size = frames.agg(F.sum("size")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    frames = frames.select("bundle", "frame", "records").repartition(tasks, "bundle", "frame")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
