@@ -53,18 +53,21 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
-def _blocks(vectors: DataFrame, queries: DataFrame, n_vectors: int, n_queries: int) -> tuple[DataFrame, DataFrame]:
-    """Slices of both sides, each repeated for every block of the other side."""
-    across, down = -(-max(n_vectors, 1) // VECTOR_BLOCK), -(-max(n_queries, 1) // QUERY_BLOCK)
+def _placed(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
+    """Rows with their block, repeated for every block of the other side."""
+    rows = rows.withColumn(own, _block("vec_id", own_blocks))
+    return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
-    def cut(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        width = F.ceil(F.col("components") / LISTS).cast("int")
-        lists = F.explode(F.sequence(F.lit(0), F.lit(LISTS - 1))).alias("list")
-        rows = rows.select("*", lists).withColumn("part", F.slice("v", F.col("list") * width + 1, width)).drop("v")
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
 
-    return cut(vectors, "across", across, "down", down), cut(queries, "down", down, "across", across)
+def _block(vec_id: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(vec_id), F.lit(blocks)).cast("int")
+
+
+def _sliced(rows: DataFrame) -> DataFrame:
+    """``list`` and ``part``: each slice of the vectors."""
+    width = F.ceil(F.col("components") / LISTS).cast("int")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(LISTS - 1))).alias("list"))
+    return rows.withColumn("part", F.slice("v", F.col("list") * width + 1, width)).drop("v")
 
 
 def _listed(left: DataFrame, right: DataFrame, keep, schema: str) -> DataFrame:
@@ -86,12 +89,31 @@ def _listed(left: DataFrame, right: DataFrame, keep, schema: str) -> DataFrame:
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(run, schema)
 
 
-def _in_full(pairs: DataFrame, vectors: DataFrame, queries: DataFrame) -> DataFrame:
-    """The whole score of each (query, vector) pair."""
-    q, v = queries.select(F.col("vec_id").alias("query_id"), F.col("v").alias("q")), vectors.select("vec_id", "v")
-    products = F.zip_with("q", "v", lambda a, b: F.coalesce(a * b, F.lit(0)))
-    score = F.aggregate(products, F.lit(0).cast("long"), lambda total, x: total + x)
-    return pairs.join(q, "query_id").join(v, "vec_id").select("query_id", "vec_id", score.alias("score"))
+def _in_full(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, across: int, down: int, k: int) -> DataFrame:
+    """Whole scores of the (query, vector) pairs, the ``k`` best of each query and pair of blocks."""
+
+    def run(pairs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = pairs[["query_id", "vec_id"]].drop_duplicates()
+        asked = rows["asks"].to_numpy(bool)
+        width = max([1, *map(len, rows["v"])])
+        score = np.zeros(len(found), np.int64)
+        if len(found):
+            sides = []
+            for mine, ids in ((asked, found["query_id"]), (~asked, found["vec_id"])):
+                part = rows[mine].sort_values("vec_id")
+                sides.append((_matrix(part["v"], width), np.searchsorted(part["vec_id"].to_numpy(), ids.to_numpy())))
+            (q, i), (v, j) = sides
+            for at in range(0, len(found), 100_000):
+                some = slice(at, at + 100_000)
+                score[some] = (q[i[some]] * v[j[some]]).sum(axis=1)
+        found = found.assign(score=score).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return found.groupby("query_id").head(k)
+
+    pairs = pairs.select("query_id", "vec_id", _block("vec_id", across).alias("across"), _block("query_id", down).alias("down"))
+    rows = _placed(vectors, "across", across, "down", down).withColumn("asks", F.lit(False))
+    rows = rows.unionByName(_placed(queries, "down", down, "across", across).withColumn("asks", F.lit(True)))
+    both = pairs.groupBy("across", "down").cogroup(rows.groupBy("across", "down"))
+    return both.applyInPandas(run, "query_id long, vec_id long, score long")
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -118,7 +140,9 @@ def top_k(
     sizes = rows.agg(F.max(F.size("v"))).first()[0] or 0
     rows = staged(rows.withColumn("components", F.lit(max(1, sizes))), "integer-vectors")
     queries = staged(rows.where(is_query), "query-vectors")
-    left, right = _blocks(rows, queries, rows.count(), queries.count())
+    across, down = -(-max(1, rows.count()) // VECTOR_BLOCK), -(-max(1, queries.count()) // QUERY_BLOCK)
+    left = _placed(_sliced(rows), "across", across, "down", down)
+    right = _placed(_sliced(queries), "down", down, "across", across)
     schema = "query_id long, vec_id long, part long"
 
     def best_partial(queries: pd.DataFrame, vectors: pd.DataFrame, scores: np.ndarray):
@@ -134,7 +158,7 @@ def top_k(
     # one: the best of each list, scored in full, give a score that k vectors reach
     listed = _listed(left, right, best_partial, schema)
     first = _best(listed.groupBy("query_id", "vec_id").agg(F.max("part").alias("score")), k * LISTS).select("query_id", "vec_id")
-    known = _best(_in_full(first, rows, queries), k)
+    known = _best(_in_full(first, rows, queries, across, down, k), k)
     reached = known.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
     # fewer than k vectors found: every entry is needed
     cutoff = F.when(F.col("n") >= k, F.col("least"))
@@ -149,5 +173,5 @@ def top_k(
 
     # two: the cutoffs travel with the queries; three: what passed is scored in full
     passed = _listed(left, right.join(cutoffs, "vec_id", "left"), above, schema)
-    found = _in_full(passed.select("query_id", "vec_id").distinct(), rows, queries)
+    found = _in_full(passed, rows, queries, across, down, k)
     return _best(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
