@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from beatline.settings import to_date
 
 # Bound formats a feed request may carry.
-_MONTH_RE = r"^\d{4}-\d{1,2}$"
-_DAY_RE = r"^\d{4}-\d{2}-\d{2}$"
-_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+_MONTH_RE = r"^\d{4}-\d{1,2}\z"
+_DAY_RE = r"^\d{4}-\d{2}-\d{2}\z"
+_INSTANT_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -121,9 +121,9 @@ def month_calendar(spark: SparkSession, start: dt.date, end_exclusive: dt.date)
 
 def _bound_sql(col: str) -> str:
     return (
-        f"CASE WHEN regexp_full_match({col}, '{_MONTH_RE[1:-1]}') THEN try_strptime({col} || '-01', '%Y-%m-%d') "
-        f"WHEN regexp_full_match({col}, '{_DAY_RE[1:-1]}') THEN try_strptime({col}, '%Y-%m-%d') "
-        f"WHEN regexp_full_match({col}, '{_INSTANT_RE[1:-1]}') THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') END"
+        f"CASE WHEN regexp_full_match({col}, '{_MONTH_RE[1:-2]}') THEN try_strptime({col} || '-01', '%Y-%m-%d') "
+        f"WHEN regexp_full_match({col}, '{_DAY_RE[1:-2]}') THEN try_strptime({col}, '%Y-%m-%d') "
+        f"WHEN regexp_full_match({col}, '{_INSTANT_RE[1:-2]}') THEN try_strptime({col}, '%Y-%m-%dT%H:%M:%S') END"
     )
 
 

@@ -450,10 +450,9 @@ def historical_backfill(spark, data_dir):
 
 def catch_up_load(spark, data_dir):
     run = S.new_run_dir(spark, "catch_up_load")
-    lake_root = _lake_copy(spark, data_dir, run)
     ledger_root = _ledger_copy(spark, data_dir, run)
     _, rows = R.catch_up_load(
-        _pages(spark, data_dir), lake_root, ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH,
+        _pages(spark, data_dir), f"{run}/lake", ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH,
         S.loaded_at(spark), f"{run}/quarantine",
     )
     return rows
@@ -461,10 +460,9 @@ def catch_up_load(spark, data_dir):
 
 def watermark_commit(spark, data_dir):
     run = S.new_run_dir(spark, "watermark_commit")
-    lake_root = _lake_copy(spark, data_dir, run)
     ledger_root = _ledger_copy(spark, data_dir, run)
     R.catch_up_load(
-        _pages(spark, data_dir), lake_root, ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH,
+        _pages(spark, data_dir), f"{run}/lake", ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH,
         S.loaded_at(spark), f"{run}/quarantine",
     )
     return L.read_ledger(spark, ledger_root)
@@ -491,9 +489,8 @@ def late_corrections_merge(spark, data_dir):
 
 
 def _stream_run(spark, data_dir, job):
-    """The landing folder is ``data_dir``: page files there match the page glob."""
-    run = S.new_run_dir(spark, job)
-    return data_dir, run
+    """Pages land as files of the page table, which may be one file or a folder."""
+    return f"{data_dir}/feed_pages.parquet", S.new_run_dir(spark, job)
 
 
 def stream_pickup(spark, data_dir):

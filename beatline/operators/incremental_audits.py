@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatline.functions.months import month_truncate
 from beatline.plans.ledger import ledger_current_state
 from beatline.schema import OFFENSE_COLUMNS
+from beatline.settings import ensure_checkpoint_dir
 from beatline.operators.sql_common import REGULAR_ROWS_SQL
 from beatline.sources.feed import GOOD_RECORDS_SQL, decode_records, latest_versions, type_records, typed_good
 
@@ -23,13 +24,16 @@ def late_records(pages: DataFrame, ledger: DataFrame, regular: DataFrame) -> Dat
     current load, each marked ``new``, ``same`` or ``changed`` against the lake.
 
     The ledger is reduced to one row per month before the join. The lake is
-    reduced to its distinct ids and its distinct rows (all 17 columns, NULL
-    equal to NULL) and left-joined once each, so an id stored many times
+    reduced to the late ids first, then to their distinct ids and distinct rows
+    (all 17 columns, NULL equal to NULL) and left-joined once each, so an id stored many times
     never multiplies records and the feed is decoded once.
     """
     current = ledger_current_state(ledger).select("report_month", F.col("loaded_at").alias("_loaded_at"))
     late = _typed_feed(pages).join(current, "report_month").where(F.col("fetched_at") > F.col("_loaded_at"))
-    lake = regular.where(F.col("offense_id").isNotNull()).select(*OFFENSE_COLUMNS)
+    ensure_checkpoint_dir(pages.sparkSession)
+    late = late.checkpoint(eager=True)  # few records, used twice
+    asked = late.select("offense_id").where(F.col("offense_id").isNotNull()).distinct()
+    lake = regular.select(*OFFENSE_COLUMNS).join(asked, "offense_id", "left_semi").select(*OFFENSE_COLUMNS)
     ids = lake.select(F.col("offense_id").alias("_id")).distinct().withColumn("_known", F.lit(True))
     versions = lake.distinct().select(*[F.col(c).alias(f"_v_{c}") for c in OFFENSE_COLUMNS]).withColumn(
         "_same", F.lit(True)

@@ -48,6 +48,10 @@ def reporting_period_filter(fact: DataFrame, as_of) -> DataFrame:
     return fact.where(between_months("report_datetime", month_col, start, end))
 
 
+# Copies of a row that one task writes out at a time.
+COPIES_PER_BLOCK = 1_000
+
+
 def category_self_join(labeled: DataFrame) -> DataFrame:
     """The original staging join: every row of an id paired with the label of
     every row of the same id (k rows give k*k; NULL ids give none).
@@ -63,7 +67,11 @@ def category_self_join(labeled: DataFrame) -> DataFrame:
     )
     left = labeled.where(F.col("offense_id").isNotNull()).drop(LABEL)
     joined = left.join(labels, "offense_id", "inner")
-    repeated = joined.withColumn("_rep", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))))
+    # a hot id's copies are cut into blocks, dealt evenly over tasks, and only then written out
+    starts = F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_PER_BLOCK).cast("long"))
+    blocks = joined.withColumn("_start", F.explode(starts)).hint("rebalance")
+    last = F.least(F.col("_n"), F.col("_start") + COPIES_PER_BLOCK) - 1
+    repeated = blocks.withColumn("_rep", F.explode(F.sequence(F.col("_start"), last)))
     return repeated.withColumn(LABEL, F.col("_label")).select(
         *[F.col("mcpp").alias("area") if c == "area" else F.col(c) for c in FACT_COLUMNS]
     )
@@ -96,7 +104,7 @@ def positions(
     ``monotonically_increasing_id``; a small table of per-(partition, group)
     spans - a range partition holds a contiguous slice of the order, so at
     most partitions + groups rows - gives each partition's offset within each
-    group and is broadcast back. The numbered rows are checkpointed so both
+    group. The numbered rows are checkpointed so both
     passes see the same layout.
     """
     spark = df.sparkSession
@@ -128,7 +136,7 @@ def positions(
         spans = spans.withColumn("_total", F.sum("_cnt").over(Window.partitionBy("_g")))
         extra.append(F.col("_total").cast("bigint").alias(total))
     cond = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
-    joined = numbered.join(F.broadcast(spans), cond, "inner")
+    joined = numbered.join(spans, cond, "inner")
     return joined.select(
         *df.columns,
         (F.col("_idx") - F.col("_first") + F.col("_before") + 1).cast("bigint").alias(name),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +25,7 @@ from beatline.sources.feed import GOOD_RECORDS_SQL, WINNING_RECORDS_SQL
 from beatline.plans import ledger as L
 from beatline.plans import tables as TB
 from beatline.schema import OFFENSE_COLUMNS
+from beatline.settings import ensure_checkpoint_dir
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 
 
@@ -61,10 +63,10 @@ def load_months(pages: DataFrame, months: list[dt.date], lake_root: str, quarant
     """Replace the given months of the lake with the feed's winning records
     for them and return the rows per month as written."""
     spark = pages.sparkSession
-    if quarantine_root:
-        write_quarantine(pages, quarantine_root)
     if not months:
         return spark.createDataFrame([], "report_month date, row_count bigint")
+    if quarantine_root:
+        write_quarantine(pages, quarantine_root)
     records = winning_records(pages).where(in_months("report_month", months))
     TB.write_month_partitions(records.select(*OFFENSE_COLUMNS, "report_month"), lake_root, months)
     written = TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
@@ -108,8 +110,8 @@ def publish(
     rebuild the fact table of ``target``. Returns the fact table's rows.
 
     With ``months``, and both tables already built, only those months of the
-    staged and fact tables are rewritten; the other months cannot have
-    changed, so the result equals a full rebuild at a fraction of the writes.
+    staged and fact tables are rewritten. If they are all that changed since the
+    last publication, the result equals a full rebuild at a fraction of the writes.
     """
     warehouse.create(spark)
     lake_name = warehouse.source(TB.LAKE_TABLE)
@@ -144,23 +146,55 @@ def monthly_refresh(
     incremental: bool = False,
 ) -> DataFrame:
     """Bring lake, staged table and fact table up to date, then commit the
-    ledger. Exits early, writing nothing, when no month is missing.
-
-    ``incremental`` rewrites only the loaded months of the staged and fact
-    tables once they exist; by default both are rebuilt in full.
+    ledger. Without a ledger, every closed month is loaded. When no month is
+    missing, the current fact rows are returned and nothing is written, unless
+    the fact table was never published.
+
+    ``incremental`` rewrites only changed months of the staged and fact tables
+    once they exist: those loaded now, and those that the ledger lists more
+    often than at the last publication, such as months with late corrections.
+    By default both tables are rebuilt in full.
     """
     spark = pages.sparkSession
+    known = warehouse.path("published")
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
     fact_path = warehouse.path("fact_prod")
     if not months:
-        return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
+        if spark.catalog.tableExists(warehouse.model(TB.FACT_TABLE, "prod")):
+            return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
+        fact = publish(spark, warehouse, lake_root, "prod", partitions)
+        _note_published(spark, ledger_root, known)
+        return fact
+    ensure_checkpoint_dir(spark)
     counts = load_months(pages, months, lake_root, warehouse.path("quarantine"))
     counts = counts.checkpoint(eager=True)
-    fact = publish(spark, warehouse, lake_root, "prod", partitions, months if incremental else None)
+    changed = sorted({*months, *_reloaded(spark, ledger_root, known)}) if incremental else None
+    fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+    _note_published(spark, ledger_root, known)
     return fact
 
 
+def _note_published(spark: SparkSession, ledger_root: str, known: str) -> None:
+    """Append how often each month was loaded when the fact table was published."""
+    loads = L.ledger_current_state(L.read_ledger(spark, ledger_root)).select("report_month", "loads")
+    loads.write.mode("append").parquet(known)
+
+
+def _reloaded(spark: SparkSession, ledger_root: str, known: str) -> list[dt.date]:
+    """Months loaded again since the last publication; all of them if there is no note of one."""
+    loads = L.ledger_current_state(L.read_ledger(spark, ledger_root)).select("report_month", "loads")
+    try:
+        noted = spark.read.schema("report_month date, loads long").parquet(known)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return [r[0] for r in loads.select("report_month").collect()]
+    noted = noted.groupBy("report_month").agg(F.max("loads").alias("noted"))
+    newer = loads.join(noted, "report_month", "left").where(F.col("loads") > F.coalesce("noted", F.lit(0)))
+    return [r[0] for r in newer.select("report_month").collect()]
+
+
 def late_corrections_merge(
     pages: DataFrame, lake_root: str, ledger_root: str, work_root: str, loaded_at
 ) -> DataFrame:

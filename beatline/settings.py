@@ -63,7 +63,6 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="beatline-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 
@@ -78,13 +77,8 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/beatline/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def new_table_suffix() -> str:
-    return uuid.uuid4().hex[:10]
-
-
 # Input bytes per task when a plan sets its own partition count.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 UNKNOWN_SIZE = 1 << 60
 
 
@@ -111,7 +105,7 @@ def partitions_for(df, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
         return floor
     # a leaf without statistics reports an effectively infinite size; skip it
     size = sum(x for x in sizes if x < UNKNOWN_SIZE)
-    return max(floor, min(MAX_PARTITIONS, -(-size // target_bytes)))
+    return max(floor, -(-size // target_bytes))
 
 
 def analyze_size(spark, name: str) -> None:

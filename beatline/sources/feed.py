@@ -20,17 +20,28 @@ from beatline.schema import (
 )
 
 # Accepted text of typed values.
-TIMESTAMP_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
-DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+TIMESTAMP_RE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+DECIMAL_RE = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 VERDICT_OK = "ok"
 VERDICT_EMPTY = "empty"
 
 
+def _one_value(body: Column) -> Column:
+    """Whether the whole body is one JSON value.
+
+    JSON functions stop after the first value they read. Wrapped in an array and
+    in an object, a body only parses to one value if nothing follows it.
+    """
+    alone = (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1) & F.json_object_keys(
+        F.concat(F.lit('{"body":'), body, F.lit("}"))
+    ).isNotNull()
+    return F.coalesce(alone, F.lit(False))
+
+
 def _array_length(body: Column) -> Column:
-    """Element count when the body is one JSON array, else NULL."""
-    closed = body.rlike(r"\]\s*$")
-    return F.when(closed, F.json_array_length(body))
+    """Element count when the whole body is one JSON array, else NULL."""
+    return F.when(body.rlike(r"\]\s*\z"), F.when(_one_value(body), F.json_array_length(body)))
 
 
 def with_verdict(pages: DataFrame) -> DataFrame:
@@ -45,8 +56,7 @@ def with_verdict(pages: DataFrame) -> DataFrame:
     n = _array_length(body)
     trimmed = F.regexp_replace(body, r"^\s+|\s+$", "")
     parsed = F.call_function("try_parse_json", body)
-    closed = ~(trimmed.startswith("{") | trimmed.startswith("[")) | trimmed.endswith("}") | trimmed.endswith("]")
-    is_json = parsed.isNotNull() & closed
+    is_json = parsed.isNotNull() & _one_value(body)
     is_object = trimmed.startswith("{")
     has_error = F.coalesce(F.array_contains(F.json_object_keys(body), F.lit("error")), F.lit(False))
     verdict = (
@@ -72,11 +82,8 @@ def decode_records(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     17 declared keys as text. Absent keys and JSON nulls give NULL; unknown
     keys are dropped."""
     arr = F.from_json(F.col("body"), T.ArrayType(RAW_RECORD_SCHEMA))
-    # ``from_json`` returns NULL for a body that is not valid JSON, so a cheap
-    # bracket test is enough here and each body is parsed once
-    bracketed = F.col("body").rlike(r"^\s*\[") & F.col("body").rlike(r"\]\s*$")
     return (
-        pages.where((F.col("http_status") == 200) & bracketed)
+        good_pages(pages)
         .select(*keep, F.posexplode(arr).alias("record_index", "rec"))
         .select(*keep, F.col("record_index").cast("int").alias("record_index"), *[F.col(f"rec.{c}").alias(c) for c in OFFENSE_COLUMNS])
     )

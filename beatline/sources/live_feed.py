@@ -70,22 +70,21 @@ class HttpTransport:
 
 class ReplayTransport:
     """Recorded records answering range requests like the feed: filtered to
-    the range, ordered by report time, cut at the limit."""
+    the range, ordered by report time, cut at the limit. Only the parts of the
+    recording that can hold the range are read."""
 
     def __init__(self, path: str):
-        import pyarrow.compute as pc
-        import pyarrow.parquet as pq
+        import pyarrow.dataset as ds
 
-        table = pq.read_table(path, columns=FEED_KEYS)
-        table = table.filter(pc.is_valid(table["report_datetime"]))
-        self.table = table.sort_by([("report_datetime", "ascending"), ("offense_id", "ascending")])
-        self._pc = pc
+        path = "/" + path[5:].lstrip("/") if path.startswith("file:") else path
+        self.recording = ds.dataset(path, format="parquet")
 
     def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
-        pc, t = self._pc, self.table
-        col = t["report_datetime"]
-        sel = t.filter(pc.and_(pc.greater_equal(col, _fmt(lo)), pc.less(col, _fmt(hi))))
-        return sel.slice(0, limit).to_pylist()
+        import pyarrow.compute as pc
+
+        time = pc.field("report_datetime")
+        rows = self.recording.to_table(columns=FEED_KEYS, filter=(time >= _fmt(lo)) & (time < _fmt(hi)))
+        return rows.sort_by([("report_datetime", "ascending"), ("offense_id", "ascending")]).slice(0, limit).to_pylist()
 
 
 def make_transport(options: dict):

@@ -24,21 +24,21 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from beatline.functions.classify import classify
 from beatline.functions.months import first_of_month, month_truncate, ntz
-from beatline.schema import FEED_PAGE_SCHEMA, LABEL, OFFENSE_COLUMNS
+from beatline.schema import FEED_PAGE_SCHEMA, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
 from beatline.settings import to_date
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 
-# Landed page files in a landing folder.
-PAGE_FILE_GLOB = "feed_pages*.parquet"
 # Buckets of the change log; a batch's lookups only read the buckets of its ids.
 CHANGE_BUCKETS = 64
 
 
 def landed_pages(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("pathGlobFilter", PAGE_FILE_GLOB)
+    """Pages of every Parquet file below ``landing``: a folder, or one table's path."""
+    reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing)
@@ -50,6 +50,18 @@ def _records(pages: DataFrame) -> DataFrame:
     return typed
 
 
+PICKUP_SCHEMA = T.StructType(
+    [*OFFENSE_SCHEMA.fields]
+    + [T.StructField("report_month", T.DateType()), T.StructField("page_id", T.LongType()), T.StructField("record_index", T.IntegerType())]
+)
+# The change log as written, by batch and bucket; a batch may hold no row at all.
+CHANGE_SCHEMA = T.StructType(
+    [*PICKUP_SCHEMA.fields]
+    + [T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.IntegerType())]
+)
+DELTA_SCHEMA = "report_month date, violent_or_property_category string, delta long, batch_id int"
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -106,7 +118,7 @@ def stream_pickup(
 
 
 def read_pickup(spark: SparkSession, out_dir: str) -> DataFrame:
-    df = spark.read.parquet(out_dir)
+    df = spark.read.schema(PICKUP_SCHEMA).parquet(out_dir)
     return df.select(*OFFENSE_COLUMNS, F.col("report_month").cast("date"), "page_id", "record_index")
 
 
@@ -149,10 +161,10 @@ def _versions(spark: SparkSession, table: str, before: int | None = None, bucket
     batches = [b for b in _committed(spark, f"{table}/changes", "batch_id") if (upto is None or b > upto) and (before is None or b < before)]
     parts = []
     if upto is not None:
-        snap = spark.read.parquet(f"{table}/snapshots/latest/upto={upto}")
+        snap = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/snapshots/latest/upto={upto}")
         parts.append(snap if buckets is None else snap.where(F.col("bucket").isin(buckets)))
     if batches:
-        changes = spark.read.parquet(f"{table}/changes").where(F.col("batch_id").isin(batches))
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/changes").where(F.col("batch_id").isin(batches))
         parts.append(changes if buckets is None else changes.where(F.col("bucket").isin(buckets)))
     if not parts:
         return None
@@ -165,6 +177,8 @@ def _versions(spark: SparkSession, table: str, before: int | None = None, bucket
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
     """Current version of every offense: the newest snapshot plus later batches."""
     versions = _versions(spark, table)
+    if versions is None:  # nothing has landed yet
+        versions = spark.createDataFrame([], CHANGE_SCHEMA)
     return latest_versions(versions).select(
         *OFFENSE_COLUMNS, F.col("report_month").cast("date"), "page_id", "fetched_at"
     )
@@ -178,9 +192,9 @@ def _count_rows(spark: SparkSession, table: str) -> DataFrame:
     if upto is not None:
         parts.append(spark.read.parquet(f"{table}/snapshots/counts/upto={upto}").select(*cols))
     if batches:
-        parts.append(spark.read.parquet(f"{table}/deltas").where(F.col("batch_id").isin(batches)).select(*cols))
-    out = parts[0]
-    for p in parts[1:]:
+        parts.append(spark.read.schema(DELTA_SCHEMA).parquet(f"{table}/deltas").where(F.col("batch_id").isin(batches)).select(*cols))
+    out = spark.createDataFrame([], DELTA_SCHEMA).drop("batch_id")
+    for p in parts:
         out = out.unionByName(p)
     return out
 
@@ -202,7 +216,7 @@ def compact(spark: SparkSession, table: str, upto: int) -> None:
     latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{table}/snapshots/latest/upto={upto}")
     done = [b for b in _committed(spark, f"{table}/deltas", "batch_id") if b <= upto]
     base = _base(spark, table, "counts", upto + 1)
-    parts = [spark.read.parquet(f"{table}/deltas").where(F.col("batch_id").isin([b for b in done if base is None or b > base]))]
+    parts = [spark.read.schema(DELTA_SCHEMA).parquet(f"{table}/deltas").where(F.col("batch_id").isin([b for b in done if base is None or b > base]))]
     if base is not None:
         parts.append(spark.read.parquet(f"{table}/snapshots/counts/upto={base}"))
     counts = parts[0].select("report_month", LABEL, "delta")

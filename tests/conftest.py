@@ -23,7 +23,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         root = tempfile.mkdtemp(prefix="beatline-tests-")
-        session.conf.set("spark.checkpoint.dir", root)
+        session.sparkContext.setCheckpointDir(root)
     yield session
 
 

@@ -6,6 +6,8 @@ The page bodies below are made up for the tests, including the malformed ones.
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from beatline.schema import OFFENSE_COLUMNS
 from beatline.sources.feed import decode_records, feed_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 from beatline.operators.quality import payload_validation
@@ -161,3 +163,19 @@ def test_feed_month_coverage_many_pages_matches_sweep(spark):
 
     got = feed_month_coverage(with_verdict(pages), months, partitions=7).collect()
     assert {r.report_month: (r.good_pages, r.covered, r.uncovered_from) for r in got} == want
+
+
+from beatline.sources import feed
+
+
+def test_only_whole_bodies_and_values_count(spark):
+    # bodies and values damaged on purpose for the test
+    good = '[{"offense_id":"1","report_datetime":"2026-01-02T03:04:05"}]'
+    bodies = [good, good + " \n", good + " junk ]", good + good, good + "," + good, "[1]] [[2]", "[]"]
+    pages = spark.createDataFrame([(i, 200, b) for i, b in enumerate(bodies)], "page_id long, http_status int, body string")
+    verdicts = {r.page_id: r.verdict for r in feed.with_verdict(pages).collect()}
+    assert verdicts == {0: "ok", 1: "ok", 2: "not_json", 3: "not_json", 4: "not_json", 5: "not_json", 6: "empty"}
+    assert sorted(r.page_id for r in feed.decode_records(pages).collect()) == [0, 1]
+    bad = good.replace("04:05", "04:05\\n").replace('"1"', '"1","latitude":"45.5\\n"')
+    records = feed.decode_records(pages.limit(1).select("page_id", "http_status", F.lit(bad).alias("body")))
+    assert feed.type_records(records, keep=("page_id",)).first().failed_columns == ["report_datetime", "latitude"]

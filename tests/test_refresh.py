@@ -135,3 +135,25 @@ def test_month_rewrite_clears_a_month_that_became_empty(spark, scratch):
     # an input with no rows at all clears every listed month
     TB.write_month_partitions(frame(month_rows(jan, 1)).where(F.lit(False)), root, [jan])
     assert counts() == {mar: 4}
+
+
+def test_refresh_from_nothing_and_after_a_backfill(spark, small_dir, scratch):
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    run = lambda name, *paths: R.monthly_refresh(
+        pages, TB.Warehouse(f"{scratch}/{name}", suffix=f"_{name}"), *paths, "2026-10-15", "2022-01", LOADED_AT
+    )
+    first = rows_of(run("n1", f"{scratch}/n/lake", f"{scratch}/n/ledger").collect())
+    R.historical_backfill(pages, f"{scratch}/b/lake", f"{scratch}/b/ledger", "2026-10-15", "2022-01", LOADED_AT)
+    assert rows_of(run("n2", f"{scratch}/b/lake", f"{scratch}/b/ledger").collect()) == first and first
+
+
+def test_incremental_refresh_takes_in_corrected_months(spark, small_dir, scratch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_c1")
+    R.monthly_refresh(pages, wh, lake_root, ledger_root, "2026-08-10", "2022-01", LOADED_AT)
+    R.late_corrections_merge(pages, lake_root, ledger_root, scratch, dt.datetime(2026, 9, 1))
+    later = dt.datetime(2026, 10, 15, 11, 0)
+    found = R.monthly_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", later, incremental=True)
+    found = rows_of(found.collect())
+    full = R.publish(spark, TB.Warehouse(f"{scratch}/wh2", suffix="_c2"), lake_root)
+    assert found == rows_of(full.collect())

@@ -65,3 +65,31 @@ def test_pickup_resumes_without_repeats(spark, small_dir, scratch):
     assert out.count() == expected.count()
     assert rows_of(out.collect()) == rows_of(expected.collect())
     assert out.where(F.col("report_datetime") >= F.lit("2026-10-01").cast("timestamp_ntz")).count() == 0
+
+
+def test_folder_table_gives_the_rows_of_a_single_file(spark, small_dir, scratch):
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    pages.repartition(3).write.parquet(f"{scratch}/folder.parquet")
+    found = []
+    for i, landing in enumerate((f"{small_dir}/feed_pages.parquet", f"{scratch}/folder.parquet")):
+        run = f"{scratch}/run{i}"
+        picked = stream_pickup(spark, landing, f"{run}/out", f"{run}/ckpt", f"{run}/bad", "2026-10-15")
+        stream_latest(spark, landing, f"{run}/latest", f"{run}/ckpt2")
+        found.append([rows_of(d.collect()) for d in (picked, read_latest(spark, f"{run}/latest"), read_counts(spark, f"{run}/latest"))])
+    assert found[0] == found[1] and all(found[0])
+
+
+def test_stream_survives_empty_and_bad_first_batches(spark, small_dir, scratch):
+    landing, run = f"{scratch}/landing", f"{scratch}/run"
+    os.makedirs(landing)
+    args = (spark, landing, f"{run}/latest", f"{run}/ckpt")
+    stream_latest(*args)
+    assert read_latest(spark, f"{run}/latest").isEmpty() and read_counts(spark, f"{run}/latest").isEmpty()
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    pages.where("http_status != 200").write.parquet(f"{landing}/first")
+    stream_latest(*args)
+    assert read_latest(spark, f"{run}/latest").isEmpty()
+    pages.where("http_status = 200").write.parquet(f"{landing}/second")
+    stream_latest(*args)
+    expected = winning_records(pages)
+    assert read_latest(spark, f"{run}/latest").count() == expected.count() > 0

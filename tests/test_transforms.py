@@ -87,3 +87,10 @@ def test_max_before_matches_brute_force_with_hot_group(spark):
         actual.setdefault((r.g, r.start, r.value), []).append(r.max_before)
     norm = {k: sorted(v, key=lambda x: (x is not None, x or 0)) for k, v in expected.items()}
     assert {k: sorted(v, key=lambda x: (x is not None, x or 0)) for k, v in actual.items()} == norm
+
+
+def test_self_join_of_a_hot_id(spark):
+    from beatline.schema import LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
+
+    rows = spark.range(2_500).select(*[F.lit("nan" if c == "offense_id" else None).cast(OFFENSE_SCHEMA[c].dataType).alias(c) for c in OFFENSE_COLUMNS], F.lit("other").alias(LABEL))
+    assert category_self_join(rows).count() == 2_500**2
