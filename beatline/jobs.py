@@ -374,22 +374,18 @@ def monthly_parquet_sink(spark, data_dir, rewrite_month="2026-08"):
 
 
 def external_table_scan(spark, data_dir):
-    run = S.new_run_dir(spark, "external_table_scan")
-    lake_root = _lake_copy(spark, data_dir, run)
-    wh = TB.Warehouse(f"{run}/warehouse")
+    """The lake's regular rows, read by table name from the files where they lie."""
+    wh = TB.Warehouse(f"{S.new_run_dir(spark, 'external_table_scan')}/warehouse")
     wh.create(spark)
-    name = wh.source(TB.LAKE_TABLE)
-    TB.register_external_table(spark, name, lake_root)
-    return TB.register_external_table(spark, name, lake_root).select(*OFFENSE_COLUMNS, "report_month")
+    return TB.register_lake_files(spark, wh.source(TB.LAKE_VIEW), f"{data_dir}/offense_lake.parquet")
 
 
 def _staged_run(spark, data_dir, job):
     run = S.new_run_dir(spark, job)
-    lake_root = _lake_copy(spark, data_dir, run)
     wh = TB.Warehouse(f"{run}/warehouse")
     wh.create(spark)
-    lake_name, staged_name = wh.source(TB.LAKE_TABLE), wh.source(TB.STAGED_TABLE)
-    TB.register_external_table(spark, lake_name, lake_root)
+    lake_name, staged_name = wh.source(TB.LAKE_VIEW), wh.source(TB.STAGED_TABLE)
+    TB.register_lake_files(spark, lake_name, f"{data_dir}/offense_lake.parquet")
     TB.staged_table(spark, lake_name, staged_name, wh.path("staged"))
     return wh, staged_name
 

@@ -22,10 +22,13 @@ from beatline.functions.months import month_truncate
 from beatline.operators.transforms import cluster_sort
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
 from beatline.settings import analyze_size, partitions_for
+from beatline.sources.lake import REGULAR_PREFIX, REGULAR_SUFFIX
 
 STAGING_DB = "offense_staging"
 TARGET_DATABASES = {"dev": "offense_dev", "prod": "offense_prod"}
 LAKE_TABLE = "lake_offenses"
+# The view over lake files registered where they lie; a table may hold the name above.
+LAKE_VIEW = "regular_lake_offenses"
 STAGED_TABLE = "offenses_partitioned_clustered"
 STAGING_VIEW = "stg_offenses"
 FACT_TABLE = "fact_offenses"
@@ -141,6 +144,20 @@ def register_external_table(spark: SparkSession, name: str, location: str, schem
     return spark.table(name)
 
 
+def register_lake_files(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """(Re)register the lake's files where they lie, as the table ``<name>_files``,
+    and its regular rows with their month as the view ``name``. Nothing is copied or changed."""
+    path = location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}_files")
+    spark.sql(f"CREATE TABLE {name}_files USING parquet LOCATION '{path}'")
+    spark.sql(
+        f"CREATE VIEW {name} AS SELECT {', '.join(OFFENSE_COLUMNS)}, CAST(trunc(report_datetime, 'month') AS DATE) AS report_month "
+        f"FROM {name}_files WHERE startswith(lake_file, '{REGULAR_PREFIX}') AND endswith(lake_file, '{REGULAR_SUFFIX}')"
+    )
+    return spark.table(name)
+
+
 def rebuild_sorted_table(df: DataFrame, name: str, location: str, keys, partitions: int | None = None) -> None:
     """Replace a table in full: partitioned by month, rows of each month
     stored in order of ``keys`` (NULLs first)."""

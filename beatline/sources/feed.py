@@ -179,9 +179,9 @@ def _typed_sql() -> str:
     for c in OFFENSE_COLUMNS:
         raw = f"r.{c}"
         if c in TIMESTAMP_COLUMNS:
-            val = f"CASE WHEN regexp_full_match({raw}, '{TIMESTAMP_RE[1:-1]}') THEN try_cast(replace({raw}, 'T', ' ') AS TIMESTAMP) END"
+            val = f"CASE WHEN regexp_full_match({raw}, '{TIMESTAMP_RE[1:-2]}') THEN try_cast(replace({raw}, 'T', ' ') AS TIMESTAMP) END"
         elif c in DOUBLE_COLUMNS:
-            val = f"CASE WHEN regexp_full_match({raw}, '{DECIMAL_RE[1:-1]}') THEN try_cast({raw} AS DOUBLE) END"
+            val = f"CASE WHEN regexp_full_match({raw}, '{DECIMAL_RE[1:-2]}') THEN try_cast({raw} AS DOUBLE) END"
         else:
             cols.append(f"{raw} AS {c}")
             continue

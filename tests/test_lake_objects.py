@@ -44,3 +44,25 @@ def test_objects_named_and_filtered(spark, scratch):
     expected = sorted((r.lake_file, r.offense_id) for r in regular_rows(everything).collect())
     assert sorted((r.lake_file, r.offense_id) for r in regular.collect()) == expected
     assert {r[0] for r in expected} == {"offense_data/offenses_2024-01.parquet", "offense_data/offenses_2024-3.parquet"}
+
+
+def test_lake_table_reads_the_files_where_they_lie(spark, small_dir, scratch):
+    import hashlib
+    import shutil
+    from pathlib import Path
+
+    from beatline.plans.tables import Warehouse, register_lake_files
+    from beatline.sources.lake import staged_rows
+
+    path = Path(scratch) / "offense_lake.parquet"
+    shutil.copy(f"{small_dir}/offense_lake.parquet", path)
+    before = hashlib.sha256(path.read_bytes()).hexdigest()
+    warehouse = Warehouse(f"{scratch}/wh", suffix="_files")
+    warehouse.create(spark)
+    expected = staged_rows(spark.read.parquet(str(path)))
+    for _ in range(2):
+        found = register_lake_files(spark, warehouse.source("lake_offenses"), str(path))
+        assert found.columns == expected.columns
+        assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    assert hashlib.sha256(path.read_bytes()).hexdigest() == before
+    assert sorted(p.name for p in Path(scratch).iterdir() if p.name != "wh") == ["offense_lake.parquet"]
