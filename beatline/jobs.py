@@ -17,6 +17,8 @@ from beatline import settings as S
 from beatline.operators import analytics as A
 from beatline.operators import quality as Q
 from beatline.operators import transforms as X
+from beatline.operators.recurrence import repeat_block_offenses as repeats
+from beatline.operators.repair import repaired
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
@@ -474,6 +476,28 @@ def monthly_refresh(spark, data_dir):
     )
 
 
+def first_refresh(spark, data_dir):
+    """The first run of an empty installation: load, stage, classify and publish every closed month."""
+    run = S.new_run_dir(spark, "first_refresh")
+    return R.monthly_refresh(
+        _pages(spark, data_dir), TB.Warehouse(f"{run}/warehouse"), f"{run}/lake", f"{run}/ledger",
+        S.as_of(spark), S.DEFAULT_START_MONTH, S.loaded_at(spark),
+    )
+
+
+def lake_repair(spark, data_dir):
+    """A new lake by month, without the faults of the given one."""
+    root = f"{S.new_run_dir(spark, 'lake_repair')}/lake"
+    rows = LK.with_report_month(repaired(LK.regular_rows(_lake(spark, data_dir))))
+    TB.write_month_partitions(rows, root)
+    return TB.read_month_partitions(spark, root)
+
+
+def repeat_block_offenses(spark, data_dir):
+    """How often the same kind of offense is reported on a block again."""
+    return repeats(offense_latest_version(spark, data_dir).where(~F.col("conflict")), S.as_of(spark))
+
+
 def late_corrections_merge(spark, data_dir):
     run = S.new_run_dir(spark, "late_corrections_merge")
     lake_root = _lake_copy(spark, data_dir, run)
