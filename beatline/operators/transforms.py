@@ -217,7 +217,9 @@ def cluster_sort(df: DataFrame, keys, partitions: int | None = None) -> DataFram
 
 
 def in_months(month_col: str, months: list[dt.date]) -> Column:
-    return F.col(month_col).isin([to_date(m) for m in months]) if months else F.lit(False)
+    """Whether the month is listed; None stands for rows without a month."""
+    listed = F.coalesce(F.col(month_col).isin([to_date(m) for m in months if m is not None]), F.lit(False))
+    return listed | F.col(month_col).isNull() if None in months else listed
 
 
 __all__ = [

@@ -168,7 +168,10 @@ def monthly_refresh(
     ensure_checkpoint_dir(spark)
     counts = load_months(pages, months, lake_root, warehouse.path("quarantine"))
     counts = counts.checkpoint(eager=True)
-    changed = sorted({*months, *_reloaded(spark, ledger_root, known)}) if incremental else None
+    changed = None
+    if incremental:
+        changed = {*months, *_reloaded(spark, ledger_root, known), *_resized(spark, lake_root, warehouse)}
+        changed = None if None in changed else sorted(changed)  # undated rows changed: rebuild in full
     fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     _note_published(spark, ledger_root, known)
@@ -181,6 +184,18 @@ def _note_published(spark: SparkSession, ledger_root: str, known: str) -> None:
     loads.write.mode("append").parquet(known)
 
 
+def _resized(spark: SparkSession, lake_root: str, warehouse: TB.Warehouse) -> list[dt.date | None]:
+    """Months whose number of rows differs between the lake and the staged table,
+    such as months outside the ledger that only lost rows to corrections."""
+    name = warehouse.source(TB.STAGED_TABLE)
+    if not spark.catalog.tableExists(name):
+        return []
+    lake = TB.read_month_partitions(spark, lake_root).select("report_month", F.lit(1).alias("n"))
+    staged = spark.table(name).select("report_month", F.lit(-1).alias("n"))
+    sums = lake.unionByName(staged).groupBy("report_month").agg(F.sum("n").alias("n"))
+    return [r[0] for r in sums.where("n <> 0").select("report_month").collect()]
+
+
 def _reloaded(spark: SparkSession, ledger_root: str, known: str) -> list[dt.date]:
     """Months loaded again since the last publication; all of them if there is no note of one."""
     loads = L.ledger_current_state(L.read_ledger(spark, ledger_root)).select("report_month", "loads")
@@ -200,21 +215,25 @@ def late_corrections_merge(
 ) -> DataFrame:
     """Upsert late and corrected feed records into months already loaded.
 
-    Affected months are ledger months holding a winning feed record. Each is
-    rewritten as its winning records plus its lake rows whose id has no
-    winning record anywhere (NULL ids kept). The merged rows are staged
+    Affected are ledger months holding a winning feed record, and all months
+    (rows without one form a month, too) holding a lake row that such a record
+    replaces. Each is rewritten as its winning records, if the ledger has it, plus
+    its lake rows whose id has no winning record (NULL ids kept). The merged rows are staged
     first, so the lake partitions are never read and overwritten in one step.
     """
     spark = pages.sparkSession
     winners = winning_records(pages).select(*OFFENSE_COLUMNS, "report_month")
     loaded = L.ledger_months(L.read_ledger(spark, ledger_root))
-    affected = winners.select("report_month").distinct().join(loaded, "report_month", "left_semi")
-    months = sorted(r[0] for r in affected.collect())
     lake = TB.read_month_partitions(spark, lake_root)
+    fed = winners.select("report_month").distinct().join(loaded, "report_month", "left_semi")
+    fed = {r[0] for r in fed.collect()}
+    replaced = lake.join(winners.select("offense_id"), "offense_id", "left_semi").select("report_month").distinct()
+    months = [*fed, *({r[0] for r in replaced.collect()} - fed)]
+    recorded = {r[0] for r in loaded.collect()} & set(months)
     kept = lake.where(in_months("report_month", months)).join(
         winners.select("offense_id"), "offense_id", "left_anti"
     )
-    merged = winners.where(in_months("report_month", months)).withColumn("source", F.lit("feed")).unionByName(
+    merged = winners.where(in_months("report_month", [*fed])).withColumn("source", F.lit("feed")).unionByName(
         kept.withColumn("source", F.lit("lake"))
     )
     stage = f"{work_root}/merge_stage-{uuid.uuid4().hex[:12]}"
@@ -222,7 +241,7 @@ def late_corrections_merge(
     staged = spark.read.schema(T.StructType(TB.LAKE_SCHEMA.fields + [T.StructField("source", T.StringType())])).parquet(stage)
     TB.write_month_partitions(staged.drop("source"), lake_root, months)
     counts = staged.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
-    L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+    L.append_ledger(L.commit_rows(counts, sorted(recorded), loaded_at), ledger_root)
     return staged.select(*OFFENSE_COLUMNS, "report_month", "source")
 
 
@@ -260,10 +279,11 @@ MONTHLY_REFRESH_SQL = (
 
 LATE_CORRECTIONS_MERGE_SQL = (
     f"WITH w AS ({WINNING_RECORDS_SQL}), "
-    "a AS (SELECT DISTINCT report_month FROM w WHERE report_month IN (SELECT report_month FROM load_ledger)) "
+    "a AS (SELECT DISTINCT report_month FROM w WHERE report_month IN (SELECT report_month FROM load_ledger)), "
+    f"b AS (SELECT DISTINCT {_MONTH} AS m FROM ({REGULAR_ROWS_SQL}) WHERE offense_id IN (SELECT offense_id FROM w)) "
     f"SELECT {_COLS}, report_month, 'feed' AS source FROM w WHERE report_month IN (SELECT report_month FROM a) "
     f"UNION ALL SELECT {_COLS}, {_MONTH} AS report_month, 'lake' AS source FROM ({REGULAR_ROWS_SQL}) l "
-    f"WHERE {_MONTH} IN (SELECT report_month FROM a) "
+    f"WHERE ({_MONTH} IN (SELECT report_month FROM a) OR EXISTS (SELECT 1 FROM b WHERE b.m IS NOT DISTINCT FROM {_MONTH})) "
     "AND (l.offense_id IS NULL OR l.offense_id NOT IN (SELECT offense_id FROM w))"
 )
 

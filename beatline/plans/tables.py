@@ -64,7 +64,7 @@ def _observed_months(seen: Observation, rows: DataFrame) -> set:
     confirmed by checking the input is empty, so a write that did produce
     rows is never mistaken for an empty one."""
     try:
-        return set(seen.get["months"] or [])
+        return {*(seen.get["months"] or []), *([None] if seen.get["undated"] else [])}
     except Exception:
         if rows.isEmpty():
             return set()
@@ -88,7 +88,7 @@ def write_month_partitions(
     rows = df.select(*OFFENSE_COLUMNS, "report_month")
     seen = Observation("months_written")
     if months:
-        rows = rows.observe(seen, F.collect_set("report_month").alias("months"))
+        rows = rows.observe(seen, F.collect_set("report_month").alias("months"), F.max(F.col("report_month").isNull()).alias("undated"))
     (
         _month_layout(rows, partitions)
         .write.mode("overwrite")
@@ -100,8 +100,9 @@ def write_month_partitions(
         present = _observed_months(seen, rows)
         empty = [m for m in months if m not in present]
 
-        def reset(m: dt.date) -> None:
-            spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(f"{root}/report_month={m.isoformat()}")
+        def reset(m: dt.date | None) -> None:
+            name = m.isoformat() if m else "__HIVE_DEFAULT_PARTITION__"
+            spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(f"{root}/report_month={name}")
 
         # each reset is a tiny job; submit them concurrently
         with ThreadPoolExecutor(max_workers=8) as pool:
