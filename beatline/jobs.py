@@ -17,6 +17,7 @@ from beatline import settings as S
 from beatline.operators import analytics as A
 from beatline.operators import quality as Q
 from beatline.operators import transforms as X
+from beatline.operators.history import offense_history as versions
 from beatline.operators.recurrence import repeat_block_offenses as repeats
 from beatline.operators.repair import repaired
 from beatline.plans import ledger as L
@@ -498,6 +499,22 @@ def repeat_block_offenses(spark, data_dir):
     return repeats(offense_latest_version(spark, data_dir).where(~F.col("conflict")), S.as_of(spark))
 
 
+def offense_history(spark, data_dir):
+    """Every version of every offense, with the time span in which it held."""
+    return versions(_pages(spark, data_dir), LK.regular_rows(_lake(spark, data_dir)))
+
+
+def corrected_refresh(spark, data_dir):
+    """The monthly run that also corrects loaded months; returns the fact table."""
+    run = S.new_run_dir(spark, "corrected_refresh")
+    lake_root = _lake_copy(spark, data_dir, run)
+    ledger_root = _ledger_copy(spark, data_dir, run)
+    return R.corrected_refresh(
+        _pages(spark, data_dir), TB.Warehouse(f"{run}/warehouse"), lake_root, ledger_root,
+        S.as_of(spark), S.DEFAULT_START_MONTH, S.loaded_at(spark),
+    )
+
+
 def late_corrections_merge(spark, data_dir):
     run = S.new_run_dir(spark, "late_corrections_merge")
     lake_root = _lake_copy(spark, data_dir, run)

@@ -170,8 +170,7 @@ def monthly_refresh(
     counts = counts.checkpoint(eager=True)
     changed = None
     if incremental:
-        changed = {*months, *_reloaded(spark, ledger_root, known), *_resized(spark, lake_root, warehouse)}
-        changed = None if None in changed else sorted(changed)  # undated rows changed: rebuild in full
+        changed = [*{*months, *_reloaded(spark, ledger_root, known), *_resized(spark, lake_root, warehouse)}]
     fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     _note_published(spark, ledger_root, known)
@@ -210,6 +209,76 @@ def _reloaded(spark: SparkSession, ledger_root: str, known: str) -> list[dt.date
     return [r[0] for r in newer.select("report_month").collect()]
 
 
+def _open_corrections(spark: SparkSession, notes: str) -> dict[str, list[dt.date | None]]:
+    """Months of each correcting run that noted its start but not its end."""
+    try:
+        rows = spark.read.schema("run string, report_month date, ended boolean").parquet(notes)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    runs = rows.groupBy("run").agg(
+        F.max("ended").alias("ended"), F.collect_set("report_month").alias("months"), F.max(F.col("report_month").isNull()).alias("undated")
+    )
+    return {r.run: [*r.months, *([None] if r.undated else [])] for r in runs.where("NOT ended").collect()}
+
+
+def _note_corrections(spark: SparkSession, notes: str, runs: dict[str, list[dt.date | None]], ended: bool) -> None:
+    rows = [(run, month, ended) for run, months in runs.items() for month in months]
+    spark.createDataFrame(rows, "run string, report_month date, ended boolean").coalesce(1).write.mode("append").parquet(notes)
+
+
+def corrected_refresh(
+    pages: DataFrame, warehouse: TB.Warehouse, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, partitions=None
+) -> DataFrame:
+    """Load the missing months, correct the loaded ones and republish every
+    month that changed. Returns the fact table.
+
+    In the ledger's and the missing months, the feed's winning records replace
+    every lake row of their offense, in whichever month it lies. A month changed
+    if its rows before and after differ, so a second run finds nothing to do.
+    The changed months are noted before the lake is written and the note is closed after the ledger;
+    a run that stopped in between is made good by the next one.
+    """
+    spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
+    notes, known = warehouse.path("corrections"), warehouse.path("published")
+    ledger = L.read_ledger(spark, ledger_root)
+    missing = L.missing_month_list(spark, ledger, as_of, start_month)
+    recorded = {*missing, *(r[0] for r in L.ledger_months(ledger).collect())}
+    columns = [*OFFENSE_COLUMNS, "report_month"]
+    winners = winning_records(pages).select(*columns).checkpoint(eager=True)
+    fed = winners.where(in_months("report_month", [*recorded]))
+    lake = TB.read_month_partitions(spark, lake_root).where(~in_months("report_month", missing))
+
+    replaced = lake.join(winners.select("offense_id"), "offense_id", "left_semi").select(*columns, F.lit(-1).alias("n"))
+    added = fed.where(~in_months("report_month", missing)).withColumn("n", F.lit(1))
+    differing = added.unionByName(replaced).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    corrected = [r[0] for r in differing.select("report_month").distinct().collect()]
+    stopped = _open_corrections(spark, notes)
+    changed = [*{*missing, *corrected, *(m for months in stopped.values() for m in months)}]
+    if not changed:
+        if spark.catalog.tableExists(warehouse.model(TB.FACT_TABLE, "prod")):
+            return TB.read_month_partitions(spark, warehouse.path("fact_prod"), TB.FACT_SCHEMA)
+        fact = publish(spark, warehouse, lake_root, "prod", partitions)
+        _note_published(spark, ledger_root, known)
+        return fact
+
+    runs = {**stopped, uuid.uuid4().hex: changed}
+    _note_corrections(spark, notes, runs, ended=False)
+    write_quarantine(pages, warehouse.path("quarantine"))
+    kept = lake.where(in_months("report_month", changed)).join(winners.select("offense_id"), "offense_id", "left_anti")
+    # stored before the lake is written, which is read for it
+    merged = fed.where(in_months("report_month", changed)).unionByName(kept.select(*columns)).checkpoint(eager=True)
+    TB.write_month_partitions(merged, lake_root, changed, partitions)
+    fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
+    counts = merged.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
+    L.append_ledger(L.commit_rows(counts, sorted(recorded & {*changed}), loaded_at), ledger_root)
+    _note_published(spark, ledger_root, known)
+    _note_corrections(spark, notes, runs, ended=True)
+    return fact
+
+
 def late_corrections_merge(
     pages: DataFrame, lake_root: str, ledger_root: str, work_root: str, loaded_at
 ) -> DataFrame:
@@ -277,6 +346,16 @@ MONTHLY_REFRESH_SQL = (
     f"UNION ALL SELECT {_COLS}, report_month FROM ({CATCH_UP_LOAD_SQL}))"
 )
 
+CORRECTED_REFRESH_SQL = (
+    f"WITH w AS ({WINNING_RECORDS_SQL}), m AS ({MISSING_MONTHS_SQL}) "
+    "SELECT report_number, offense_id, report_datetime, crime_against_category, offense_parent_group, offense, "
+    f"{LABEL_CASE_SQL} AS violent_or_property_category, mcpp AS area, longitude, latitude, report_month FROM ("
+    f"SELECT {_COLS}, report_month FROM w WHERE report_month IN (SELECT report_month FROM m UNION SELECT report_month FROM load_ledger) "
+    f"UNION ALL SELECT {_COLS}, {_MONTH} AS report_month FROM ({REGULAR_ROWS_SQL}) "
+    "WHERE (offense_id IS NULL OR offense_id NOT IN (SELECT offense_id FROM w)) "
+    f"AND ({_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT report_month FROM m)))"
+)
+
 LATE_CORRECTIONS_MERGE_SQL = (
     f"WITH w AS ({WINNING_RECORDS_SQL}), "
     "a AS (SELECT DISTINCT report_month FROM w WHERE report_month IN (SELECT report_month FROM load_ledger)), "

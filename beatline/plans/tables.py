@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from beatline.functions.classify import OFFENSE_RULES
 from beatline.functions.months import month_truncate
-from beatline.operators.transforms import cluster_sort
+from beatline.operators.transforms import cluster_sort, in_months
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
 from beatline.settings import analyze_size, partitions_for
 from beatline.sources.lake import REGULAR_PREFIX, REGULAR_SUFFIX
@@ -71,26 +71,21 @@ def _observed_months(seen: Observation, rows: DataFrame) -> set:
         raise
 
 
-def write_month_partitions(
-    df: DataFrame, root: str, months: list[dt.date] | None = None, partitions: int | None = None
-) -> None:
-    """Write rows partitioned by ``report_month``, replacing only the months
-    present in the rows (dynamic partition overwrite). Every month listed in
-    ``months`` that received no rows is then reset to an empty partition,
-    which also clears stale rows of a month that has become empty.
+def _overwrite_months(rows: DataFrame, layout, root: str, months: list[dt.date | None] | None) -> None:
+    """Write ``rows``, placed by ``layout``, over the months present in them
+    (dynamic partition overwrite), then empty every month of ``months`` that got none.
 
     The months that received rows are observed by the write job itself (a
     set of at most one entry per month), so the rows are computed once and
     the folder is not read back; a month's old files never count as rows of
     this write.
     """
-    spark = df.sparkSession
-    rows = df.select(*OFFENSE_COLUMNS, "report_month")
+    spark = rows.sparkSession
     seen = Observation("months_written")
     if months:
         rows = rows.observe(seen, F.collect_set("report_month").alias("months"), F.max(F.col("report_month").isNull()).alias("undated"))
     (
-        _month_layout(rows, partitions)
+        layout(rows)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("report_month")
@@ -99,16 +94,27 @@ def write_month_partitions(
     if months:
         present = _observed_months(seen, rows)
         empty = [m for m in months if m not in present]
+        stored = T.StructType([f for f in rows.schema.fields if f.name != "report_month"])
 
         def reset(m: dt.date | None) -> None:
             name = m.isoformat() if m else "__HIVE_DEFAULT_PARTITION__"
-            spark.createDataFrame([], OFFENSE_SCHEMA).write.mode("overwrite").parquet(f"{root}/report_month={name}")
+            spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{root}/report_month={name}")
 
         # each reset is a tiny job; submit them concurrently
         with ThreadPoolExecutor(max_workers=8) as pool:
             list(pool.map(reset, empty))
 
 
+def write_month_partitions(
+    df: DataFrame, root: str, months: list[dt.date | None] | None = None, partitions: int | None = None
+) -> None:
+    """Write lake rows partitioned by ``report_month``, replacing only the months
+    present in the rows and those listed in ``months``, which end up empty if
+    they got no rows; None stands for rows without a month."""
+    rows = df.select(*OFFENSE_COLUMNS, "report_month")
+    _overwrite_months(rows, lambda r: _month_layout(r, partitions), root, months)
+
+
 def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
     return spark.read.schema(schema).parquet(root)
 
@@ -173,21 +179,14 @@ def rebuild_sorted_table(df: DataFrame, name: str, location: str, keys, partitio
 
 
 def replace_months(
-    df: DataFrame, name: str, location: str, keys, months: list[dt.date], partitions: int | None = None
+    df: DataFrame, name: str, location: str, keys, months: list[dt.date | None], partitions: int | None = None
 ) -> None:
     """Rewrite only ``months`` of an existing sorted, month-partitioned table
-    at ``location`` (dynamic partition overwrite), then register any new
+    at ``location``, also those without any rows left, then register any new
     partitions and refresh the table; other months are untouched."""
     spark = df.sparkSession
-    columns = spark.table(name).columns
-    rows = df.where(F.col("report_month").isin(months)).select(*columns)
-    (
-        cluster_sort(rows, keys, partitions)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_month")
-        .parquet(location)
-    )
+    rows = df.where(in_months("report_month", months)).select(*spark.table(name).columns)
+    _overwrite_months(rows, lambda r: cluster_sort(r, keys, partitions), location, months)
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     analyze_size(spark, name)
@@ -230,11 +229,10 @@ def view_rows(spark: SparkSession, view: str) -> DataFrame:
     return spark.table(view).withColumn("report_month", month_truncate("report_datetime"))
 
 
-def staged_fact_rows(spark: SparkSession, staged: str, months: list[dt.date]) -> DataFrame:
+def staged_fact_rows(spark: SparkSession, staged: str, months: list[dt.date | None]) -> DataFrame:
     """The view's columns for some months, read from the staged table with its
     month partitions pruned (a filter through the view could not prune them)."""
-    listed = ", ".join(f"DATE'{m.isoformat()}'" for m in months)
-    return spark.sql(f"SELECT {view_columns_sql()}, report_month FROM {staged} WHERE report_month IN ({listed})")
+    return spark.sql(f"SELECT {view_columns_sql()}, report_month FROM {staged}").where(in_months("report_month", months))
 
 
 def fact_table(spark: SparkSession, view: str, name: str, location: str, partitions: int | None = None) -> None:

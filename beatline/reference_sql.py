@@ -13,6 +13,7 @@ from beatline.operators import analytics as A
 from beatline.operators import incremental_audits as IA
 from beatline.operators import quality as Q
 from beatline.operators import transforms as X
+from beatline.operators.history import OFFENSE_HISTORY_SQL
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.sources import feed as FD
@@ -80,6 +81,8 @@ REFERENCE_SQL = {
     "catch_up_load": R.CATCH_UP_LOAD_SQL,
     "watermark_commit": R.WATERMARK_COMMIT_SQL,
     "monthly_refresh": R.MONTHLY_REFRESH_SQL,
+    "corrected_refresh": R.CORRECTED_REFRESH_SQL,
+    "offense_history": OFFENSE_HISTORY_SQL,
     "late_corrections_merge": R.LATE_CORRECTIONS_MERGE_SQL,
     "monthly_parquet_sink": R.MONTHLY_PARQUET_SINK_SQL,
     "late_record_detection": IA.LATE_RECORD_DETECTION_SQL,

@@ -3,6 +3,7 @@ stopped run is repaired by running it again."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from beatline.plans import ledger as L
@@ -157,3 +158,38 @@ def test_incremental_refresh_takes_in_corrected_months(spark, small_dir, scratch
     found = rows_of(found.collect())
     full = R.publish(spark, TB.Warehouse(f"{scratch}/wh2", suffix="_c2"), lake_root)
     assert found == rows_of(full.collect())
+
+
+def test_corrected_refresh_rewrites_only_what_changed(spark, small_dir, scratch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_r1")
+    run = lambda: R.corrected_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT)
+    R.publish(spark, wh, lake_root)
+    files = lambda: {r[0] for r in spark.read.parquet(wh.path("fact_prod")).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    found = rows_of(run().collect())
+    assert before & files() and before - files()  # some months stay as they are, others are written anew
+    full = R.publish(spark, TB.Warehouse(f"{scratch}/wh2", suffix="_r2"), lake_root)
+    assert found == rows_of(full.collect())
+    loads, after = L.read_ledger(spark, ledger_root).count(), files()
+    assert rows_of(run().collect()) == found
+    assert L.read_ledger(spark, ledger_root).count() == loads and files() == after
+
+
+def test_corrected_refresh_makes_good_a_stopped_run(spark, small_dir, scratch, monkeypatch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_r3")
+    run = lambda: R.corrected_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT)
+    R.publish(spark, wh, lake_root)
+    with monkeypatch.context() as patch:
+        def stop(*args):
+            raise RuntimeError("stopped")
+
+        patch.setattr(R, "publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            run()
+    found = rows_of(run().collect())
+    assert found == rows_of(R.publish(spark, TB.Warehouse(f"{scratch}/wh2", suffix="_r4"), lake_root).collect())
+    counts = {r.report_month: r["count"] for r in TB.read_month_partitions(spark, lake_root).groupBy("report_month").count().collect()}
+    newest = L.ledger_current_state(L.read_ledger(spark, ledger_root).where(F.col("loaded_at") == F.lit(LOADED_AT)))
+    assert all(r.row_count == counts.get(r.report_month, 0) for r in newest.collect()) and newest.count() > 5
