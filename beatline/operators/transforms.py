@@ -191,8 +191,18 @@ def report_time_positions(staged: DataFrame, partitions: int | None = None) -> D
 
 
 def monthly_row_cap(staged: DataFrame, n: int, partitions: int | None = None) -> DataFrame:
-    """The earliest ``n`` rows of each month by report time, offense id."""
-    return report_time_positions(staged, partitions).where(F.col("position") <= n)
+    """The earliest ``n`` rows of each month by report time, offense id.
+
+    Counts per hour tell in which hour a month's ``n``-th row lies. Only rows up
+    to the end of that hour are sorted and numbered; the counts read a single column.
+    """
+    hour = F.date_trunc("hour", "report_datetime").cast("timestamp_ntz")
+    hours = staged.where(F.col("report_datetime").isNotNull()).groupBy("report_month", hour.alias("_hour")).count()
+    earlier = Window.partitionBy("report_month").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    reached = hours.withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).where(F.col("_before") < n)
+    last = reached.groupBy("report_month").agg(F.max("_hour").alias("_last"))
+    early = staged.join(last, "report_month").where(hour <= F.col("_last")).select(*staged.columns)
+    return report_time_positions(early, partitions).where(F.col("position") <= n)
 
 
 def cluster_positions(staged: DataFrame, keys=("mcpp", "offense_parent_group"), partitions: int | None = None) -> DataFrame:

@@ -24,8 +24,9 @@ from beatline.plans.ledger import MISSING_MONTHS_SQL
 from beatline.sources.feed import GOOD_RECORDS_SQL, WINNING_RECORDS_SQL
 from beatline.plans import ledger as L
 from beatline.plans import tables as TB
-from beatline.schema import OFFENSE_COLUMNS
+from beatline.schema import FEED_PAGE_SCHEMA, OFFENSE_COLUMNS, STRING_COLUMNS
 from beatline.settings import ensure_checkpoint_dir
+from beatline.sources.live_feed import land_months
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 
 
@@ -59,15 +60,20 @@ def winning_records(pages: DataFrame) -> DataFrame:
     return latest_versions(typed.withColumn("report_month", month_truncate("report_datetime")))
 
 
-def load_months(pages: DataFrame, months: list[dt.date], lake_root: str, quarantine_root: str | None = None) -> DataFrame:
+def load_months(
+    pages: DataFrame, months: list[dt.date], lake_root: str, quarantine_root: str | None = None, missing_text: str | None = None
+) -> DataFrame:
     """Replace the given months of the lake with the feed's winning records
-    for them and return the rows per month as written."""
+    for them and return the rows per month as written. Missing values of text
+    columns are stored as ``missing_text``."""
     spark = pages.sparkSession
     if not months:
         return spark.createDataFrame([], "report_month date, row_count bigint")
     if quarantine_root:
         write_quarantine(pages, quarantine_root)
     records = winning_records(pages).where(in_months("report_month", months))
+    if missing_text is not None:
+        records = records.fillna(missing_text, STRING_COLUMNS)
     TB.write_month_partitions(records.select(*OFFENSE_COLUMNS, "report_month"), lake_root, months)
     written = TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
     return written.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
@@ -98,6 +104,28 @@ def catch_up_load(
     return months, TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
+def live_feed_load(
+    spark: SparkSession, landing: str, lake_root: str, ledger_root: str, as_of, start_month, loaded_at,
+    row_limit: int, missing_text: str | None = None, quarantine_root: str | None = None, **transport_options,
+) -> DataFrame:
+    """Fetch the months missing from the ledger from the live feed and load them; returns their rows.
+
+    Every response lands in a new folder under ``landing``, in the form of the
+    feed pages. Only when all months have landed whole does the load begin, so a
+    feed that fails leaves lake and ledger as they were.
+    """
+    months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
+    if months:
+        folder = f"{landing}/fetch-{uuid.uuid4().hex[:12]}"
+        land_months(spark, months, row_limit, **transport_options).select(
+            F.monotonically_increasing_id().alias("page_id"), "*"
+        ).write.parquet(folder)
+        pages = spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)
+        counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
+        L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+    return TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
+
+
 def publish(
     spark: SparkSession,
     warehouse: TB.Warehouse,

@@ -22,6 +22,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import time
+import urllib.error
 import urllib.parse
 import urllib.request
 
@@ -44,11 +46,21 @@ def _fmt(t: dt.datetime) -> str:
     return t.strftime(_TS)[:-3]
 
 
+def records_of(status: int, body: str) -> list[dict] | None:
+    """The records of a good response; None for an error status or a body that is no JSON array."""
+    try:
+        records = json.loads(body) if status == 200 else None
+    except ValueError:
+        return None
+    return records if isinstance(records, list) else None
+
+
 class HttpTransport:
     def __init__(self, url: str, timeout: float = 60.0, token: str | None = None):
         self.url, self.timeout, self.token = url, timeout, token
 
-    def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
+    def respond(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> tuple[int, str]:
+        """Status and body of the feed's answer."""
         query = urllib.parse.urlencode(
             {
                 "$where": f"report_datetime >= '{_fmt(lo)}' AND report_datetime < '{_fmt(hi)}'",
@@ -59,13 +71,18 @@ class HttpTransport:
         req = urllib.request.Request(f"{self.url}?{query}")
         if self.token:
             req.add_header("X-App-Token", self.token)
-        with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-            if resp.status != 200:
-                raise IOError(f"feed answered {resp.status} for {_fmt(lo)}..{_fmt(hi)}")
-            body = json.loads(resp.read().decode("utf-8"))
-        if not isinstance(body, list):
-            raise IOError(f"feed answered a non-array body for {_fmt(lo)}..{_fmt(hi)}: {str(body)[:200]}")
-        return body
+        try:
+            with urllib.request.urlopen(req, timeout=self.timeout) as resp:
+                return resp.status, resp.read().decode("utf-8")
+        except urllib.error.HTTPError as error:
+            return error.code, error.read().decode("utf-8", "replace")
+
+    def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
+        status, body = self.respond(lo, hi, limit)
+        records = records_of(status, body)
+        if records is None:
+            raise IOError(f"feed answered {status} for {_fmt(lo)}..{_fmt(hi)}: {body[:200]}")
+        return records
 
 
 class ReplayTransport:
@@ -86,6 +103,10 @@ class ReplayTransport:
         rows = self.recording.to_table(columns=FEED_KEYS, filter=(time >= _fmt(lo)) & (time < _fmt(hi)))
         return rows.sort_by([("report_datetime", "ascending"), ("offense_id", "ascending")]).slice(0, limit).to_pylist()
 
+    def respond(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> tuple[int, str]:
+        records = self.fetch(lo, hi, limit)
+        return 200, json.dumps([{k: v for k, v in record.items() if v is not None} for record in records])
+
 
 def make_transport(options: dict):
     kind = options.get("transport", "http")
@@ -218,3 +239,59 @@ def refetch_ranges(ranges, **transport_options):
         ranges["row_limit"].cast("int"),
     )
     return rows.mapInPandas(_fetch_batches(options), OUTPUT_SCHEMA)
+
+
+# Requests for one range before a run gives up, and the seconds it waits after the first failure.
+TRIES, PAUSE = 4, 2.0
+PAGE_COLUMNS = (
+    "requested_from string, requested_to string, row_limit int, fetched_at timestamp_ntz, http_status int, body string"
+)
+
+
+def land_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, pause: float = PAUSE):
+    """Yield every response for [lo, hi) as a row of PAGE_COLUMNS, rejected and full ones too.
+
+    A rejected request is repeated a few times. A full response may have been cut
+    short, so both halves of its range follow, down to single seconds. A range
+    that stays rejected or full raises.
+    """
+    for tried in range(TRIES):
+        status, body = transport.respond(lo, hi, limit)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield lo.isoformat(timespec="seconds"), hi.isoformat(timespec="seconds"), limit, now, status, body
+        records = records_of(status, body)
+        if records is not None:
+            break
+        if tried < TRIES - 1:
+            time.sleep(pause * 2**tried)
+    else:
+        raise IOError(f"the feed rejected {_fmt(lo)}..{_fmt(hi)} {TRIES} times, last with status {status}")
+    if len(records) >= limit:
+        seconds = int((hi - lo).total_seconds())
+        if seconds <= 1:
+            raise RuntimeError(f"{len(records)} records in the second from {_fmt(lo)}; raise the row limit")
+        mid = lo + dt.timedelta(seconds=seconds // 2)
+        yield from land_range(transport, lo, mid, limit, pause)
+        yield from land_range(transport, mid, hi, limit, pause)
+
+
+def land_months(spark, months: list[dt.date], row_limit: int, **transport_options):
+    """Fetch whole months in parallel, a month a task; one row per response."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    options = {k: str(v) for k, v in transport_options.items()}
+
+    def run(batches):
+        import pandas as pd
+
+        transport = make_transport(options)
+        names = [column.split()[0] for column in PAGE_COLUMNS.split(", ")]
+        for frame in batches:
+            for lo, hi in zip(frame["lo"], frame["hi"]):
+                for page in land_range(transport, dt.datetime.fromisoformat(lo), dt.datetime.fromisoformat(hi), row_limit):
+                    yield pd.DataFrame([page], columns=names)
+
+    ranges = [(lo, hi) for _, lo, hi in parse_ranges(month_ranges(months))]
+    asked = spark.createDataFrame(ranges, "lo string, hi string").repartitionByRange(max(1, len(ranges)), "lo")
+    return asked.mapInPandas(run, PAGE_COLUMNS)

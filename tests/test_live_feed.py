@@ -2,13 +2,14 @@
 until nothing is lost. The records are made up for the tests."""
 
 import datetime as dt
+import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from beatline.sources.live_feed import FEED_KEYS, month_ranges, read_feed, refetch_ranges
+from beatline.sources.live_feed import FEED_KEYS, TRIES, land_range, month_ranges, read_feed, records_of, refetch_ranges
 
 
 def _record(i, when):
@@ -59,3 +60,27 @@ def test_unsplittable_burst_raises(spark, scratch):
     _recorded(path, [dt.datetime(2026, 3, 5, 1, 2, 3)] * 12)
     with pytest.raises(Exception, match="one millisecond"):
         read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), 10, transport="replay", replay_path=path).collect()
+
+
+class _Moody:
+    """A made-up feed that rejects some requests; it holds a record for each of 40 seconds."""
+
+    def __init__(self, answers):
+        self.answers = iter(answers)
+
+    def respond(self, lo, hi, limit):
+        start = dt.datetime(2026, 3, 1)
+        held = [i for i in range(40) if lo <= start + dt.timedelta(seconds=i) < hi]
+        return next(self.answers, None) or (200, json.dumps([{"offense_id": str(i)} for i in held[:limit]]))
+
+
+def test_landing_keeps_every_response_and_trusts_no_full_one():
+    feed = _Moody([(503, "busy"), (200, '{"error": "late"}'), None, (429, "")])
+    span = dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 2)
+    pages = list(land_range(feed, *span, 16, pause=0))
+    assert [p[4] for p in pages[:4]] == [503, 200, 200, 429]
+    sizes = [len(records) for p in pages if (records := records_of(p[4], p[5])) is not None]
+    trusted = {r["offense_id"] for p in pages if len(records := records_of(p[4], p[5]) or []) < 16 for r in records}
+    assert max(sizes) == 16 and trusted == {str(i) for i in range(40)}
+    with pytest.raises(IOError, match="rejected"):
+        list(land_range(_Moody([(500, "")] * TRIES), *span, 16, pause=0))

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from beatline.operators.transforms import category_self_join, fact_projection, label_rows, max_before, positions
+from beatline.operators.transforms import category_self_join, fact_projection, label_rows, max_before, monthly_row_cap, positions
 
 
 def test_self_join_fanout_matches_original_join(spark):
@@ -94,3 +94,18 @@ def test_self_join_of_a_hot_id(spark):
 
     rows = spark.range(2_500).select(*[F.lit("nan" if c == "offense_id" else None).cast(OFFENSE_SCHEMA[c].dataType).alias(c) for c in OFFENSE_COLUMNS], F.lit("other").alias(LABEL))
     assert category_self_join(rows).count() == 2_500**2
+
+
+def test_row_cap_keeps_the_earliest_rows_of_each_month(spark):
+    rnd = random.Random(3)
+    rows = [
+        (dt.date(2024, m, 1), dt.datetime(2024, m, 1 + rnd.randrange(2), rnd.randrange(3), rnd.randrange(2)), str(i))
+        for m, n in ((1, 400), (2, 30), (3, 31)) for i in range(n)
+    ]
+    df = spark.createDataFrame([*rows, (None, None, "x")], "report_month date, report_datetime timestamp_ntz, offense_id string")
+    got = sorted((r.report_month, r.position, r.report_datetime, r.offense_id) for r in monthly_row_cap(df, 30).collect())
+    wanted = []
+    for month in sorted({r[0] for r in rows}):
+        first = sorted(r[1:] for r in rows if r[0] == month)[:30]
+        wanted += [(month, i, *r) for i, r in enumerate(first, 1)]
+    assert got == wanted
