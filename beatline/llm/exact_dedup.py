@@ -145,7 +145,11 @@ def drop_copies(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with one row left of each group of equal texts, all columns unchanged."""
     found = find_copies(docs, text).select("doc_id", "text_sha256", "kept", (F.col("keep_rows") > 1).alias("repeated"))
     # most documents stay: only those that do not are joined with the texts
-    out = staged(found.where(~F.col("kept") | F.col("repeated")).distinct(), "text-copies")
+    return leave_out(docs, staged(found.where(~F.col("kept") | F.col("repeated")).distinct(), "text-copies"), text)
+
+
+def leave_out(docs: DataFrame, out: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` and ``text_sha256`` are in ``out``; one of each stays where ``kept`` holds."""
     out = out.hint("merge").alias("out")  # one plan at every size
     here = docs.alias("here")
     same = F.col("here.doc_id").eqNullSafe(F.col("out.doc_id")) & (

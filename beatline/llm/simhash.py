@@ -20,9 +20,11 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from beatline.llm.common import staged, utf8
 from beatline.llm.components import components
+from beatline.llm.exact_dedup import leave_out
 from beatline.settings import partitions_for
 
 HASH_SEED = 42
@@ -52,16 +54,17 @@ def fingerprint(text: bytes, words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, words: int, text: str = "text") -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer."""
+def fingerprints(docs: DataFrame, words: int, text: str = "text", *others: Column) -> DataFrame:
+    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer, and ``others``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]], names)
 
-    rows = docs.select("doc_id", utf8(text).alias("text"))
-    return rows.mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, fp long")
+    rows = docs.select("doc_id", utf8(text).alias("text"), *others)
+    names = ["doc_id", "fp", *rows.columns[2:]]
+    return rows.mapInArrow(run, StructType([rows.schema["doc_id"], StructField("fp", LongType()), *rows.schema[2:]]))
 
 
 def _blocks(max_bits: int) -> list[int]:
@@ -157,6 +160,17 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return dealt.mapInPandas(run, "a long, b long")
 
 
+def _named(prints: DataFrame, label: Column, max_bits: int) -> DataFrame:
+    """Each ``fp`` with the smallest ``label`` of its component's rows (``name``)."""
+    classes = staged(prints.groupBy("fp").agg(F.min(label).alias("first")), "simhash-classes")
+    found = staged(components(near_links(classes, max_bits)), "simhash-components")
+    joined = classes.join(found, classes["fp"] == found["node"], "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), "first"
+    )
+    names = joined.groupBy("root").agg(F.min("first").alias("name"))
+    return staged(joined.select("fp", "root").join(names, "root").select("fp", "name"), "simhash-named")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every row.
 
@@ -168,25 +182,22 @@ def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, text: st
     repeat are all returned. Other columns are ignored.
     """
     prints = staged(fingerprints(docs, words, text), "simhash-fingerprints")
-    classes = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "simhash-classes")
-    found = staged(components(near_links(classes, max_bits)), "simhash-components")
-    joined = classes.join(found, classes["fp"] == found["node"], "left").select(
-        "fp", F.coalesce("root", "fp").alias("root"), "first_id"
-    )
-    names = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = staged(joined.select("fp", "root").join(names, "root").select("fp", "component_id"), "simhash-named")
+    named = _named(prints, F.col("doc_id"), max_bits).withColumnRenamed("name", "component_id")
     return prints.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, text: str = "text") -> DataFrame:
-    """``docs`` with the document that names its component left of each, columns unchanged.
+    """``docs`` with one row left of each component, columns unchanged.
 
-    Rows that repeat an id stay if one of them names a component.
+    It is the one with the smallest ``doc_id``; rows that share it, or have
+    none, are told apart by a hash of their text.
     """
-    found = near_duplicates(docs, words, max_bits, text)
-    names = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    out = staged(found.groupBy("doc_id").agg(names.alias("stays")).where(~F.col("stays")).select("doc_id"), "near-copies")
-    here, gone = docs.alias("here"), out.hint("merge").alias("gone")  # one plan at every size
-    return here.join(gone, F.col("here.doc_id").eqNullSafe(F.col("gone.doc_id")), "left_anti")
+    digest = F.sha2(utf8(text), 256).alias("text_sha256")
+    prints = staged(fingerprints(docs, words, text, digest), "simhash-fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_sha256")
+    found = prints.join(_named(prints, place, max_bits), "fp").groupBy("doc_id", "text_sha256").agg(
+        F.bool_or(place.eqNullSafe(F.col("name"))).alias("kept"), (F.count("*") > 1).alias("repeated")
+    )
+    return leave_out(docs, staged(found.where(~F.col("kept") | F.col("repeated")), "near-copies"), text)
