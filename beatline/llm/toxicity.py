@@ -185,11 +185,17 @@ def train(texts: list[list[str]], toxic: np.ndarray) -> dict:
     return {"weights": kept, "bias": float(bias[0]), "moves": moves}
 
 
+def in_mixed_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by a hash of ``doc_id``, so that the first clean texts come from all sources, not from the lowest ids."""
+    places = pd.util.hash_array(rows["doc_id"].to_numpy())
+    return rows.assign(place=places).sort_values(["place", "doc_id"]).drop(columns="place")
+
+
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text") -> bytes:
     """The model, fitted in one task on at most SAMPLE_DOCS labelled documents; empty without any."""
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
+        rows = in_mixed_order(rows)
         same: dict[str, str] = {}  # one object per distinct word
         texts = [[same.setdefault(w, w) for w in _ASCII_SPACE.split(t)] for t in rows["text"]]
         return pd.DataFrame({"model": [pickle.dumps(train(texts, rows["label"].to_numpy()))]})
