@@ -395,7 +395,7 @@ def monthly_count_forecast(all_fact: DataFrame, as_of, horizon: int = 3, window_
     """Next months' violent and property rows per area.
 
     The forecast is the mean monthly count over the last ``window_months``
-    closed months (empty months count 0), held for ``horizon`` months past
+    closed months (empty months count 0, so areas with older rows alone get 0), held for ``horizon`` months past
     the last closed month. Scored on held-out months at 28 cut-off dates it
     had a lower error than recent-month means, blends of them, a fitted
     trend line (which overreacts to the noise of small area counts) and
@@ -407,14 +407,14 @@ def monthly_count_forecast(all_fact: DataFrame, as_of, horizon: int = 3, window_
     first = add_months(end, -window_months)
     n = float(window_months)
     t = ((F.year("report_month") - first.year) * 12 + F.month("report_month") - first.month).cast("double")
-    scoped = all_fact.where(
-        F.col(LABEL).isin(TREND_LABELS) & (F.col("report_month") >= F.lit(first)) & (F.col("report_month") < F.lit(end))
-    )
+    scoped = all_fact.where(F.col(LABEL).isin(TREND_LABELS) & (F.col("report_month") < F.lit(end)))
     monthly = scoped.groupBy("area", LABEL, "report_month").agg(_count("_y"))
+    recent = F.col("report_month") >= F.lit(first)
+    y = F.when(recent, F.col("_y")).otherwise(0)
     sums = monthly.groupBy("area", LABEL).agg(
-        F.sum("_y").cast("double").alias("_sy"),
-        F.sum(F.col("_y") * t).alias("_sty"),
-        F.count(F.lit(1)).cast("int").alias("history_months"),
+        F.sum(y).cast("double").alias("_sy"),
+        F.sum(y * t).alias("_sty"),
+        F.count_if(recent).cast("int").alias("history_months"),
     )
     st = n * (n - 1) / 2.0
     stt = (n - 1) * n * (2 * n - 1) / 6.0

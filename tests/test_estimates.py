@@ -115,3 +115,11 @@ def test_offense_latest_version_brute_force(spark, data_root):
             versions = regular[regular.offense_id == row.offense_id].drop(columns=["lake_file"]).astype(str).drop_duplicates()
             assert row.offense_id not in feed.index
             assert bool(row.conflict) == (len(versions) > 1)
+
+
+def test_forecast_keeps_areas_without_recent_rows(spark):
+    rows = [(dt.date(2024, 1, 1), "old", VIOLENT), (dt.date(2026, 3, 1), "new", VIOLENT)]
+    fact = spark.createDataFrame(rows, f"report_month date, area string, {LABEL} string")
+    got = {r.area: r for r in A.monthly_count_forecast(fact, dt.date(2026, 4, 15), horizon=1).collect()}
+    assert (got["old"].forecast_count, got["old"].trend_per_month, got["old"].history_months) == (0, 0, 0)
+    assert got["new"].forecast_count > 0 and got["new"].history_months == 1
