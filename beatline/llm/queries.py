@@ -15,6 +15,7 @@ from beatline.llm.secret_scan import BASE_KINDS, find_secrets, span_list
 from beatline.llm.simhash import near_duplicates
 from beatline.llm.topk import top_k
 from beatline.llm.warc import archive
+from beatline.llm.whitening import whiten
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -70,6 +71,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the four main axes of all distinct vectors, scaled to variance one."""
+    return whiten(read_table(spark, data_dir, "embeddings"))
+
+
 def page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the archive of all pages says about each page's record."""
     return archive(read_table(spark, data_dir, "pages")).select(
