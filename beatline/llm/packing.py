@@ -14,6 +14,7 @@ import heapq
 import json
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,11 @@ def load_encoder(path: str):
     """``text -> token ids`` for a byte-level BPE vocabulary in a tokenizers JSON file.
 
     The vocabulary's ids are its merge ranks, so a rank encoder gives the ids of
-    the ``tokenizers`` library, several times faster.
+    the ``tokenizers`` library, several times faster. It gives up on very long white
+    space; the library itself encodes such texts.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -49,7 +52,19 @@ def load_encoder(path: str):
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
     encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text: np.asarray(encoding.encode(text, allowed_special="all"), np.uint32)
+
+    @cache
+    def library() -> Tokenizer:
+        return Tokenizer.from_file(path)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            ids = encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids = library().encode(text, add_special_tokens=False).ids
+        return np.asarray(ids, np.uint32)
+
+    return encode
 
 
 def balance(sizes: np.ndarray, windows: int) -> list[np.ndarray]:
