@@ -187,7 +187,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
     # a frame's row is tiny, its content is not: tasks are dealt by what they will read
     size = frames.agg(F.sum("size")).first()[0] or 0
     tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
-    frames = frames.select("bundle", "frame", "records").repartition(tasks, "bundle", "frame")
+    # by a hash of both: by the columns themselves, the grouping above would count as dealt already
+    frames = frames.select("bundle", "frame", "records").repartition(tasks, F.xxhash64("bundle", "frame"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
