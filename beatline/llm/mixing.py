@@ -34,9 +34,12 @@ def quality_weight(text: str = "text") -> Column:
 
 
 def _keyed(docs: DataFrame, text: str, weight: Column, seed: int) -> DataFrame:
-    """``docs`` with a struct column ``draw_``: size and sampling key of each document."""
+    """``docs`` with a struct column ``draw_``: size and sampling key of each document.
+
+    Chances depend on the text, too, so that rows that share an id, or have none, are drawn one by one.
+    """
     size = F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
-    chance = (F.xxhash64("doc_id", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / F.lit(float(1 << 53))
+    chance = (F.xxhash64("doc_id", text, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / F.lit(float(1 << 53))
     bounded = F.greatest(F.lit(LOW), F.least(F.lit(HIGH), F.coalesce(weight, F.lit(LOW))))
     return docs.withColumn(
         "draw_", F.struct((-F.log(chance) / bounded).alias("key"), "doc_id", size.alias("size"), F.xxhash64(text).alias("mark"))
