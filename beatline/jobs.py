@@ -394,13 +394,13 @@ def _staged_run(spark, data_dir, job):
 
 
 def staged_table_sink(spark, data_dir):
-    wh, _ = _staged_run(spark, data_dir, "staged_table_sink")
-    return TB.read_month_partitions(spark, wh.path("staged"))
+    _, staged_name = _staged_run(spark, data_dir, "staged_table_sink")
+    return TB.stored_rows(spark, staged_name)
 
 
 def lake_staging(spark, data_dir):
-    wh, _ = _staged_run(spark, data_dir, "lake_staging")
-    return TB.read_month_partitions(spark, wh.path("staged"))
+    _, staged_name = _staged_run(spark, data_dir, "lake_staging")
+    return TB.stored_rows(spark, staged_name)
 
 
 def staging_view(spark, data_dir):
@@ -411,10 +411,10 @@ def staging_view(spark, data_dir):
 
 def fact_table_sink(spark, data_dir):
     wh, staged_name = _staged_run(spark, data_dir, "fact_table_sink")
-    view = wh.model(TB.STAGING_VIEW, "prod")
+    view, fact = wh.model(TB.STAGING_VIEW), wh.model(TB.FACT_TABLE)
     TB.publish_staging_view(spark, staged_name, view)
-    TB.fact_table(spark, view, wh.model(TB.FACT_TABLE, "prod"), wh.path("fact_prod"))
-    return TB.read_month_partitions(spark, wh.path("fact_prod"), TB.FACT_SCHEMA)
+    TB.fact_table(spark, view, fact, wh.path("fact_prod"))
+    return TB.stored_rows(spark, fact, TB.FACT_SCHEMA)
 
 
 def fact_publish(spark, data_dir):

@@ -21,13 +21,14 @@ from beatline.schema import LABEL
 TREND_LABELS = [VIOLENT, PROPERTY]
 
 
-def _count(name: str = "offense_count"):
-    return F.count(F.lit(1)).alias(name)
+def _count(name: str = "offense_count", rows: str | None = None):
+    """Number of rows; where each stands for several, the column ``rows`` says for how many."""
+    return (F.sum(rows) if rows else F.count(F.lit(1))).alias(name)
 
 
-def monthly_row_count(staged: DataFrame) -> DataFrame:
+def monthly_row_count(staged: DataFrame, rows: str | None = None) -> DataFrame:
     """Rows per report month; NULL report times form one NULL month."""
-    return staged.groupBy("report_month").agg(_count("row_count"))
+    return staged.groupBy("report_month").agg(_count("row_count", rows))
 
 
 MONTHLY_ROW_COUNT_SQL = (
@@ -36,12 +37,12 @@ MONTHLY_ROW_COUNT_SQL = (
 )
 
 
-def category_trend(fact: DataFrame) -> DataFrame:
+def category_trend(fact: DataFrame, rows: str | None = None) -> DataFrame:
     """Violent and property rows per month (no zero rows)."""
     return (
         fact.where(F.col(LABEL).isin(TREND_LABELS))
         .groupBy("report_month", LABEL)
-        .agg(_count())
+        .agg(_count(rows=rows))
     )
 
 
@@ -51,9 +52,9 @@ CATEGORY_TREND_SQL = (
 )
 
 
-def top_areas(fact: DataFrame, n: int = 10) -> DataFrame:
+def top_areas(fact: DataFrame, n: int = 10, rows: str | None = None) -> DataFrame:
     """Top ``n`` areas per label by rows; ties by area, NULL last; ranks unshared."""
-    counts = fact.where(F.col(LABEL).isin(TREND_LABELS)).groupBy(LABEL, "area").agg(_count())
+    counts = fact.where(F.col(LABEL).isin(TREND_LABELS)).groupBy(LABEL, "area").agg(_count(rows=rows))
     w = Window.partitionBy(LABEL).orderBy(F.col("offense_count").desc(), F.col("area").asc_nulls_last())
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
@@ -68,9 +69,9 @@ TOP_AREAS_SQL = (
 )
 
 
-def offense_breakdown(fact: DataFrame) -> DataFrame:
+def offense_breakdown(fact: DataFrame, rows: str | None = None) -> DataFrame:
     """Rows per (label, parent group, offense) and their share of the label."""
-    counts = fact.groupBy(LABEL, "offense_parent_group", "offense").agg(_count())
+    counts = fact.groupBy(LABEL, "offense_parent_group", "offense").agg(_count(rows=rows))
     total = F.sum("offense_count").over(Window.partitionBy(LABEL))
     return counts.withColumn("share", F.col("offense_count") / total)
 

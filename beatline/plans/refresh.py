@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.months import add_months, first_of_month, month_truncate, ntz
+from beatline.operators.summaries import summarized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.operators.transforms import in_months
 from beatline.plans.ledger import MISSING_MONTHS_SQL
@@ -25,10 +27,13 @@ from beatline.sources.feed import GOOD_RECORDS_SQL, WINNING_RECORDS_SQL
 from beatline.plans import ledger as L
 from beatline.plans import tables as TB
 from beatline.schema import FEED_PAGE_SCHEMA, OFFENSE_COLUMNS, STRING_COLUMNS
-from beatline.settings import ensure_checkpoint_dir
+from beatline.settings import ensure_checkpoint_dir, to_date
 from beatline.sources.live_feed import land_months
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 
+# Properties of published tables: the version of the staged table, and how often each month was loaded.
+VERSION, LOADS = "beatline.version", "beatline.loads"
+
 
 def month_range(start_month, as_of) -> list[dt.date]:
     """Closed months from ``start_month`` up to the month before ``as_of``'s month."""
@@ -40,7 +45,16 @@ def month_range(start_month, as_of) -> list[dt.date]:
     return out
 
 
-def write_quarantine(pages: DataFrame, root: str) -> None:
+def typed_records(pages: DataFrame) -> DataFrame:
+    """Every record of the feed's good pages with its types, failing columns and page; kept once computed.
+
+    A load reads the records for its quarantine and for its months. Keeping them
+    spares the second decoding; lost parts are computed again.
+    """
+    return type_records(decode_records(pages, keep=("page_id", "fetched_at"))).persist()
+
+
+def write_quarantine(pages: DataFrame, typed: DataFrame, root: str) -> None:
     """Set aside rejected pages (with their verdict) and malformed records
     (with the failing columns), appended with the time of the run."""
     stamp = ntz(dt.datetime.now()).alias("quarantined_at")
@@ -48,16 +62,17 @@ def write_quarantine(pages: DataFrame, root: str) -> None:
     verdicts.where(~F.col("verdict").isin("ok", "empty")).select(
         "page_id", "requested_from", "requested_to", "fetched_at", "http_status", "verdict", "body", stamp
     ).write.mode("append").parquet(f"{root}/pages")
-    typed = type_records(decode_records(pages), keep=("page_id", "record_index"))
     quarantined(typed).select("*", stamp).write.mode("append").parquet(f"{root}/records")
 
 
+def _winners(typed: DataFrame) -> DataFrame:
+    return latest_versions(typed_good(typed).withColumn("report_month", month_truncate("report_datetime")))
+
+
 def winning_records(pages: DataFrame) -> DataFrame:
     """Current version of each offense in the feed: well-formed records with
     an id, the latest page winning."""
-    decoded = decode_records(pages, keep=("page_id", "fetched_at"))
-    typed = typed_good(type_records(decoded, keep=("page_id", "record_index")))
-    return latest_versions(typed.withColumn("report_month", month_truncate("report_datetime")))
+    return _winners(type_records(decode_records(pages, keep=("page_id", "fetched_at"))))
 
 
 def load_months(
@@ -69,36 +84,40 @@ def load_months(
     spark = pages.sparkSession
     if not months:
         return spark.createDataFrame([], "report_month date, row_count bigint")
+    typed = typed_records(pages)
     if quarantine_root:
-        write_quarantine(pages, quarantine_root)
-    records = winning_records(pages).where(in_months("report_month", months))
+        write_quarantine(pages, typed, quarantine_root)
+    records = _winners(typed).where(in_months("report_month", months))
     if missing_text is not None:
         records = records.fillna(missing_text, STRING_COLUMNS)
     TB.write_month_partitions(records.select(*OFFENSE_COLUMNS, "report_month"), lake_root, months)
+    typed.unpersist()
     written = TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
     return written.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def historical_backfill(
-    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, quarantine_root=None
+    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, quarantine_root=None,
+    missing_text: str | None = None,
 ) -> DataFrame:
     """First load: every closed month from ``start_month`` on, empty months
     included, then one ledger row per month. Returns the lake."""
     spark = pages.sparkSession
     months = month_range(start_month, as_of)
-    counts = load_months(pages, months, lake_root, quarantine_root)
+    counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     return TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
 def catch_up_load(
-    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, quarantine_root=None
+    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, quarantine_root=None,
+    missing_text: str | None = None,
 ) -> tuple[list[dt.date], DataFrame]:
     """Load only the months missing from the ledger; returns those months
     and their rows as written."""
     spark = pages.sparkSession
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
-    counts = load_months(pages, months, lake_root, quarantine_root)
+    counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
     if months:
         L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
     return months, TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
@@ -126,40 +145,66 @@ def live_feed_load(
     return TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
+def _current(spark: SparkSession, warehouse: TB.Warehouse, lake_root: str, target: str) -> bool:
+    """Whether the fact table of ``target`` shows this warehouse's staged table as it is now."""
+    staged = warehouse.holds(spark, warehouse.source(TB.STAGED_TABLE), lake_root)
+    return bool(staged) and bool(warehouse.holds(spark, warehouse.model(TB.FACT_TABLE, target), staged[VERSION]))
+
+
 def publish(
     spark: SparkSession,
     warehouse: TB.Warehouse,
     lake_root: str,
     target: str = "prod",
     partitions=None,
-    months: list[dt.date] | None = None,
+    months: list[dt.date | None] | None = None,
+    summaries: bool = False,
 ) -> DataFrame:
     """Register the lake table, rebuild the staged table, publish the view and
-    rebuild the fact table of ``target``. Returns the fact table's rows.
-
-    With ``months``, and both tables already built, only those months of the
-    staged and fact tables are rewritten. If they are all that changed since the
-    last publication, the result equals a full rebuild at a fraction of the writes.
+    rebuild the fact table of ``target``, with its monthly ``summaries`` if asked for.
+    Returns the fact table's rows.
+
+    With ``months``, only those months are rewritten in each table that showed the
+    same lake before. If they are all that changed since the last publication,
+    the result equals a full rebuild at a fraction of the writes. Each change of the
+    staged table gets a version, and the tables built from it note that version, so a
+    table of the same name from elsewhere, or from a run that stopped, is never built upon.
     """
     warehouse.create(spark)
     lake_name = warehouse.source(TB.LAKE_TABLE)
     staged_name = warehouse.source(TB.STAGED_TABLE)
     fact_name = warehouse.model(TB.FACT_TABLE, target)
     view = warehouse.model(TB.STAGING_VIEW, target)
-    fact_path = warehouse.path(f"fact_{target}")
     TB.register_external_table(spark, lake_name, lake_root)
-    built = spark.catalog.tableExists(staged_name) and spark.catalog.tableExists(fact_name)
-    if months and built:
-        staged_path = warehouse.path("staged")
-        TB.replace_months(spark.table(lake_name), staged_name, staged_path, TB.STAGED_CLUSTER_KEYS, months, partitions)
-        TB.publish_staging_view(spark, staged_name, view)
+    before, after = warehouse.holds(spark, staged_name, lake_root).get(VERSION), uuid.uuid4().hex
+    if months and before:
+        TB.set_properties(spark, staged_name, {VERSION: after})
+        TB.replace_months(spark.table(lake_name), staged_name, TB.STAGED_CLUSTER_KEYS, months, partitions)
+    else:
+        TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions, lake_root)
+        TB.set_properties(spark, staged_name, {VERSION: after})
+    TB.publish_staging_view(spark, staged_name, view)
+
+    def built_upon(name: str) -> bool:
+        return bool(months) and before is not None and bool(warehouse.holds(spark, name, before))
+
+    if built_upon(fact_name):
         fact_rows = TB.staged_fact_rows(spark, staged_name, months)
-        TB.replace_months(fact_rows, fact_name, fact_path, TB.FACT_CLUSTER_KEYS, months, partitions)
+        TB.replace_months(fact_rows, fact_name, TB.FACT_CLUSTER_KEYS, months, partitions)
+        TB.set_properties(spark, fact_name, {TB.BUILT_FROM: after})
     else:
-        TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions)
-        TB.publish_staging_view(spark, staged_name, view)
-        TB.fact_table(spark, view, fact_name, fact_path, partitions)
-    return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
+        TB.fact_table(spark, view, fact_name, warehouse.path(f"fact_{target}"), partitions, after)
+    fact = TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
+    if summaries:
+        name = warehouse.model(TB.SUMMARY_TABLE, target)
+        if built_upon(name):
+            TB.replace_months(summarized(fact.where(in_months("report_month", months))), name, TB.FACT_CLUSTER_KEYS, months)
+            TB.set_properties(spark, name, {TB.BUILT_FROM: after})
+        else:
+            TB.rebuild_sorted_table(
+                summarized(fact), name, warehouse.path(f"summary_{target}"), TB.FACT_CLUSTER_KEYS, built_from=after
+            )
+    return fact
 
 
 def monthly_refresh(
@@ -172,11 +217,13 @@ def monthly_refresh(
     loaded_at,
     partitions=None,
     incremental: bool = False,
+    target: str = "prod",
+    missing_text: str | None = None,
 ) -> DataFrame:
-    """Bring lake, staged table and fact table up to date, then commit the
+    """Bring lake, staged table and the fact table of ``target`` up to date, then commit the
     ledger. Without a ledger, every closed month is loaded. When no month is
     missing, the current fact rows are returned and nothing is written, unless
-    the fact table was never published.
+    the target's fact table doesn't show the staged table as it is.
 
     ``incremental`` rewrites only changed months of the staged and fact tables
     once they exist: those loaded now, and those that the ledger lists more
@@ -184,38 +231,43 @@ def monthly_refresh(
     By default both tables are rebuilt in full.
     """
     spark = pages.sparkSession
-    known = warehouse.path("published")
+    fact_name = warehouse.model(TB.FACT_TABLE, target)
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
-    fact_path = warehouse.path("fact_prod")
     if not months:
-        if spark.catalog.tableExists(warehouse.model(TB.FACT_TABLE, "prod")):
-            return TB.read_month_partitions(spark, fact_path, TB.FACT_SCHEMA)
-        fact = publish(spark, warehouse, lake_root, "prod", partitions)
-        _note_published(spark, ledger_root, known)
+        if _current(spark, warehouse, lake_root, target):
+            return TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
+        fact = publish(spark, warehouse, lake_root, target, partitions)
+        _note_loads(spark, ledger_root, fact_name)
         return fact
     ensure_checkpoint_dir(spark)
-    counts = load_months(pages, months, lake_root, warehouse.path("quarantine"))
+    counts = load_months(pages, months, lake_root, warehouse.path("quarantine"), missing_text)
     counts = counts.checkpoint(eager=True)
     changed = None
     if incremental:
-        changed = [*{*months, *_reloaded(spark, ledger_root, known), *_resized(spark, lake_root, warehouse)}]
-    fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
+        changed = [*{*months, *_reloaded(spark, ledger_root, fact_name), *_resized(spark, lake_root, warehouse)}]
+    fact = publish(spark, warehouse, lake_root, target, partitions, changed)
     L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
-    _note_published(spark, ledger_root, known)
+    _note_loads(spark, ledger_root, fact_name)
     return fact
 
 
-def _note_published(spark: SparkSession, ledger_root: str, known: str) -> None:
-    """Append how often each month was loaded when the fact table was published."""
-    loads = L.ledger_current_state(L.read_ledger(spark, ledger_root)).select("report_month", "loads")
-    loads.write.mode("append").parquet(known)
+def _loads(spark: SparkSession, ledger_root: str) -> dict[str, int]:
+    """How often each month was loaded; one entry per month of the calendar."""
+    state = L.ledger_current_state(L.read_ledger(spark, ledger_root)).where("report_month IS NOT NULL")
+    return {r["report_month"].isoformat()[:7]: r["loads"] for r in state.collect()}
+
+
+def _note_loads(spark: SparkSession, ledger_root: str, fact_name: str) -> None:
+    """Note in the fact table's properties how often each month was loaded when it was published."""
+    loads = _loads(spark, ledger_root)
+    TB.set_properties(spark, fact_name, {LOADS: " ".join(f"{month}:{n}" for month, n in sorted(loads.items()))})
 
 
 def _resized(spark: SparkSession, lake_root: str, warehouse: TB.Warehouse) -> list[dt.date | None]:
     """Months whose number of rows differs between the lake and the staged table,
     such as months outside the ledger that only lost rows to corrections."""
     name = warehouse.source(TB.STAGED_TABLE)
-    if not spark.catalog.tableExists(name):
+    if not warehouse.holds(spark, name, lake_root):
         return []
     lake = TB.read_month_partitions(spark, lake_root).select("report_month", F.lit(1).alias("n"))
     staged = spark.table(name).select("report_month", F.lit(-1).alias("n"))
@@ -223,18 +275,10 @@ def _resized(spark: SparkSession, lake_root: str, warehouse: TB.Warehouse) -> li
     return [r[0] for r in sums.where("n <> 0").select("report_month").collect()]
 
 
-def _reloaded(spark: SparkSession, ledger_root: str, known: str) -> list[dt.date]:
+def _reloaded(spark: SparkSession, ledger_root: str, fact_name: str) -> list[dt.date]:
     """Months loaded again since the last publication; all of them if there is no note of one."""
-    loads = L.ledger_current_state(L.read_ledger(spark, ledger_root)).select("report_month", "loads")
-    try:
-        noted = spark.read.schema("report_month date, loads long").parquet(known)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return [r[0] for r in loads.select("report_month").collect()]
-    noted = noted.groupBy("report_month").agg(F.max("loads").alias("noted"))
-    newer = loads.join(noted, "report_month", "left").where(F.col("loads") > F.coalesce("noted", F.lit(0)))
-    return [r[0] for r in newer.select("report_month").collect()]
+    noted = dict(entry.split(":") for entry in TB.properties_of(spark, fact_name).get(LOADS, "").split())
+    return [to_date(month) for month, n in _loads(spark, ledger_root).items() if n > int(noted.get(month, 0))]
 
 
 def _open_corrections(spark: SparkSession, notes: str) -> dict[str, list[dt.date | None]]:
@@ -256,26 +300,33 @@ def _note_corrections(spark: SparkSession, notes: str, runs: dict[str, list[dt.d
     spark.createDataFrame(rows, "run string, report_month date, ended boolean").coalesce(1).write.mode("append").parquet(notes)
 
 
-def corrected_refresh(
-    pages: DataFrame, warehouse: TB.Warehouse, lake_root: str, ledger_root: str, as_of, start_month, loaded_at, partitions=None
-) -> DataFrame:
-    """Load the missing months, correct the loaded ones and republish every
-    month that changed. Returns the fact table.
+@dataclass(frozen=True)
+class Corrections:
+    """What the feed changes in a lake: ``rows`` are the changed months as they should be."""
+
+    changed: list[dt.date | None]
+    recorded: set[dt.date]
+    rows: DataFrame
+
+
+def corrections(
+    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, quarantine_root: str | None = None, stopped=()
+) -> Corrections | None:
+    """The months that the feed loads or corrects, and their rows afterwards; None if nothing differs.
 
     In the ledger's and the missing months, the feed's winning records replace
     every lake row of their offense, in whichever month it lies. A month changed
-    if its rows before and after differ, so a second run finds nothing to do.
-    The changed months are noted before the lake is written and the note is closed after the ledger;
-    a run that stopped in between is made good by the next one.
+    if its rows before and after differ, or if it is in ``stopped``. Nothing but
+    the quarantine is written.
     """
     spark = pages.sparkSession
     ensure_checkpoint_dir(spark)
-    notes, known = warehouse.path("corrections"), warehouse.path("published")
     ledger = L.read_ledger(spark, ledger_root)
     missing = L.missing_month_list(spark, ledger, as_of, start_month)
     recorded = {*missing, *(r[0] for r in L.ledger_months(ledger).collect())}
     columns = [*OFFENSE_COLUMNS, "report_month"]
-    winners = winning_records(pages).select(*columns).checkpoint(eager=True)
+    typed = typed_records(pages)
+    winners = _winners(typed).select(*columns).checkpoint(eager=True)
     fed = winners.where(in_months("report_month", [*recorded]))
     lake = TB.read_month_partitions(spark, lake_root).where(~in_months("report_month", missing))
 
@@ -283,26 +334,49 @@ def corrected_refresh(
     added = fed.where(~in_months("report_month", missing)).withColumn("n", F.lit(1))
     differing = added.unionByName(replaced).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
     corrected = [r[0] for r in differing.select("report_month").distinct().collect()]
-    stopped = _open_corrections(spark, notes)
-    changed = [*{*missing, *corrected, *(m for months in stopped.values() for m in months)}]
+    changed = [*{*missing, *corrected, *stopped}]
+    if changed and quarantine_root:
+        write_quarantine(pages, typed, quarantine_root)
+    typed.unpersist()
     if not changed:
-        if spark.catalog.tableExists(warehouse.model(TB.FACT_TABLE, "prod")):
-            return TB.read_month_partitions(spark, warehouse.path("fact_prod"), TB.FACT_SCHEMA)
-        fact = publish(spark, warehouse, lake_root, "prod", partitions)
-        _note_published(spark, ledger_root, known)
+        return None
+    kept = lake.where(in_months("report_month", changed)).join(winners.select("offense_id"), "offense_id", "left_anti")
+    # stored before the lake is written, which is read for it
+    rows = fed.where(in_months("report_month", changed)).unionByName(kept.select(*columns)).checkpoint(eager=True)
+    return Corrections(changed, recorded, rows)
+
+
+def corrected_refresh(
+    pages: DataFrame, warehouse: TB.Warehouse, lake_root: str, ledger_root: str, as_of, start_month, loaded_at,
+    partitions=None, target: str = "prod", summaries: bool = False,
+) -> DataFrame:
+    """Load the missing months, correct the loaded ones and republish every
+    month that changed, with its ``summaries`` if asked for. Returns the fact table of ``target``.
+
+    A second run finds nothing to do. The changed months are noted before the lake is written and the
+    note is closed after the ledger; a run that stopped in between is made good by the next one.
+    """
+    spark = pages.sparkSession
+    notes, fact_name = warehouse.path("corrections"), warehouse.model(TB.FACT_TABLE, target)
+    stopped = _open_corrections(spark, notes)
+    found = corrections(
+        pages, lake_root, ledger_root, as_of, start_month, warehouse.path("quarantine"),
+        {m for months in stopped.values() for m in months},
+    )
+    if found is None:
+        if _current(spark, warehouse, lake_root, target):
+            return TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
+        fact = publish(spark, warehouse, lake_root, target, partitions, summaries=summaries)
+        _note_loads(spark, ledger_root, fact_name)
         return fact
 
-    runs = {**stopped, uuid.uuid4().hex: changed}
+    runs = {**stopped, uuid.uuid4().hex: found.changed}
     _note_corrections(spark, notes, runs, ended=False)
-    write_quarantine(pages, warehouse.path("quarantine"))
-    kept = lake.where(in_months("report_month", changed)).join(winners.select("offense_id"), "offense_id", "left_anti")
-    # stored before the lake is written, which is read for it
-    merged = fed.where(in_months("report_month", changed)).unionByName(kept.select(*columns)).checkpoint(eager=True)
-    TB.write_month_partitions(merged, lake_root, changed, partitions)
-    fact = publish(spark, warehouse, lake_root, "prod", partitions, changed)
-    counts = merged.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
-    L.append_ledger(L.commit_rows(counts, sorted(recorded & {*changed}), loaded_at), ledger_root)
-    _note_published(spark, ledger_root, known)
+    TB.write_month_partitions(found.rows, lake_root, found.changed, partitions)
+    fact = publish(spark, warehouse, lake_root, target, partitions, found.changed, summaries)
+    counts = found.rows.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
+    L.append_ledger(L.commit_rows(counts, sorted(found.recorded & {*found.changed}), loaded_at), ledger_root)
+    _note_loads(spark, ledger_root, fact_name)
     _note_corrections(spark, notes, runs, ended=True)
     return fact
 

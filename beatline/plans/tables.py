@@ -6,11 +6,16 @@ Writers that replace months use dynamic partition overwrite, so only the
 months present in the written rows change. Sorted tables are range
 partitioned on ``(report_month, *cluster keys)`` and sorted within tasks,
 so each file holds one ordered slice of a month.
+
+A full rebuild writes to a folder of its own; the table's name moves there when all is
+written, so a rebuild that stops halfway leaves the old rows readable. What a
+table holds is noted in its own properties, never guessed from its name.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +24,7 @@ from pyspark.sql import types as T
 
 from beatline.functions.classify import OFFENSE_RULES
 from beatline.functions.months import month_truncate
+from beatline.operators.summaries import SUMMARY_KEYS
 from beatline.operators.transforms import cluster_sort, in_months
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
 from beatline.settings import analyze_size, partitions_for
@@ -32,9 +38,13 @@ LAKE_VIEW = "regular_lake_offenses"
 STAGED_TABLE = "offenses_partitioned_clustered"
 STAGING_VIEW = "stg_offenses"
 FACT_TABLE = "fact_offenses"
+SUMMARY_TABLE = "offense_summaries"
 STAGED_CLUSTER_KEYS = ("mcpp", "offense_parent_group")
 FACT_CLUSTER_KEYS = ("area",)
 
+# Properties of stored tables: the folder of their files, and the lake they were built from.
+FOLDER, BUILT_FROM = "beatline.folder", "beatline.built_from"
+
 MONTH_FIELD = T.StructField("report_month", T.DateType(), True)
 LAKE_SCHEMA = T.StructType(OFFENSE_SCHEMA.fields + [MONTH_FIELD])
 FACT_SCHEMA = T.StructType(
@@ -45,6 +55,10 @@ FACT_SCHEMA = T.StructType(
     + [MONTH_FIELD]
 )
 
+SUMMARY_SCHEMA = T.StructType(
+    [FACT_SCHEMA[c] for c in SUMMARY_KEYS if c != "report_month"] + [T.StructField("offense_count", T.LongType(), True), MONTH_FIELD]
+)
+
 
 def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows so each task writes a contiguous run of months: range
@@ -165,38 +179,67 @@ def register_lake_files(spark: SparkSession, name: str, location: str) -> DataFr
     return spark.table(name)
 
 
-def rebuild_sorted_table(df: DataFrame, name: str, location: str, keys, partitions: int | None = None) -> None:
-    """Replace a table in full: partitioned by month, rows of each month
-    stored in order of ``keys`` (NULLs first)."""
-    (
-        cluster_sort(df, keys, partitions)
-        .write.mode("overwrite")
-        .partitionBy("report_month")
-        .option("path", location)
-        .saveAsTable(name)
-    )
-    analyze_size(df.sparkSession, name)
+def _text(value: str) -> str:
+    """A string literal in SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
+    pairs = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
+
+
+def properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    """The table's properties; empty if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
 
 
-def replace_months(
-    df: DataFrame, name: str, location: str, keys, months: list[dt.date | None], partitions: int | None = None
+def stored_rows(spark: SparkSession, name: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:
+    """The rows of a table built here, read from its files, so that a later build under the same name doesn't change them."""
+    return read_month_partitions(spark, properties_of(spark, name)[FOLDER], schema)
+
+
+def rebuild_sorted_table(
+    df: DataFrame, name: str, location: str, keys, partitions: int | None = None, built_from: str = ""
 ) -> None:
-    """Rewrite only ``months`` of an existing sorted, month-partitioned table
-    at ``location``, also those without any rows left, then register any new
+    """Replace a table in full: partitioned by month, rows of each month
+    stored in order of ``keys`` (NULLs first).
+
+    The rows go to a new folder below ``location`` and are registered under another
+    name first; only then does ``name`` pass to them. Files of earlier builds are left
+    to the storage's retention rules.
+    """
+    spark = df.sparkSession
+    build = uuid.uuid4().hex[:12]
+    folder, new = f"{location}/build-{build}", f"{name}_{build}"
+    cluster_sort(df, keys, partitions).write.partitionBy("report_month").parquet(folder)
+    register_external_table(spark, new, folder, df.schema)
+    set_properties(spark, new, {FOLDER: folder, BUILT_FROM: built_from})
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+
+
+def replace_months(df: DataFrame, name: str, keys, months: list[dt.date | None], partitions: int | None = None) -> None:
+    """Rewrite only ``months`` of an existing sorted, month-partitioned table,
+    also those without any rows left, then register any new
     partitions and refresh the table; other months are untouched."""
     spark = df.sparkSession
     rows = df.where(in_months("report_month", months)).select(*spark.table(name).columns)
-    _overwrite_months(rows, lambda r: cluster_sort(r, keys, partitions), location, months)
+    _overwrite_months(rows, lambda r: cluster_sort(r, keys, partitions), properties_of(spark, name)[FOLDER], months)
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     analyze_size(spark, name)
 
 
-def staged_table(spark: SparkSession, source: str, name: str, location: str, partitions: int | None = None) -> None:
+def staged_table(
+    spark: SparkSession, source: str, name: str, location: str, partitions: int | None = None, built_from: str = ""
+) -> None:
     """Rebuild the staged table from the lake table: every row and column,
     clustered on ``mcpp, offense_parent_group``."""
     df = spark.table(source).select(*OFFENSE_COLUMNS, "report_month")
-    rebuild_sorted_table(df, name, location, STAGED_CLUSTER_KEYS, partitions)
+    rebuild_sorted_table(df, name, location, STAGED_CLUSTER_KEYS, partitions, built_from)
 
 
 # The label CASE in Spark SQL, folded from the rule list.
@@ -235,10 +278,12 @@ def staged_fact_rows(spark: SparkSession, staged: str, months: list[dt.date | No
     return spark.sql(f"SELECT {view_columns_sql()}, report_month FROM {staged}").where(in_months("report_month", months))
 
 
-def fact_table(spark: SparkSession, view: str, name: str, location: str, partitions: int | None = None) -> None:
+def fact_table(
+    spark: SparkSession, view: str, name: str, location: str, partitions: int | None = None, built_from: str = ""
+) -> None:
     """Rebuild the fact table from the staging view, partitioned by report
     month and clustered on ``area``."""
-    rebuild_sorted_table(view_rows(spark, view), name, location, FACT_CLUSTER_KEYS, partitions)
+    rebuild_sorted_table(view_rows(spark, view), name, location, FACT_CLUSTER_KEYS, partitions, built_from)
 
 
 class Warehouse:
@@ -269,6 +314,13 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def holds(self, spark: SparkSession, name: str, built_from: str) -> dict[str, str]:
+        """The properties of the table ``name`` if its files lie in this warehouse and come from the
+        lake ``built_from``; otherwise empty. Another deployment may use the same names."""
+        found = properties_of(spark, name)
+        own = found.get(FOLDER, "").startswith(self.root + "/") and found.get(BUILT_FROM) == built_from
+        return found if own else {}
+
 
 def resolve(spark: SparkSession, warehouse: Warehouse, name: str, target: str = "prod") -> DataFrame:
     """Read a staging source or a model by logical name for a target."""

@@ -77,11 +77,28 @@ def good_pages(pages: DataFrame) -> DataFrame:
     return pages.where((F.col("http_status") == 200) & _array_length(F.col("body")).isNotNull())
 
 
+def _elements(body: Column) -> Column:
+    """The array's elements as records; one that is no object has no keys, so all its values are NULL.
+
+    An array of objects is decoded at once. Spark gives up on the whole array if
+    any element is something else; such a body is decoded element by element, by its
+    variants or, where an object repeats a key, by the elements' texts.
+    """
+
+    def record(element: Column) -> Column:
+        return F.struct(*(F.try_variant_get(element, f"$['{c}']", "string").alias(c) for c in OFFENSE_COLUMNS))
+
+    at_once = F.from_json(body, T.ArrayType(RAW_RECORD_SCHEMA))
+    variants = F.transform(F.from_json(body, T.ArrayType(T.VariantType())), record)
+    texts = F.transform(F.from_json(body, T.ArrayType(T.StringType())), lambda e: F.from_json(e, RAW_RECORD_SCHEMA))
+    return F.coalesce(at_once, variants, texts)
+
+
 def decode_records(pages: DataFrame, keep=("page_id",)) -> DataFrame:
     """One row per array element of good pages: ``record_index`` and the
     17 declared keys as text. Absent keys and JSON nulls give NULL; unknown
     keys are dropped."""
-    arr = F.from_json(F.col("body"), T.ArrayType(RAW_RECORD_SCHEMA))
+    arr = _elements(F.col("body"))
     return (
         good_pages(pages)
         .select(*keep, F.posexplode(arr).alias("record_index", "rec"))

@@ -179,3 +179,23 @@ def test_only_whole_bodies_and_values_count(spark):
     bad = good.replace("04:05", "04:05\\n").replace('"1"', '"1","latitude":"45.5\\n"')
     records = feed.decode_records(pages.limit(1).select("page_id", "http_status", F.lit(bad).alias("body")))
     assert feed.type_records(records, keep=("page_id",)).first().failed_columns == ["report_datetime", "latitude"]
+
+
+def test_elements_that_are_no_objects_cost_no_record(spark):
+    bodies = {
+        1: '[{"offense_id":"1","mcpp":"\\u00e9 \\"x\\""},5,{"offense_id":"3"}]',
+        2: '[{"offense_id":"4","offense_id":"5"},null,true]',
+        3: '["{\\"offense_id\\":\\"no record\\"}",[{"offense_id":"6"}],{"_100_block_address":"7"}]',
+        4: '[5]',
+    }
+    pages = spark.createDataFrame([_page(i, body) for i, body in bodies.items()], PAGE_SCHEMA)
+    found = {(r.page_id, r.record_index): {k: v for k, v in r.asDict().items() if k in OFFENSE_COLUMNS and v is not None}
+             for r in decode_records(pages).collect()}
+    assert found == {
+        (1, 0): {"offense_id": "1", "mcpp": 'é "x"'}, (1, 1): {}, (1, 2): {"offense_id": "3"},
+        (2, 0): {"offense_id": "5"}, (2, 1): {}, (2, 2): {},
+        (3, 0): {}, (3, 1): {}, (3, 2): {"_100_block_address": "7"},
+        (4, 0): {},
+    }
+    counts = {r.page_id: r.record_count for r in with_verdict(pages).collect()}
+    assert counts == {1: 3, 2: 3, 3: 3, 4: 1}

@@ -6,6 +6,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from beatline.operators import analytics as A
+from beatline.operators.summaries import summarized
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
@@ -74,7 +76,7 @@ def test_fact_files_sorted_by_area_and_plan_has_no_join(spark, small_dir, scratc
     pages, lake_root, _ = _setup(spark, small_dir, scratch)
     wh = TB.Warehouse(f"{scratch}/wh", suffix="_t4")
     fact = R.publish(spark, wh, lake_root)
-    files = spark.read.parquet(wh.path("fact_prod")).select(F.input_file_name().alias("f"), "area").collect()
+    files = TB.stored_rows(spark, wh.model(TB.FACT_TABLE), TB.FACT_SCHEMA).select(F.input_file_name().alias("f"), "area").collect()
     by_file = {}
     for r in files:
         by_file.setdefault(r.f, []).append(r.area)
@@ -165,7 +167,7 @@ def test_corrected_refresh_rewrites_only_what_changed(spark, small_dir, scratch)
     wh = TB.Warehouse(f"{scratch}/wh", suffix="_r1")
     run = lambda: R.corrected_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT)
     R.publish(spark, wh, lake_root)
-    files = lambda: {r[0] for r in spark.read.parquet(wh.path("fact_prod")).select(F.input_file_name()).distinct().collect()}
+    files = lambda: {r[0] for r in TB.stored_rows(spark, wh.model(TB.FACT_TABLE), TB.FACT_SCHEMA).select(F.input_file_name()).distinct().collect()}
     before = files()
     found = rows_of(run().collect())
     assert before & files() and before - files()  # some months stay as they are, others are written anew
@@ -193,3 +195,72 @@ def test_corrected_refresh_makes_good_a_stopped_run(spark, small_dir, scratch, m
     counts = {r.report_month: r["count"] for r in TB.read_month_partitions(spark, lake_root).groupBy("report_month").count().collect()}
     newest = L.ledger_current_state(L.read_ledger(spark, ledger_root).where(F.col("loaded_at") == F.lit(LOADED_AT)))
     assert all(r.row_count == counts.get(r.report_month, 0) for r in newest.collect()) and newest.count() > 5
+
+
+def test_refreshes_do_not_trust_tables_of_another_warehouse(spark, small_dir, scratch):
+    """Two deployments use the same table names in one session."""
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    results = []
+    for job in (R.corrected_refresh, R.monthly_refresh):
+        for n, published_before in enumerate((False, True)):
+            base = f"{scratch}/{job.__name__}{n}"
+            _, lake_root, ledger_root = _setup(spark, small_dir, base)
+            if published_before:
+                other = f"{scratch}/{job.__name__}-other"
+                TB.write_month_partitions(TB.read_month_partitions(spark, lake_root).limit(50), f"{other}/lake")
+                R.publish(spark, TB.Warehouse(f"{other}/wh", suffix="_w"), f"{other}/lake")
+            else:
+                spark.sql("DROP DATABASE IF EXISTS offense_staging_w CASCADE")
+                spark.sql("DROP DATABASE IF EXISTS offense_prod_w CASCADE")
+            args = (pages, TB.Warehouse(f"{base}/wh", suffix="_w"), lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT)
+            results.append(rows_of(job(*args).collect()))
+            assert rows_of(job(*args).collect()) == results[-1]  # nothing left to do
+        assert results[-1] == results[-2] and len(results[-1]) > 1_000
+    # the ledger is complete, but the tables of that name lie elsewhere
+    R.publish(spark, TB.Warehouse(f"{other}/wh", suffix="_w"), f"{other}/lake")
+    assert rows_of(R.monthly_refresh(*args).collect()) == results[-1]
+
+
+def test_rebuild_that_stops_leaves_the_old_rows(spark, small_dir, scratch):
+    _, lake_root, _ = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_s1")
+    R.publish(spark, wh, lake_root)
+    name = wh.model(TB.FACT_TABLE)
+    before = rows_of(spark.table(name).collect())
+    failing = TB.view_rows(spark, wh.model(TB.STAGING_VIEW)).withColumn(
+        "longitude", F.when(F.col("report_month") == F.lit(dt.date(2025, 3, 1)), F.raise_error(F.lit("stopped"))).otherwise(F.col("longitude"))
+    )
+    with pytest.raises(Exception, match="stopped"):
+        TB.rebuild_sorted_table(failing, name, wh.path("fact_prod"), TB.FACT_CLUSTER_KEYS)
+    assert rows_of(spark.table(name).collect()) == before
+
+
+def test_targets_are_refreshed_on_their_own(spark, small_dir, scratch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_d1")
+    run = lambda target: R.corrected_refresh(
+        pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT, target=target
+    )
+    R.publish(spark, wh, lake_root, "dev")
+    prod = rows_of(run("prod").collect())
+    assert rows_of(TB.stored_rows(spark, wh.model(TB.FACT_TABLE, "dev"), TB.FACT_SCHEMA).collect()) != prod
+    assert rows_of(run("dev").collect()) == prod
+
+
+def test_summaries_answer_the_dashboard_questions(spark, small_dir, scratch):
+    pages, lake_root, ledger_root = _setup(spark, small_dir, scratch)
+    wh = TB.Warehouse(f"{scratch}/wh", suffix="_m1")
+    R.publish(spark, wh, lake_root, summaries=True)
+    name = wh.model(TB.SUMMARY_TABLE)
+    stored = lambda: TB.stored_rows(spark, name, TB.SUMMARY_SCHEMA)
+    files = lambda: {r[0] for r in stored().select(F.input_file_name()).distinct().collect()}
+    before = files()
+    run = lambda: R.corrected_refresh(pages, wh, lake_root, ledger_root, "2026-10-15", "2022-01", LOADED_AT, summaries=True)
+    fact = run()
+    after = files()
+    assert before & after and after - before  # only changed months are renewed
+    assert rows_of(stored().collect()) == rows_of(summarized(fact).select(*stored().columns).collect())
+    for question in (A.monthly_row_count, A.category_trend, A.top_areas, A.offense_breakdown):
+        assert rows_of(question(stored(), rows="offense_count").collect()) == rows_of(question(fact).collect())
+    run()
+    assert files() == after
