@@ -181,8 +181,8 @@ def category_self_join(spark, data_dir):
 
 
 def report_time_sort(spark, data_dir):
-    out = X.report_time_positions(_staged(spark, data_dir))
-    return out.select("offense_id", "report_number", "report_datetime", "report_month", "position")
+    columns = ["offense_id", "report_number", "report_datetime", "report_month"]
+    return X.report_time_positions(_staged(spark, data_dir).select(*columns))
 
 
 def monthly_row_cap(spark, data_dir):
@@ -191,12 +191,13 @@ def monthly_row_cap(spark, data_dir):
 
 
 def cluster_sort(spark, data_dir):
-    """Write each month's rows in cluster-key order, then number the rows
-    read back from those files within their month."""
+    """Write each month's rows in cluster-key order; their places in the files
+    written give their positions within the month."""
     run = S.new_run_dir(spark, "cluster_sort")
-    X.cluster_sort(_staged(spark, data_dir), TB.STAGED_CLUSTER_KEYS).write.partitionBy("report_month").parquet(f"{run}/clustered")
-    written = TB.read_month_partitions(spark, f"{run}/clustered")
-    return X.cluster_positions(written, TB.STAGED_CLUSTER_KEYS)
+    # ties by all other columns, so that reruns number the rows alike
+    keys = [*TB.STAGED_CLUSTER_KEYS, *(c for c in OFFENSE_COLUMNS if c not in TB.STAGED_CLUSTER_KEYS)]
+    X.cluster_sort(_staged(spark, data_dir), keys).write.partitionBy("report_month").parquet(f"{run}/clustered")
+    return TB.stored_positions(spark, f"{run}/clustered")
 
 
 def monthly_union(spark, data_dir):

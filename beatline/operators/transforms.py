@@ -50,6 +50,24 @@ def reporting_period_filter(fact: DataFrame, as_of) -> DataFrame:
 
 # Copies of a row that one task writes out at a time.
 COPIES_PER_BLOCK = 1_000
+# Ids on more than this share of all rows are frequent; there are at most as many of them as fit into the whole.
+FREQUENT_SHARE = 0.01
+
+
+def with_labels_of_id(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row with every label of its id.
+
+    One pass over the id column names the frequent ids. Their rows are dealt over as many places
+    as there are shuffle partitions, with their few labels at each, so no id is joined in one task.
+    """
+    frequent = rows.stat.freqItems(["offense_id"], FREQUENT_SHARE).first()[0] or []
+    places = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.col("offense_id").isin(frequent)
+    first = F.lit(0).cast("long")
+    own = F.when(hot, F.monotonically_increasing_id() % places).otherwise(first)
+    every = F.when(hot, F.sequence(first, F.lit(places - 1).cast("long"))).otherwise(F.array(first))
+    dealt = labels.withColumn("_place", F.explode(every))
+    return rows.withColumn("_place", own).join(dealt, ["offense_id", "_place"]).drop("_place")
 
 
 def category_self_join(labeled: DataFrame) -> DataFrame:
@@ -60,13 +78,9 @@ def category_self_join(labeled: DataFrame) -> DataFrame:
     three rows per id - so the join never pairs raw rows; each row is then
     repeated once per row of the id carrying that label.
     """
-    labels = (
-        labeled.where(F.col("offense_id").isNotNull())
-        .groupBy("offense_id", F.col(LABEL).alias("_label"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    left = labeled.where(F.col("offense_id").isNotNull()).drop(LABEL)
-    joined = left.join(labels, "offense_id", "inner")
+    known = labeled.where(F.col("offense_id").isNotNull())
+    labels = known.groupBy("offense_id", F.col(LABEL).alias("_label")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = with_labels_of_id(known.drop(LABEL), labels)
     # a hot id's copies are cut into blocks, dealt evenly over tasks, and only then written out
     starts = F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(COPIES_PER_BLOCK).cast("long"))
     blocks = joined.withColumn("_start", F.explode(starts)).hint("rebalance")

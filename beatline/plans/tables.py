@@ -18,7 +18,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,16 +107,17 @@ def _overwrite_months(rows: DataFrame, layout, root: str, months: list[dt.date |
     )
     if months:
         present = _observed_months(seen, rows)
-        empty = [m for m in months if m not in present]
         stored = T.StructType([f for f in rows.schema.fields if f.name != "report_month"])
+        names = {m: m.isoformat() if m else "__HIVE_DEFAULT_PARTITION__" for m in months if m not in present}
+        # one listing tells which of them hold files at all
+        folders = {file.split("/report_month=")[-1].split("/")[0] for file in spark.read.schema(stored).parquet(root).inputFiles()}
 
-        def reset(m: dt.date | None) -> None:
-            name = m.isoformat() if m else "__HIVE_DEFAULT_PARTITION__"
+        def reset(name: str) -> None:
             spark.createDataFrame([], stored).write.mode("overwrite").parquet(f"{root}/report_month={name}")
 
         # each reset is a tiny job; submit them concurrently
         with ThreadPoolExecutor(max_workers=8) as pool:
-            list(pool.map(reset, empty))
+            list(pool.map(reset, folders & {*names.values()}))
 
 
 def write_month_partitions(
@@ -133,6 +134,21 @@ def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType =
     return spark.read.schema(schema).parquet(root)
 
 
+def stored_positions(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows that were written in order, with their ``position`` (from 1) within their month.
+
+    Files of a month follow each other by name, and Parquet knows each row's place in its
+    file. Only the number of rows per file is summed up; nothing is sorted again.
+    """
+    rows = read_month_partitions(spark, root).select("*", "_metadata.file_name", "_metadata.row_index")
+    sizes = rows.groupBy("report_month", "file_name").agg(F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("report_month").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.withColumn("start", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    same = F.col("r.report_month").eqNullSafe(F.col("s.report_month")) & (F.col("r.file_name") == F.col("s.file_name"))
+    placed = rows.alias("r").join(starts.alias("s"), same)
+    return placed.select(*(f"r.{c}" for c in LAKE_SCHEMA.names), (F.col("start") + F.col("row_index") + 1).alias("position"))
+
+
 def adopt_lake(lake_rows: DataFrame, root: str) -> None:
     """Store lake rows (17 columns and ``report_month``) as a new
     month-partitioned lake; the folder must not exist yet."""

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from beatline.operators.transforms import category_self_join, fact_projection, label_rows, max_before, monthly_row_cap, positions
+from beatline.operators.transforms import category_self_join, fact_projection, label_rows, max_before, monthly_row_cap, positions, with_labels_of_id
 
 
 def test_self_join_fanout_matches_original_join(spark):
@@ -109,3 +109,35 @@ def test_row_cap_keeps_the_earliest_rows_of_each_month(spark):
         first = sorted(r[1:] for r in rows if r[0] == month)[:30]
         wanted += [(month, i, *r) for i, r in enumerate(first, 1)]
     assert got == wanted
+
+
+def test_rows_of_a_hot_id_are_joined_in_many_tasks(spark):
+    rows = spark.range(0, 6_000, 1, 6).select(F.when(F.col("id") % 3 == 0, F.col("id").cast("string")).otherwise("hot").alias("offense_id"), "id")
+    labels = spark.createDataFrame([("hot", "violent"), ("hot", "other"), ("3", "other")], "offense_id string, label string")
+    found = with_labels_of_id(rows, labels.hint("merge")).withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        per_task = {r["task"]: r["count"] for r in found.where("offense_id = 'hot'").groupBy("task").count().collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(per_task.values()) == 8_000 and len(per_task) >= 4 and max(per_task.values()) < 4_000
+    assert found.where("offense_id <> 'hot'").select("id", "label").collect() == [(3, "other")]
+
+
+def test_positions_from_sorted_files(spark, tmp_path):
+    from beatline.plans.tables import LAKE_SCHEMA, STAGED_CLUSTER_KEYS, stored_positions
+    from beatline.operators.transforms import cluster_sort
+
+    rnd = random.Random(13)
+    columns = {"mcpp": F.col("area"), "offense_parent_group": F.col("kind"), "report_month": F.col("month"), "offense_id": F.col("id")}
+    made = [(rnd.choice([None, dt.date(2024, 1, 1), dt.date(2024, 2, 1)]), rnd.choice([None, "a", "B", "b "]), rnd.choice([None, "x", "y"]), str(i)) for i in range(2_000)]
+    rows = spark.createDataFrame(made, "month date, area string, kind string, id string")
+    rows = rows.select(*(columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in LAKE_SCHEMA))
+    cluster_sort(rows, STAGED_CLUSTER_KEYS, 7).write.partitionBy("report_month").parquet(f"{tmp_path}/sorted")
+    found = stored_positions(spark, f"{tmp_path}/sorted").collect()
+    assert sorted(r.offense_id for r in found) == sorted(m[3] for m in made)
+    for month in {m[0] for m in made}:
+        order = sorted((r for r in found if r.report_month == month), key=lambda r: r.position)
+        assert [r.position for r in order] == list(range(1, len(order) + 1))
+        keys = [[(k is not None, k or "") for k in (r.mcpp, r.offense_parent_group)] for r in order]
+        assert keys == sorted(keys)
