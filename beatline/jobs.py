@@ -17,12 +17,17 @@ from beatline import settings as S
 from beatline.operators import analytics as A
 from beatline.operators import quality as Q
 from beatline.operators import transforms as X
+from beatline.operators.areas import with_area
 from beatline.operators.history import offense_history as versions
+from beatline.operators.migration import self_join_figures
+from beatline.operators.occurrence import occurrence_trend as trend_by_occurrence
 from beatline.operators.recurrence import repeat_block_offenses as repeats
 from beatline.operators.repair import repaired
+from beatline.operators.summaries import SUMMARY_KEYS
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
+from beatline.plans.release import release_preview as preview
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS
 from beatline.sources import feed as FD
 from beatline.sources import lake as LK
@@ -516,6 +521,51 @@ def corrected_refresh(spark, data_dir):
     )
 
 
+def summary_refresh(spark, data_dir):
+    """Monthly summaries of the published table, renewed by the run that corrects it."""
+    run = S.new_run_dir(spark, "summary_refresh")
+    lake_root, ledger_root = _lake_copy(spark, data_dir, run), _ledger_copy(spark, data_dir, run)
+    wh = TB.Warehouse(f"{run}/warehouse")
+    R.publish(spark, wh, lake_root, summaries=True)
+    R.corrected_refresh(
+        _pages(spark, data_dir), wh, lake_root, ledger_root,
+        S.as_of(spark), S.DEFAULT_START_MONTH, S.loaded_at(spark), summaries=True,
+    )
+    return TB.stored_rows(spark, wh.model(TB.SUMMARY_TABLE), TB.SUMMARY_SCHEMA).select(*SUMMARY_KEYS, "offense_count")
+
+
+def release_preview(spark, data_dir):
+    """Which dashboard figures the next release would change; prod and ledger stay as they are."""
+    run = S.new_run_dir(spark, "release_preview")
+    lake_root, ledger_root = _lake_copy(spark, data_dir, run), _ledger_copy(spark, data_dir, run)
+    wh = TB.Warehouse(f"{run}/warehouse")
+    R.publish(spark, wh, lake_root)
+    return preview(
+        _pages(spark, data_dir), wh, lake_root, ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH, S.loaded_at(spark)
+    )
+
+
+def _rows_after(spark, data_dir, rows):
+    """Labelled lake rows as ``rows`` says a refresh leaves them."""
+    args = (_pages(spark, data_dir), _staged(spark, data_dir), _ledger(spark, data_dir))
+    return X.label_rows(rows(*args, S.as_of(spark), S.DEFAULT_START_MONTH))
+
+
+def migration_check(spark, data_dir):
+    """How figures of the old id self-join differ from the new ones, and why."""
+    return self_join_figures(_rows_after(spark, data_dir, R.refreshed_rows))
+
+
+def occurrence_trend(spark, data_dir):
+    """Violent and property offenses by the month in which they happened."""
+    return trend_by_occurrence(_rows_after(spark, data_dir, R.corrected_rows), S.as_of(spark), S.DEFAULT_START_MONTH)
+
+
+def area_recovery(spark, data_dir):
+    """The repaired lake rows, each with the best known area."""
+    return with_area(LK.with_report_month(repaired(LK.regular_rows(_lake(spark, data_dir)))))
+
+
 def late_corrections_merge(spark, data_dir):
     run = S.new_run_dir(spark, "late_corrections_merge")
     lake_root = _lake_copy(spark, data_dir, run)

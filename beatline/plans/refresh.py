@@ -145,7 +145,7 @@ def live_feed_load(
     return TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
-def _current(spark: SparkSession, warehouse: TB.Warehouse, lake_root: str, target: str) -> bool:
+def is_current(spark: SparkSession, warehouse: TB.Warehouse, lake_root: str, target: str) -> bool:
     """Whether the fact table of ``target`` shows this warehouse's staged table as it is now."""
     staged = warehouse.holds(spark, warehouse.source(TB.STAGED_TABLE), lake_root)
     return bool(staged) and bool(warehouse.holds(spark, warehouse.model(TB.FACT_TABLE, target), staged[VERSION]))
@@ -234,7 +234,7 @@ def monthly_refresh(
     fact_name = warehouse.model(TB.FACT_TABLE, target)
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
     if not months:
-        if _current(spark, warehouse, lake_root, target):
+        if is_current(spark, warehouse, lake_root, target):
             return TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
         fact = publish(spark, warehouse, lake_root, target, partitions)
         _note_loads(spark, ledger_root, fact_name)
@@ -310,13 +310,13 @@ class Corrections:
 
 
 def corrections(
-    pages: DataFrame, lake_root: str, ledger_root: str, as_of, start_month, quarantine_root: str | None = None, stopped=()
+    pages: DataFrame, warehouse: TB.Warehouse, lake_root: str, ledger_root: str, as_of, start_month
 ) -> Corrections | None:
     """The months that the feed loads or corrects, and their rows afterwards; None if nothing differs.
 
     In the ledger's and the missing months, the feed's winning records replace
     every lake row of their offense, in whichever month it lies. A month changed
-    if its rows before and after differ, or if it is in ``stopped``. Nothing but
+    if its rows before and after differ, or if an earlier run stopped while changing it. Nothing but
     the quarantine is written.
     """
     spark = pages.sparkSession
@@ -334,9 +334,10 @@ def corrections(
     added = fed.where(~in_months("report_month", missing)).withColumn("n", F.lit(1))
     differing = added.unionByName(replaced).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
     corrected = [r[0] for r in differing.select("report_month").distinct().collect()]
-    changed = [*{*missing, *corrected, *stopped}]
-    if changed and quarantine_root:
-        write_quarantine(pages, typed, quarantine_root)
+    stopped = _open_corrections(spark, warehouse.path("corrections"))
+    changed = [*{*missing, *corrected, *(m for months in stopped.values() for m in months)}]
+    if changed:
+        write_quarantine(pages, typed, warehouse.path("quarantine"))
     typed.unpersist()
     if not changed:
         return None
@@ -357,20 +358,29 @@ def corrected_refresh(
     note is closed after the ledger; a run that stopped in between is made good by the next one.
     """
     spark = pages.sparkSession
-    notes, fact_name = warehouse.path("corrections"), warehouse.model(TB.FACT_TABLE, target)
-    stopped = _open_corrections(spark, notes)
-    found = corrections(
-        pages, lake_root, ledger_root, as_of, start_month, warehouse.path("quarantine"),
-        {m for months in stopped.values() for m in months},
-    )
+    fact_name = warehouse.model(TB.FACT_TABLE, target)
+    found = corrections(pages, warehouse, lake_root, ledger_root, as_of, start_month)
     if found is None:
-        if _current(spark, warehouse, lake_root, target):
+        if is_current(spark, warehouse, lake_root, target):
             return TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
         fact = publish(spark, warehouse, lake_root, target, partitions, summaries=summaries)
         _note_loads(spark, ledger_root, fact_name)
         return fact
 
-    runs = {**stopped, uuid.uuid4().hex: found.changed}
+    return apply_corrections(found, warehouse, lake_root, ledger_root, loaded_at, partitions, target, summaries)
+
+
+def apply_corrections(
+    found: Corrections, warehouse: TB.Warehouse, lake_root: str, ledger_root: str, loaded_at,
+    partitions=None, target: str = "prod", summaries: bool = False,
+) -> DataFrame:
+    """Write the changed months to the lake, publish them in ``target`` and record them in the ledger.
+
+    Returns the fact table. Runs that stopped before are taken as done: ``found`` has their months.
+    """
+    spark = found.rows.sparkSession
+    notes, fact_name = warehouse.path("corrections"), warehouse.model(TB.FACT_TABLE, target)
+    runs = {**_open_corrections(spark, notes), uuid.uuid4().hex: found.changed}
     _note_corrections(spark, notes, runs, ended=False)
     TB.write_month_partitions(found.rows, lake_root, found.changed, partitions)
     fact = publish(spark, warehouse, lake_root, target, partitions, found.changed, summaries)
@@ -381,6 +391,25 @@ def corrected_refresh(
     return fact
 
 
+def refreshed_rows(pages: DataFrame, lake: DataFrame, ledger: DataFrame, as_of, start_month) -> DataFrame:
+    """The lake as ``monthly_refresh`` leaves it, with nothing written: the feed's records in the missing
+    months, the lake's own rows in all others. Both carry ``report_month``."""
+    missing = L.missing_month_list(lake.sparkSession, ledger, as_of, start_month)
+    columns = [*OFFENSE_COLUMNS, "report_month"]
+    loaded = winning_records(pages).where(in_months("report_month", missing)).select(*columns)
+    return lake.where(~in_months("report_month", missing)).select(*columns).unionByName(loaded)
+
+
+def corrected_rows(pages: DataFrame, lake: DataFrame, ledger: DataFrame, as_of, start_month) -> DataFrame:
+    """The lake as ``corrected_refresh`` leaves it, with nothing written."""
+    missing = L.missing_month_list(lake.sparkSession, ledger, as_of, start_month)
+    recorded = [*{*missing, *(r[0] for r in L.ledger_months(ledger).collect())}]
+    columns = [*OFFENSE_COLUMNS, "report_month"]
+    winners = winning_records(pages).select(*columns)
+    kept = lake.where(~in_months("report_month", missing)).join(winners.select("offense_id"), "offense_id", "left_anti")
+    return winners.where(in_months("report_month", recorded)).unionByName(kept.select(*columns))
+
+
 def late_corrections_merge(
     pages: DataFrame, lake_root: str, ledger_root: str, work_root: str, loaded_at
 ) -> DataFrame:
@@ -440,22 +469,31 @@ WATERMARK_COMMIT_SQL = (
     "GROUP BY m.report_month"
 )
 
-MONTHLY_REFRESH_SQL = (
-    "SELECT report_number, offense_id, report_datetime, crime_against_category, offense_parent_group, offense, "
-    f"{LABEL_CASE_SQL} AS violent_or_property_category, mcpp AS area, longitude, latitude, report_month FROM ("
+# The lake's rows after a monthly refresh, and after one that corrects loaded months.
+REFRESHED_ROWS_SQL = (
     f"SELECT {_COLS}, {_MONTH} AS report_month FROM ({REGULAR_ROWS_SQL}) "
     f"WHERE {_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT report_month FROM ({MISSING_MONTHS_SQL})) "
-    f"UNION ALL SELECT {_COLS}, report_month FROM ({CATCH_UP_LOAD_SQL}))"
+    f"UNION ALL SELECT {_COLS}, report_month FROM ({CATCH_UP_LOAD_SQL})"
 )
 
-CORRECTED_REFRESH_SQL = (
+CORRECTED_ROWS_SQL = (
     f"WITH w AS ({WINNING_RECORDS_SQL}), m AS ({MISSING_MONTHS_SQL}) "
-    "SELECT report_number, offense_id, report_datetime, crime_against_category, offense_parent_group, offense, "
-    f"{LABEL_CASE_SQL} AS violent_or_property_category, mcpp AS area, longitude, latitude, report_month FROM ("
     f"SELECT {_COLS}, report_month FROM w WHERE report_month IN (SELECT report_month FROM m UNION SELECT report_month FROM load_ledger) "
     f"UNION ALL SELECT {_COLS}, {_MONTH} AS report_month FROM ({REGULAR_ROWS_SQL}) "
     "WHERE (offense_id IS NULL OR offense_id NOT IN (SELECT offense_id FROM w)) "
-    f"AND ({_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT report_month FROM m)))"
+    f"AND ({_MONTH} IS NULL OR {_MONTH} NOT IN (SELECT report_month FROM m))"
+)
+
+_FACT = (
+    "SELECT report_number, offense_id, report_datetime, crime_against_category, offense_parent_group, offense, "
+    f"{LABEL_CASE_SQL} AS violent_or_property_category, mcpp AS area, longitude, latitude, report_month FROM "
+)
+MONTHLY_REFRESH_SQL = f"{_FACT}({REFRESHED_ROWS_SQL})"
+CORRECTED_REFRESH_SQL = f"{_FACT}({CORRECTED_ROWS_SQL})"
+
+SUMMARY_REFRESH_SQL = (
+    "SELECT report_month, area, offense_parent_group, offense, violent_or_property_category, count(*) AS offense_count "
+    f"FROM ({CORRECTED_REFRESH_SQL}) GROUP BY ALL"
 )
 
 LATE_CORRECTIONS_MERGE_SQL = (
@@ -481,3 +519,26 @@ STREAM_MONTHLY_COUNTS_SQL = (
     f"SELECT report_month, {LABEL_CASE_SQL} AS violent_or_property_category, count(*) AS offense_count "
     f"FROM ({WINNING_RECORDS_SQL}) GROUP BY 1, 2"
 )
+
+MIGRATION_CHECK_SQL = (
+    f"WITH r AS (SELECT coalesce(offense_id, 'nan') AS id, row_number() OVER () AS k, report_month AS m, {LABEL_CASE_SQL} AS label "
+    f"FROM ({REFRESHED_ROWS_SQL})) SELECT a.m AS report_month, b.label AS violent_or_property_category, count(*) AS original_count, "
+    "count(*) FILTER (WHERE a.k = b.k) AS new_count, count(*) FILTER (WHERE a.k <> b.k AND a.id = 'nan') AS missing_ids, "
+    "count(*) FILTER (WHERE a.k <> b.k AND a.id <> 'nan') AS repeated_ids FROM r a JOIN r b ON a.id = b.id GROUP BY 1, 2"
+)
+
+OCCURRENCE_TREND_SQL = (
+    f"WITH r AS (SELECT {LABEL_CASE_SQL} AS label, CAST(date_trunc('month', offense_start_datetime) AS DATE) AS m, report_month "
+    f"FROM ({CORRECTED_ROWS_SQL})), "
+    "n AS (SELECT label, m, datediff('month', m, report_month) AS d FROM r WHERE label IN ('violent', 'property') "
+    "AND m >= DATE '2022-01-01' AND datediff('month', m, report_month) BETWEEN 0 AND 12), "
+    "months AS (SELECT CAST(unnest(generate_series(TIMESTAMP '2022-01-01', TIMESTAMP '2026-09-01', INTERVAL 1 MONTH)) AS DATE) AS m), "
+    "c AS (SELECT l.label, months.m, k.k, (SELECT count(*) FROM n WHERE n.label = l.label AND n.m = months.m AND n.d <= k.k) AS c, "
+    "datediff('month', months.m, DATE '2026-09-01') AS age FROM months, (SELECT unnest(['violent', 'property']) AS label) l, "
+    "(SELECT unnest(range(13)) AS k) k), "
+    "g AS (SELECT a.label, a.k, CASE WHEN sum(b.c) = 0 THEN 1.0 ELSE sum(a.c) / sum(b.c) END AS g FROM c a JOIN c b "
+    "ON a.label = b.label AND a.m = b.m AND b.k = a.k - 1 WHERE a.age >= a.k GROUP BY 1, 2) "
+    "SELECT m AS offense_month, label AS violent_or_property_category, c AS reported_count, CAST(c * coalesce((SELECT product(g.g) "
+    "FROM g WHERE g.label = c.label AND g.k > c.k), 1.0) AS DOUBLE) AS estimated_count FROM c "
+    "WHERE k = least(age, 12) AND m >= DATE '2025-01-01'"
+)

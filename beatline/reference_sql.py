@@ -16,6 +16,7 @@ from beatline.operators import transforms as X
 from beatline.operators.history import OFFENSE_HISTORY_SQL
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
+from beatline.plans.release import RELEASE_PREVIEW_SQL
 from beatline.sources import feed as FD
 
 REFERENCE_SQL = {
@@ -82,6 +83,10 @@ REFERENCE_SQL = {
     "watermark_commit": R.WATERMARK_COMMIT_SQL,
     "monthly_refresh": R.MONTHLY_REFRESH_SQL,
     "corrected_refresh": R.CORRECTED_REFRESH_SQL,
+    "summary_refresh": R.SUMMARY_REFRESH_SQL,
+    "release_preview": RELEASE_PREVIEW_SQL,
+    "migration_check": R.MIGRATION_CHECK_SQL,
+    "occurrence_trend": R.OCCURRENCE_TREND_SQL,
     "offense_history": OFFENSE_HISTORY_SQL,
     "late_corrections_merge": R.LATE_CORRECTIONS_MERGE_SQL,
     "monthly_parquet_sink": R.MONTHLY_PARQUET_SINK_SQL,
