@@ -142,7 +142,12 @@ def find_copies(docs: DataFrame, text: str = "text", new: Column | None = None)
 
 
 def drop_copies(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with one row left of each group of equal texts, all columns unchanged."""
+    """``docs`` with one row left of each group of equal texts, all columns unchanged.
+
+    Null texts count as empty ones. It is the row with the largest ``doc_id``, a null one only if there is no
+    other; of rows that repeat both id and text, any one stays. An empty table stays empty;
+    other columns may have any names.
+    """
     found = find_copies(docs, text).select("doc_id", "text_sha256", "kept", (F.col("keep_rows") > 1).alias("repeated"))
     # most documents stay: only those that do not are joined with the texts
     return leave_out(docs, staged(found.where(~F.col("kept") | F.col("repeated")).distinct(), "text-copies"), text)
@@ -160,5 +165,5 @@ def leave_out(docs: DataFrame, out: DataFrame, text: str = "text") -> DataFrame:
     if repeated.isEmpty():
         return once
     # rows that repeat both id and text: any one of them stands for the others
-    again = here.join(repeated, same, "left_semi").withColumn("text_sha256_", F.sha2(utf8(F.col(text)), 256))
-    return once.unionByName(again.dropDuplicates(["doc_id", "text_sha256_"]).drop("text_sha256_"))
+    again = here.join(repeated, same, "left_semi").select(F.struct("*").alias("row"), "doc_id", F.sha2(utf8(F.col(text)), 256).alias("digest"))
+    return once.unionByName(again.dropDuplicates(["doc_id", "digest"]).select("row.*"))

@@ -34,16 +34,15 @@ def quality_weight(text: str = "text") -> Column:
 
 
 def _keyed(docs: DataFrame, text: str, weight: Column, seed: int) -> DataFrame:
-    """``docs`` with a struct column ``draw_``: size and sampling key of each document.
+    """``row`` (all of ``docs`` in one column, so that no name can clash), ``source`` and ``draw_``: size and sampling key.
 
     Chances depend on the text, too, so that rows that share an id, or have none, are drawn one by one.
     """
     size = F.regexp_count(whole_text(text), F.lit(WORD)).cast("long")
     chance = (F.xxhash64("doc_id", text, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) + 0.5) / F.lit(float(1 << 53))
     bounded = F.greatest(F.lit(LOW), F.least(F.lit(HIGH), F.coalesce(weight, F.lit(LOW))))
-    return docs.withColumn(
-        "draw_", F.struct((-F.log(chance) / bounded).alias("key"), "doc_id", size.alias("size"), F.xxhash64(text).alias("mark"))
-    )
+    draw = F.struct((-F.log(chance) / bounded).alias("key"), "doc_id", size.alias("size"), F.xxhash64(text).alias("mark"))
+    return docs.select(F.struct("*").alias("row"), "source", draw.alias("draw_"))
 
 
 def source_weights(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> DataFrame:
@@ -141,10 +140,14 @@ def mix(docs: DataFrame, text: str = "text", weight: Column | None = None, seed:
 
 
 def mixed(docs: DataFrame, text: str = "text", weight: Column | None = None, seed: int = SEED) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged."""
+    """The mix itself: each row of ``docs`` as often as it is taken, columns unchanged.
+
+    See ``mix`` for texts, sources and ids that are null or repeated. An empty table stays empty; other
+    columns may have any names.
+    """
     weight = quality_weight(text) if weight is None else weight
     keyed = _keyed(docs, text, weight, seed)
     plan = _planned(staged(keyed.select("source", "draw_"), "document-draws"))
     rows = _counted(keyed, plan).where("copies_ > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("copies_")))
-    return rows.withColumn("copy_", copies).select(*docs.columns)
+    return rows.select("row", copies).select("row.*")

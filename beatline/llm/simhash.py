@@ -192,7 +192,8 @@ def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4, tex
     """``docs`` with one row left of each component, columns unchanged.
 
     It is the one with the smallest ``doc_id``; rows that share it, or have
-    none, are told apart by a hash of their text.
+    none, are told apart by a hash of their text. Null and blank texts are near
+    copies of each other, so one of them stays. An empty table stays empty; other columns may have any names.
     """
     digest = F.sha2(utf8(text), 256).alias("text_sha256")
     prints = staged(fingerprints(docs, words, text, digest), "simhash-fingerprints")
