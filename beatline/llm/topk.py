@@ -4,8 +4,9 @@ Vectors are cut into slices; each slice gives every query a list of partial
 scores, spread over blocks of vectors. First, the best entries of each list are
 gathered and scored in full: the k-th best of them is a score that the answer
 surely reaches. A vector whose partial scores all lie below that score divided by
-the number of lists cannot reach it, so in the second phase each list only sends
-the entries above this cutoff. In the third phase the vectors found are scored in full.
+the number of lists cannot reach it, so in the second phase each list only gives
+the entries above this cutoff. In the third phase the vectors found are scored in full,
+in the task that found them, and only the best of each query are sent on.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ LISTS = 2
 # Rows of a block of vectors and of a block of queries; a task compares one with the other.
 VECTOR_BLOCK = 4_096
 QUERY_BLOCK = 1_024
+SCORED = "query_id long, vec_id long, score long"
 # Up to this sum of products, doubles hold every integer score exactly.
 EXACT = 2.0**53
 
@@ -113,7 +115,26 @@ def _in_full(pairs: DataFrame, vectors: DataFrame, queries: DataFrame, across: i
     rows = _placed(vectors, "across", across, "down", down).withColumn("asks", F.lit(False))
     rows = rows.unionByName(_placed(queries, "down", down, "across", across).withColumn("asks", F.lit(True)))
     both = pairs.groupBy("across", "down").cogroup(rows.groupBy("across", "down"))
-    return both.applyInPandas(run, "query_id long, vec_id long, score long")
+    return both.applyInPandas(run, SCORED)
+
+
+def _reaching(k: int):
+    """The ``k`` best of each query in a pair of blocks, among the vectors one of whose partial scores reaches the cutoff."""
+
+    def run(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        width = max([1, *map(len, vectors["v"]), *map(len, queries["v"])])
+        asked, known = _matrix(queries["v"], width), _matrix(vectors["v"], width)
+        edges = [width * i // LISTS for i in range(LISTS + 1)]
+        parts = [_scores(asked[:, a:b], known[:, a:b]) for a, b in zip(edges, edges[1:])]
+        # partial * LISTS >= cutoff, in doubles rounded down to stay on the safe side
+        floor = np.nextafter(queries["cutoff"].fillna(-np.inf).to_numpy(np.float64) / LISTS, -np.inf)[:, None]
+        lines, columns = np.nonzero(np.any([part >= floor for part in parts], axis=0))
+        query_ids, ids = queries["vec_id"].to_numpy()[lines], vectors["vec_id"].to_numpy()[columns]
+        found = pd.DataFrame({"query_id": query_ids, "vec_id": ids, "score": sum(part[lines, columns] for part in parts)})
+        found = found[query_ids != ids].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return found.groupby("query_id").head(k)
+
+    return run
 
 
 def _best(scored: DataFrame, k: int) -> DataFrame:
@@ -164,14 +185,8 @@ def top_k(
     cutoff = F.when(F.col("n") >= k, F.col("least"))
     cutoffs = staged(reached.select(F.col("query_id").alias("vec_id"), cutoff.alias("cutoff")), "score-cutoffs")
 
-    def above(queries: pd.DataFrame, vectors: pd.DataFrame, scores: np.ndarray):
-        # partial * LISTS >= cutoff, in doubles rounded down to stay on the safe side
-        floor = np.nextafter(queries["cutoff"].fillna(-np.inf).to_numpy(np.float64) / LISTS, -np.inf)
-        lines, columns = np.nonzero(scores >= floor[:, None])
-        other = queries["vec_id"].to_numpy()[lines] != vectors["vec_id"].to_numpy()[columns]
-        return lines[other], columns[other]
-
-    # two: the cutoffs travel with the queries; three: what passed is scored in full
-    passed = _listed(left, right.join(cutoffs, "vec_id", "left"), above, schema)
-    found = _in_full(passed, rows, queries, across, down, k)
+    # two: the cutoffs travel with the queries; three: what reaches one is scored in full on the spot
+    asking = _placed(queries.join(cutoffs, "vec_id", "left"), "down", down, "across", across)
+    blocks = _placed(rows, "across", across, "down", down).groupBy("across", "down")
+    found = blocks.cogroup(asking.groupBy("across", "down")).applyInPandas(_reaching(k), SCORED)
     return _best(found, k).select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
