@@ -7,7 +7,10 @@ of a month holds, gaps are visible, and reloads keep their history.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +108,44 @@ def commit_rows(counts: DataFrame, months: list[dt.date], loaded_at: dt.datetime
     )
 
 
-def append_ledger(rows: DataFrame, path: str) -> None:
-    """Append ledger rows; earlier rows are never rewritten."""
-    rows.select("report_month", "row_count", "loaded_at").write.mode("append").parquet(path)
+def _rename_new(jvm, source, target) -> bool:
+    """Rename a file unless the target exists; whether it was done."""
+    files = jvm.org.apache.hadoop.fs
+    context = files.FileContext.getFileContext(target.toUri(), SparkContext._active_spark_context._jsc.hadoopConfiguration())
+    options = SparkContext._gateway.new_array(getattr(files, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
+def append_ledger(rows: DataFrame, path: str, only_missing: bool = False) -> None:
+    """Append ledger rows; earlier rows are never rewritten.
+
+    Every append is one numbered file that only one run can create. A run that finds its
+    number taken reads the ledger again and takes the next one. With ``only_missing``, months that
+    another run recorded in the meantime are left out, so two loads that run at
+    the same time leave one row per month.
+    """
+    spark = rows.sparkSession
+    jvm, rows = spark._jvm, rows.select("report_month", "row_count", "loaded_at")
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    place = lambda name: jvm.org.apache.hadoop.fs.Path(folder, name)
+    while True:
+        taken = [f.getPath().getName() for f in store.globStatus(place("commit-*.parquet")) or []]
+        number = 1 + max((int(name[len("commit-"):-len(".parquet")]) for name in taken), default=0)
+        new = rows.join(ledger_months(read_ledger(spark, path)), "report_month", "left_anti") if only_missing else rows
+        own = f"_new-{uuid.uuid4().hex}"
+        new.select(*LEDGER_SCHEMA.names).coalesce(1).write.parquet(f"{path}/{own}")
+        written = store.globStatus(place(f"{own}/part-*.parquet"))
+        done = not written or _rename_new(jvm, written[0].getPath(), place(f"commit-{number:08d}.parquet"))
+        store.delete(place(own), True)
+        if done:
+            return
 
 
 def copy_ledger(ledger: DataFrame, path: str) -> None:

@@ -92,8 +92,10 @@ def load_months(
         records = records.fillna(missing_text, STRING_COLUMNS)
     TB.write_month_partitions(records.select(*OFFENSE_COLUMNS, "report_month"), lake_root, months)
     typed.unpersist()
+    # counted at once, one row per month: a later run may replace the files
     written = TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
-    return written.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
+    counts = written.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count")).collect()
+    return spark.createDataFrame(counts, "report_month date, row_count bigint")
 
 
 def historical_backfill(
@@ -119,7 +121,7 @@ def catch_up_load(
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
     counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
     if months:
-        L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+        L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root, only_missing=True)
     return months, TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
@@ -141,7 +143,7 @@ def live_feed_load(
         ).write.parquet(folder)
         pages = spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)
         counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
-        L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+        L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root, only_missing=True)
     return TB.read_month_partitions(spark, lake_root).where(in_months("report_month", months))
 
 
@@ -241,12 +243,11 @@ def monthly_refresh(
         return fact
     ensure_checkpoint_dir(spark)
     counts = load_months(pages, months, lake_root, warehouse.path("quarantine"), missing_text)
-    counts = counts.checkpoint(eager=True)
     changed = None
     if incremental:
         changed = [*{*months, *_reloaded(spark, ledger_root, fact_name), *_resized(spark, lake_root, warehouse)}]
     fact = publish(spark, warehouse, lake_root, target, partitions, changed)
-    L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root)
+    L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root, only_missing=True)
     _note_loads(spark, ledger_root, fact_name)
     return fact
 
