@@ -28,6 +28,7 @@ from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.release import release_preview as preview
+from beatline.plans.release_records import release_records
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS
 from beatline.sources import feed as FD
 from beatline.sources import lake as LK
@@ -521,6 +522,17 @@ def corrected_refresh(spark, data_dir):
     )
 
 
+def quarantine_release(spark, data_dir):
+    """The monthly run with corrections, then a release of set-aside records whose offense is found
+    nowhere else; returns the released records."""
+    run = S.new_run_dir(spark, "quarantine_release")
+    lake_root, ledger_root = _lake_copy(spark, data_dir, run), _ledger_copy(spark, data_dir, run)
+    pages, wh = _pages(spark, data_dir), TB.Warehouse(f"{run}/warehouse")
+    loaded_at = S.loaded_at(spark)
+    R.corrected_refresh(pages, wh, lake_root, ledger_root, S.as_of(spark), S.DEFAULT_START_MONTH, loaded_at)
+    return release_records(pages, _staged(spark, data_dir), wh, lake_root, ledger_root, loaded_at)
+
+
 def summary_refresh(spark, data_dir):
     """Monthly summaries of the published table, renewed by the run that corrects it."""
     run = S.new_run_dir(spark, "summary_refresh")

@@ -108,11 +108,14 @@ def commit_rows(counts: DataFrame, months: list[dt.date], loaded_at: dt.datetime
     )
 
 
-def _rename_new(jvm, source, target) -> bool:
-    """Rename a file unless the target exists; whether it was done."""
+def rename_file(jvm, source, target, overwrite: bool = False) -> bool:
+    """Rename a file in one step; whether it was done. An existing target stays unless ``overwrite`` is set."""
     files = jvm.org.apache.hadoop.fs
     context = files.FileContext.getFileContext(target.toUri(), SparkContext._active_spark_context._jsc.hadoopConfiguration())
-    options = SparkContext._gateway.new_array(getattr(files, "Options$Rename"), 0)
+    rename = getattr(files, "Options$Rename")
+    options = SparkContext._gateway.new_array(rename, int(overwrite))
+    if overwrite:
+        options[0] = rename.OVERWRITE
     try:
         context.rename(source, target, options)
     except Py4JJavaError as error:
@@ -142,7 +145,7 @@ def append_ledger(rows: DataFrame, path: str, only_missing: bool = False) -> Non
         own = f"_new-{uuid.uuid4().hex}"
         new.select(*LEDGER_SCHEMA.names).coalesce(1).write.parquet(f"{path}/{own}")
         written = store.globStatus(place(f"{own}/part-*.parquet"))
-        done = not written or _rename_new(jvm, written[0].getPath(), place(f"commit-{number:08d}.parquet"))
+        done = not written or rename_file(jvm, written[0].getPath(), place(f"commit-{number:08d}.parquet"))
         store.delete(place(own), True)
         if done:
             return

@@ -28,7 +28,7 @@ from beatline.plans import ledger as L
 from beatline.plans import tables as TB
 from beatline.schema import FEED_PAGE_SCHEMA, OFFENSE_COLUMNS, STRING_COLUMNS
 from beatline.settings import ensure_checkpoint_dir, to_date
-from beatline.sources.live_feed import land_months
+from beatline.sources.live_feed import Feed, land_months
 from beatline.sources.feed import decode_records, latest_versions, quarantined, type_records, typed_good, with_verdict
 
 # Properties of published tables: the version of the staged table, and how often each month was loaded.
@@ -75,6 +75,12 @@ def winning_records(pages: DataFrame) -> DataFrame:
     return _winners(type_records(decode_records(pages, keep=("page_id", "fetched_at"))))
 
 
+def month_records(typed: DataFrame, months: list[dt.date], missing_text: str | None = None) -> DataFrame:
+    """The winning ones of typed feed records in the given months, with missing text values as ``missing_text``."""
+    records = _winners(typed).where(in_months("report_month", months))
+    return records if missing_text is None else records.fillna(missing_text, STRING_COLUMNS)
+
+
 def load_months(
     pages: DataFrame, months: list[dt.date], lake_root: str, quarantine_root: str | None = None, missing_text: str | None = None
 ) -> DataFrame:
@@ -87,9 +93,7 @@ def load_months(
     typed = typed_records(pages)
     if quarantine_root:
         write_quarantine(pages, typed, quarantine_root)
-    records = _winners(typed).where(in_months("report_month", months))
-    if missing_text is not None:
-        records = records.fillna(missing_text, STRING_COLUMNS)
+    records = month_records(typed, months, missing_text)
     TB.write_month_partitions(records.select(*OFFENSE_COLUMNS, "report_month"), lake_root, months)
     typed.unpersist()
     # counted at once, one row per month: a later run may replace the files
@@ -127,7 +131,7 @@ def catch_up_load(
 
 def live_feed_load(
     spark: SparkSession, landing: str, lake_root: str, ledger_root: str, as_of, start_month, loaded_at,
-    row_limit: int, missing_text: str | None = None, quarantine_root: str | None = None, **transport_options,
+    row_limit: int, feed: Feed, missing_text: str | None = None, quarantine_root: str | None = None,
 ) -> DataFrame:
     """Fetch the months missing from the ledger from the live feed and load them; returns their rows.
 
@@ -138,7 +142,7 @@ def live_feed_load(
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
     if months:
         folder = f"{landing}/fetch-{uuid.uuid4().hex[:12]}"
-        land_months(spark, months, row_limit, **transport_options).select(
+        land_months(spark, months, row_limit, feed).select(
             F.monotonically_increasing_id().alias("page_id"), "*"
         ).write.parquet(folder)
         pages = spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)
@@ -296,6 +300,11 @@ def _open_corrections(spark: SparkSession, notes: str) -> dict[str, list[dt.date
     return {r.run: [*r.months, *([None] if r.undated else [])] for r in runs.where("NOT ended").collect()}
 
 
+def stopped_months(spark: SparkSession, warehouse: TB.Warehouse) -> list[dt.date | None]:
+    """Months that runs were changing when they stopped."""
+    return [month for months in _open_corrections(spark, warehouse.path("corrections")).values() for month in months]
+
+
 def _note_corrections(spark: SparkSession, notes: str, runs: dict[str, list[dt.date | None]], ended: bool) -> None:
     rows = [(run, month, ended) for run, months in runs.items() for month in months]
     spark.createDataFrame(rows, "run string, report_month date, ended boolean").coalesce(1).write.mode("append").parquet(notes)
@@ -335,8 +344,7 @@ def corrections(
     added = fed.where(~in_months("report_month", missing)).withColumn("n", F.lit(1))
     differing = added.unionByName(replaced).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
     corrected = [r[0] for r in differing.select("report_month").distinct().collect()]
-    stopped = _open_corrections(spark, warehouse.path("corrections"))
-    changed = [*{*missing, *corrected, *(m for months in stopped.values() for m in months)}]
+    changed = [*{*missing, *corrected, *stopped_months(spark, warehouse)}]
     if changed:
         write_quarantine(pages, typed, warehouse.path("quarantine"))
     typed.unpersist()

@@ -195,13 +195,13 @@ def register_lake_files(spark: SparkSession, name: str, location: str) -> DataFr
     return spark.table(name)
 
 
-def _text(value: str) -> str:
+def quoted(value: str) -> str:
     """A string literal in SQL."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def set_properties(spark: SparkSession, name: str, properties: dict[str, str]) -> None:
-    pairs = ", ".join(f"{_text(k)} = {_text(v)}" for k, v in properties.items())
+    pairs = ", ".join(f"{quoted(k)} = {quoted(v)}" for k, v in properties.items())
     spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ({pairs})")
 
 
@@ -272,14 +272,14 @@ def view_columns_sql() -> str:
     )
 
 
-def staging_view_sql(staged: str) -> str:
-    """The ten-column staging view over the staged table."""
-    return f"SELECT {view_columns_sql()} FROM {staged}"
+def staging_view_sql(staged: str, extra: tuple[str, ...] = ()) -> str:
+    """The ten-column staging view over the staged table, with ``extra`` columns of it if asked for."""
+    return f"SELECT {', '.join([view_columns_sql(), *extra])} FROM {staged}"
 
 
-def publish_staging_view(spark: SparkSession, staged: str, view: str) -> DataFrame:
+def publish_staging_view(spark: SparkSession, staged: str, view: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Publish the labelled view over the staged table; it stores no rows."""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_view_sql(staged)}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {staging_view_sql(staged, extra)}")
     return spark.table(view)
 
 

@@ -17,6 +17,7 @@ from beatline.operators.history import OFFENSE_HISTORY_SQL
 from beatline.plans import ledger as L
 from beatline.plans import refresh as R
 from beatline.plans.release import RELEASE_PREVIEW_SQL
+from beatline.plans.release_records import QUARANTINE_RELEASE_SQL
 from beatline.sources import feed as FD
 
 REFERENCE_SQL = {
@@ -83,6 +84,7 @@ REFERENCE_SQL = {
     "watermark_commit": R.WATERMARK_COMMIT_SQL,
     "monthly_refresh": R.MONTHLY_REFRESH_SQL,
     "corrected_refresh": R.CORRECTED_REFRESH_SQL,
+    "quarantine_release": QUARANTINE_RELEASE_SQL,
     "summary_refresh": R.SUMMARY_REFRESH_SQL,
     "release_preview": RELEASE_PREVIEW_SQL,
     "migration_check": R.MIGRATION_CHECK_SQL,

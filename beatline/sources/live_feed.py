@@ -9,12 +9,8 @@ full; a range that cannot be split further raises instead of losing rows.
 Executors run this module's code, so it depends only on the standard
 library and PySpark; ``register`` ships it to the workers by value.
 
-Transports:
-
-* ``http`` (default): the JSON API at ``url`` with a timeout; a bad status
-  or a body that is not a JSON array raises, and Spark retries the task.
-* ``replay``: answers from recorded records in a Parquet folder
-  (``replay_path``, one string column per feed key), for offline runs.
+Requests go through a ``Feed``: ``HttpFeed`` asks the JSON API at a URL, and
+anything else that answers range requests can take its place.
 """
 
 from __future__ import annotations
@@ -55,12 +51,27 @@ def records_of(status: int, body: str) -> list[dict] | None:
     return records if isinstance(records, list) else None
 
 
-class HttpTransport:
+class Feed:
+    """Answers requests for the records of a time range. Tasks get a copy, so it must be picklable."""
+
+    def respond(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> tuple[int, str]:
+        """Status and body of the answer: records from ``lo`` up to ``hi`` by report time, at most ``limit``."""
+        raise NotImplementedError
+
+    def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
+        """The records; raises for a bad status or a body that is no JSON array, and Spark repeats the task."""
+        status, body = self.respond(lo, hi, limit)
+        records = records_of(status, body)
+        if records is None:
+            raise IOError(f"feed answered {status} for {_fmt(lo)}..{_fmt(hi)}: {body[:200]}")
+        return records
+
+
+class HttpFeed(Feed):
     def __init__(self, url: str, timeout: float = 60.0, token: str | None = None):
         self.url, self.timeout, self.token = url, timeout, token
 
     def respond(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> tuple[int, str]:
-        """Status and body of the feed's answer."""
         query = urllib.parse.urlencode(
             {
                 "$where": f"report_datetime >= '{_fmt(lo)}' AND report_datetime < '{_fmt(hi)}'",
@@ -77,49 +88,10 @@ class HttpTransport:
         except urllib.error.HTTPError as error:
             return error.code, error.read().decode("utf-8", "replace")
 
-    def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
-        status, body = self.respond(lo, hi, limit)
-        records = records_of(status, body)
-        if records is None:
-            raise IOError(f"feed answered {status} for {_fmt(lo)}..{_fmt(hi)}: {body[:200]}")
-        return records
-
-
-class ReplayTransport:
-    """Recorded records answering range requests like the feed: filtered to
-    the range, ordered by report time, cut at the limit. Only the parts of the
-    recording that can hold the range are read."""
 
-    def __init__(self, path: str):
-        import pyarrow.dataset as ds
-
-        path = "/" + path[5:].lstrip("/") if path.startswith("file:") else path
-        self.recording = ds.dataset(path, format="parquet")
-
-    def fetch(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> list[dict]:
-        import pyarrow.compute as pc
-
-        time = pc.field("report_datetime")
-        rows = self.recording.to_table(columns=FEED_KEYS, filter=(time >= _fmt(lo)) & (time < _fmt(hi)))
-        return rows.sort_by([("report_datetime", "ascending"), ("offense_id", "ascending")]).slice(0, limit).to_pylist()
-
-    def respond(self, lo: dt.datetime, hi: dt.datetime, limit: int) -> tuple[int, str]:
-        records = self.fetch(lo, hi, limit)
-        return 200, json.dumps([{k: v for k, v in record.items() if v is not None} for record in records])
-
-
-def make_transport(options: dict):
-    kind = options.get("transport", "http")
-    if kind == "replay":
-        return ReplayTransport(options["replay_path"])
-    if kind == "http":
-        return HttpTransport(options["url"], float(options.get("timeout", "60")), options.get("token"))
-    raise ValueError(f"unknown transport {kind!r}")
-
-
-def fetch_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, depth: int = 0):
+def fetch_range(feed: Feed, lo: dt.datetime, hi: dt.datetime, limit: int, depth: int = 0):
     """Yield ``(lo, hi, depth, records)`` for non-full responses covering [lo, hi)."""
-    records = transport.fetch(lo, hi, limit)
+    records = feed.fetch(lo, hi, limit)
     if len(records) < limit:
         yield lo, hi, depth, records
         return
@@ -129,8 +101,8 @@ def fetch_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, depth:
     mid = mid.replace(microsecond=mid.microsecond // 1000 * 1000)
     if mid <= lo:
         mid = lo + dt.timedelta(milliseconds=1)
-    yield from fetch_range(transport, lo, mid, limit, depth + 1)
-    yield from fetch_range(transport, mid, hi, limit, depth + 1)
+    yield from fetch_range(feed, lo, mid, limit, depth + 1)
+    yield from fetch_range(feed, mid, hi, limit, depth + 1)
 
 
 class RangePartition(InputPartition):
@@ -149,24 +121,23 @@ def parse_ranges(text: str) -> list[tuple[str, str, str]]:
 
 
 class OffenseFeedReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.options = dict(options)
+    def __init__(self, options: dict, feed: Feed):
+        self.options, self.feed = dict(options), feed
 
     def partitions(self):
         return [RangePartition(*r) for r in parse_ranges(self.options["ranges"])]
 
     def read(self, partition):
-        transport = make_transport(self.options)
         limit = int(self.options.get("row_limit", "50000"))
         lo, hi = dt.datetime.fromisoformat(partition.lo), dt.datetime.fromisoformat(partition.hi)
-        for a, b, depth, records in fetch_range(transport, lo, hi, limit):
+        for a, b, depth, records in fetch_range(self.feed, lo, hi, limit):
             for i, rec in enumerate(records):
                 values = [None if rec.get(k) is None else str(rec.get(k)) for k in FEED_KEYS]
                 yield (partition.tag, _fmt(a), _fmt(b), depth, i, *values)
 
 
 class OffenseFeedDataSource(DataSource):
-    """``spark.read.format("offense_feed").option("ranges", ...).load()``"""
+    """``spark.read.format("offense_feed").option("url", ...).option("ranges", ...).load()``"""
 
     @classmethod
     def name(cls):
@@ -175,16 +146,24 @@ class OffenseFeedDataSource(DataSource):
     def schema(self):
         return OUTPUT_SCHEMA
 
+    def feed(self) -> Feed:
+        return HttpFeed(self.options["url"], float(self.options.get("timeout", "60")), self.options.get("token"))
+
     def reader(self, schema):
-        return OffenseFeedReader(self.options)
+        return OffenseFeedReader(self.options, self.feed())
 
 
-def register(spark) -> None:
-    """Register the source with the session and ship this module by value."""
+def _ship() -> None:
+    """Send this module's code to the workers by value."""
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(OffenseFeedDataSource)
+
+
+def register(spark, source: type[OffenseFeedDataSource] = OffenseFeedDataSource) -> None:
+    """Register the source with the session."""
+    _ship()
+    spark.dataSource.register(source)
 
 
 def month_ranges(months: list[dt.date]) -> str:
@@ -196,49 +175,44 @@ def month_ranges(months: list[dt.date]) -> str:
     return ";".join(parts)
 
 
-def read_feed(spark, ranges: str, row_limit: int = 50_000, **transport_options):
+def read_feed(spark, ranges: str, feed: Feed, row_limit: int = 50_000):
     """Fetch the given ranges in parallel; one row per record with its fetch range."""
-    register(spark)
-    reader = spark.read.format("offense_feed").option("ranges", ranges).option("row_limit", str(row_limit))
-    for k, v in transport_options.items():
-        reader = reader.option(k, str(v))
-    return reader.load()
 
+    class GivenFeed(OffenseFeedDataSource):
+        @classmethod
+        def name(cls):
+            return "given_offense_feed"
 
-def _fetch_batches(options: dict):
-    """``mapInPandas`` body: fetch each range of each batch, splitting full responses."""
-
-    def run(batches):
-        import pandas as pd
-
-        transport = make_transport(options)
-        columns = ["range_tag", "fetch_from", "fetch_to", "depth", "record_index", *FEED_KEYS]
-        for pdf in batches:
-            rows = []
-            for tag, lo, hi, limit in zip(pdf["range_tag"], pdf["lo"], pdf["hi"], pdf["row_limit"]):
-                lo, hi = pd.Timestamp(lo).to_pydatetime(), pd.Timestamp(hi).to_pydatetime()
-                for a, b, depth, records in fetch_range(transport, lo, hi, int(limit)):
-                    for i, rec in enumerate(records):
-                        values = [None if rec.get(k) is None else str(rec.get(k)) for k in FEED_KEYS]
-                        rows.append((str(tag), _fmt(a), _fmt(b), depth, i, *values))
-            yield pd.DataFrame(rows, columns=columns)
+        def feed(self):
+            return feed
 
-    return run
+    register(spark, GivenFeed)
+    return spark.read.format("given_offense_feed").option("ranges", ranges).option("row_limit", str(row_limit)).load()
 
 
-def refetch_ranges(ranges, **transport_options):
+def refetch_ranges(ranges, feed: Feed):
     """Fetch many ranges in parallel from a DataFrame of ``range_tag``,
     ``lo``, ``hi`` (zone-less timestamps) and ``row_limit``: each task fetches
     the ranges of its partition, so the list never passes through the driver."""
-    from pyspark import cloudpickle
+    _ship()
+
+    def run(batches):
+        import pandas as pd
+
+        columns = ["range_tag", "fetch_from", "fetch_to", "depth", "record_index", *FEED_KEYS]
+        for frame in batches:
+            for tag, lo, hi, limit in zip(frame["range_tag"], frame["lo"], frame["hi"], frame["row_limit"]):
+                lo, hi = pd.Timestamp(lo).to_pydatetime(), pd.Timestamp(hi).to_pydatetime()
+                for a, b, depth, records in fetch_range(feed, lo, hi, int(limit)):
+                    texts = [[None if rec.get(k) is None else str(rec.get(k)) for k in FEED_KEYS] for rec in records]
+                    rows = [(str(tag), _fmt(a), _fmt(b), depth, i, *values) for i, values in enumerate(texts)]
+                    yield pd.DataFrame(rows, columns=columns)
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    options = {k: str(v) for k, v in transport_options.items()}
     rows = ranges.select(
         ranges["range_tag"].cast("string"), ranges["lo"].cast("timestamp_ntz"), ranges["hi"].cast("timestamp_ntz"),
         ranges["row_limit"].cast("int"),
     )
-    return rows.mapInPandas(_fetch_batches(options), OUTPUT_SCHEMA)
+    return rows.mapInPandas(run, OUTPUT_SCHEMA)
 
 
 # Requests for one range before a run gives up, and the seconds it waits after the first failure.
@@ -248,7 +222,7 @@ PAGE_COLUMNS = (
 )
 
 
-def land_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, pause: float = PAUSE):
+def land_range(feed: Feed, lo: dt.datetime, hi: dt.datetime, limit: int, pause: float = PAUSE):
     """Yield every response for [lo, hi) as a row of PAGE_COLUMNS, rejected and full ones too.
 
     A rejected request is repeated a few times. A full response may have been cut
@@ -256,7 +230,7 @@ def land_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, pause: f
     that stays rejected or full raises.
     """
     for tried in range(TRIES):
-        status, body = transport.respond(lo, hi, limit)
+        status, body = feed.respond(lo, hi, limit)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         yield lo.isoformat(timespec="seconds"), hi.isoformat(timespec="seconds"), limit, now, status, body
         records = records_of(status, body)
@@ -271,25 +245,21 @@ def land_range(transport, lo: dt.datetime, hi: dt.datetime, limit: int, pause: f
         if seconds <= 1:
             raise RuntimeError(f"{len(records)} records in the second from {_fmt(lo)}; raise the row limit")
         mid = lo + dt.timedelta(seconds=seconds // 2)
-        yield from land_range(transport, lo, mid, limit, pause)
-        yield from land_range(transport, mid, hi, limit, pause)
+        yield from land_range(feed, lo, mid, limit, pause)
+        yield from land_range(feed, mid, hi, limit, pause)
 
 
-def land_months(spark, months: list[dt.date], row_limit: int, **transport_options):
+def land_months(spark, months: list[dt.date], row_limit: int, feed: Feed):
     """Fetch whole months in parallel, a month a task; one row per response."""
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    options = {k: str(v) for k, v in transport_options.items()}
+    _ship()
 
     def run(batches):
         import pandas as pd
 
-        transport = make_transport(options)
         names = [column.split()[0] for column in PAGE_COLUMNS.split(", ")]
         for frame in batches:
             for lo, hi in zip(frame["lo"], frame["hi"]):
-                for page in land_range(transport, dt.datetime.fromisoformat(lo), dt.datetime.fromisoformat(hi), row_limit):
+                for page in land_range(feed, dt.datetime.fromisoformat(lo), dt.datetime.fromisoformat(hi), row_limit):
                     yield pd.DataFrame([page], columns=names)
 
     ranges = [(lo, hi) for _, lo, hi in parse_ranges(month_ranges(months))]

@@ -1,27 +1,33 @@
-"""The live feed reader against recorded records: full responses are split
-until nothing is lost. The records are made up for the tests."""
+"""The live feed reader against made-up feeds: full responses are split
+until nothing is lost."""
 
 import datetime as dt
 import json
+import sys
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from beatline.sources.live_feed import FEED_KEYS, TRIES, land_range, month_ranges, read_feed, records_of, refetch_ranges
+from beatline.sources.live_feed import TRIES, Feed, land_range, month_ranges, read_feed, records_of, refetch_ranges
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _record(i, when):
-    rec = {k: None for k in FEED_KEYS}
-    rec.update(offense_id=str(i), report_number=f"R{i}", report_datetime=when.strftime("%Y-%m-%dT%H:%M:%S.%f")[:-3])
-    return rec
 
+class _Records(Feed):
+    """A made-up feed with a record for each of the given times, in order."""
 
-def _recorded(path, times):
-    rows = [_record(i, t) for i, t in enumerate(times)]
-    pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([(k, pa.string()) for k in FEED_KEYS])), path)
-    return rows
+    def __init__(self, times):
+        texts = [t.isoformat(timespec="milliseconds") for t in times]
+        self.records = sorted((text, str(i)) for i, text in enumerate(texts))
+
+    def ids(self, month):
+        return sorted(i for text, i in self.records if text.startswith(month))
+
+    def respond(self, lo, hi, limit):
+        lo, hi = (t.isoformat(timespec="milliseconds") for t in (lo, hi))
+        found = [{"offense_id": i, "report_datetime": text} for text, i in self.records if lo <= text < hi]
+        return 200, json.dumps(found[:limit])
 
 
 def _times():
@@ -32,37 +38,31 @@ def _times():
     return times
 
 
-def test_month_scan_splits_and_loses_nothing(spark, scratch):
-    path = f"{scratch}/recorded.parquet"
-    rows = _recorded(path, _times())
-    got = read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), 16, transport="replay", replay_path=path)
-    ids = sorted(r.offense_id for r in got.collect())
-    expected = sorted(r["offense_id"] for r in rows if r["report_datetime"].startswith("2026-03"))
-    assert ids == expected
+def test_month_scan_splits_and_loses_nothing(spark):
+    feed = _Records(_times())
+    got = read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), feed, 16)
+    assert sorted(r.offense_id for r in got.collect()) == feed.ids("2026-03")
     assert got.agg(F.max("depth")).first()[0] >= 3
 
 
-def test_refetch_ranges_distributed(spark, scratch):
-    path = f"{scratch}/recorded.parquet"
-    rows = _recorded(path, _times())
+def test_refetch_ranges_distributed(spark):
+    feed = _Records(_times())
     ranges = spark.createDataFrame(
         [("a", dt.datetime(2026, 3, 1), dt.datetime(2026, 3, 16), 10), ("b", dt.datetime(2026, 3, 16), dt.datetime(2026, 4, 1), 50)],
         "range_tag string, lo timestamp_ntz, hi timestamp_ntz, row_limit int",
     ).repartition(2)
-    got = refetch_ranges(ranges, transport="replay", replay_path=path).collect()
-    expected = sorted(r["offense_id"] for r in rows if r["report_datetime"].startswith("2026-03"))
-    assert sorted(r.offense_id for r in got) == expected
+    got = refetch_ranges(ranges, feed).collect()
+    assert sorted(r.offense_id for r in got) == feed.ids("2026-03")
     assert {r.range_tag for r in got} == {"a", "b"}
 
 
-def test_unsplittable_burst_raises(spark, scratch):
-    path = f"{scratch}/recorded.parquet"
-    _recorded(path, [dt.datetime(2026, 3, 5, 1, 2, 3)] * 12)
+def test_unsplittable_burst_raises(spark):
+    feed = _Records([dt.datetime(2026, 3, 5, 1, 2, 3)] * 12)
     with pytest.raises(Exception, match="one millisecond"):
-        read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), 10, transport="replay", replay_path=path).collect()
+        read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), feed, 10).collect()
 
 
-class _Moody:
+class _Moody(Feed):
     """A made-up feed that rejects some requests; it holds a record for each of 40 seconds."""
 
     def __init__(self, answers):
