@@ -58,7 +58,3 @@ def classify_normalized(group="offense_parent_group", offense="offense") -> Colu
         return usable & (F.upper(_strip(c)) == F.lit(value.upper()))
 
     return _fold(match)
-
-
-def with_label(df, name: str = "violent_or_property_category"):
-    return df.withColumn(name, classify())
