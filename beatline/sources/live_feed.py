@@ -89,20 +89,28 @@ class HttpFeed(Feed):
             return error.code, error.read().decode("utf-8", "replace")
 
 
-def fetch_range(feed: Feed, lo: dt.datetime, hi: dt.datetime, limit: int, depth: int = 0):
-    """Yield ``(lo, hi, depth, records)`` for non-full responses covering [lo, hi)."""
+def fetch_range(feed: Feed, lo: dt.datetime, hi: dt.datetime, limit: int, depth: int = 0, most: int = 0):
+    """Yield ``(lo, hi, depth, records)`` for non-full responses covering [lo, hi).
+
+    A full range that cannot be divided is asked for again with twice the limit,
+    up to ``most``, the largest limit that the feed grants; if it stays full, this raises.
+    """
     records = feed.fetch(lo, hi, limit)
+    whole = hi - lo <= dt.timedelta(milliseconds=1)
+    while whole and limit <= len(records) and limit < most:
+        limit = min(2 * limit, most)
+        records = feed.fetch(lo, hi, limit)
     if len(records) < limit:
         yield lo, hi, depth, records
         return
-    if hi - lo <= dt.timedelta(milliseconds=1):
+    if whole:
         raise RuntimeError(f"{len(records)} records in one millisecond at {_fmt(lo)}; raise the row limit")
     mid = lo + (hi - lo) / 2
     mid = mid.replace(microsecond=mid.microsecond // 1000 * 1000)
     if mid <= lo:
         mid = lo + dt.timedelta(milliseconds=1)
-    yield from fetch_range(feed, lo, mid, limit, depth + 1)
-    yield from fetch_range(feed, mid, hi, limit, depth + 1)
+    yield from fetch_range(feed, lo, mid, limit, depth + 1, most)
+    yield from fetch_range(feed, mid, hi, limit, depth + 1, most)
 
 
 class RangePartition(InputPartition):
@@ -190,10 +198,11 @@ def read_feed(spark, ranges: str, feed: Feed, row_limit: int = 50_000):
     return spark.read.format("given_offense_feed").option("ranges", ranges).option("row_limit", str(row_limit)).load()
 
 
-def refetch_ranges(ranges, feed: Feed):
+def refetch_ranges(ranges, feed: Feed, most: int = 0):
     """Fetch many ranges in parallel from a DataFrame of ``range_tag``,
     ``lo``, ``hi`` (zone-less timestamps) and ``row_limit``: each task fetches
-    the ranges of its partition, so the list never passes through the driver."""
+    the ranges of its partition, so the list never passes through the driver.
+    Single instants with more records than their limit are asked for with up to ``most``."""
     _ship()
 
     def run(batches):
@@ -203,7 +212,7 @@ def refetch_ranges(ranges, feed: Feed):
         for frame in batches:
             for tag, lo, hi, limit in zip(frame["range_tag"], frame["lo"], frame["hi"], frame["row_limit"]):
                 lo, hi = pd.Timestamp(lo).to_pydatetime(), pd.Timestamp(hi).to_pydatetime()
-                for a, b, depth, records in fetch_range(feed, lo, hi, int(limit)):
+                for a, b, depth, records in fetch_range(feed, lo, hi, int(limit), most=most):
                     texts = [[None if rec.get(k) is None else str(rec.get(k)) for k in FEED_KEYS] for rec in records]
                     rows = [(str(tag), _fmt(a), _fmt(b), depth, i, *values) for i, values in enumerate(texts)]
                     yield pd.DataFrame(rows, columns=columns)

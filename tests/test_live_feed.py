@@ -62,6 +62,16 @@ def test_unsplittable_burst_raises(spark):
         read_feed(spark, month_ranges([dt.date(2026, 3, 1)]), feed, 10).collect()
 
 
+def test_refetch_raises_the_limit_for_a_full_instant(spark):
+    feed = _Records([dt.datetime(2026, 3, 5, 1, 2, 3)] * 12 + [dt.datetime(2026, 3, 5, 1, 2, 4)] * 3)
+    ranges = spark.createDataFrame(
+        [("a", dt.datetime(2026, 3, 5), dt.datetime(2026, 3, 6), 5)], "range_tag string, lo timestamp_ntz, hi timestamp_ntz, row_limit int"
+    )
+    assert sorted(r.offense_id for r in refetch_ranges(ranges, feed, 50).collect()) == feed.ids("2026-03")
+    with pytest.raises(Exception, match="one millisecond"):
+        refetch_ranges(ranges, feed, 12).collect()  # the feed grants no more, so the answer may be cut short
+
+
 class _Moody(Feed):
     """A made-up feed that rejects some requests; it holds a record for each of 40 seconds."""
 
