@@ -136,7 +136,8 @@ def live_feed_load(
     """Fetch the months missing from the ledger from the live feed and load them; returns their rows.
 
     Every response lands in a new folder under ``landing``, in the form of the
-    feed pages. Only when all months have landed whole does the load begin, so a
+    feed pages. A response can hold tens of megabytes, so each gets a file of its own and
+    no task holds several at once. Only when all months have landed whole does the load begin, so a
     feed that fails leaves lake and ledger as they were.
     """
     months = L.missing_month_list(spark, L.read_ledger(spark, ledger_root), as_of, start_month)
@@ -144,7 +145,7 @@ def live_feed_load(
         folder = f"{landing}/fetch-{uuid.uuid4().hex[:12]}"
         land_months(spark, months, row_limit, feed).select(
             F.monotonically_increasing_id().alias("page_id"), "*"
-        ).write.parquet(folder)
+        ).write.option("maxRecordsPerFile", 1).parquet(folder)
         pages = spark.read.schema(FEED_PAGE_SCHEMA).parquet(folder)
         counts = load_months(pages, months, lake_root, quarantine_root, missing_text)
         L.append_ledger(L.commit_rows(counts, months, loaded_at), ledger_root, only_missing=True)

@@ -5,10 +5,12 @@ import datetime as dt
 import json
 import sys
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from beatline.plans.refresh import live_feed_load
 from beatline.sources.live_feed import TRIES, Feed, land_range, month_ranges, read_feed, records_of, refetch_ranges
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,6 +74,17 @@ def test_refetch_raises_the_limit_for_a_full_instant(spark):
         refetch_ranges(ranges, feed, 12).collect()  # the feed grants no more, so the answer may be cut short
 
 
+def test_each_landed_response_has_its_own_file(spark, tmp_path):
+    feed = _Records([dt.datetime(2026, 3, 5, 1, 2, i) for i in range(40)])
+    rows = live_feed_load(
+        spark, f"{tmp_path}/landing", f"{tmp_path}/lake", f"{tmp_path}/ledger", dt.date(2026, 4, 2), dt.date(2026, 3, 1),
+        dt.datetime(2026, 4, 2), 16, feed,
+    )
+    assert sorted(r.offense_id for r in rows.collect()) == feed.ids("2026-03")
+    files = [pq.ParquetFile(f).metadata.num_rows for f in tmp_path.glob("landing/*/*.parquet")]
+    assert len(files) > 3 and max(files) == 1
+
+
 class _Moody(Feed):
     """A made-up feed that rejects some requests; it holds a record for each of 40 seconds."""
 
