@@ -47,3 +47,8 @@ def test_repeats_on_a_block(spark):
             for i, days in enumerate((7, 30, 90), 1):
                 sums[i] += any(o == p and b == c and t < u <= t + dt.timedelta(days=days) for p, c, u in good)
     assert {r.offense: list(r)[1:] for r in found.collect()} == expected
+
+
+def test_respelling_moves_no_rows(spark, capsys):
+    repaired(spark.createDataFrame([{**dict.fromkeys(OFFENSE_COLUMNS), "mcpp": "a"}], OFFENSE_SCHEMA)).explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
