@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from beatline.functions.classify import OFFENSE_RULES, classify_normalized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.operators.transforms import max_before
-from beatline.schema import LABEL, OFFENSE_COLUMNS, STRING_COLUMNS
+from beatline.schema import LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA, STRING_COLUMNS
 from beatline.settings import DEFAULT_BBOX
 from beatline.sources.lake import file_month, is_regular_file
 
@@ -28,25 +28,31 @@ def _row_struct():
     return F.struct(*[F.col(c) for c in OFFENSE_COLUMNS])
 
 
+def _row_digest():
+    """SHA-256 of a row's 17 columns; equal rows have equal ones (NULL equals NULL, -0.0 equals 0.0)."""
+    values = [F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name) for f in OFFENSE_SCHEMA.fields]
+    return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in values])), 256))
+
+
 def duplicate_offense_audit(regular: DataFrame) -> DataFrame:
     """Ids on two or more regular rows: rows, distinct versions over the 17
     columns (NULL equals NULL) and distinct lake objects.
 
     Repeated ids are rare, so a light count per id (id and count only)
-    finds them first; the distinct counts, which move whole rows, then run
-    on the rows of those ids alone. The repeated-id set is joined back with
-    adaptive execution, which broadcasts it only when its measured size is
-    below the broadcast threshold.
+    finds them first; the distinct counts then run on the rows of those ids
+    alone. Rows move as digests, which are much smaller. The repeated-id set is
+    joined back with adaptive execution, which broadcasts it only when its
+    measured size is below the broadcast threshold.
     """
     with_id = regular.where(F.col("offense_id").isNotNull())
     repeated = with_id.groupBy("offense_id").agg(_count("row_count")).where(F.col("row_count") >= 2)
-    rows = with_id.join(repeated.select("offense_id"), "offense_id", "left_semi")
-    out = rows.groupBy("offense_id").agg(
+    versions = with_id.select("offense_id", "lake_file", _row_digest().alias("version"))
+    rows = versions.join(repeated.select("offense_id"), "offense_id", "left_semi")
+    return rows.groupBy("offense_id").agg(
         _count("row_count"),
-        F.count_distinct(_row_struct()).alias("distinct_versions"),
+        F.count_distinct("version").alias("distinct_versions"),
         F.count_distinct("lake_file").alias("file_count"),
     )
-    return out
 
 
 _ROW_TUPLE_SQL = "(" + ", ".join(OFFENSE_COLUMNS) + ")"
