@@ -272,13 +272,20 @@ OFFENSE_CODE_CONSISTENCY_SQL = (
 
 
 def report_consistency(staged: DataFrame) -> DataFrame:
-    """Reports whose offense rows disagree on report time or area."""
-    out = staged.where(F.col("report_number").isNotNull()).groupBy("report_number").agg(
+    """Reports whose offense rows disagree on report time or area.
+
+    Few do. The least and greatest values of each report find them first; the
+    distinct counts, which need a copy of each row for each count, then run on
+    the rows of those reports alone.
+    """
+    rows = staged.where(F.col("report_number").isNotNull()).select("report_number", "report_datetime", "mcpp")
+    differs = [F.coalesce(F.min(c) < F.max(c), F.lit(False)).alias(c) for c in ("report_datetime", "mcpp")]
+    found = rows.groupBy("report_number").agg(*differs).where("report_datetime OR mcpp").select("report_number")
+    return rows.join(found, "report_number", "left_semi").groupBy("report_number").agg(
         _count("offense_rows"),
         F.count_distinct("report_datetime").alias("report_times"),
         F.count_distinct("mcpp").alias("areas"),
     )
-    return out.where((F.col("report_times") > 1) | (F.col("areas") > 1))
 
 
 REPORT_CONSISTENCY_SQL = (

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from beatline.operators.quality import duplicate_offense_audit
+from beatline.operators.quality import duplicate_offense_audit, report_consistency
 from beatline.schema import OFFENSE_COLUMNS, OFFENSE_SCHEMA
 
 
@@ -33,3 +35,20 @@ def test_versions_of_repeated_offenses(spark, capsys):
     nodes = capsys.readouterr().out.split("\n\n")
     moved = [n for n in nodes if ") Exchange\n" in n]
     assert moved and not any("_100_block_address" in n for n in moved)
+
+
+def test_reports_that_disagree(spark, capsys):
+    early, late = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    rows = [
+        ("same", early, "a"), ("same", early, "a"), ("same", None, None),
+        ("time", early, "a"), ("time", late, None), ("time", late, "a"),
+        ("area", None, "a"), ("area", None, "b"),
+        ("none", None, None), (None, early, "a"), (None, late, "b"),
+    ]
+    found = report_consistency(spark.createDataFrame(rows, "report_number string, report_datetime timestamp_ntz, mcpp string"))
+    assert {tuple(r) for r in found.collect()} == {("time", 3, 2, 1), ("area", 2, 0, 2)}
+    capsys.readouterr()
+    # rows are copied for the distinct counts only after the join has left few of them
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert 0 < plan.index("Expand") < plan.find("Join")
