@@ -11,8 +11,8 @@ predicted by its count and a new one by its spelling.
 
 Seatings are sampled by Gibbs sweeps: a word's or letter's number of tables is drawn
 again, customer by customer, given its parent's prediction. The tables of a restaurant
-are the customers of its parent. Predictions of letters are averaged over the sweeps
-after the first few, those of words follow from the last sweep.
+are the customers of its parent. Predictions are averaged over the sweeps after the first
+ones.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ TEXT_DISCOUNT, TEXT_STRENGTH = 0.7, 500.0
 # Preceding letters of the longest context.
 ORDER = 5
 SWEEPS, FIRST_KEPT = 6, 2
-WORD_SWEEPS = 2
+WORD_SWEEPS, FIRST_WORDS_KEPT = 3, 1
 # Contexts up to so many letters are held by every task: three bytes with the letter, so their
 # number has a bound. Longer ones are dealt out by their last LONG letters, whole restaurants each.
 SHORT, LONG = 2, 3
@@ -297,15 +297,15 @@ def with_spelling(words: DataFrame) -> DataFrame:
     )
 
 
-def _seated(rows: DataFrame, discount: float, strength: float) -> DataFrame:
+def _seated(rows: DataFrame, discount: float, strength: float, sweep: int) -> DataFrame:
     """Adds the tables (``seats``) drawn for each row's ``customers``.
 
     ``parent`` is the log-probability of the row's word in the parent restaurant,
-    ``all_tables`` the number of tables in its own.
+    ``all_tables`` the number of tables in its own. Each ``sweep`` draws anew.
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng = np.random.default_rng([5, TaskContext.get().partitionId()])
+        rng = np.random.default_rng([5, sweep, TaskContext.get().partitionId()])
         for frame in frames:
             customers, parent, all_tables = (frame[c].to_numpy(np.float64) for c in ("customers", "parent", "all_tables"))
             yield frame.assign(seats=tables(customers, 10.0**parent, discount, strength, all_tables, rng))
@@ -318,7 +318,7 @@ def _log10_sum(own: Column, opens: Column, parent: Column) -> Column:
     return F.when(own > 0, F.log10(own + opens * F.pow(F.lit(10.0), parent))).otherwise(F.log10(opens) + parent)
 
 
-def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float) -> tuple[DataFrame, float]:
+def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float, sweep: int) -> tuple[DataFrame, float]:
     """One sweep of the restaurant of words: each word's log-probability (``chance``), and the number of tables.
 
     A word's customers are its tables in the restaurants of preceding words: one
@@ -329,7 +329,7 @@ def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float) -
         words = words.join(more, "word", "left")
         customers = customers + F.coalesce("more", F.lit(0.0))
     rows = words.select("word", "n", customers.cast("double").alias("customers"), F.col("spelled").alias("parent"), F.lit(float(all_tables)).alias("all_tables"))
-    seated = staged(_seated(rows, WORD_DISCOUNT, WORD_STRENGTH), "seated-words")
+    seated = staged(_seated(rows, WORD_DISCOUNT, WORD_STRENGTH, sweep), "seated-words")
     served, found = seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
     own, opens = F.col("customers") - WORD_DISCOUNT * F.col("seats"), F.lit(WORD_STRENGTH + WORD_DISCOUNT * found)
     chance = _log10_sum(own, opens, F.col("parent")) - F.log10(F.lit(WORD_STRENGTH + served))
@@ -337,26 +337,43 @@ def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float) -
 
 
 def predictions(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Log-probability (``chance``) of each word after the one ``before`` it, and the word's own count (``word_n``)."""
+    """Log-probability (``chance``) of each word after the one ``before`` it, and the word's own count (``word_n``).
+
+    The probability is the mean of those in the kept sweeps.
+    """
     rooms = pairs.where("n > 0").groupBy("before").agg(F.sum("n").alias("guests"), F.count("*").cast("double").alias("all_tables"))
     rooms = staged(rooms, "preceding-words")
-    often = staged(pairs.where("n > 1"), "repeated-pairs")  # others have one table at most
-    chances, found = _words_seated(words, None, words.where("n > 0").count())
+    seated = pairs.where("n > 1").withColumn("sum_seats", F.lit(0.0))  # others have one table at most
+    chances, found = _words_seated(words, None, words.where("n > 0").count(), 0)
     now = rooms
-    for _ in range(WORD_SWEEPS):
-        rows = often.join(chances.select("word", F.col("chance").alias("parent")), "word").join(now.select("before", "all_tables"), "before")
-        rows = rows.select("before", "word", "n", F.col("n").cast("double").alias("customers"), "parent", "all_tables")
-        seated = staged(_seated(rows, PAIR_DISCOUNT, PAIR_STRENGTH), "seated-pairs").select("before", "word", "n", "seats")
+    kept = range(FIRST_WORDS_KEPT, WORD_SWEEPS)
+    kept_words, kept_rooms = words.select("word", F.col("n").alias("word_n")), rooms.select("before", "guests")
+    for sweep in range(WORD_SWEEPS):
+        rows = seated.join(chances.select("word", F.col("chance").alias("parent")), "word").join(now.select("before", "all_tables"), "before")
+        rows = rows.select("before", "word", "n", "sum_seats", F.col("n").cast("double").alias("customers"), "parent", "all_tables")
+        sum_seats = F.col("sum_seats") + F.col("seats") if sweep in kept else F.col("sum_seats")
+        drawn = _seated(rows, PAIR_DISCOUNT, PAIR_STRENGTH, sweep + 1).select("before", "word", "n", "seats", sum_seats.alias("sum_seats"))
+        seated = staged(drawn, "seated-pairs")
         more = lambda side: seated.where("seats > 1").groupBy(side).agg(F.sum(F.col("seats") - 1).alias("more"))
-        chances, found = _words_seated(words, more("word"), found)
+        chances, found = _words_seated(words, more("word"), found, sweep + 1)
         now = rooms.join(more("before"), "before", "left").select(
-            "before", "guests", (F.col("all_tables") + F.coalesce("more", F.lit(0.0))).alias("all_tables")
+            "before", (F.col("all_tables") + F.coalesce("more", F.lit(0.0))).alias("all_tables")
         )
-    every = pairs.where("n <= 1").select("before", "word", "n", F.col("n").cast("double").alias("seats")).unionByName(seated)
+        if sweep in kept:
+            kept_words = kept_words.join(chances.select("word", F.col("chance").alias(f"chance_{sweep}")), "word")
+            kept_rooms = kept_rooms.join(now.select("before", F.col("all_tables").alias(f"tables_{sweep}")), "before")
+    single = pairs.where("n <= 1").select("before", "word", "n", F.col("n").cast("double").alias("seats"))
+    every = single.unionByName(seated.select("before", "word", "n", (F.col("sum_seats") / len(kept)).alias("seats")))
     own = F.col("n") - PAIR_DISCOUNT * F.col("seats")
-    opens = PAIR_STRENGTH + PAIR_DISCOUNT * F.coalesce("all_tables", F.lit(0.0))
-    chance = _log10_sum(own, opens, F.col("chance")) - F.log10(PAIR_STRENGTH + F.coalesce("guests", F.lit(0)))
-    return every.join(chances, "word").join(now, "before", "left").select("before", "word", "n", "word_n", chance.alias("chance"))
+    # what the parent adds in each kept sweep, as logarithms: the powers may be too small for a double
+    parts = F.array(*(
+        F.log10(PAIR_STRENGTH + PAIR_DISCOUNT * F.coalesce(f"tables_{k}", F.lit(0.0))) + F.col(f"chance_{k}") for k in kept
+    ))
+    most = F.array_max(parts)
+    powers = F.aggregate(parts, F.lit(0.0), lambda total, part: total + F.pow(F.lit(10.0), part - most))
+    parent = most + F.log10(powers / len(kept))
+    chance = _log10_sum(own, F.lit(1.0), parent) - F.log10(PAIR_STRENGTH + F.coalesce("guests", F.lit(0)))
+    return every.join(kept_words, "word").join(kept_rooms, "before", "left").select("before", "word", "n", "word_n", chance.alias("chance"))
 
 
 def in_context(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

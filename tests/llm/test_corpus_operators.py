@@ -372,6 +372,39 @@ def test_word_order_counts(spark):
     assert score[100] > score[101] + 2
 
 
+def test_word_predictions_are_means_over_sweeps(spark, monkeypatch):
+    # in place of random draws, each sweep of the pairs gives them one table more
+    sweeps = []
+
+    def seated(rows, discount, *_):
+        if discount == pitman_yor.PAIR_DISCOUNT:
+            sweeps.append(1)
+            return rows.withColumn("seats", F.least("customers", F.lit(float(len(sweeps)))))
+        return rows.withColumn("seats", F.least("customers", F.lit(1.0)))
+
+    monkeypatch.setattr(pitman_yor, "_seated", seated)
+    counts = {("a", "b"): 9, ("a", "c"): 1, ("b", "b"): 5, ("b", "a"): 0, ("c", "a"): 2, ("d", "c"): 0}
+    spelled = {"a": -1.0, "b": -2.0, "c": -400.0}
+    rows = [(bytearray(u.encode()), bytearray(w.encode()), n) for (u, w), n in counts.items()]
+    pairs = spark.createDataFrame(rows, "before binary, word binary, n long")
+    own = lambda w: [n for (_, v), n in counts.items() if v == w and n]
+    words = [(bytearray(w.encode()), sum(own(w)), len(own(w)), x) for w, x in spelled.items()]
+    found = pitman_yor.predictions(pairs, spark.createDataFrame(words, "word binary, n long, contexts long, spelled double"))
+    chance = {(bytes(r.before).decode(), bytes(r.word).decode()): 10**r.chance for r in found.collect()}
+
+    def expected(u, w, most):
+        tables = {pair: min(n, most) for pair, n in counts.items()}
+        customers = {v: sum(t for (_, x), t in tables.items() if x == v) for v in spelled}
+        parent = customers[w] - 0.6 + (10 + 0.6 * 3) * 10 ** spelled[w]
+        parent /= 10 + sum(customers.values())
+        guests, opened = (sum(x for (v, _), x in of.items() if v == u) for of in (counts, tables))
+        return (counts[u, w] - 0.75 * tables[u, w] + (5 + 0.75 * opened) * parent) / (5 + guests)
+
+    kept = range(pitman_yor.FIRST_WORDS_KEPT + 1, len(sweeps) + 1)
+    assert len(kept) > 1
+    assert chance == pytest.approx({pair: np.mean([expected(*pair, most) for most in kept]) for pair in counts})
+
+
 def test_repeats_do_not_depend_on_which_pairs_are_held(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"a b{i % 3} a b{i % 3} c c c") for i in range(12)], "doc_id long, text string")
     scores = lambda: {r.doc_id: r.score for r in pitman_yor.score_texts(docs, F.lit(True)).collect()}
