@@ -28,7 +28,7 @@ def _row_struct():
     return F.struct(*[F.col(c) for c in OFFENSE_COLUMNS])
 
 
-def _row_digest():
+def row_digest():
     """SHA-256 of a row's 17 columns; equal rows have equal ones (NULL equals NULL, -0.0 equals 0.0)."""
     values = [F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name) for f in OFFENSE_SCHEMA.fields]
     return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in values])), 256))
@@ -46,7 +46,7 @@ def duplicate_offense_audit(regular: DataFrame) -> DataFrame:
     """
     with_id = regular.where(F.col("offense_id").isNotNull())
     repeated = with_id.groupBy("offense_id").agg(_count("row_count")).where(F.col("row_count") >= 2)
-    versions = with_id.select("offense_id", "lake_file", _row_digest().alias("version"))
+    versions = with_id.select("offense_id", "lake_file", row_digest().alias("version"))
     rows = versions.join(repeated.select("offense_id"), "offense_id", "left_semi")
     return rows.groupBy("offense_id").agg(
         _count("row_count"),

@@ -12,7 +12,7 @@ from beatline.functions.classify import classify
 from beatline.functions.months import add_months, between_months, first_of_month, reporting_period
 from beatline.operators.sql_common import ALL_FACT_ROWS_SQL, FACT_ROWS_SQL, LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS
-from beatline.settings import ensure_checkpoint_dir, partitions_for, to_date
+from beatline.settings import SORTED_PARTITION_BYTES, ensure_checkpoint_dir, partitions_for, to_date
 
 
 def label_rows(df: DataFrame) -> DataFrame:
@@ -224,14 +224,19 @@ def cluster_positions(staged: DataFrame, keys=("mcpp", "offense_parent_group"),
     return positions(staged, "report_month", list(keys), nulls_first=True, partitions=partitions)
 
 
+def month_order(keys) -> list[Column]:
+    """The order of stored rows: by month, then by the cluster keys, NULLs first."""
+    return [F.col(c).asc_nulls_first() for c in ("report_month", *keys)]
+
+
 def cluster_sort(df: DataFrame, keys, partitions: int | None = None) -> DataFrame:
     """Lay out rows for a month-partitioned write: range-partition on
     ``(report_month, *keys)`` plus the row's id before the shuffle, so even a
     hot key of identical rows splits across tasks, then sort each task's rows
     by the same keys (NULLs first). Each written file then holds one sorted
     slice of a month."""
-    n = partitions or partitions_for(df)
-    order = [F.col("report_month").asc_nulls_first()] + [F.col(k).asc_nulls_first() for k in keys]
+    n = partitions or partitions_for(df, SORTED_PARTITION_BYTES)
+    order = month_order(keys)
     return (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, *order, F.col("_tie"))

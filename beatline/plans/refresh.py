@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.months import add_months, first_of_month, month_truncate, ntz
+from beatline.operators.quality import row_digest
 from beatline.operators.summaries import summarized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
-from beatline.operators.transforms import in_months
+from beatline.operators.transforms import in_months, month_order
 from beatline.plans.ledger import MISSING_MONTHS_SQL
 from beatline.sources.feed import GOOD_RECORDS_SQL, WINNING_RECORDS_SQL
 from beatline.plans import ledger as L
@@ -341,9 +342,11 @@ def corrections(
     fed = winners.where(in_months("report_month", [*recorded]))
     lake = TB.read_month_partitions(spark, lake_root).where(~in_months("report_month", missing))
 
-    replaced = lake.join(winners.select("offense_id"), "offense_id", "left_semi").select(*columns, F.lit(-1).alias("n"))
-    added = fed.where(~in_months("report_month", missing)).withColumn("n", F.lit(1))
-    differing = added.unionByName(replaced).groupBy(*columns).agg(F.sum("n").alias("n")).where("n <> 0")
+    # rows are compared by digest, which moves a fraction of the bytes
+    version = ["offense_id", "report_month", row_digest().alias("version")]
+    replaced = lake.select(*version).join(winners.select("offense_id"), "offense_id", "left_semi").withColumn("n", F.lit(-1))
+    added = fed.where(~in_months("report_month", missing)).select(*version).withColumn("n", F.lit(1))
+    differing = added.unionByName(replaced).groupBy("offense_id", "report_month", "version").agg(F.sum("n").alias("n")).where("n <> 0")
     corrected = [r[0] for r in differing.select("report_month").distinct().collect()]
     changed = [*{*missing, *corrected, *stopped_months(spark, warehouse)}]
     if changed:
@@ -352,8 +355,9 @@ def corrections(
     if not changed:
         return None
     kept = lake.where(in_months("report_month", changed)).join(winners.select("offense_id"), "offense_id", "left_anti")
-    # stored before the lake is written, which is read for it
-    rows = fed.where(in_months("report_month", changed)).unionByName(kept.select(*columns)).checkpoint(eager=True)
+    rows = fed.where(in_months("report_month", changed)).unionByName(kept.select(*columns))
+    # stored before the lake is written, which is read for it; similar rows side by side take less room when they move
+    rows = rows.sortWithinPartitions(*month_order(TB.STAGED_CLUSTER_KEYS)).checkpoint(eager=True)
     return Corrections(changed, recorded, rows)
 
 

@@ -25,9 +25,9 @@ from pyspark.sql import types as T
 from beatline.functions.classify import OFFENSE_RULES
 from beatline.functions.months import month_truncate
 from beatline.operators.summaries import SUMMARY_KEYS
-from beatline.operators.transforms import cluster_sort, in_months
+from beatline.operators.transforms import cluster_sort, in_months, month_order
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
-from beatline.settings import analyze_size, partitions_for
+from beatline.settings import SORTED_PARTITION_BYTES, analyze_size, partitions_for
 from beatline.sources.lake import REGULAR_PREFIX, REGULAR_SUFFIX
 
 STAGING_DB = "offense_staging"
@@ -64,7 +64,7 @@ def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows so each task writes a contiguous run of months: range
     partitioning on ``report_month`` plus a row id, so one huge month still
     splits over many tasks and no task writes a file for every month."""
-    n = partitions or partitions_for(df)
+    n = partitions or partitions_for(df, SORTED_PARTITION_BYTES)
     return (
         df.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(n, F.col("report_month").asc_nulls_first(), F.col("_tie"))
@@ -151,9 +151,14 @@ def stored_positions(spark: SparkSession, root: str) -> DataFrame:
 
 def adopt_lake(lake_rows: DataFrame, root: str) -> None:
     """Store lake rows (17 columns and ``report_month``) as a new
-    month-partitioned lake; the folder must not exist yet."""
+    month-partitioned lake; the folder must not exist yet.
+
+    Each task writes its own rows where it read them, a file per month, in the order of the
+    staged table. Rows that lie beside similar ones take less room here and in every later shuffle.
+    """
     (
-        _month_layout(lake_rows.select(*OFFENSE_COLUMNS, "report_month"))
+        lake_rows.select(*OFFENSE_COLUMNS, "report_month")
+        .sortWithinPartitions(*month_order(STAGED_CLUSTER_KEYS))
         .write.mode("errorifexists")
         .partitionBy("report_month")
         .parquet(root)
