@@ -31,19 +31,23 @@ def offense_history(pages: DataFrame, regular: DataFrame) -> DataFrame:
         .withColumn("before", F.lag("version").over(in_order))
         .where(~F.col("before").eqNullSafe(F.col("version")))
         .withColumn("valid_to", F.lead("fetched_at").over(in_order))
-        .select("offense_id", "version", F.col("before").isNull().alias("first"), F.col("fetched_at").alias("valid_from"), "valid_to")
+        .select("version", F.col("before").isNull().alias("first"), F.col("fetched_at").alias("valid_from"), "valid_to")
     )
-    lake = regular.where(usable).select(*OFFENSE_COLUMNS).distinct().select("offense_id", version.alias("stored"))
-
-    first = changes.where("first")
-    stored = lake.join(first, "offense_id", "left").select(
-        F.col("stored").alias("version"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_from"),
-        F.when(F.col("stored") == F.col("version"), F.col("valid_to")).otherwise(F.col("valid_from")).alias("valid_to"),
+    # an offense's lake rows and its first feed record meet once, where equal ones become one version
+    never = F.lit(None).cast("timestamp_ntz")
+    known = regular.where(usable).select(*OFFENSE_COLUMNS, F.lit(True).alias("stored"), never.alias("valid_from"), never.alias("valid_to"))
+    first = changes.where("first").select("version.*", F.lit(False).alias("stored"), "valid_from", "valid_to")
+    earliest = known.unionByName(first).repartition("offense_id")
+    earliest = earliest.groupBy(*OFFENSE_COLUMNS).agg(
+        F.max("stored").alias("stored"), F.max("valid_from").alias("fed"), F.max("valid_to").alias("until")
+    )
+    first_fed = F.max("fed").over(Window.partitionBy("offense_id"))
+    started = earliest.select(
+        *OFFENSE_COLUMNS,
+        F.when(~F.col("stored"), F.col("fed")).alias("valid_from"),
+        F.when(F.col("fed").isNotNull(), F.col("until")).otherwise(first_fed).alias("valid_to"),
     )
-    known = (changes["offense_id"] == lake["offense_id"]) & changes["first"] & (changes["version"] == lake["stored"])
-    opened = changes.join(lake, known, "left_anti").select("version", "valid_from", "valid_to")
-    return stored.unionByName(opened).select("version.*", "valid_from", "valid_to")
+    return started.unionByName(changes.where("NOT first").select("version.*", "valid_from", "valid_to"))
 
 
 # Reference SQL (DuckDB): each version ends at the earliest later feed record that differs from it. --

@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from beatline.operators.history import offense_history
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
-from beatline.sources.lake import staged_rows
+from beatline.sources.lake import regular_rows, staged_rows
 
 
 def _in_order(file) -> bool:
@@ -35,3 +36,10 @@ def test_corrected_months_are_found_in_order(spark, small_dir, scratch):
     for part, *row in found.rows.select(F.spark_partition_id(), *keys).collect():
         parts.setdefault(part, []).append(tuple((v is not None, v or dt.date.min if k == 0 else v or "") for k, v in enumerate(row)))
     assert parts and all(rows == sorted(rows) for rows in parts.values())
+
+
+def test_history_reads_and_moves_the_lake_once(spark, small_dir):
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    rows = offense_history(pages, regular_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet")))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("StartsWith(lake_file") == 1
