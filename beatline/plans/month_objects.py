@@ -39,16 +39,22 @@ def write_objects(rows: DataFrame, root: str, names: Iterable[str] = ()) -> None
 
     An object of that name is replaced in one step, all others stay. Objects in ``names`` that
     get no rows are written without any. One task streams each object to a hidden
-    folder first, so a run that stops leaves only whole objects.
+    folder first, so a run that stops leaves only whole objects. Rows are sorted where they
+    were read: similar ones side by side take less room when they move, and in the objects.
     """
     spark = rows.sparkSession
+    order = ["lake_file", *TB.STAGED_CLUSTER_KEYS]
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path
     new = path(path(root), f"_new-{uuid.uuid4().hex}")
     store = new.getFileSystem(spark._jsc.hadoopConfiguration())
     (
         rows.select(*OFFENSE_COLUMNS, "lake_file")
+        .sortWithinPartitions(*order)
+        .withColumn("_row", F.monotonically_increasing_id())  # without it, the optimizer drops the first sort
         .repartition("lake_file")
+        .sortWithinPartitions(*order, "_row")
+        .drop("_row")
         .write.option("maxRecordsPerFile", 0)
         .partitionBy("lake_file")
         .parquet(f"{new}/rows")

@@ -10,6 +10,7 @@ from beatline.operators.history import offense_history
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
+from beatline.plans.month_objects import write_objects
 from beatline.sources.lake import regular_rows, staged_rows
 
 
@@ -43,3 +44,9 @@ def test_history_reads_and_moves_the_lake_once(spark, small_dir):
     rows = offense_history(pages, regular_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet")))
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("StartsWith(lake_file") == 1
+
+
+def test_month_objects_are_stored_in_order(spark, small_dir, scratch):
+    write_objects(spark.read.parquet(f"{small_dir}/offense_lake.parquet"), f"{scratch}/lake")
+    files = [f for f in Path(f"{scratch}/lake").rglob("offenses_*.parquet") if f.is_file()]
+    assert files and all(map(_in_order, files))
