@@ -133,7 +133,7 @@ def refresh_in_place(
     TB.rebuild_sorted_table(lake, staged, warehouse.path("staged"), TB.STAGED_CLUSTER_KEYS, partitions, lake_root)
     TB.set_properties(spark, staged, {R.VERSION: version})
     TB.publish_staging_view(spark, staged, view, ("lake_file",))
-    TB.fact_table(spark, view, fact_name, warehouse.path(f"fact_{target}"), partitions, version)
+    TB.fact_table(spark, view, fact_name, warehouse.path(f"fact_{target}"), version)
     fact = TB.stored_rows(spark, fact_name, FACT_SCHEMA).select(*columns)
     if months:
         loaded = fact.where(F.col("lake_file").isin(names))

@@ -198,10 +198,10 @@ def publish(
 
     if built_upon(fact_name):
         fact_rows = TB.staged_fact_rows(spark, staged_name, months)
-        TB.replace_months(fact_rows, fact_name, TB.FACT_CLUSTER_KEYS, months, partitions)
+        TB.replace_months(fact_rows, fact_name, TB.FACT_CLUSTER_KEYS, months, in_slices=True)
         TB.set_properties(spark, fact_name, {TB.BUILT_FROM: after})
     else:
-        TB.fact_table(spark, view, fact_name, warehouse.path(f"fact_{target}"), partitions, after)
+        TB.fact_table(spark, view, fact_name, warehouse.path(f"fact_{target}"), after)
     fact = TB.stored_rows(spark, fact_name, TB.FACT_SCHEMA)
     if summaries:
         name = warehouse.model(TB.SUMMARY_TABLE, target)

@@ -5,7 +5,8 @@ Layout: every stored table is Parquet partitioned by ``report_month``.
 Writers that replace months use dynamic partition overwrite, so only the
 months present in the written rows change. Sorted tables are range
 partitioned on ``(report_month, *cluster keys)`` and sorted within tasks,
-so each file holds one ordered slice of a month.
+so each file holds one ordered slice of a month. A table built from one that lies
+in this order takes over its slices file by file, without a shuffle.
 
 A full rebuild writes to a folder of its own; the table's name moves there when all is
 written, so a rebuild that stops halfway leaves the old rows readable. What a
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ from beatline.functions.months import month_truncate
 from beatline.operators.summaries import SUMMARY_KEYS
 from beatline.operators.transforms import cluster_sort, in_months, month_order
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
-from beatline.settings import SORTED_PARTITION_BYTES, analyze_size, partitions_for
+from beatline.settings import SORTED_PARTITION_BYTES, analyze_size, file_by_file, partitions_for
 from beatline.sources.lake import REGULAR_PREFIX, REGULAR_SUFFIX
 
 STAGING_DB = "offense_staging"
@@ -72,6 +74,12 @@ def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     )
 
 
+def _ordered(df: DataFrame, keys, partitions: int | None, in_slices: bool) -> DataFrame:
+    """Rows in the order of a sorted table. With ``in_slices`` they come from files that each hold
+    an ordered slice of a month, and stay in the tasks that read them."""
+    return df.sortWithinPartitions(*month_order(keys)) if in_slices else cluster_sort(df, keys, partitions)
+
+
 def _observed_months(seen: Observation, rows: DataFrame) -> set:
     """Months the write job saw. When the plan of an empty input is pruned,
     the observed step never runs and no metrics arrive; that case is
@@ -223,32 +231,36 @@ def stored_rows(spark: SparkSession, name: str, schema: T.StructType = LAKE_SCHE
 
 
 def rebuild_sorted_table(
-    df: DataFrame, name: str, location: str, keys, partitions: int | None = None, built_from: str = ""
+    df: DataFrame, name: str, location: str, keys, partitions: int | None = None, built_from: str = "", in_slices: bool = False
 ) -> None:
     """Replace a table in full: partitioned by month, rows of each month
     stored in order of ``keys`` (NULLs first).
 
     The rows go to a new folder below ``location`` and are registered under another
     name first; only then does ``name`` pass to them. Files of earlier builds are left
-    to the storage's retention rules.
+    to the storage's retention rules. ``in_slices`` says that the rows are read from a table in this order.
     """
     spark = df.sparkSession
     build = uuid.uuid4().hex[:12]
     folder, new = f"{location}/build-{build}", f"{name}_{build}"
-    cluster_sort(df, keys, partitions).write.partitionBy("report_month").parquet(folder)
+    with file_by_file(spark) if in_slices else nullcontext():
+        _ordered(df, keys, partitions, in_slices).write.partitionBy("report_month").parquet(folder)
     register_external_table(spark, new, folder, df.schema)
     set_properties(spark, new, {FOLDER: folder, BUILT_FROM: built_from})
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
 
 
-def replace_months(df: DataFrame, name: str, keys, months: list[dt.date | None], partitions: int | None = None) -> None:
+def replace_months(
+    df: DataFrame, name: str, keys, months: list[dt.date | None], partitions: int | None = None, in_slices: bool = False
+) -> None:
     """Rewrite only ``months`` of an existing sorted, month-partitioned table,
     also those without any rows left, then register any new
-    partitions and refresh the table; other months are untouched."""
+    partitions and refresh the table; other months are untouched. For ``in_slices`` see ``rebuild_sorted_table``."""
     spark = df.sparkSession
     rows = df.where(in_months("report_month", months)).select(*spark.table(name).columns)
-    _overwrite_months(rows, lambda r: cluster_sort(r, keys, partitions), properties_of(spark, name)[FOLDER], months)
+    with file_by_file(spark) if in_slices else nullcontext():
+        _overwrite_months(rows, lambda r: _ordered(r, keys, partitions, in_slices), properties_of(spark, name)[FOLDER], months)
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     analyze_size(spark, name)
@@ -299,12 +311,10 @@ def staged_fact_rows(spark: SparkSession, staged: str, months: list[dt.date | No
     return spark.sql(f"SELECT {view_columns_sql()}, report_month FROM {staged}").where(in_months("report_month", months))
 
 
-def fact_table(
-    spark: SparkSession, view: str, name: str, location: str, partitions: int | None = None, built_from: str = ""
-) -> None:
+def fact_table(spark: SparkSession, view: str, name: str, location: str, built_from: str = "") -> None:
     """Rebuild the fact table from the staging view, partitioned by report
-    month and clustered on ``area``."""
-    rebuild_sorted_table(view_rows(spark, view), name, location, FACT_CLUSTER_KEYS, partitions, built_from)
+    month and clustered on ``area``, the staged table's first cluster key."""
+    rebuild_sorted_table(view_rows(spark, view), name, location, FACT_CLUSTER_KEYS, built_from=built_from, in_slices=True)
 
 
 class Warehouse:

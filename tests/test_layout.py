@@ -1,6 +1,7 @@
 """Whole offense rows move rarely, and beside similar ones."""
 
 import datetime as dt
+import uuid
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
 from beatline.plans.month_objects import write_objects
 from beatline.sources.lake import regular_rows, staged_rows
+from tests.helpers import rows_of
 
 
 def _in_order(file) -> bool:
@@ -20,6 +22,37 @@ def _in_order(file) -> bool:
     return keys == sorted(keys)
 
 
+def _moves_rows(spark, action) -> bool:
+    """Whether a job that ``action`` runs has a shuffle, and so more than one stage."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "layout")
+    action()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    assert jobs
+    return any(len(job.stageIds) > 1 for job in jobs)
+
+
+def _published(spark, small_dir, scratch, suffix):
+    TB.adopt_lake(staged_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet")), f"{scratch}/lake")
+    wh = TB.Warehouse(f"{scratch}/wh", suffix)
+    return wh, R.publish(spark, wh, f"{scratch}/lake")
+
+
+def test_the_fact_table_takes_over_the_staged_slices(spark, small_dir, scratch):
+    wh, fact = _published(spark, small_dir, scratch, "_slices")
+    view, name = wh.model(TB.STAGING_VIEW), wh.model(TB.FACT_TABLE)
+    settings = spark.conf.get("spark.sql.files.openCostInBytes")
+    before = rows_of(fact.collect())
+    assert not _moves_rows(spark, lambda: TB.fact_table(spark, view, name, wh.path("fact_prod")))
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == settings
+    again = TB.stored_rows(spark, name, TB.FACT_SCHEMA)
+    assert rows_of(again.collect()) == before
+    files = lambda rows: rows.select(F.input_file_name()).distinct().count()
+    assert files(again) == files(TB.stored_rows(spark, wh.source(TB.STAGED_TABLE)))
+
+
 def test_an_adopted_lake_is_stored_in_order(spark, small_dir, scratch):
     rows = staged_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet"))
     TB.adopt_lake(rows, f"{scratch}/lake")
