@@ -28,12 +28,17 @@ def _row_struct():
     return F.struct(*[F.col(c) for c in OFFENSE_COLUMNS])
 
 
-def row_digest():
-    """SHA-256 of a row's 17 columns; equal rows have equal ones (NULL equals NULL, -0.0 equals 0.0)."""
-    values = [F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name) for f in OFFENSE_SCHEMA.fields]
+def row_digest(fields=OFFENSE_SCHEMA.fields):
+    """SHA-256 of a row's columns, by default the 17 of an offense; equal rows have equal ones (NULL equals NULL, -0.0 equals 0.0)."""
+    values = [F.col(f.name) + 0.0 if f.dataType.typeName() == "double" else F.col(f.name) for f in fields]
     return F.unhex(F.sha2(F.to_json(F.array(*[v.cast("string") for v in values])), 256))
 
 
+def short_digest(fields=OFFENSE_SCHEMA.fields):
+    """The first 16 bytes of ``row_digest``: enough to tell rows apart, and half as much to move."""
+    return F.substring(row_digest(fields), 1, 16)
+
+
 def duplicate_offense_audit(regular: DataFrame) -> DataFrame:
     """Ids on two or more regular rows: rows, distinct versions over the 17
     columns (NULL equals NULL) and distinct lake objects.

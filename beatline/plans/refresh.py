@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from beatline.functions.months import add_months, first_of_month, month_truncate, ntz
-from beatline.operators.quality import row_digest
+from beatline.operators.quality import short_digest
 from beatline.operators.summaries import summarized
 from beatline.operators.sql_common import LABEL_CASE_SQL, REGULAR_ROWS_SQL
 from beatline.operators.transforms import in_months, month_order
@@ -343,7 +343,7 @@ def corrections(
     lake = TB.read_month_partitions(spark, lake_root).where(~in_months("report_month", missing))
 
     # rows are compared by digest, which moves a fraction of the bytes
-    version = ["offense_id", "report_month", row_digest().alias("version")]
+    version = ["offense_id", "report_month", short_digest().alias("version")]
     replaced = lake.select(*version).join(winners.select("offense_id"), "offense_id", "left_semi").withColumn("n", F.lit(-1))
     added = fed.where(~in_months("report_month", missing)).select(*version).withColumn("n", F.lit(1))
     differing = added.unionByName(replaced).groupBy("offense_id", "report_month", "version").agg(F.sum("n").alias("n")).where("n <> 0")

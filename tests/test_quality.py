@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from beatline.operators.quality import duplicate_offense_audit, report_consistency
+from beatline.operators.quality import duplicate_offense_audit, report_consistency, short_digest
 from beatline.schema import OFFENSE_COLUMNS, OFFENSE_SCHEMA
 
 
@@ -52,3 +52,11 @@ def test_reports_that_disagree(spark, capsys):
     found.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
     assert 0 < plan.index("Expand") < plan.find("Join")
+
+
+def test_short_digests_tell_rows_apart(spark):
+    rows = [{"offense_id": "1"}, {"offense_id": "1"}, {"offense": "1"}, {"offense_id": "1", "longitude": 0.0}, {"offense_id": "1", "longitude": -0.0}, {}]
+    data = [{**dict.fromkeys(OFFENSE_COLUMNS), **row} for row in rows]
+    digests = [bytes(r[0]) for r in spark.createDataFrame(data, OFFENSE_SCHEMA).select(short_digest()).collect()]
+    assert {*map(len, digests)} == {16}
+    assert [digests.index(d) for d in digests] == [0, 0, 2, 3, 3, 5]
