@@ -7,11 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatline.operators.quality import short_digest
 from beatline.operators.transforms import FACT_TABLE_SQL, in_months
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.refresh import CORRECTED_REFRESH_SQL
-from beatline.schema import FACT_COLUMNS, LABEL
+from beatline.schema import LABEL
 
 CHANGES_TABLE = "release_changes"
 GROUP = ["report_month", "area", LABEL]
@@ -28,10 +29,12 @@ def changed_groups(prod: DataFrame, dev: DataFrame) -> DataFrame:
     """Per month, area and label, how the rows of two fact tables differ; equal groups give no row.
 
     Rows are matched on all columns, as often as they occur, by counting both
-    tables together, so that neither is sorted or joined.
+    tables together, so that neither is sorted or joined. Besides its group, a row is moved
+    as a digest, which is a fraction of its size.
     """
-    columns = [*FACT_COLUMNS, "report_month"]
-    sides = [df.select(*columns, F.lit(p).alias("p"), F.lit(d).alias("d")) for df, p, d in ((prod, 1, 0), (dev, 0, 1))]
+    version = short_digest([f for f in TB.FACT_SCHEMA.fields if f.name not in GROUP]).alias("version")
+    columns = [*GROUP, "version"]
+    sides = [df.select(*GROUP, version, F.lit(p).alias("p"), F.lit(d).alias("d")) for df, p, d in ((prod, 1, 0), (dev, 0, 1))]
     rows = sides[0].unionByName(sides[1]).groupBy(*columns).agg(F.sum("p").alias("p"), F.sum("d").alias("d"))
     groups = rows.groupBy(*GROUP).agg(
         F.sum("p").alias("prod_count"),

@@ -12,6 +12,7 @@ from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
 from beatline.plans.month_objects import write_objects
+from beatline.plans.release import changed_groups
 from beatline.sources.lake import regular_rows, staged_rows
 from tests.helpers import rows_of
 
@@ -53,6 +54,13 @@ def test_the_fact_table_takes_over_the_staged_slices(spark, small_dir, scratch):
     assert files(again) == files(TB.stored_rows(spark, wh.source(TB.STAGED_TABLE)))
 
 
+def test_compared_tables_move_as_digests(spark, small_dir, scratch):
+    _, fact = _published(spark, small_dir, scratch, "_digests")
+    plan = changed_groups(fact, fact)._jdf.queryExecution().optimizedPlan().toString()
+    keys = [line for line in plan.splitlines() if "Aggregate [" in line]
+    assert keys and not any("report_number" in line for line in keys)
+
+
 def test_an_adopted_lake_is_stored_in_order(spark, small_dir, scratch):
     rows = staged_rows(spark.read.parquet(f"{small_dir}/offense_lake.parquet"))
     TB.adopt_lake(rows, f"{scratch}/lake")
