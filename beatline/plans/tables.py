@@ -29,7 +29,7 @@ from beatline.functions.months import month_truncate
 from beatline.operators.summaries import SUMMARY_KEYS
 from beatline.operators.transforms import cluster_sort, in_months, month_order
 from beatline.schema import FACT_COLUMNS, LABEL, OFFENSE_COLUMNS, OFFENSE_SCHEMA
-from beatline.settings import SORTED_PARTITION_BYTES, analyze_size, file_by_file, partitions_for
+from beatline.settings import analyze_size, file_by_file
 from beatline.sources.lake import REGULAR_PREFIX, REGULAR_SUFFIX
 
 STAGING_DB = "offense_staging"
@@ -62,18 +62,6 @@ SUMMARY_SCHEMA = T.StructType(
 )
 
 
-def _month_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread rows so each task writes a contiguous run of months: range
-    partitioning on ``report_month`` plus a row id, so one huge month still
-    splits over many tasks and no task writes a file for every month."""
-    n = partitions or partitions_for(df, SORTED_PARTITION_BYTES)
-    return (
-        df.withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n, F.col("report_month").asc_nulls_first(), F.col("_tie"))
-        .drop("_tie")
-    )
-
-
 def _ordered(df: DataFrame, keys, partitions: int | None, in_slices: bool) -> DataFrame:
     """Rows in the order of a sorted table. With ``in_slices`` they come from files that each hold
     an ordered slice of a month, and stay in the tasks that read them."""
@@ -133,9 +121,9 @@ def write_month_partitions(
 ) -> None:
     """Write lake rows partitioned by ``report_month``, replacing only the months
     present in the rows and those listed in ``months``, which end up empty if
-    they got no rows; None stands for rows without a month."""
+    they got no rows; None stands for rows without a month. The rows are stored in the order of the staged table."""
     rows = df.select(*OFFENSE_COLUMNS, "report_month")
-    _overwrite_months(rows, lambda r: _month_layout(r, partitions), root, months)
+    _overwrite_months(rows, lambda r: cluster_sort(r, STAGED_CLUSTER_KEYS, partitions), root, months)
 
 
 def read_month_partitions(spark: SparkSession, root: str, schema: T.StructType = LAKE_SCHEMA) -> DataFrame:

@@ -12,6 +12,7 @@ from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
 from beatline.plans.month_objects import write_objects
+from beatline.plans.recovery import restore_months
 from beatline.plans.release import changed_groups
 from beatline.sources.lake import regular_rows, staged_rows
 from tests.helpers import rows_of
@@ -54,6 +55,13 @@ def test_the_fact_table_takes_over_the_staged_slices(spark, small_dir, scratch):
     assert files(again) == files(TB.stored_rows(spark, wh.source(TB.STAGED_TABLE)))
 
 
+def test_restored_months_are_stored_in_order(spark, small_dir, scratch):
+    wh, _ = _published(spark, small_dir, scratch, "_restored")
+    restore_months(spark, wh.source(TB.STAGED_TABLE), f"{scratch}/restored")
+    files = [*Path(f"{scratch}/restored").rglob("*.parquet")]
+    assert files and all(map(_in_order, files))
+
+
 def test_compared_tables_move_as_digests(spark, small_dir, scratch):
     _, fact = _published(spark, small_dir, scratch, "_digests")
     plan = changed_groups(fact, fact)._jdf.queryExecution().optimizedPlan().toString()
