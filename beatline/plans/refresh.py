@@ -167,6 +167,7 @@ def publish(
     partitions=None,
     months: list[dt.date | None] | None = None,
     summaries: bool = False,
+    in_slices: bool = False,
 ) -> DataFrame:
     """Register the lake table, rebuild the staged table, publish the view and
     rebuild the fact table of ``target``, with its monthly ``summaries`` if asked for.
@@ -177,6 +178,8 @@ def publish(
     the result equals a full rebuild at a fraction of the writes. Each change of the
     staged table gets a version, and the tables built from it note that version, so a
     table of the same name from elsewhere, or from a run that stopped, is never built upon.
+    ``in_slices`` says that the lake's files of these months hold ordered slices, as
+    ``write_month_partitions`` leaves them; the staged table then takes them over without a shuffle.
     """
     warehouse.create(spark)
     lake_name = warehouse.source(TB.LAKE_TABLE)
@@ -187,7 +190,7 @@ def publish(
     before, after = warehouse.holds(spark, staged_name, lake_root).get(VERSION), uuid.uuid4().hex
     if months and before:
         TB.set_properties(spark, staged_name, {VERSION: after})
-        TB.replace_months(spark.table(lake_name), staged_name, TB.STAGED_CLUSTER_KEYS, months, partitions)
+        TB.replace_months(spark.table(lake_name), staged_name, TB.STAGED_CLUSTER_KEYS, months, partitions, in_slices)
     else:
         TB.staged_table(spark, lake_name, staged_name, warehouse.path("staged"), partitions, lake_root)
         TB.set_properties(spark, staged_name, {VERSION: after})
@@ -397,7 +400,7 @@ def apply_corrections(
     runs = {**_open_corrections(spark, notes), uuid.uuid4().hex: found.changed}
     _note_corrections(spark, notes, runs, ended=False)
     TB.write_month_partitions(found.rows, lake_root, found.changed, partitions)
-    fact = publish(spark, warehouse, lake_root, target, partitions, found.changed, summaries)
+    fact = publish(spark, warehouse, lake_root, target, partitions, found.changed, summaries, in_slices=True)
     counts = found.rows.groupBy("report_month").agg(F.count(F.lit(1)).alias("row_count"))
     L.append_ledger(L.commit_rows(counts, sorted(found.recorded & {*found.changed}), loaded_at), ledger_root)
     _note_loads(spark, ledger_root, fact_name)

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from beatline.operators.history import offense_history
+from beatline.operators.transforms import in_months
 from beatline.plans import refresh as R
 from beatline.plans import tables as TB
 from beatline.plans.ledger import copy_ledger, read_ledger
@@ -62,6 +63,17 @@ def test_restored_months_are_stored_in_order(spark, small_dir, scratch):
     assert files and all(map(_in_order, files))
 
 
+def test_corrected_months_are_staged_as_they_lie_in_the_lake(spark, small_dir, scratch):
+    wh, _ = _published(spark, small_dir, scratch, "_staged")
+    lake, months = f"{scratch}/lake", [dt.date(2025, 3, 1), dt.date(2025, 4, 1)]
+    rows = TB.read_month_partitions(spark, lake).where(in_months("report_month", months)).checkpoint()
+    TB.write_month_partitions(rows, lake, months)
+    assert all(map(_in_order, Path(lake).glob("report_month=2025-0[34]-01/*.parquet")))
+    assert not _moves_rows(spark, lambda: R.publish(spark, wh, lake, months=months, in_slices=True))
+    staged = TB.stored_rows(spark, wh.source(TB.STAGED_TABLE))
+    assert rows_of(staged.collect()) == rows_of(TB.read_month_partitions(spark, lake).collect())
+
+
 def test_compared_tables_move_as_digests(spark, small_dir, scratch):
     _, fact = _published(spark, small_dir, scratch, "_digests")
     plan = changed_groups(fact, fact)._jdf.queryExecution().optimizedPlan().toString()
