@@ -17,18 +17,20 @@ ones.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from beatline.llm.common import staged, utf8
+from beatline.llm.common import utf8
+from beatline.settings import new_run_dir
 
 # Discount and strength of the word restaurant and of each letter restaurant.
 WORD_DISCOUNT, WORD_STRENGTH = 0.6, 10.0
@@ -44,16 +46,54 @@ WORD_SWEEPS, FIRST_WORDS_KEPT = 3, 1
 # number has a bound. Longer ones are dealt out by their last LONG letters, whole restaurants each.
 SHORT, LONG = 2, 3
 # Every task holds the word pairs, and the letters in context, that are at least one in so many
-# of all; there cannot be more of them than that. Rarer ones are joined.
+# of all; there cannot be more of them than that. Rarer ones are looked up where they were counted.
 HELD_PAIRS = 200_000
 HELD_CONTEXTS = 2_000_000
+# Letters of the texts that are read together.
+BLOCK = 6_000_000
 # Ends of a word's spelling and of a text; neither byte occurs in UTF-8.
 WORD_END, TEXT_END = 0xFE, b"\xff"
-COLUMNS = ["row", "doc_id", "before", "word", "earlier", "different", "n_tokens", "n_known", "base_score", "score"]
+# A word's hash is the sum of its letters' random numbers times rising powers of an odd number.
+FACTOR = 0x9E3779B97F4A7C15
+LETTERS = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)
+STRETCH = 1 << 15
+WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+# What texts need to know: of a pair its customers less discounts, of a word all of these.
+VALUES = ["count", *(f"{c}_{k}" for c in ("chance", "tables") for k in range(FIRST_WORDS_KEPT, WORD_SWEEPS))]
 # Customers seated one by one; those after them open the number of tables expected by the same rule.
 SEATED = 200
 
 
+# The folder of each table stored here, for as long as the table is in use.
+FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def _stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared work folder and read back.
+
+    What was shuffled for it is removed at once, as nothing reads it again.
+    """
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, job)
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(name, before)
+    rows = spark.read.schema(df.schema).parquet(path)
+    FOLDERS[rows] = path
+    return rows
+
+
+def _dropped(*tables: DataFrame) -> None:
+    """Removes tables that were stored here and are no longer read."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(FOLDERS.pop(table))
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _later_tables(customers: np.ndarray, found: np.ndarray, opens: np.ndarray, discount: float) -> np.ndarray:
     """Tables that customers after the first SEATED are expected to open.
 
@@ -176,39 +216,204 @@ def spelling(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.repeat(np.arange(len(words)), lengths)
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words in lower case (ASCII letters only) and the end of the text."""
-    return [*text.lower().split(), TEXT_END]
+def _factors(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of FACTOR and of its inverse, modulo 2 ** 64."""
+    both = (FACTOR, pow(FACTOR, -1, 1 << 64))
+    return tuple(np.concatenate(([np.uint64(1)], np.cumprod(np.full(n - 1, f, np.uint64)))) for f in both)
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    """Spreads 64-bit keys evenly, no two to the same place."""
+    keys = (keys ^ (keys >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> np.uint64(31))
 
 
-def pair_counts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
-    """Every ``word`` (bytes) of all texts after the word ``before`` it, and ``n``, how often training texts hold the two.
+def word_ids(texts: list[bytes]) -> tuple[np.ndarray, bytes, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of all texts, each followed by TEXT_END; and the bytes read, with each word's start and end.
+
+    Letters A-Z count as lower case.
+    """
+    end = b" " + TEXT_END + b" "
+    whole = (end.join(texts) + end).lower() if texts else b""
+    letters = np.frombuffer(whole, np.uint8)
+    white = WHITE[letters]
+    edges = np.flatnonzero(np.diff(white, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    ids = np.empty(len(starts), np.uint64)
+    powers, inverse = _factors(2 * STRETCH)
+    done = 0
+    while done < len(starts):  # words of about STRETCH letters at a time
+        first = starts[done]
+        upto = max(done + 1, int(np.searchsorted(ends, first + STRETCH)))
+        here = letters[first : ends[upto - 1]]
+        if len(here) > len(powers):
+            powers, inverse = _factors(len(here))
+        sums = np.zeros(len(here) + 1, np.uint64)
+        np.cumsum(LETTERS[here] * powers[: len(here)], out=sums[1:])
+        a, b = starts[done:upto] - first, ends[done:upto] - first
+        ids[done:upto] = _mixed((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+        done = upto
+    return ids, whole, starts, ends
+
+
+END_ID = word_ids([b""])[0][0]
+
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each word after the one before it."""
+    return _mixed(before * np.uint64(FACTOR) + words)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, where each is first, and the place of every key among them.
+
+    Sorts the keys' upper bits with the position below them, which is much faster
+    than sorting positions by key; keys that differ in their lower bits alone are put right after that.
+    """
+    low = np.uint64(len(keys).bit_length())
+    order = (keys >> low << low) | np.arange(len(keys), dtype=np.uint64)
+    order.sort()
+    order = (order & ((np.uint64(1) << low) - np.uint64(1))).astype(np.int64)
+    ranked = keys[order]
+    if (ranked[1:] < ranked[:-1]).any():
+        again = np.argsort(ranked, kind="stable")
+        order, ranked = order[again], ranked[again]
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    place = np.empty(len(keys), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return ranked[new], order[new], place
+
+
+def _set(keys: np.ndarray) -> np.ndarray:
+    """Distinct keys in order; sorting is faster here than the hashing of ``np.unique``."""
+    ranked = np.sort(keys)
+    new = np.ones(len(keys), bool)
+    new[1:] = ranked[1:] != ranked[:-1]
+    return ranked[new]
+
+
+def _in_texts(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a block of texts, the keys of their pairs, and the text each is in.
 
     The first word of a text follows the end of another.
     """
+    ids = word_ids(table["text"].to_pylist())[0]
+    at_end = ids == END_ID
+    return ids, pair_keys(np.concatenate(([END_ID], ids[:-1])), ids), np.cumsum(at_end) - at_end
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        others: set = set()
 
-        def summed() -> pd.DataFrame:
-            others.difference_update(counts)
-            pairs = [*counts, *others]
-            n = [*counts.values(), *repeat(0, len(others))]
-            counts.clear()
-            others.clear()
-            return pd.DataFrame({"before": [a for a, _ in pairs], "word": [b for _, b in pairs], "n": n})
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of texts in pieces of about BLOCK letters."""
+    for batch in batches:
+        step = 1 + BLOCK * len(batch) // max(1, batch.nbytes)
+        for at in range(0, len(batch), step):
+            yield batch.slice(at, step)
 
-        for frame in frames:
-            for value, learn in zip(frame["text"], frame["learn"]):
-                words = tokens(value)
-                (counts if learn else others).update(zip([TEXT_END, *words], words))
-                if len(counts) + len(others) > 500_000:
-                    yield summed()
-        yield summed()
 
-    rows = docs.select(utf8(text).alias("text"), F.coalesce(train, F.lit(False)).alias("learn"))
-    return rows.mapInPandas(run, "before binary, word binary, n long").groupBy("before", "word").agg(F.sum("n").alias("n"))
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Every distinct ``word`` (bytes) of all texts with its hash (``id``) and how often training texts hold it (``n``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            ids, letters, starts, ends = word_ids(batch["text"].to_pylist())
+            at_end = ids == END_ID
+            learned = batch["learn"].to_numpy(zero_copy_only=False)[np.cumsum(at_end) - at_end]
+            found, first, place = _distinct(ids)
+            n = np.bincount(place, weights=learned, minlength=len(found)).astype(np.int64)
+            words = [letters[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(words, pa.binary()), pa.array(n)], ["id", "word", "n"])
+
+    rows = texts.select("text", "learn").mapInArrow(run, "id long, word binary, n long")
+    return rows.repartition("id").groupBy("id", "word").agg(F.sum("n").alias("n"))
+
+
+def _dealt(keys: np.ndarray, parts: int) -> list[slice]:
+    """Where each of so many equal ranges of 64-bit keys lies in sorted ``keys``."""
+    bounds = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
+    return [slice(a, b) for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _packed(parts: int, keys: np.ndarray, **columns: np.ndarray) -> dict[str, list]:
+    """One row per range of sorted ``keys``, each column's values as bytes."""
+    places = _dealt(keys, parts)
+    every = {"key": keys, **columns}
+    return {"part": list(range(parts)), **{name: [values[x].tobytes() for x in places] for name, values in every.items()}}
+
+
+def _joined(column: pa.ChunkedArray, kind=np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(x for x in column.to_pylist() if x), kind)
+
+
+def _summed(keys: np.ndarray, *counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys, where each is first, and the sums of their counts."""
+    found, first, place = _distinct(keys)
+    return found, first, *(np.bincount(place, weights=n, minlength=len(found)).astype(np.int64) for n in counts)
+
+
+def _unpacked(packed: DataFrame, **columns: str) -> DataFrame:
+    """Ordinary rows of packed columns of 64-bit integers, under new names."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(row[c], np.int64)) for c in columns.values()], list(columns))
+
+    return packed.select(*columns.values()).mapInArrow(run, ", ".join(f"{c} long" for c in columns))
+
+
+def pair_counts(texts: DataFrame, parts: int) -> DataFrame:
+    """Counts every word after the one before it in training texts, for ``found_again`` and ``neighbours``.
+
+    Pieces of about BLOCK letters send their distinct pairs packed, dealt out by key.
+    """
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            ids, keys, _ = _in_texts(batch)
+            keys, first, place = _distinct(keys)
+            before = np.concatenate(([END_ID], ids[:-1]))[first]
+            rows = _packed(parts, keys, before=before, word=ids[first], n=np.bincount(place).astype(np.int32))
+            del rows["key"]  # it follows from the two words
+            yield pa.RecordBatch.from_pydict(rows)
+
+    def counted(table: pa.Table) -> pa.Table:
+        before, word = _joined(table["before"]), _joined(table["word"])
+        _, first, n = _summed(pair_keys(before, word), _joined(table["n"], np.int32))
+        before, word = before[first], word[first]
+        ones = np.ones(len(n))
+        ids, _, contexts, followers = _summed(np.concatenate((word, before)), np.append(ones, 0 * ones), np.append(0 * ones, ones))
+        rows = _packed(parts, ids, contexts=contexts, followers=followers)
+        more = n > 1
+        pairs = {"before": before[more], "word": word[more], "n": n[more]}
+        return pa.table({**rows, **{c: [x.tobytes()] + [b""] * (parts - 1) for c, x in pairs.items()}})
+
+    sent = texts.where("learn").select("text").mapInArrow(found, "part long, before binary, word binary, n binary")
+    counts = sent.groupBy("part").applyInArrow(
+        counted, "part long, key binary, contexts binary, followers binary, before binary, word binary, n binary"
+    )
+    return _stored(counts, "pair-counts")
+
+
+def found_again(counts: DataFrame) -> DataFrame:
+    """The pairs counted more than once: ``before``, ``word`` and ``n``."""
+    return _unpacked(counts.where("length(n) > 0"), before="before", word="word", n="n")
+
+
+def neighbours(counts: DataFrame) -> DataFrame:
+    """How many different words were counted before each word (``contexts`` of ``id``) and after it (``followers``)."""
+
+    def added(table: pa.Table) -> pa.Table:
+        ids, _, contexts, followers = _summed(_joined(table["key"]), *(_joined(table[c], np.int64) for c in ("contexts", "followers")))
+        return pa.table({"id": ids.view(np.int64), "contexts": contexts, "followers": followers})
+
+    packed = counts.select("part", "key", "contexts", "followers")
+    return packed.groupBy("part").applyInArrow(added, "id long, contexts long, followers long")
 
 
 def _spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -273,7 +478,8 @@ def letter_scores(counted: DataFrame) -> DataFrame:
 
 def with_spelling(words: DataFrame) -> DataFrame:
     """``words`` (``word``, ``n`` and others) with the log-probability of each word's spelling (``spelled``)."""
-    scores = staged(letter_scores(staged(letter_counts(words), "letter-counts")), "letter-scores")
+    counts = _stored(letter_counts(words), "letter-counts")
+    scores = _stored(letter_scores(counts), "letter-scores")
     uses = scores.agg(F.coalesce(F.sum("uses"), F.lit(0))).first()[0]
     often = scores.where(F.col("uses") * HELD_CONTEXTS >= uses).orderBy("code").toPandas()
     held = words.sparkSession.sparkContext.broadcast((often["code"].to_numpy(np.int64), np.append(often["chance"].to_numpy(np.float64), 0.0)))
@@ -290,11 +496,12 @@ def with_spelling(words: DataFrame) -> DataFrame:
                 yield rare.assign(code=codes[~here].view(np.int64), spelled=0.0)
 
     kinds = StructType([*words.schema, StructField("code", LongType()), StructField("spelled", DoubleType())])
-    rows = staged(words.mapInPandas(run, kinds), "spelled-words")
+    rows = _stored(words.mapInPandas(run, kinds), "spelled-words")
     more = rows.where("code IS NOT NULL").select("word", "code").join(scores, "code").groupBy("word").agg(F.sum("chance").alias("more"))
-    return rows.where("code IS NULL").join(more, "word", "left").select(
-        *words.columns, (F.col("spelled") + F.coalesce("more", F.lit(0.0))).alias("spelled")
-    )
+    spelled = (F.col("spelled") + F.coalesce("more", F.lit(0.0))).alias("spelled")
+    found = _stored(rows.where("code IS NULL").join(more, "word", "left").select(*words.columns, spelled), "words")
+    _dropped(counts, scores, rows)
+    return found
 
 
 def _seated(rows: DataFrame, discount: float, strength: float, sweep: int) -> DataFrame:
@@ -318,116 +525,157 @@ def _log10_sum(own: Column, opens: Column, parent: Column) -> Column:
     return F.when(own > 0, F.log10(own + opens * F.pow(F.lit(10.0), parent))).otherwise(F.log10(opens) + parent)
 
 
-def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float, sweep: int) -> tuple[DataFrame, float]:
-    """One sweep of the restaurant of words: each word's log-probability (``chance``), and the number of tables.
+def _words_seated(words: DataFrame, more: DataFrame | None, all_tables: float, sweep: int) -> tuple[DataFrame, float, DataFrame]:
+    """One sweep of the restaurant of words: ``words`` with their log-probability (``chance``), the number of tables, and the table stored for it.
 
     A word's customers are its tables in the restaurants of preceding words: one
     in each where it occurs (``contexts``), and those in ``more``.
     """
+    columns = [c for c in words.columns if c != "chance"]
     customers = F.col("contexts")
     if more is not None:
         words = words.join(more, "word", "left")
         customers = customers + F.coalesce("more", F.lit(0.0))
-    rows = words.select("word", "n", customers.cast("double").alias("customers"), F.col("spelled").alias("parent"), F.lit(float(all_tables)).alias("all_tables"))
-    seated = staged(_seated(rows, WORD_DISCOUNT, WORD_STRENGTH, sweep), "seated-words")
+    rows = words.select(*columns, customers.cast("double").alias("customers"), F.col("spelled").alias("parent"), F.lit(float(all_tables)).alias("all_tables"))
+    seated = _stored(_seated(rows, WORD_DISCOUNT, WORD_STRENGTH, sweep).drop("parent", "all_tables"), "seated-words")
     served, found = seated.agg(F.coalesce(F.sum("customers"), F.lit(0.0)), F.coalesce(F.sum("seats"), F.lit(0.0))).first()
     own, opens = F.col("customers") - WORD_DISCOUNT * F.col("seats"), F.lit(WORD_STRENGTH + WORD_DISCOUNT * found)
-    chance = _log10_sum(own, opens, F.col("parent")) - F.log10(F.lit(WORD_STRENGTH + served))
-    return seated.select("word", F.col("n").alias("word_n"), chance.alias("chance")), found
+    chance = _log10_sum(own, opens, F.col("spelled")) - F.log10(F.lit(WORD_STRENGTH + served))
+    return seated.select(*columns, chance.alias("chance")), found, seated
 
 
-def predictions(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Log-probability (``chance``) of each word after the one ``before`` it, and the word's own count (``word_n``).
+def seatings(pairs: DataFrame, rooms: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Seats words after the ones before them, sweep by sweep.
 
-    The probability is the mean of those in the kept sweeps.
+    ``pairs`` are those found more than once; others have one table at most. ``rooms``
+    has each preceding word's ``guests`` and, as ``all_tables``, different followers.
+    Returns the pairs with their mean number of tables (``seats``), and of each kept
+    sweep k the words' log-probabilities (``chance_k``) and the tables in each room (``tables_k``).
     """
-    rooms = pairs.where("n > 0").groupBy("before").agg(F.sum("n").alias("guests"), F.count("*").cast("double").alias("all_tables"))
-    rooms = staged(rooms, "preceding-words")
-    seated = pairs.where("n > 1").withColumn("sum_seats", F.lit(0.0))  # others have one table at most
-    chances, found = _words_seated(words, None, words.where("n > 0").count(), 0)
-    now = rooms
+    seated = pairs.withColumn("sum_seats", F.lit(0.0))
+    words, found, stored = _words_seated(words, None, words.where("n > 0").count(), 0)
+    now, kept_rooms = rooms, rooms
     kept = range(FIRST_WORDS_KEPT, WORD_SWEEPS)
-    kept_words, kept_rooms = words.select("word", F.col("n").alias("word_n")), rooms.select("before", "guests")
     for sweep in range(WORD_SWEEPS):
-        rows = seated.join(chances.select("word", F.col("chance").alias("parent")), "word").join(now.select("before", "all_tables"), "before")
+        parents = words.select("word", F.col("chance").alias("parent")).hint("shuffle_hash")
+        rows = seated.join(parents, "word").join(now.select("before", "all_tables").hint("shuffle_hash"), "before")
         rows = rows.select("before", "word", "n", "sum_seats", F.col("n").cast("double").alias("customers"), "parent", "all_tables")
         sum_seats = F.col("sum_seats") + F.col("seats") if sweep in kept else F.col("sum_seats")
         drawn = _seated(rows, PAIR_DISCOUNT, PAIR_STRENGTH, sweep + 1).select("before", "word", "n", "seats", sum_seats.alias("sum_seats"))
-        seated = staged(drawn, "seated-pairs")
+        seated = _stored(drawn, "seated-pairs")
         more = lambda side: seated.where("seats > 1").groupBy(side).agg(F.sum(F.col("seats") - 1).alias("more"))
-        chances, found = _words_seated(words, more("word"), found, sweep + 1)
-        now = rooms.join(more("before"), "before", "left").select(
-            "before", (F.col("all_tables") + F.coalesce("more", F.lit(0.0))).alias("all_tables")
-        )
+        last = stored
+        words, found, stored = _words_seated(words, more("word"), found, sweep + 1)
+        _dropped(last)
+        in_all = F.col("all_tables") + F.coalesce("more", F.lit(0.0))
+        now = rooms.join(more("before"), "before", "left").select("before", in_all.alias("all_tables"))
         if sweep in kept:
-            kept_words = kept_words.join(chances.select("word", F.col("chance").alias(f"chance_{sweep}")), "word")
-            kept_rooms = kept_rooms.join(now.select("before", F.col("all_tables").alias(f"tables_{sweep}")), "before")
-    single = pairs.where("n <= 1").select("before", "word", "n", F.col("n").cast("double").alias("seats"))
-    every = single.unionByName(seated.select("before", "word", "n", (F.col("sum_seats") / len(kept)).alias("seats")))
-    own = F.col("n") - PAIR_DISCOUNT * F.col("seats")
-    # what the parent adds in each kept sweep, as logarithms: the powers may be too small for a double
-    parts = F.array(*(
-        F.log10(PAIR_STRENGTH + PAIR_DISCOUNT * F.coalesce(f"tables_{k}", F.lit(0.0))) + F.col(f"chance_{k}") for k in kept
-    ))
-    most = F.array_max(parts)
-    powers = F.aggregate(parts, F.lit(0.0), lambda total, part: total + F.pow(F.lit(10.0), part - most))
-    parent = most + F.log10(powers / len(kept))
-    chance = _log10_sum(own, F.lit(1.0), parent) - F.log10(PAIR_STRENGTH + F.coalesce("guests", F.lit(0)))
-    return every.join(kept_words, "word").join(kept_rooms, "before", "left").select("before", "word", "n", "word_n", chance.alias("chance"))
-
-
-def in_context(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word of a text, how often it and how many different words came before."""
-    seen: dict[bytes, int] = {}
-    earlier = []
-    for word in words:
-        n = seen.get(word, 0)
-        earlier.append(n)
-        seen[word] = n + 1
-    n = np.array(earlier, np.int64)
-    new = n == 0
-    return n, np.cumsum(new) - new
-
-
-def _read_texts(docs: DataFrame, held, text: str) -> DataFrame:
-    """One row per text with the sums over its frequent word pairs, and one per word of a rare pair.
-
-    In the text's own restaurant, each distinct word has one table.
+            words = words.withColumn(f"chance_{sweep}", F.col("chance"))
+            kept_rooms = kept_rooms.join(more("before"), "before", "left").withColumn(f"tables_{sweep}", in_all).drop("more")
+    kept_words = words.select("word", F.col("n").alias("word_n"), *(f"chance_{k}" for k in kept))
+    return seated.select("before", "word", "n", (F.col("sum_seats") / len(kept)).alias("seats")), kept_words, kept_rooms.drop("all_tables")
+
+
+def predictions(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Log-probability (``chance``) of each word after the one ``before`` it, and the word's own count (``word_n``).
+
+    The probability is the mean of those in the kept sweeps.
     """
+    rooms = pairs.where("n > 0").groupBy("before").agg(F.sum("n").alias("guests"), F.count("*").cast("double").alias("all_tables"))
+    seated, kept_words, kept_rooms = seatings(pairs.where("n > 1"), _stored(rooms, "preceding-words"), words)
+    every = pairs.where("n <= 1").select("before", "word", "n", F.col("n").cast("double").alias("seats")).unionByName(seated)
+    rows = every.join(kept_words, "word").join(kept_rooms, "before", "left")
+    kept = range(FIRST_WORDS_KEPT, WORD_SWEEPS)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, base, chance = held.value
-        row = TaskContext.get().partitionId() << 33
-        for whole in frames:
-            for at in range(0, len(whole), 1_000):
-                frame = whole.iloc[at : at + 1_000]
-                sums, rare = [], []
-                for value in frame["text"]:
-                    words = tokens(value)
-                    before = [TEXT_END, *words[:-1]]
-                    ids = np.fromiter(map(places.get, zip(before, words), repeat(-1)), np.int64, len(words))
-                    earlier, different = in_context(words)
-                    here = ids >= 0
-                    own = np.where(earlier > 0, earlier - TEXT_DISCOUNT, 0.0)[here]
-                    known = ids[here]
-                    score = np.log10(own + (TEXT_STRENGTH + TEXT_DISCOUNT * different[here]) * chance[known]).sum()
-                    score -= np.log10(TEXT_STRENGTH + np.arange(len(words))).sum()
-                    sums.append((row, len(words), len(known), base[known].sum(), score))
-                    rare += [(row, before[i], words[i], n, d) for i, n, d in zip(*(x.tolist() for x in (np.flatnonzero(~here), earlier[~here], different[~here])))]
-                    row += 1
-                texts = pd.DataFrame(sums, columns=["row", "n_tokens", "n_known", "base_score", "score"])
-                yield texts.assign(doc_id=frame["doc_id"].to_numpy(), before=None, word=None, earlier=0, different=0)[COLUMNS]
-                if rare:
-                    words = pd.DataFrame(rare, columns=["row", "before", "word", "earlier", "different"])
-                    yield words.assign(doc_id=None, n_tokens=0, n_known=0, base_score=0.0, score=0.0)[COLUMNS]
-
-    rows = docs.select("doc_id", utf8(text).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(
-        run,
-        f"row long, doc_id {kind}, before binary, word binary, earlier long, different long, "
-        "n_tokens long, n_known long, base_score double, score double",
-    )
+        for frame in frames:
+            of = lambda name: [frame[f"{name}_{k}"].fillna(0).to_numpy(np.float64) for k in kept]
+            own = (frame["n"] - PAIR_DISCOUNT * frame["seats"]).to_numpy(np.float64)
+            chance = pair_log10(own, of("chance"), of("tables"), frame["guests"].fillna(0).to_numpy(np.float64))
+            yield frame[["before", "word", "n", "word_n"]].assign(chance=chance)
+
+    kinds = [rows.schema[c] for c in ("before", "word", "n", "word_n")]
+    return rows.mapInPandas(run, StructType([*kinds, StructField("chance", DoubleType())]))
+
+
+def _log10_of_sum(own: np.ndarray, opens: np.ndarray, parent: np.ndarray) -> np.ndarray:
+    """Logarithm of ``own + opens * 10 ** parent``, also where the power is too small for a double."""
+    some = own > 0
+    return np.where(some, np.log10(np.where(some, own + opens * 10.0**parent, 1.0)), np.log10(opens) + parent)
+
+
+def pair_log10(own: np.ndarray, chances: list[np.ndarray], tables: list[np.ndarray], guests: np.ndarray) -> np.ndarray:
+    """Log-probability of words after others, the mean over the kept sweeps.
+
+    ``own`` are the customers of the pair less their discounts; ``chances`` and
+    ``tables`` hold, for each sweep, the word's log-probability and the preceding
+    word's tables.
+    """
+    parts = np.array([np.log10(PAIR_STRENGTH + PAIR_DISCOUNT * t) + c for t, c in zip(tables, chances)])
+    most = parts.max(axis=0)
+    parent = most + np.log10((10.0 ** (parts - most)).mean(axis=0))
+    return _log10_of_sum(own, np.ones(len(own)), parent) - np.log10(PAIR_STRENGTH + guests)
+
+
+def in_context(place: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word, how often it and how many different words came before in its text, and its number there.
+
+    ``place`` tells words apart, ``text`` (rising) is the text each is in.
+    """
+    at = np.arange(len(place))
+    order = np.sort((place.astype(np.uint64) << np.uint64(32)) | at.astype(np.uint64))
+    word, order = order >> np.uint64(32), (order & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    first = np.ones(len(place), bool)
+    first[1:] = (word[1:] != word[:-1]) | (text[order[1:]] != text[order[:-1]])
+    earlier = np.empty(len(place), np.int64)
+    earlier[order] = at - np.maximum.accumulate(np.where(first, at, 0))
+    new = earlier == 0
+    different = np.cumsum(new) - new
+    start = np.maximum.accumulate(np.where(np.diff(text, prepend=-1) > 0, at, 0))
+    return earlier, different - different[start], at - start
+
+
+def _answers(texts: DataFrame, known: DataFrame, held, parts: int) -> DataFrame:
+    """What each block of texts needs to know of its pairs and words, packed in the order of their keys.
+
+    ``known`` has rows of five values by ``key``, in ranges (``part``): those of pairs first, then those of words.
+    """
+
+    def asked(key: tuple, table: pa.Table) -> pa.Table:
+        ids, keys, text = _in_texts(table)
+        pairs, learned = _set(keys), _set(keys[table["learn"].to_numpy()[text]])
+        ask = ~_found(held.value[0], pairs)[1]
+        of_pairs = _packed(parts, pairs[ask], learned=_found(learned, pairs[ask])[1])
+        of_words = _packed(parts, _set(ids))
+        return pa.table({
+            "block": [key[0].as_py()] * (2 * parts),
+            "part": [*of_pairs["part"], *(parts + p for p in of_words["part"])],
+            "key": of_pairs["key"] + of_words["key"],
+            "learned": of_pairs["learned"] + [b""] * parts,
+        })
+
+    def answered(asks: pa.Table, known: pa.Table) -> pa.Table:
+        keys = known["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, values = keys[order], np.stack([known[c].to_numpy()[order] for c in VALUES], axis=1)
+        out, counts = [], [b""] * len(asks)
+        if len(asks) and asks["part"][0].as_py() < parts:
+            wanted = [np.frombuffer(x, np.uint64) for x in asks["key"].to_pylist()]
+            learned = _set(_joined(asks["key"])[_joined(asks["learned"], bool)])
+            for pairs in wanted:
+                at, here = _found(keys, pairs)
+                # a pair found once has one table
+                own = np.where(_found(learned, pairs)[1], 1 - PAIR_DISCOUNT, 0.0)
+                own[here] = values[at[here], 0]
+                out.append(own.astype(np.float32).tobytes())
+        else:
+            places = [np.searchsorted(keys, np.frombuffer(x, np.uint64)) for x in asks["key"].to_pylist()]
+            counts = [values[x, 0].tobytes() if len(x) else b"" for x in places]
+            out = [values[x, 1:].astype(np.float32).tobytes() if len(x) else b"" for x in places]
+        return pa.table({"block": asks["block"], "part": asks["part"], "counts": pa.array(counts, pa.binary()), "values": pa.array(out, pa.binary())})
+
+    asks = texts.groupBy("block").applyInArrow(asked, "block long, part long, key binary, learned binary")
+    return asks.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(answered, "block long, part long, counts binary, values binary")
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame:
@@ -439,31 +687,83 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text") -> DataFrame
     the perplexity. Null texts are empty: one token, the end. Without training
     texts only even chances of letters remain. Repeated rows and null ids are
     scored like others; other columns are ignored.
+
+    Texts are read in blocks of about BLOCK letters, chosen by a hash of their rows.
     """
-    pairs = staged(pair_counts(docs, train, text), "pair-counts")
-    counted = pairs.groupBy("word").agg(F.sum("n").alias("n"), F.count_if(F.col("n") > 0).alias("contexts"))
-    words = staged(with_spelling(staged(counted, "word-counts")), "words")
+    texts = docs.select("doc_id", utf8(text).alias("text"), F.coalesce(train, F.lit(False)).alias("learn"))
+    size = texts.agg(F.sum(F.length("text") + 2)).first()[0] or 0
+    parts = 1 + size // BLOCK
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
+
+    pair_rows = pair_counts(texts, parts)
+    repeated, around = found_again(pair_rows), neighbours(pair_rows)
+    counted = word_counts(texts).join(around, "id", "left").select("id", "word", "n", F.coalesce("contexts", F.lit(0)).alias("contexts"), "followers")
+    counted = _stored(counted, "word-counts")
+    words = with_spelling(counted).drop("word").withColumnRenamed("id", "word")
+    _dropped(counted)
     total, kinds = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    base = F.log10((F.col("word_n") + 0.5) / (total + 0.5 * (kinds + 1)))
-    predicted = staged(predictions(pairs, words).withColumn("base", base), "pair-predictions")
-
-    often = predicted.where((F.col("n") > 0) & (F.col("n") * HELD_PAIRS >= total)).toPandas()
-    places = dict(zip(zip(map(bytes, often["before"]), map(bytes, often["word"])), range(len(often))))
-    held = docs.sparkSession.sparkContext.broadcast((places, often["base"].to_numpy(np.float64), 10.0 ** often["chance"].to_numpy(np.float64)))
-    rows = staged(_read_texts(docs, held, text), "text-words")
-
-    own = F.when(F.col("earlier") > 0, F.col("earlier") - TEXT_DISCOUNT).otherwise(0.0)
-    score = _log10_sum(own, TEXT_STRENGTH + TEXT_DISCOUNT * F.col("different"), F.col("chance"))
-    rare = rows.where("word IS NOT NULL").select("row", "before", "word", "earlier", "different")
-    joined = rare.join(predicted, ["before", "word"]).groupBy("row").agg(
-        F.count_if(F.col("word_n") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum(score).alias("more_score")
+    # each word of a training text is followed by one other
+    rooms = words.where("followers > 0").select(F.col("word").alias("before"), F.col("n").alias("guests"), F.col("followers").cast("double").alias("all_tables"))
+    seated, kept_words, kept_rooms = seatings(repeated, rooms, words.drop("followers"))
+    _dropped(pair_rows)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pair_keys(*(batch[c].to_numpy().view(np.uint64) for c in ("before", "word")))
+            own = batch["n"].to_numpy() - PAIR_DISCOUNT * batch["seats"].to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(_part(keys, parts)), pa.array(keys.view(np.int64)), batch["n"], pa.array(own)], ["part", "key", "n", "own"])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = parts + _part(batch["key"].to_numpy().view(np.uint64), parts)
+            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", *batch.schema.names])
+
+    pairs = seated.mapInArrow(keyed, "part long, key long, n long, own double")
+    often = pairs.where(F.col("n") * HELD_PAIRS >= total).orderBy(F.col("key")).toPandas()
+    keys = often["key"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    held = docs.sparkSession.sparkContext.broadcast((keys[order], often["own"].to_numpy(np.float64)[order]))
+    kept = range(FIRST_WORDS_KEPT, WORD_SWEEPS)
+    of_words = kept_words.join(kept_rooms.withColumnRenamed("before", "word"), "word", "left").select(
+        F.col("word").alias("key"),
+        F.col("word_n").cast("double").alias(VALUES[0]),
+        *(F.coalesce(f"{c}_{k}", F.lit(0.0)).cast("float").alias(f"{c}_{k}") for c in ("chance", "tables") for k in kept),
     )
-    more = lambda column: F.coalesce(F.col(column), F.lit(0))
-    return rows.where("word IS NULL").join(joined, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        (F.col("n_known") + more("more_known")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more("more_base")).alias("base_score"),
-        (F.col("score") + more("more_score")).alias("score"),
+    of_words = of_words.mapInArrow(dealt, "part long, " + of_words.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", "))
+    of_pairs = pairs.select("part", "key", F.col("own").alias(VALUES[0]), *(F.lit(0.0).cast("float").alias(c) for c in VALUES[1:]))
+    answers = _stored(_answers(texts, of_pairs.unionByName(of_words), held, parts), "answers")
+
+    def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, keys, text = _in_texts(table)
+        words, _, place = _distinct(ids)
+        pairs, first, pair = _distinct(keys)
+        answers = answers.sort_by("part")
+        is_pair = pc.less(answers["part"], parts)
+        at, here = _found(held.value[0], pairs)
+        own = np.empty(len(pairs))
+        own[here] = held.value[1][at[here]]
+        own[~here] = _joined(answers.filter(is_pair)["values"], np.float32)
+        word_n = _joined(answers["counts"], np.float64)
+        values = _joined(answers.filter(pc.invert(is_pair))["values"], np.float32).reshape(len(words), -1).T.astype(np.float64)
+        chances, tables = values[: len(kept)], values[len(kept) :]
+        word, before = place[first], np.append(place[-1], place[:-1])[first]  # the last word is an end, too
+        chance = pair_log10(own, [x[word] for x in chances], [x[before] for x in tables], word_n[before])[pair]
+
+        earlier, different, number = in_context(place, text)
+        again = np.where(earlier > 0, earlier - TEXT_DISCOUNT, 0.0)
+        score = _log10_of_sum(again, TEXT_STRENGTH + TEXT_DISCOUNT * different, chance) - np.log10(TEXT_STRENGTH + number)
+        base = np.log10((word_n + 0.5) / (total + 0.5 * (kinds + 1)))[place]
+        sums = lambda values: np.bincount(text, weights=values, minlength=len(table))
+        return pa.table({
+            "doc_id": table["doc_id"],
+            "n_tokens": np.bincount(text, minlength=len(table)),
+            "n_known": sums(word_n[place] > 0).astype(np.int64),
+            "train_tokens": np.full(len(table), total, np.int64),
+            "base_score": sums(base),
+            "score": sums(score),
+        })
+
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        scored, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -4,6 +4,7 @@ import hashlib
 import os
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from beatline.llm import binary_fuse, exact_dedup, mixing, packing, pitman_yor, quality, secret_scan, simhash, topk, toxicity, warc
 from beatline.llm.components import components
+from beatline.settings import work_root
 
 DOCS = "doc_id long, text string, source string, digest string, fp long"
 # made-up texts: copies, near copies, blanks, nulls, marks, one long text
@@ -413,6 +415,30 @@ def test_repeats_do_not_depend_on_which_pairs_are_held(spark, monkeypatch):
     assert scores() == pytest.approx(held, abs=0.05)
 
 
+def test_word_pairs_are_counted_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(pitman_yor, "BLOCK", 60)
+    texts = [f"The cat{i % 5}\tsat on  the mat{i % 3} жук" for i in range(40)] + ["", " the\x0b", "a" * 100_000 + " b"]
+    rows = [(bytearray(t.encode()), i != 7) for i, t in enumerate(texts)]
+    end, pairs = pitman_yor.TEXT_END, Counter()
+    for text, learn in rows:
+        words = [*bytes(text).lower().split(), end]
+        pairs.update(zip([end, *words], words) if learn else ())
+    name = {int(pitman_yor.word_ids([w])[0][0].view(np.int64)): w for pair in pairs for w in pair if w != end} | {int(pitman_yor.END_ID.view(np.int64)): end}
+    counts = pitman_yor.pair_counts(spark.createDataFrame(rows, "text binary, learn boolean"), 3)
+    assert {(name[r.before], name[r.word]): r.n for r in pitman_yor.found_again(counts).collect()} == {p: n for p, n in pairs.items() if n > 1}
+    before, after = Counter(w for _, w in pairs), Counter(u for u, _ in pairs)
+    assert {name[r.id]: (r.contexts, r.followers) for r in pitman_yor.neighbours(counts).collect()} == {w: (before[w], after[w]) for w in before}
+
+
+def test_language_model_leaves_no_tables_it_no_longer_reads(spark):
+    folder = Path(work_root(spark).removeprefix("file:")) / "beatline"
+    before = set(folder.glob("*"))
+    docs = spark.createDataFrame([(i, f"a b{i % 3} a c") for i in range(12)], "doc_id long, text string")
+    assert pitman_yor.score_texts(docs, F.lit(True)).count() == 12
+    left = {x.name.rsplit("-", 1)[0] for x in set(folder.glob("*")) - before}
+    assert left and not left & {"pair-counts", "word-counts", "letter-counts", "letter-scores", "spelled-words"}
+
+
 @pytest.mark.parametrize("parent", [1e-9, 1e-3, 0.2])
 def test_tables_of_frequent_words_follow_the_seating_rule(parent):
     n, discount, strength, all_tables = 50_000, 0.6, 10.0, 1_000.0
